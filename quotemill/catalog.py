@@ -3,27 +3,34 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Queries = dict[str, Callable[..., DataFrame]]
+
 SUBJECTS = (
+    "plans.payloads",
     "plans.bars",
     "plans.history",
     "plans.market",
-    "plans.models",
-    "plans.payloads",
     "plans.watchlists",
+    "plans.models",
     "jobs",
     "streaming",
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every subject's ``queries`` module."""
-    modules = (importlib.import_module(f"quotemill.{subject}.queries") for subject in SUBJECTS)
+def queries_in(module: ModuleType) -> Queries:
+    """The public functions that a module defines."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> Queries:
+    """The queries of every subject's ``queries`` module."""
+    modules = (importlib.import_module(f"quotemill.{subject}.queries") for subject in SUBJECTS)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
