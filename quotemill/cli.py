@@ -122,7 +122,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _sketch(spark: SparkSession, args: Namespace) -> None:
     """Sketch the text history's new snapshots, and again the given dates; then give the distinct counts."""
     table = sketches.sketch_table(spark, args.table)
-    sketches.update_sketches(table, stores.history_table(spark, args.history).read(), args.dates or ())
+    sketches.sketch_stored(table, stores.history_table(spark, args.history), args.dates or ())
     _deliver(sketches.distinct_estimates(table).orderBy("process_date"), args)
 
 

@@ -13,6 +13,9 @@ from quotemill.schemas import BAR_VALUES
 # The member of an answer that maps each date to its bar.
 SERIES_MEMBER = "Monthly Time Series"
 
+# How an answer without a series says that the request quota is used up.
+QUOTA_NOTICE = r"(?i)quota|rate limit|call frequency"
+
 # A bar as a map keeps its values in written order. As an empty struct, its values are skipped unread.
 BAR_WITH_VALUES = "map<string, string>"
 BAR_WITHOUT_VALUES = "struct<>"

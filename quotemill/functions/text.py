@@ -14,6 +14,9 @@ DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PRICE_FORM = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 VOLUME_FORM = r"\A *[+-]?[0-9]+ *\z"
 
+# Nearly all prices look like this. It is quicker to match, and such a number cannot overflow.
+_PLAIN_PRICE_FORM = r"\A[0-9]{1,30}\.[0-9]+\z"
+
 
 def _cast_if(text: Column | str, form: str, data_type: str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
@@ -32,7 +35,7 @@ def read_date(text: Column | str) -> Column:
 
 def read_price(text: Column | str) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces."""
-    return finite(_cast_if(text, PRICE_FORM, "double"))
+    return _cast_if(text, _PLAIN_PRICE_FORM, "double").otherwise(finite(_cast_if(text, PRICE_FORM, "double")))
 
 
 def read_volume(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from quotemill.plans.bars.months import month_bars
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.schemas import BAR, TYPED_BAR
 from quotemill.sources.stores import DEFAULT_BUCKETS
-from quotemill.sources.table import ParquetTable, symbol_bucket
+from quotemill.sources.table import WHOLE_TABLE, ParquetTable, symbol_bucket
 from quotemill.workspace import checkpoint
 
 KEY = ["symbol", "month"]
@@ -19,7 +19,7 @@ def current_bar_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUC
 
 def initialise(table: ParquetTable, monthly_bars: DataFrame) -> None:
     """Fill the table with the bar that counts for each symbol and month, in place of what it holds."""
-    table.replace(table.partitions(), month_bars(monthly_bars))
+    table.replace([WHOLE_TABLE], month_bars(monthly_bars))
 
 
 def merge_quotes(table: ParquetTable, payloads: DataFrame) -> DataFrame:

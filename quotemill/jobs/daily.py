@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.jobs.load import BarCounts, cached, count_bars
+from quotemill.jobs.load import BarCounts, count_bars
 from quotemill.jobs.reports import write_report
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.watchlists.entries import watched_answers
@@ -54,15 +54,15 @@ def run_daily(
     before anything is written. Running a date again, also after a stop, leaves the same table.
     """
     process_date = process_date or date.today()
-    with cached(watched_answers(watchlists, verdicts.on_dates(payloads, [process_date]))) as answers:
-        missing = checkpoint(answers.where("reason IS NOT NULL").select("symbol", "reason"))
-        missing_count = missing.count()
-        if missing_count and strict:
-            raise MissingQuotes(process_date, missing)
-        log.info("%d watched symbols have no usable payload for %s.", missing_count, process_date)
-        decoded = verdicts.decode(answers.where("reason IS NULL"))
-        history.replace([process_date], bars.text_snapshots(decoded, by_text=False))
+    answers = checkpoint(watched_answers(watchlists, verdicts.on_dates(payloads, [process_date])))
+    missing = answers.where("reason IS NOT NULL").select("symbol", "reason")
+    missing_count = missing.count()
+    if missing_count and strict:
+        raise MissingQuotes(process_date, missing)
+    log.info("%d watched symbols have no usable payload for %s.", missing_count, process_date)
 
+    decoded = verdicts.decode(answers.where("reason IS NULL"))
+    history.replace([process_date], bars.text_snapshots(decoded, by_text=False))
     counts = count_bars(history.read([process_date]))
     report, message = write_report(history.read(), outbox)
     summary = (

@@ -11,15 +11,22 @@ from quotemill import schemas
 from quotemill.functions.text import read_date
 from quotemill.plans.bars.checks import validate
 from quotemill.plans.history import evolution
-from quotemill.plans.history.rows import typed_history, unplaced_rows
+from quotemill.plans.history.rows import COLUMNS, typed_history, unplaced_rows
 from quotemill.sources.table import ParquetTable
 
 log = logging.getLogger(__name__)
 
 
+def _process_dates(history: DataFrame) -> list[date | None]:
+    """A text history's readable process dates, and None for the others; read from that column alone."""
+    texts = history.select("process_date").distinct()
+    return [row[0] for row in texts.select(read_date("process_date")).distinct().collect()]
+
+
 def import_history(price_history: DataFrame, history: ParquetTable) -> None:
     """Append an export of the warehouse, which lacks the monthly change, unchanged to the text history."""
-    history.append(price_history.withColumn("monthly_variation", F.lit(None).cast("double")))
+    rows = price_history.withColumn("monthly_variation", F.lit(None).cast("double"))
+    history.append(rows, _process_dates(price_history))
 
 
 def expired_dates(stored: Iterable[date], keep_latest: int = 3) -> list[date]:
@@ -46,16 +53,17 @@ def compact(history: ParquetTable, process_dates: Iterable[date] | None = None)
     """Rewrite the text history's snapshots that hold exact repeats, and return their dates.
 
     Snapshots are screened by a hash of each row, which shuffles 8 bytes instead of the row; a collision
-    only causes a needless rewrite. The rewrite compares whole rows and survives a stop at any point.
+    only causes a needless rewrite. The rewrite compares all eight texts and survives a stop at any point.
     """
     history.create()
     rows = history.read(process_dates)
     screened = rows.groupBy(read_date("process_date")).agg(
-        (F.count("*") > F.count_distinct(F.xxhash64(*rows.columns))).alias("has_repeats")
+        (F.count("*") > F.count_distinct(F.xxhash64(*COLUMNS))).alias("has_repeats")
     )
     bloated = [row[0] for row in screened.where("has_repeats").collect()]
     if bloated:
-        history.rewrite(bloated, DataFrame.distinct)
+        change = F.max("monthly_variation").alias("monthly_variation")
+        history.rewrite(bloated, lambda stored: stored.groupBy(*COLUMNS).agg(change))
     log.info("Compacted %d snapshots.", len(bloated))
     return bloated
 
@@ -66,7 +74,7 @@ def migrate_to_typed(history: DataFrame, table: ParquetTable, quarantine: str) -
     Rows without a symbol or a readable date go to the new folder ``quarantine`` as they are, with a reason.
     """
     unplaced_rows(history).write.parquet(quarantine)
-    table.append(typed_history(history))
+    table.append(typed_history(history), _process_dates(history))
 
 
 def write_versions(history: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Distinct counts of the history, kept as HyperLogLog sketches so that old snapshots are never read again."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +40,12 @@ def update_sketches(table: ParquetTable, history: DataFrame, reloaded: Iterable[
     table.append(sketches)
 
 
+def sketch_stored(table: ParquetTable, history: ParquetTable, reloaded: Sequence[date] = ()) -> None:
+    """:func:`update_sketches` from the stored history, opening only the folders of the dates concerned."""
+    unsketched = set(history.partitions()) - set(table.partitions()) - {(None,)}
+    update_sketches(table, history.read([*unsketched, *reloaded]), reloaded)
+
+
 def distinct_estimates(table: ParquetTable) -> DataFrame:
     """Per process date, the rows, the distinct symbols and bars, and the distinct bars up to that date."""
     so_far = F.hll_union_agg("bar_sketch").over(Window.orderBy("process_date"))

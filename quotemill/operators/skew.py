@@ -28,11 +28,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     floor = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
     sizes = rows.groupBy(*keys).count().select(F.struct(*keys).alias("_key"), F.col("count").alias("_rows"))
-    largest = sizes.where(F.col("_rows") > floor).orderBy(F.desc("_rows")).limit(partitions).collect()
-    if not largest:
-        return None
-    fair_share = rows.count() / partitions
-    hot = [row.asDict(recursive=True) for row in largest if row["_rows"] > fair_share]
+    # The total rides along as a row without a key, so both come from one scan.
+    total = sizes.agg(F.lit(None), F.coalesce(F.sum("_rows"), F.lit(0)))
+    largest = sizes.where(F.col("_rows") > floor).union(total).orderBy(F.desc("_rows")).head(partitions + 1)
+    fair_share = largest[0]["_rows"] / partitions
+    hot = [row.asDict(recursive=True) for row in largest if row["_key"] is not None and row["_rows"] > fair_share]
     if not hot:
         return None
     found = spark.createDataFrame(pa.Table.from_pylist(hot, to_arrow_schema(sizes.schema)), sizes.schema)

@@ -10,11 +10,6 @@ from quotemill.functions.text import finite
 from quotemill.plans.bars.months import month_bars
 
 
-def _total_volume(volume: Column) -> Column:
-    """The exact sum, or null if it does not fit in 64 bits. Partial sums may exceed them."""
-    return F.try_sum(volume).try_cast("bigint")
-
-
 def _change_of_close(*series: str) -> Column:
     return percent_change("close", F.lag("close").over(Window.partitionBy(*series).orderBy("date_from")))
 
@@ -38,7 +33,8 @@ def roll_up(bars: DataFrame, periods: Sequence[str] = ("quarter", "year")) -> Da
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", date_if_present("close")).alias("close"),
-            _total_volume(F.col("volume").cast("decimal(19, 0)")).alias("volume"),
+            # Null only if the total passes 64 bits; a partial sum may.
+            F.sum(F.col("volume").cast("decimal(19, 0)")).try_cast("bigint").alias("volume"),
         )
         .withColumn("change", _change_of_close("symbol", "period"))
     )
@@ -60,11 +56,11 @@ def bars_from_trades(trades: DataFrame, sequence: Sequence[str] = ("order_id", "
     """Monthly bars with their ``monthly_variation``, from rows of symbol, day, price and quantity.
 
     The ``sequence`` columns, then the price, order the trades of one day. Quantities are cut to whole
-    shares. Trades without a symbol, a day or a finite price are ignored.
+    shares, and a volume beyond 64 bits is null. Trades without a symbol, a day or a finite price are ignored.
     """
     trade = F.struct("day", *sequence, "price")
     quantity = F.coalesce(finite(F.col("quantity")), F.lit(0.0))
-    shares = (quantity - quantity % 1).try_cast("decimal(28, 0)")
+    shares = quantity.try_cast("bigint")
     return (
         trades.where(F.col("symbol").isNotNull() & F.col("day").isNotNull() & finite(F.col("price")).isNotNull())
         .groupBy("symbol", month_start("day").alias("month"))
@@ -74,7 +70,7 @@ def bars_from_trades(trades: DataFrame, sequence: Sequence[str] = ("order_id", "
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.max(trade)["price"].alias("close"),
-            _total_volume(shares).alias("volume"),
+            F.when(F.count(shares) == F.count("*"), F.try_sum(shares)).alias("volume"),
         )
         .drop("month")
         .withColumn("monthly_variation", _change_of_close("symbol"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.changes import percent_change
+from quotemill.functions.text import typed
 from quotemill.operators.ordering import previous_across_ranges, with_previous
 from quotemill.operators.selection import prune_to_greatest
 from quotemill.operators.skew import split_hot
@@ -35,10 +36,11 @@ def latest_values(bars: DataFrame, series: Sequence[str] = ("symbol",)) -> DataF
     """Every row on its symbol's greatest date, ties kept, with its change within its own series.
 
     ``series`` is the symbol, or the symbol and process date for a history of snapshots. Only a series'
-    last two dates can matter, and the other rows are dropped before any shuffle.
+    last two dates can matter. The other rows are dropped before any shuffle, and before a close that is
+    still text is read.
     """
-    closes = keyed(bars).select(*series, *_CLOSE_ORDER)
-    ordinary, hot = split_hot(checkpoint(prune_to_greatest(closes, series, "date_from", 2)), ["symbol"])
+    candidates = prune_to_greatest(keyed(bars).select(*series, *_CLOSE_ORDER), series, "date_from", 2)
+    ordinary, hot = split_hot(checkpoint(typed(candidates)), ["symbol"])
     recent = ordinary.withColumn("last_date", F.max("date_from").over(Window.partitionBy("symbol"))).withColumn(
         "previous_close", F.lag("close").over(Window.partitionBy(*series).orderBy(*_CLOSE_ORDER))
     )

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.changes import month_start, percent_change
-from quotemill.operators.selection import greatest_per
-from quotemill.plans.history.rows import SERIES, placed_rows
+from quotemill.functions.text import typed
+from quotemill.operators.selection import greatest_per, prune_to_greatest
+from quotemill.plans.history.rows import SERIES, dated_rows, placed_rows
 from quotemill.schemas import BAR, BAR_ORDER
 
 
@@ -92,6 +93,11 @@ def versions(history: DataFrame) -> DataFrame:
     )
 
 
+def versions_on(bar_versions: DataFrame, day: date) -> DataFrame:
+    """The :func:`versions` that were current on ``day``: the bars of :func:`as_of`, by a mere filter."""
+    return bar_versions.where((F.col("valid_from") <= day) & F.coalesce(F.col("valid_to") > day, F.lit(True)))
+
+
 def latest_snapshots(history: DataFrame, order: Sequence[str] = BAR_ORDER) -> DataFrame:
     """Each symbol's latest snapshot: per month, the ``order`` columns of the row that is greatest by them."""
     rows = _monthly_rows(history).select("symbol", "month", "process_date", *order)
@@ -115,8 +121,8 @@ def daily_closes(history: DataFrame) -> DataFrame:
 
     Where several snapshots saw one day, the latest counts; within it, the row with the most volume.
     """
-    rows = placed_rows(history).select(*SERIES, "date_from", "volume", "close")
-    priced = rows.withColumn("priced", F.coalesce(F.col("close") > 0, F.lit(False)))
+    rows = prune_to_greatest(dated_rows(history).select(*SERIES, "date_from", "volume", "close"), SERIES, "date_from", 1)
+    priced = typed(rows).withColumn("priced", F.coalesce(F.col("close") > 0, F.lit(False)))
     sightings = greatest_per(priced, SERIES, ["date_from", "priced", "volume", "close"]).where("priced")
     days = greatest_per(sightings.repartition("symbol"), ["symbol", "date_from"], ["process_date"])
     series = Window.partitionBy("symbol").orderBy("date_from")

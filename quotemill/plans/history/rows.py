@@ -13,12 +13,17 @@ SERIES = ["symbol", "process_date"]
 COLUMNS = [*BAR, "process_date", "symbol"]
 
 
-def placed_rows(history: DataFrame) -> DataFrame:
-    """The rows that have a symbol and two readable dates, typed. Unreadable values become null."""
+def dated_rows(history: DataFrame) -> DataFrame:
+    """The rows that have a symbol and two readable dates. The dates are typed; the values are still text."""
     dates = F.struct(read_date("process_date").alias("process_date"), read_date("date_from").alias("date_from"))
     dated = with_column_once(history.where("symbol IS NOT NULL"), "dates", dates)
     rows = dated.select("dates.process_date", "symbol", "dates.date_from", *BAR_VALUES)
-    return typed(rows.where("process_date IS NOT NULL AND date_from IS NOT NULL"))
+    return rows.where("process_date IS NOT NULL AND date_from IS NOT NULL")
+
+
+def placed_rows(history: DataFrame) -> DataFrame:
+    """The :func:`dated_rows` with their values typed. Unreadable values become null."""
+    return typed(dated_rows(history))
 
 
 def unplaced_rows(history: DataFrame) -> DataFrame:
@@ -38,4 +43,4 @@ def typed_history(history: DataFrame) -> DataFrame:
 
 def latest_report(history: DataFrame) -> DataFrame:
     """Each symbol's rows on its greatest date, from every snapshot that has it, worded as a ``line``."""
-    return latest_values(placed_rows(history), SERIES).withColumn("line", report_line())
+    return latest_values(dated_rows(history), SERIES).withColumn("line", report_line())

@@ -48,7 +48,7 @@ def risk_classes(bars: DataFrame, classes: int = 5, min_months: int = 24, limit:
     class. The clusters start as equal slices by volatility.
     """
     limited = F.greatest(F.least("change", F.lit(limit)), F.lit(-limit))
-    points = checkpoint(
+    points = (
         month_changes(bars)
         .groupBy("symbol")
         .agg(F.avg(limited).alias("mean_change"), F.stddev_samp(limited).alias("volatility"), F.count("*").alias("n"))

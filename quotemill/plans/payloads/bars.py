@@ -32,8 +32,7 @@ def _chained_bars(decoded: DataFrame, by_text: bool) -> DataFrame:
     bars = F.col("bars")
     chained = F.transform(bars, lambda bar, at: F.struct(bar.alias("bar"), answers.close_before(bars, at)))
     rows = _with_ordered_bars(decoded, by_text).select(*SNAPSHOT_KEY, F.inline(chained).alias("bar", "previous"))
-    variation = percent_change(read_price("close"), read_price("previous"))
-    return rows.select(*SNAPSHOT_KEY, "bar.*", "previous").withColumn("monthly_variation", variation)
+    return rows.select(*SNAPSHOT_KEY, "bar.*", read_price("previous").alias("previous"))
 
 
 def text_snapshots(decoded: DataFrame, by_text: bool) -> DataFrame:
@@ -43,13 +42,14 @@ def text_snapshots(decoded: DataFrame, by_text: bool) -> DataFrame:
     otherwise bars with an unreadable date are passed over and have no change themselves.
     """
     stamp = F.col("process_date").cast("string")
-    return _chained_bars(decoded, by_text).select(*BAR, "monthly_variation", stamp, "symbol")
+    variation = percent_change(read_price("close"), "previous").alias("monthly_variation")
+    return _chained_bars(decoded, by_text).select(*BAR, variation, stamp, "symbol")
 
 
 def typed_snapshots(decoded: DataFrame) -> DataFrame:
     """Rows for the typed history: the bars with a readable date, each with its ``monthly_variation``."""
-    placed = _chained_bars(decoded, by_text=False).where("placed")
-    return typed(placed.select(*SNAPSHOT_KEY, *BAR, "monthly_variation"))
+    placed = typed(_chained_bars(decoded, by_text=False).where("placed"))
+    return placed.select(*SNAPSHOT_KEY, *BAR, percent_change("close", "previous").alias("monthly_variation"))
 
 
 def undated_bars(decoded: DataFrame) -> DataFrame:
@@ -89,6 +89,21 @@ def all_bars(payloads: DataFrame) -> DataFrame:
     return typed(bars.select("payload_id", F.col("date_from").alias("date_text"), "symbol", "process_date", *BAR))
 
 
+def inventory(payloads: DataFrame) -> DataFrame:
+    """Per usable payload, its bars, how many lack a readable date or value, and the dates that it spans."""
+    return (
+        all_bars(payloads)
+        .groupBy("payload_id", "symbol", "process_date")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.count_if(F.col("date_from").isNull()).alias("undated_bars"),
+            F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in BAR_VALUES))).alias("incomplete_bars"),
+            F.min("date_from").alias("first_date"),
+            F.max("date_from").alias("last_date"),
+        )
+    )
+
+
 def stack_feeds(bars: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
     """All rows of the three feeds under one typed schema, each tagged with its ``feed``. Repeats stay."""
     feeds = {

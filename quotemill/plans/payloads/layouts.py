@@ -3,8 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.answers import bar_values
+from quotemill.functions.text import read_price, typed
 from quotemill.operators.projection import with_column_once
 from quotemill.plans.payloads.verdicts import decode_usable
+from quotemill.schemas import BAR_VALUES
+
+# How the service may name a value: in full or by its initial, in any case, perhaps after a number.
+VALUE_NAMES = {name: rf"(?i)\A(?:[0-9]+\. *)?(?:{name}|{name[0]})\z" for name in BAR_VALUES}
 
 
 def layout_of(bar: Column) -> Column:
@@ -37,3 +43,43 @@ def layout_counts(payloads: DataFrame) -> DataFrame:
         )
         .withColumn("first_seen", F.min("process_date").over(Window.partitionBy("layout")))
     )
+
+
+def _is_misplaced(names: Column) -> Column:
+    """Whether a name that is recognised stands anywhere but at its value's position."""
+
+    def out_of_place(name: Column, position: Column) -> Column:
+        wrong = F.lit(False)
+        for place, form in enumerate(VALUE_NAMES.values()):
+            wrong |= (position != place) & name.rlike(form)
+        return wrong
+
+    return F.array_contains(F.transform(names, out_of_place), True)
+
+
+def misbound(payloads: DataFrame) -> DataFrame:
+    """The bars whose names show that binding by position loads them wrongly, with their values by name.
+
+    ``loaded_close`` is what the load jobs take for the close. A payload's few distinct layouts are tested
+    first, so only affected payloads are flattened.
+    """
+    bar = F.col("bar")
+
+    def named(form: str) -> Column:
+        return F.get(F.map_values(F.map_filter(bar, lambda name, _: name.rlike(form))), 0)
+
+    layouts = F.array_distinct(F.transform(F.map_values("series"), lambda values: F.map_keys(values)))
+    affected = decode_usable(payloads).where(F.exists(layouts, _is_misplaced)).dropDuplicates(["payload_id"])
+    return typed(
+        affected.select("payload_id", "symbol", "process_date", F.explode("series").alias("date_text", "bar"))
+        .where(_is_misplaced(F.map_keys(bar)))
+        .select(
+            "payload_id",
+            "date_text",
+            "symbol",
+            "process_date",
+            layout_of(bar).alias("layout"),
+            read_price(bar_values(bar)[BAR_VALUES.index("close")]).alias("loaded_close"),
+            *(named(form).alias(name) for name, form in VALUE_NAMES.items()),
+        )
+    )

@@ -15,3 +15,13 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders and names of values in the service's answers, to notice when they change."""
     return layouts.layout_counts(read_input(spark, data_dir, "payloads"))
+
+
+def payload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each usable answer by its bars, dates and unreadable parts, to catch poor ones before a load."""
+    return bars.inventory(read_input(spark, data_dir, "payloads"))
+
+
+def misbound_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bars that a reordering of the service's values corrupts, with their right values by name."""
+    return layouts.misbound(read_input(spark, data_dir, "payloads"))

@@ -1,6 +1,6 @@
 """What the queries on landed payloads return, in DuckDB's SQL."""
 
-from quotemill.plans.sql import BAR, JUDGED, TYPED_BAR, bars_of, date_of, newest
+from quotemill.plans.sql import BAR, JUDGED, TYPED_BAR, bars_of, date_of, newest, price_of, volume_of
 
 UNION_FEEDS = f"""
 WITH {JUDGED}, {bars_of('usable')}
@@ -16,3 +16,27 @@ SELECT process_date, coalesce(array_to_string(names, '|'), '') AS layout, count(
     min(process_date) OVER (PARTITION BY layout) AS first_seen
 FROM text_bars GROUP BY process_date, layout
 """
+
+PAYLOAD_INVENTORY = f"""
+WITH {JUDGED}, {bars_of(newest('payload_id'))}
+SELECT payload_id, symbol, process_date, count(*) AS bar_count, count(*) - count(date_from) AS undated_bars,
+    count(*) - count(open + high + low + close + volume) AS incomplete_bars,
+    min(date_from) AS first_date, max(date_from) AS last_date
+FROM (SELECT payload_id, symbol, process_date, {TYPED_BAR} FROM text_bars) GROUP BY ALL
+"""
+
+_NAMED = "texts[list_position(places, {})]".format
+MISBOUND_BARS = f"""
+WITH {JUDGED}, {bars_of(newest('payload_id'))}, recognised AS (
+    SELECT *, [
+        (list_position(
+            ['open', 'o', 'high', 'h', 'low', 'l', 'close', 'c', 'volume', 'v'],
+            lower(regexp_replace(name, '^[0-9]+[.] *', ''))) + 1) // 2
+        FOR name IN names] AS places
+    FROM text_bars
+)
+SELECT payload_id, date_from AS date_text, symbol, process_date, array_to_string(names, '|') AS layout,
+    {price_of('close')} AS loaded_close, {price_of(_NAMED(1))} AS open, {price_of(_NAMED(2))} AS high,
+    {price_of(_NAMED(3))} AS low, {price_of(_NAMED(4))} AS close, {volume_of(_NAMED(5))} AS volume
+FROM recognised WHERE len(list_filter(places, lambda place, position: place <> position)) > 0
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import answers
+from quotemill.functions.text import read_date
 from quotemill.operators.projection import with_column_once
 from quotemill.operators.selection import greatest_per
 from quotemill.operators.skew import spread_join
@@ -36,11 +37,14 @@ def on_dates(payloads: DataFrame, process_dates: Iterable[date] | None) -> DataF
     return payloads if process_dates is None else payloads.where(F.col("process_date").isin(*process_dates))
 
 
+def _judged(payloads: DataFrame) -> DataFrame:
+    reason = answers.rejection_reason(F.col("error"), F.col("body"), F.col("series"))
+    return with_column_once(_with_series(payloads, answers.BAR_WITHOUT_VALUES), "reason", reason)
+
+
 def with_reason(payloads: DataFrame) -> DataFrame:
     """Add ``reason``: request_failed, malformed_json, missing_series, empty_series, or null if usable."""
-    outlined = _with_series(payloads, answers.BAR_WITHOUT_VALUES)
-    reason = answers.rejection_reason(F.col("error"), F.col("body"), F.col("series"))
-    return with_column_once(outlined, "reason", reason).drop("series")
+    return _judged(payloads).drop("series")
 
 
 def usable_payloads(payloads: DataFrame) -> DataFrame:
@@ -71,10 +75,11 @@ def newest_usable(payloads: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> Da
 def triage(payloads: DataFrame) -> DataFrame:
     """In one pass, all that a load needs: each rejected payload once, and each snapshot's newest usable one.
 
-    The ``reason`` tells them apart.
+    The ``reason`` tells them apart. ``all_dated`` is false for the few that have an unreadable date.
     """
     rejected_id = F.when(F.col("reason").isNotNull(), F.col("payload_id"))
-    judged = with_reason(payloads).withColumn("_rejected_id", rejected_id)
+    all_dated = F.forall(F.map_keys("series"), lambda text: read_date(text).isNotNull())
+    judged = _judged(payloads).withColumns({"_rejected_id": rejected_id, "all_dated": all_dated}).drop("series")
     return newest(judged, [*SNAPSHOT_KEY, "_rejected_id"]).drop("_rejected_id")
 
 

@@ -4,16 +4,14 @@ One symbol stands on most lists, so each join first reduces the other side to on
 then goes through :func:`spread_join`. Symbols compare exactly as they were typed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.changes import percent_change
-from quotemill.functions.text import read_date
 from quotemill.functions.wording import REPORT_SUBJECT, report_line
 from quotemill.operators.selection import greatest_per
 from quotemill.operators.skew import spread_join
-from quotemill.plans.bars.months import keyed, month_closes, series_window
-from quotemill.plans.bars.variation import last_dates
+from quotemill.plans.bars.months import keyed, month_changes, month_closes, series_window
 from quotemill.plans.payloads.verdicts import RECENCY, usable_payloads, with_reason
 
 
@@ -22,6 +20,11 @@ def list_entries(watchlists: DataFrame) -> DataFrame:
     return watchlists.where("symbol IS NOT NULL").select("list_id", "symbol").distinct()
 
 
+def dated_entries(watchlists: DataFrame) -> DataFrame:
+    """Each list's distinct symbols with the earliest day on which they were added, if any is known."""
+    return watchlists.where("symbol IS NOT NULL").groupBy("list_id", "symbol").agg(F.min("added_on").alias("added_on"))
+
+
 def watched_symbols(watchlists: DataFrame) -> DataFrame:
     """The distinct symbols that any list names."""
     return watchlists.where("symbol IS NOT NULL").select("symbol").distinct()
@@ -65,27 +68,8 @@ def run_status(watchlists: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def stale_symbols(watchlists: DataFrame, history: DataFrame, symbols: DataFrame, days: int = 7) -> DataFrame:
-    """The watched symbols with no stored bar, or none within ``days`` of the market's latest."""
-    latest = last_dates(history.where("symbol IS NOT NULL").withColumn("date_from", read_date("date_from")))
-    market_date = latest.agg(F.max("last_date")).scalar()
-    register = symbols.select(
-        "symbol", F.when(F.col("delisted_on").isNull(), "listed").otherwise("delisted").alias("status")
-    )
-    return (
-        list_counts(watchlists)
-        .join(latest, "symbol", "left")
-        .where(F.col("last_date").isNull() | (F.datediff(market_date, "last_date") > days))
-        .join(register, "symbol", "left")
-        .select("symbol", "last_date", "list_count", F.coalesce("status", F.lit("unregistered")).alias("status"))
-    )
-
-
 def performance_since_added(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     """Per list and symbol, the last close up to the day it was added, its latest close, and the change."""
-    entries = (
-        watchlists.where("symbol IS NOT NULL").groupBy("list_id", "symbol").agg(F.min("added_on").alias("added_on"))
-    )
     # With one close per day the calendar bounds each array, and the as-of lookup needs no range join.
     series = (
         keyed(bars)
@@ -97,7 +81,7 @@ def performance_since_added(watchlists: DataFrame, bars: DataFrame) -> DataFrame
     )
     entry = F.get(F.filter("newest_first", lambda bar: bar["date_from"] <= F.col("added_on")), 0)
     return (
-        spread_join(entries, series, ["symbol"], "left")
+        spread_join(dated_entries(watchlists), series, ["symbol"], "left")
         .withColumns({"entry": entry, "last": F.get("newest_first", 0)})
         .selectExpr(
             "list_id",
@@ -112,6 +96,22 @@ def performance_since_added(watchlists: DataFrame, bars: DataFrame) -> DataFrame
     )
 
 
+def list_returns(watchlists: DataFrame, bars: DataFrame, base: float = 100.0) -> DataFrame:
+    """Per list and month, the mean change of its symbols, chained into a ``level`` that starts at ``base``.
+
+    A symbol counts from the first whole month after it was added; without that date it does not count.
+    """
+    changes = month_changes(bars).select("symbol", "month", "change")
+    growth = F.product(1 + F.col("mean_change") / 100).over(Window.partitionBy("list_id").orderBy("month"))
+    return (
+        spread_join(dated_entries(watchlists), changes, ["symbol"])
+        .where("added_on < month")
+        .groupBy("list_id", "month")
+        .agg(F.count("*").alias("symbol_count"), F.avg("change").alias("mean_change"))
+        .withColumn("level", growth * base)
+    )
+
+
 def digests(subscribers: DataFrame, watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     """One message per subscriber, with a sorted line for each symbol of the list that has a month close.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.plans.watchlists import co_movement, entries
+from quotemill.plans.watchlists import co_movement, entries, upkeep
 from quotemill.sources.inputs import read_input
 
 
@@ -15,7 +15,7 @@ def run_status_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_watched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the watched symbols whose report line would be missing or old, with their register status."""
     tables = (read_input(spark, data_dir, name) for name in ("watchlists", "price_history", "symbols"))
-    return entries.stale_symbols(*tables)
+    return upkeep.stale_symbols(*tables)
 
 
 def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,21 @@ def co_movement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group watched symbols that move together, directly or through others, as one exposure each."""
     watchlists, bars = (read_input(spark, data_dir, name) for name in ("watchlists", "monthly_bars"))
     return co_movement.groups(watchlists, bars)
+
+
+def watchlist_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each list as an equally weighted portfolio, month by month, for comparison with the index."""
+    watchlists, bars = (read_input(spark, data_dir, name) for name in ("watchlists", "monthly_bars"))
+    return entries.list_returns(watchlists, bars)
+
+
+def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which of the last day's missing symbols are worth another request, and which look mistyped."""
+    watchlists, payloads = (read_input(spark, data_dir, name) for name in ("watchlists", "payloads"))
+    return upkeep.retry_plan(watchlists, payloads)
+
+
+def watchlist_symbol_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the registered symbol for list entries with the wrong case, stray spaces or a suffix."""
+    watchlists, symbols = (read_input(spark, data_dir, name) for name in ("watchlists", "symbols"))
+    return upkeep.symbol_fixes(watchlists, symbols)

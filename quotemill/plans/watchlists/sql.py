@@ -1,6 +1,7 @@
 """What the queries on watchlists return, in DuckDB's SQL."""
 
-from quotemill.plans.sql import CHANGES, JUDGED, change, date_of
+from quotemill.functions.answers import QUOTA_NOTICE
+from quotemill.plans.sql import CHANGES, JUDGED, NEWEST_FIRST, change, date_of
 
 RUN_STATUS_PER_LIST = f"""
 WITH {JUDGED}, asked AS (
@@ -15,12 +16,14 @@ SELECT list_id, process_date, count(symbol) AS symbol_count, count(missing) AS m
 FROM outcomes GROUP BY list_id, process_date
 """
 
+_WATCHED = """watched AS (
+    SELECT symbol, count(DISTINCT list_id) AS list_count FROM watchlists WHERE symbol IS NOT NULL GROUP BY symbol
+)"""
+
 STALE_WATCHED_SYMBOLS = f"""
 WITH latest AS (
     SELECT symbol, max({date_of('date_from')}) AS last_date FROM price_history WHERE symbol IS NOT NULL GROUP BY symbol
-), watched AS (
-    SELECT symbol, count(DISTINCT list_id) AS list_count FROM watchlists WHERE symbol IS NOT NULL GROUP BY symbol
-)
+), {_WATCHED}
 SELECT watched.symbol, last_date, list_count,
     CASE WHEN symbols.symbol IS NULL THEN 'unregistered' WHEN delisted_on IS NULL THEN 'listed' ELSE 'delisted' END
         AS status
@@ -66,3 +69,38 @@ WITH RECURSIVE {_CORRELATIONS}, links AS (
 )
 SELECT symbol, min(reached) AS group_symbol, count(DISTINCT reached) AS group_size FROM reach GROUP BY symbol
 """
+
+WATCHLIST_RETURNS = f"""
+WITH {CHANGES}, months AS (
+    SELECT list_id, month, count(*) AS symbol_count, avg(change) AS mean_change FROM changes
+    JOIN (SELECT list_id, symbol, min(added_on) AS added_on FROM watchlists GROUP BY ALL) USING (symbol)
+    WHERE added_on < month GROUP BY ALL
+)
+SELECT *, 100 * product(1 + mean_change / 100) OVER (PARTITION BY list_id ORDER BY month) AS level FROM months
+"""
+
+FETCH_RETRY_PLAN = f"""
+WITH {JUDGED}, {_WATCHED}, attempts AS (
+    SELECT symbol, CASE WHEN reason = 'missing_series' AND regexp_matches(body, '{QUOTA_NOTICE}') THEN 'quota'
+        ELSE reason END AS cause
+    FROM judged WHERE process_date = (SELECT max(process_date) FROM payloads)
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY {NEWEST_FIRST}) = 1
+)
+SELECT symbol, (SELECT max(process_date) FROM payloads) AS process_date, list_count, last_answered,
+    coalesce(cause, 'no_payload') AS reason,
+    CASE WHEN last_answered IS NULL AND cause IN ('missing_series', 'empty_series') THEN 'check_symbol' ELSE 'retry' END
+        AS action
+FROM watched LEFT JOIN attempts USING (symbol)
+LEFT JOIN (SELECT symbol, max(process_date) AS last_answered FROM usable GROUP BY symbol) USING (symbol)
+WHERE coalesce(last_answered, DATE '0001-01-01') < (SELECT max(process_date) FROM payloads)
+"""
+
+WATCHLIST_SYMBOL_FIXES = f"""
+WITH {_WATCHED}
+SELECT watched.symbol, coalesce(tidied.symbol, shortened.symbol) AS suggestion,
+    CASE WHEN tidied.symbol IS NULL THEN 'suffix' ELSE 'spelling' END AS mistake, list_count
+FROM watched
+LEFT JOIN symbols tidied ON tidied.symbol = upper(trim(watched.symbol, ' '))
+LEFT JOIN symbols shortened ON shortened.symbol = regexp_replace(upper(trim(watched.symbol, ' ')), '[.][^.]*$', '')
+WHERE suggestion IS NOT NULL AND watched.symbol NOT IN (SELECT symbol FROM symbols)
+"""

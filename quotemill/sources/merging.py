@@ -23,4 +23,4 @@ def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str], order: Seq
 def append_new(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key is not stored yet. ``rows`` has one row per key and is read twice."""
     if touched := table.partitions_of(rows):
-        table.append(rows.join(table.read(touched), list(keys), "left_anti"))
+        table.append(rows.join(table.read(touched), list(keys), "left_anti"), touched)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from quotemill.functions.answers import SERIES_MEMBER
+from quotemill.functions.answers import QUOTA_NOTICE, SERIES_MEMBER
 from quotemill.workspace import send_with_tasks
 
 send_with_tasks(__name__)
@@ -18,9 +18,8 @@ send_with_tasks(__name__)
 # error, either of which may be None.
 QuoteService = Callable[[Mapping[str, Any], str], tuple[str | None, str | None]]
 
-# The service's name for the monthly history, and how its answers say that the quota is used up.
+# The service's name for the monthly history, and how a quota notice says when to ask again.
 MONTHLY_FUNCTION = "TIME_SERIES_MONTHLY"
-QUOTA_NOTICE = r"(?i)quota|rate limit|call frequency"
 STATED_WAIT = r"(\d+) seconds"
 
 

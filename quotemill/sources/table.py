@@ -6,6 +6,7 @@ job may write to a table at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -19,22 +20,31 @@ from quotemill.sources.files import Files
 
 # A partition is named by its key values as text, outermost first; None stands for null.
 Partition = tuple[str | None, ...]
+WHOLE_TABLE: Partition = ()
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Each task writes a file into every folder for which it has rows. Beyond this many folders, the rows are
+# first gathered by folder: that shuffle costs less than the small files would.
+_MAX_FOLDERS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class PartitionKey:
-    """One level of folders: a column of the table, or, given ``derive``, a value computed from a row."""
+    """One level of folders: a column of the table, or, given ``derive``, a value computed from a row.
+
+    ``fan_out`` is the most values that the key can take.
+    """
 
     name: str
     data_type: str = "date"
     derive: Callable[[], Column] | None = None
+    fan_out: float = math.inf
 
 
 def symbol_bucket(count: int) -> PartitionKey:
     """Divide rows by a hash of the symbol, so that a change to a few symbols rewrites a few folders."""
-    return PartitionKey(f"bucket_of_{count}", "int", lambda: F.pmod(F.hash("symbol"), F.lit(count)))
+    return PartitionKey(f"bucket_of_{count}", "int", lambda: F.pmod(F.hash("symbol"), F.lit(count)), count)
 
 
 def _as_partition(name: Any) -> Partition:
@@ -86,9 +96,9 @@ class ParquetTable:
         self._finish_staged()
         return self
 
-    def partitions(self, within: Iterable[Any] | None = None) -> list[Partition]:
+    def partitions(self, within: Iterable[Any] = (WHOLE_TABLE,)) -> list[Partition]:
         """The stored partitions, all or those ``within`` the given ones, from folder names alone."""
-        starts = [()] if within is None else dict.fromkeys(map(_as_partition, within))
+        starts = dict.fromkeys(map(_as_partition, within))
         return [partition for start in starts for partition in self._stored_below(start)]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
@@ -101,10 +111,10 @@ class ParquetTable:
         folders = [self.path] if partitions is None else map(self._folder, self.partitions(partitions))
         return self._scan(*folders).select(*self.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, partitions: Iterable[Any] = (WHOLE_TABLE,)) -> None:
+        """Add rows. Naming the ``partitions`` in which they lie saves a shuffle when those are few."""
         self.create()
-        self._write(rows, "append")
+        self._write(rows, "append", partitions)
 
     def replace(self, partitions: Iterable[Any], rows: DataFrame) -> None:
         """Make ``rows`` the content of the ``partitions``, in which they must all lie.
@@ -115,8 +125,7 @@ class ParquetTable:
         self.create()
         partitions = [_as_partition(name) for name in partitions]
         witnesses = {old: self._files.data_file(self._folder(old)) for old in self.partitions(partitions)}
-        one_folder = len(partitions) == 1 and len(partitions[0]) == len(self._keys)
-        self._write(rows, "overwrite", gather=not one_folder)
+        self._write(rows, "overwrite", partitions)
         # An overwrite skips the partitions for which it has no rows; they still hold their old files.
         self.drop(old for old, file in witnesses.items() if file and self._files.exists(file))
 
@@ -127,15 +136,16 @@ class ParquetTable:
         while Spark swaps the partitions, the next write to the table completes the swap from there.
         """
         self.create()
+        partitions = list(partitions)
         stored = self.partitions(partitions)
         rows = change(self.read(stored))
         if not stored:
-            self._write(rows, "overwrite")
+            self._write(rows, "overwrite", partitions)
             return
         stage = f"{self._staging}/{uuid.uuid4().hex}"
         rows.select(*self.columns).write.parquet(stage)
         self._files.write_text(f"{stage}.ready", "")
-        self._publish(stage)
+        self._publish(stage, partitions)
         self._files.remove_own(f"{stage}.ready")
         self._files.remove_own(stage)
 
@@ -173,11 +183,11 @@ class ParquetTable:
             return below
         return [partition for folder in below for partition in self._stored_below(folder)]
 
-    def _write(self, rows: DataFrame, mode: str, gather: bool = True) -> None:
+    def _write(self, rows: DataFrame, mode: str, partitions: Iterable[Any]) -> None:
         rows = rows.select(*self.columns, *(key.derive().alias(key.name) for key in self._keys if key.derive))
-        if gather:
-            # Otherwise every task writes a file into every folder. Unlike a repartition by the same
-            # columns, a rebalance splits a large partition among many tasks.
+        open_keys = (self._keys[len(_as_partition(name)) :] for name in partitions)
+        if sum(math.prod(key.fan_out for key in keys) for keys in open_keys) > _MAX_FOLDERS_PER_TASK:
+            # Unlike a repartition by the same columns, a rebalance splits a large partition among many tasks.
             rows = rows.hint("rebalance", *self._key_names)
         (
             rows.sortWithinPartitions(*self._key_names, *self._sort_by)
@@ -187,12 +197,12 @@ class ParquetTable:
             .parquet(self.path)
         )
 
-    def _publish(self, stage: str) -> None:
-        self._write(self.spark.read.schema(self._stored_schema).parquet(stage), "overwrite")
+    def _publish(self, stage: str, partitions: Iterable[Any]) -> None:
+        self._write(self.spark.read.schema(self._stored_schema).parquet(stage), "overwrite", partitions)
 
     def _finish_staged(self) -> None:
         names = self._files.names(self._staging)
         for stage in (name.removesuffix(".ready") for name in names if name.endswith(".ready")):
             if f"{stage}.done" not in names:
-                self._publish(f"{self._staging}/{stage}")
+                self._publish(f"{self._staging}/{stage}", [WHOLE_TABLE])
                 self._files.write_text(f"{self._staging}/{stage}.done", "")

@@ -35,7 +35,7 @@ class FetchHealth(StreamJob):
             )
         )
         if touched := self.ledger.partitions_of(outcomes):
-            self.ledger.append(outcomes)
+            self.ledger.append(outcomes, touched)
             hours = (
                 self.ledger.read(touched)
                 .distinct()

@@ -30,6 +30,6 @@ class SnapshotRefresh(StreamJob):
         append_new(self.quarantine, judged.where("reason IS NOT NULL"), ["payload_id"])
         accepted = judged.where("reason IS NULL")
         if touched := self.ledger.partitions_of(accepted):
-            self.ledger.append(accepted)
+            self.ledger.append(accepted, touched)
             current = verdicts.decode(verdicts.newest(self.ledger.read(touched)))
             self.table.replace(touched, bars.typed_snapshots(current))

@@ -27,6 +27,7 @@ UNUSABLE_BODIES = [
     "[]",
     "null",
     "{}",
+    '{"message": "request quota used up"}',
     '{"Monthly Time Series": {}}',
     '{"Monthly Time Series": 5}',
     '{"Monthly Time Series": {"2024-01-31": {"o": "1"}}',
@@ -113,7 +114,7 @@ def _body(rng):
         return rng.choice(UNUSABLE_BODIES)
     series = {}
     for when in rng.sample(BAR_DATES * 3 + BAD_DATES, rng.choice([1, 1, 3, 8])):
-        names = rng.choice(["ohlcv", "ohlcv", "ochlv", "ohlc", "ohlcva", "", ["Z z", "y", "X", "w|", "v"]])
+        names = rng.choice(["ohlcv", "ohlcv", "ochlv", "ohlc", "ohlcva", "", ["Z z", "4. Close", "X", "w|", "v"]])
         values = _text_values(rng) + ["extra"]
         if rng.random() < 0.1:
             values[rng.randrange(5)] = rng.choice(["8." + "0" * 28, "8." + "0" * 29, "😀" * 30])
@@ -129,12 +130,13 @@ def _payloads(rng):
         symbol = _symbol(rng) or rng.choice(["ONLY-LANDED", "L" * 31])
         error = rng.choice([None] * 12 + ["timeout", ""])
         rows.append((payload_id, rng.choice(LANDED_DATES), symbol, fetched_at, _body(rng), error))
+    rows.append((400, LANDED_DATES[-1], "UNKNOWN", datetime(2024, 3, 6), '{"message": "no such symbol"}', None))
     return _with_copies(rng, rows)
 
 
 def _watchlists(rng):
     added = [None, date(2019, 1, 1), _month(2, 5), _month(30, 27), _month(49, 28), date(2030, 1, 1)]
-    rows = [(1, HOT, None), (2, None, None), (3, "OLD", None), (3, "UNKNOWN", None)]
+    rows = [(1, HOT, None), (2, None, None), (3, "OLD", None), (3, "UNKNOWN", None), (5, " bbb", None), (5, "ccc.OLD ", None)]
     rows += [(list_id, HOT, rng.choice(added)) for list_id in range(10, 50)]
     rows += [(4, symbol, None) for symbol in SYMBOLS[:9]]
     rows += [(rng.randrange(10, 50), _symbol(rng), rng.choice(added)) for _ in range(90)]

@@ -3,6 +3,7 @@
 import pytest
 
 from quotemill.jobs import clustered, maintenance, queries, sketches
+from quotemill.plans.history import evolution
 from quotemill.plans.history.audits import symbol_coverage
 from quotemill.sources import stores
 from quotemill.sources.inputs import read_input
@@ -61,6 +62,13 @@ def test_sound_and_quarantined_bars_are_the_input(spark, awkward_dir, tmp_path):
     assert rows_of(sound.union(broken)) == rows_of(read_input(spark, awkward_dir, "monthly_bars"))
 
 
+@pytest.mark.parametrize("known_on", ["2024-01-30", "2024-02-27", "2030-01-01"])
+def test_the_version_table_gives_back_any_past_day(export, tmp_path, known_on):
+    versions = maintenance.write_versions(export, str(tmp_path / "versions"))
+    expected = evolution.as_of(export, day(known_on)).drop("process_date")
+    assert rows_of(evolution.versions_on(versions, day(known_on)), *expected.columns) == rows_of(expected)
+
+
 def test_a_clustered_symbol_is_read_from_one_bucket(spark, export, tmp_path, as_on_a_cluster):
     path = str(tmp_path / "clustered")
     clustered.write_clustered(export, path, buckets=3)

@@ -68,7 +68,7 @@ def test_a_folder_with_other_content_is_never_written_to(spark, tmp_path):
 def test_a_rewrite_that_stops_during_the_swap_loses_no_row(spark, table, monkeypatch):
     table.append(rows(spark, FIRST, "AABB").union(rows(spark, SECOND, "CC")))
 
-    def stop_after_deleting(stage):
+    def stop_after_deleting(stage, partitions):
         monkeypatch.undo()
         monkeypatch.setattr(table, "_finish_staged", lambda: None)
         table.drop([FIRST])
