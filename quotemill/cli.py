@@ -5,7 +5,6 @@ QUOTEMILL_JDBC_USER and QUOTEMILL_JDBC_PASSWORD for the SQL warehouse.
 """
 
 import argparse
-import dataclasses
 import inspect
 import logging
 import os
@@ -51,7 +50,18 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
         "driver": args.jdbc_class,
     }
     properties = {name: value for name, value in given.items() if value}
-    return Warehouse(spark, _secret("QUOTEMILL_JDBC_URL"), args.sql_table, properties, args.connections)
+    url = _secret("QUOTEMILL_JDBC_URL")
+    return Warehouse(
+        spark, url, args.sql_table, properties, args.connections, args.table_options, args.units_per_character
+    )
+
+
+def _history(spark: SparkSession, args: Namespace) -> stores.TextHistory:
+    if args.history and not args.sql_table:
+        return stores.history_table(spark, args.history)
+    if args.sql_table and args.quarantine and not args.history:
+        return stores.WarehouseHistory(_warehouse(spark, args), args.quarantine)
+    raise SystemExit("Give either --history, or --sql-table with --quarantine.")
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -73,7 +83,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load one day's quotes of all watched symbols into the text history, and write the market report."""
-    watchlists, history = read_input(spark, args.data, "watchlists"), stores.history_table(spark, args.history)
+    watchlists, history = read_input(spark, args.data, "watchlists"), _history(spark, args)
     try:
         run = daily.run_daily(watchlists, _payloads(spark, args), history, args.outbox, args.date, args.strict)
     except daily.MissingQuotes as stop:
@@ -88,8 +98,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rerun(spark: SparkSession, args: Namespace) -> None:
-    """Replace one day's snapshot in the text history by what has landed for that day."""
-    load.reload_date(_payloads(spark, args), stores.history_table(spark, args.history), args.date)
+    """Replace the given days' snapshots in the text history by what has landed for them."""
+    load.replace_snapshots(_payloads(spark, args), _history(spark, args), args.dates)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +110,8 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the market report from the text history as it stands."""
-    print(f"Report: {reports.write_report(stores.history_table(spark, args.history).read(), args.outbox)[1]}")
+    _, message = reports.write_report(_history(spark, args).read(), args.outbox)
+    print(f"Report: {message}")
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -132,16 +143,9 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     current_bars.merge_quotes(table, _payloads(spark, args)).groupBy("action").count().show()
 
 
-def _warehouse_load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the landed days' snapshots in a SQL warehouse table."""
-    layout = {"table_options": args.table_options, "units_per_character": args.units_per_character}
-    warehouse = dataclasses.replace(_warehouse(spark, args), **layout)
-    load.load_warehouse(_payloads(spark, args), warehouse, args.quarantine, args.dates)
-
-
-def _warehouse_scan(spark: SparkSession, args: Namespace) -> None:
-    """Read a SQL warehouse table in parallel, and give each symbol's rows, snapshots and last date."""
-    _deliver(symbol_coverage(_warehouse(spark, args).read()), args)
+def _coverage(spark: SparkSession, args: Namespace) -> None:
+    """Read the whole text history, and give each symbol's rows, snapshots and last date."""
+    _deliver(symbol_coverage(_history(spark, args).read()), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +191,7 @@ _OPTIONS = {
     "per-minute": {"type": float, "help": "requests per minute that the access key allows"},
     "workers": {"type": int, "default": 8, "help": "requests under way at a time"},
     "retry": {"action": "store_true", "help": "also ask again for symbols whose answer was unusable"},
-    "sql-table": {"help": "name of the warehouse table"},
+    "sql-table": {"help": "table in a SQL warehouse that holds the text history, in place of --history"},
     "jdbc-class": {"help": "Java class of the database's JDBC connector"},
     "connections": {"type": int, "default": 8, "help": "database connections used at a time"},
     "table-options": {"default": "", "help": "the end of CREATE TABLE, such as distribution and sort keys"},
@@ -196,25 +200,22 @@ _OPTIONS = {
     "batch-bytes": {"type": int, "help": "bytes of landed files per batch"},
 }
 
+_EITHER_HISTORY = "history sql-table quarantine jdbc-class connections table-options units-per-character"
+
 # Each command's function, required options and further options.
 _COMMANDS = {
     "fetch": (_fetch, "data landing url per-minute", "date workers retry"),
-    "daily": (_daily, "data history outbox", "landing date strict"),
+    "daily": (_daily, "data outbox", f"landing date strict {_EITHER_HISTORY}"),
     "load": (_load, "table quarantine", "landing data dates replace"),
-    "rerun": (_rerun, "history date", "landing data"),
+    "rerun": (_rerun, "dates", f"landing data {_EITHER_HISTORY}"),
     "resume": (_resume, "history", "landing data"),
-    "report": (_report, "history outbox", ""),
+    "report": (_report, "outbox", _EITHER_HISTORY),
+    "coverage": (_coverage, "", f"output {_EITHER_HISTORY}"),
     "import": (_import, "data history", ""),
     "expire": (_expire, "history", "keep"),
     "compact": (_compact, "history", "dates"),
     "sketch": (_sketch, "history table", "dates output"),
     "merge": (_merge, "table", "landing data buckets"),
-    "warehouse-load": (
-        _warehouse_load,
-        "sql-table quarantine",
-        "landing data dates jdbc-class connections table-options units-per-character",
-    ),
-    "warehouse-scan": (_warehouse_scan, "sql-table", "jdbc-class connections output"),
     "stream": (_stream, "landing folder", "data buckets every batch-bytes"),
     "query": (_query, "data", "output folder date"),
 }

@@ -12,7 +12,7 @@ from quotemill.jobs.reports import write_report
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.watchlists.entries import watched_answers
 from quotemill.sources.outbox import write_message
-from quotemill.sources.table import ParquetTable
+from quotemill.sources.stores import TextHistory
 from quotemill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class DailyRun:
 def run_daily(
     watchlists: DataFrame,
     payloads: DataFrame,
-    history: ParquetTable,
+    history: TextHistory,
     outbox: str,
     process_date: date | None = None,
     strict: bool = False,

@@ -37,7 +37,8 @@ WITH {CLOSES}, latest AS (
     SELECT *, {change('close', 'lag(close) OVER series')} AS variation FROM closes
     WINDOW series AS (PARTITION BY symbol ORDER BY month) QUALIFY month = max(month) OVER (PARTITION BY symbol)
 ), lines AS (
-    SELECT DISTINCT list_id, {line('date_from', 'close', 'variation')} AS line FROM watchlists JOIN latest USING (symbol)
+    SELECT DISTINCT list_id, {line('date_from', 'close', 'variation')} AS line
+    FROM watchlists JOIN latest USING (symbol)
 )
 SELECT list_id, recipient, '{REPORT_SUBJECT}' AS subject,
     coalesce(string_agg(line, chr(10) ORDER BY line), '') AS body, count(line) AS line_count

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def _matches(queries: pa.Table, members: pa.Table, count: int) -> tuple[pa.Table
     columns = _greatest(scores, count + 1)
     rows, columns = np.repeat(np.arange(len(queries)), columns.shape[1]), columns.ravel()
     ids, neighbours = queries["id"].take(rows), members["id"].take(columns)
-    others = ids.to_numpy() != neighbours.to_numpy()
+    others = pc.not_equal(ids, neighbours).to_numpy()
     # Rounding lets equal similarities tie, whichever way each matrix product happened to be summed.
     found = pa.table({"id": ids, "neighbour": neighbours, "similarity": scores[rows, columns].round(10)})
     return found.filter(others), columns[others]

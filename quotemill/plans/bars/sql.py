@@ -61,7 +61,9 @@ _EARLIER_CLOSE = (
     "(SELECT close FROM closes WHERE closes.symbol = latest.symbol AND closes.month = latest.month - INTERVAL {} MONTH)"
 )
 TRAILING_CHANGES = f"""
-WITH {CLOSES}, latest AS (SELECT symbol, max(month) AS month, arg_max(close, month) AS close FROM closes GROUP BY symbol)
+WITH {CLOSES}, latest AS (
+    SELECT symbol, max(month) AS month, arg_max(close, month) AS close FROM closes GROUP BY symbol
+)
 SELECT *, {', '.join(f"{change('latest.close', _EARLIER_CLOSE.format(n))} AS change_{n}m" for n in (1, 3, 12, 60))}
 FROM latest
 """

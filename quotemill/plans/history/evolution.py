@@ -121,8 +121,9 @@ def daily_closes(history: DataFrame) -> DataFrame:
 
     Where several snapshots saw one day, the latest counts; within it, the row with the most volume.
     """
-    rows = prune_to_greatest(dated_rows(history).select(*SERIES, "date_from", "volume", "close"), SERIES, "date_from", 1)
-    priced = typed(rows).withColumn("priced", F.coalesce(F.col("close") > 0, F.lit(False)))
+    rows = dated_rows(history).select(*SERIES, "date_from", "volume", "close")
+    last_rows = typed(prune_to_greatest(rows, SERIES, "date_from", 1))
+    priced = last_rows.withColumn("priced", F.coalesce(F.col("close") > 0, F.lit(False)))
     sightings = greatest_per(priced, SERIES, ["date_from", "priced", "volume", "close"]).where("priced")
     days = greatest_per(sightings.repartition("symbol"), ["symbol", "date_from"], ["process_date"])
     series = Window.partitionBy("symbol").orderBy("date_from")

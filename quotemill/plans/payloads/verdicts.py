@@ -34,7 +34,9 @@ def _usable(payloads: DataFrame, bar_type: str) -> DataFrame:
 
 def on_dates(payloads: DataFrame, process_dates: Iterable[date] | None) -> DataFrame:
     """The payloads of the given process dates, or all of them for None."""
-    return payloads if process_dates is None else payloads.where(F.col("process_date").isin(*process_dates))
+    if process_dates is None:
+        return payloads
+    return payloads.where(F.col("process_date").isin([F.lit(str(day)).cast("date") for day in process_dates]))
 
 
 def _judged(payloads: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ WITH {JUDGED}, asked AS (
     FROM (SELECT DISTINCT list_id, symbol FROM watchlists)
 ), outcomes AS (
     SELECT *, CASE WHEN answered IS NULL THEN symbol END AS missing
-    FROM asked LEFT JOIN (SELECT DISTINCT symbol, process_date, true AS answered FROM usable) USING (symbol, process_date)
+    FROM asked
+    LEFT JOIN (SELECT DISTINCT symbol, process_date, true AS answered FROM usable) USING (symbol, process_date)
 )
 SELECT list_id, process_date, count(symbol) AS symbol_count, count(missing) AS missing_count,
     min(missing) AS first_missing, CASE WHEN missing_count > 0 THEN 'failure' ELSE 'success' END AS status
@@ -35,7 +36,8 @@ WATCHLIST_PERFORMANCE = f"""
 WITH entries AS (
     SELECT list_id, symbol, min(added_on) AS added_on FROM watchlists WHERE symbol IS NOT NULL GROUP BY ALL
 ), days AS (
-    SELECT symbol, date_from, max(close) AS close FROM monthly_bars WHERE date_from IS NOT NULL AND close > 0 GROUP BY ALL
+    SELECT symbol, date_from, max(close) AS close
+    FROM monthly_bars WHERE date_from IS NOT NULL AND close > 0 GROUP BY ALL
 ), ends AS (
     SELECT list_id, symbol, added_on,
         max(date_from) FILTER (date_from <= added_on) AS entry_date,

@@ -45,16 +45,15 @@ def retry_plan(watchlists: DataFrame, payloads: DataFrame) -> DataFrame:
             F.max(F.when(F.col("reason").isNull(), F.col("process_date"))).alias("last_answered"),
         )
     )
-    reason = F.when(F.col("newest.process_date") == F.col("process_date"), F.col("newest.reason"))
+    asked_that_day = F.col("newest.process_date") == F.col("process_date")
+    reason = F.when(asked_that_day, F.col("newest.reason")).otherwise("no_payload")
     unknown = F.col("last_answered").isNull() & F.col("reason").isin("missing_series", "empty_series")
     return (
         list_counts(watchlists)
         .join(answers, "symbol", "left")
         .withColumn("process_date", last_date)
         .where("process_date IS NOT NULL AND last_answered IS DISTINCT FROM process_date")
-        .select(
-            "symbol", "process_date", "list_count", "last_answered", F.coalesce(reason, F.lit("no_payload")).alias("reason")
-        )
+        .select("symbol", "process_date", "list_count", "last_answered", reason.alias("reason"))
         .withColumn("action", F.when(unknown, "check_symbol").otherwise("retry"))
     )
 

@@ -11,9 +11,8 @@ TYPED_BAR = "date_from date, open double, high double, low double, close double,
 TEXT_BAR = "date_from string, open string, high string, low string, close string, volume string"
 
 # Input tables.
-PAYLOADS = (
-    "payload_id bigint, process_date date, symbol string, fetched_at timestamp_ntz, body string, error string"
-)
+PAYLOADS = "payload_id bigint, process_date date, symbol string, fetched_at timestamp_ntz, body string, error string"
+PAYLOAD_COLUMNS = [field.split()[0] for field in PAYLOADS.split(", ")]
 PRICE_HISTORY = f"{TEXT_BAR}, process_date string, symbol string"
 MONTHLY_BARS = f"symbol string, {TYPED_BAR}"
 SYMBOLS = "symbol string, company string, exchange string, sector string, delisted_on date"

@@ -3,38 +3,41 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from quotemill.schemas import PAYLOADS
+from quotemill.schemas import PAYLOAD_COLUMNS
 from quotemill.sources.files import Files
 
-# Spark's default format cuts timestamps to milliseconds, which could change which request is the latest.
-_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# The date comes from the folder's name. Spark puts such a column last, but only once a folder exists, so it
+# is declared last for the sake of a stream that starts on an empty landing zone.
+_LANDED = "payload_id bigint, symbol string, fetched_at timestamp_ntz, body string, error string, process_date date"
+
+# Spark's default cuts timestamps to milliseconds, which could change which request is the latest.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land(payloads: DataFrame, folder: str) -> None:
     """Add payloads to the landing zone. Landed files are never changed."""
-    columns = StructType.fromDDL(PAYLOADS).names
-    payloads.select(*columns).write.options(**_WRITE_OPTIONS).partitionBy("process_date").json(folder, "append")
+    writer = payloads.select(*PAYLOAD_COLUMNS).write.option("timestampNTZFormat", _TIMESTAMP_FORMAT)
+    writer.partitionBy("process_date").json(folder, mode="append")
 
 
 def _payloads(lines: DataFrame) -> DataFrame:
     # A line that was cut off in transit reads as nulls. It names no request, so it is not a payload.
-    return lines.where("payload_id IS NOT NULL AND symbol IS NOT NULL").select(*StructType.fromDDL(PAYLOADS).names)
+    return lines.where("payload_id IS NOT NULL AND symbol IS NOT NULL").select(*PAYLOAD_COLUMNS)
 
 
 def read_landed(spark: SparkSession, folder: str, process_date: date | None = None) -> DataFrame:
     """The landed payloads, all or those of one process date; none if nothing has landed yet."""
     wanted = folder if process_date is None else f"{folder}/process_date={process_date}"
-    reader = spark.read.schema(PAYLOADS)
+    reader = spark.read.schema(_LANDED)
     if not Files(spark, folder).exists(wanted):
-        return reader.json([])
+        return _payloads(reader.json([]))
     return _payloads(reader.option("basePath", folder).json(wanted))
 
 
 def stream_landed(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The landed payloads as a stream, in batches of at most about ``batch_bytes`` of files."""
-    reader = spark.readStream.schema(PAYLOADS).option("basePath", folder)
+    reader = spark.readStream.schema(_LANDED).option("basePath", folder)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return _payloads(reader.json(folder))

@@ -45,12 +45,13 @@ class HttpQuoteService:
     sleep: Callable[[float], None] = time.sleep
 
     def __call__(self, request: Mapping[str, Any], access_key: str) -> tuple[str | None, str | None]:
-        query = urllib.parse.urlencode({"function": MONTHLY_FUNCTION, "symbol": request["symbol"], "apikey": access_key})
+        parameters = {"function": MONTHLY_FUNCTION, "symbol": request["symbol"], "apikey": access_key}
+        url = f"{self.url}?{urllib.parse.urlencode(parameters)}"
         wait = 0.0
         for attempt in range(self.attempts):
             # Waiting before a request, and not after it, keeps a restarted task from sending a burst.
             self.sleep(max(self.interval, min(wait, self.longest_wait)))
-            body, error, wait = self._ask(f"{self.url}?{query}", backoff=2.0 ** (attempt + 1))
+            body, error, wait = self._ask(url, backoff=2.0 ** (attempt + 1))
             if wait is None:
                 break
         return body, error

@@ -1,10 +1,17 @@
-"""The layouts of the tables that several jobs share."""
+"""The tables that several jobs share: the histories and the quarantines."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable, Sequence
+from datetime import date
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.text import read_date
 from quotemill.sources.table import ParquetTable, PartitionKey, symbol_bucket
+from quotemill.sources.warehouse import Warehouse, from_text_layout, to_text_layout, too_long
+from quotemill.workspace import checkpoint
 
 BY_PROCESS_DATE = PartitionKey("process_date")
 SERIES_ORDER = ["symbol", "date_from"]
@@ -13,6 +20,14 @@ SERIES_ORDER = ["symbol", "date_from"]
 DEFAULT_BUCKETS = 4
 
 
+class TextHistory(Protocol):
+    """What the daily run needs of a history: a :func:`history_table` or a :class:`WarehouseHistory`."""
+
+    def replace(self, process_dates: Sequence[date], rows: DataFrame, /) -> None: ...
+
+    def read(self, process_dates: Iterable[date] | None = None, /) -> DataFrame: ...
+
+
 def history_table(spark: SparkSession, path: str) -> ParquetTable:
     """The history as the service's own text, with one folder per readable process date.
 
@@ -42,3 +57,21 @@ def rejected_bar_table(spark: SparkSession, path: str) -> ParquetTable:
     """The quarantine of single bars that could not be loaded, as their own text and with a reason."""
     columns = f"process_date date, symbol string, {schemas.TEXT_BAR}, reason string"
     return ParquetTable(spark, path, columns, [BY_PROCESS_DATE])
+
+
+class WarehouseHistory:
+    """The text history in a SQL warehouse. Rows too long for its columns are set aside in ``quarantine``."""
+
+    def __init__(self, warehouse: Warehouse, quarantine: str):
+        self.warehouse = warehouse
+        self.quarantine = rejected_bar_table(warehouse.spark, quarantine)
+
+    def replace(self, process_dates: Sequence[date], rows: DataFrame) -> None:
+        """Make ``rows`` the snapshots of the given dates, creating the table unless it exists."""
+        rows = checkpoint(to_text_layout(rows))
+        marks = {"process_date": F.col("process_date").cast("date"), "reason": F.lit("too_long")}
+        self.quarantine.replace(process_dates, rows.where(too_long()).withColumns(marks))
+        self.warehouse.load(rows.where(~too_long()), replacing=process_dates)
+
+    def read(self, process_dates: Iterable[date] | None = None) -> DataFrame:
+        return from_text_layout(self.warehouse.read(process_dates))

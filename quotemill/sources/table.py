@@ -41,6 +41,9 @@ class PartitionKey:
     derive: Callable[[], Column] | None = None
     fan_out: float = math.inf
 
+    def value(self) -> Column:
+        return self.derive() if self.derive else F.col(self.name)
+
 
 def symbol_bucket(count: int) -> PartitionKey:
     """Divide rows by a hash of the symbol, so that a change to a few symbols rewrites a few folders."""
@@ -103,8 +106,11 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which ``rows`` belong: at most the days of the calendar times the buckets."""
-        values = [(key.derive() if key.derive else F.col(key.name)).cast("string") for key in self._keys]
-        return [tuple(row) for row in rows.select(*values).distinct().collect()]
+        return [tuple(row[0]) for row in rows.select(self._partition_of_row()).distinct().collect()]
+
+    def holds(self, partitions: Iterable[Partition]) -> Column:
+        """Whether a row belongs to one of the ``partitions``, each given with all its key values."""
+        return self._partition_of_row().isin([F.lit(list(values)).cast("array<string>") for values in partitions])
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The whole table, or the given partitions; other partitions are then not even listed."""
@@ -164,6 +170,9 @@ class ParquetTable:
             statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{no_rows}}"
             self.spark.sql(statement, target=target, no_rows=no_rows)
 
+    def _partition_of_row(self) -> Column:
+        return F.array(*(key.value().cast("string") for key in self._keys))
+
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
@@ -184,7 +193,7 @@ class ParquetTable:
         return [partition for folder in below for partition in self._stored_below(folder)]
 
     def _write(self, rows: DataFrame, mode: str, partitions: Iterable[Any]) -> None:
-        rows = rows.select(*self.columns, *(key.derive().alias(key.name) for key in self._keys if key.derive))
+        rows = rows.select(*self.columns, *(key.value().alias(key.name) for key in self._keys if key.derive))
         open_keys = (self._keys[len(_as_partition(name)) :] for name in partitions)
         if sum(math.prod(key.fan_out for key in keys) for keys in open_keys) > _MAX_FOLDERS_PER_TASK:
             # Unlike a repartition by the same columns, a rebalance splits a large partition among many tasks.

@@ -33,7 +33,8 @@ def large_moves(payloads: DataFrame, threshold: float) -> DataFrame:
 class MoveAlerts(StreamJob):
     """An outbox table with one alert per list, symbol, month and direction. Nothing is sent or withdrawn.
 
-    The outbox is its own memory: an alert that it already holds is not appended again.
+    The outbox is its own memory: an alert that it already holds is not appended again. A list that names a
+    symbol after the job has started is alerted from the next start on.
     """
 
     def __init__(

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.sources.table import ParquetTable
 
@@ -20,16 +21,20 @@ class StreamJob(ABC):
     def apply(self, payloads: DataFrame) -> None:
         """Bring the tables up to date with one batch of payloads."""
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        """Process what has arrived since the last run and return, or keep going at every ``interval``."""
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on what has arrived since the last run; end after that, or go on at every ``interval``."""
         self.table.create()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
+        return (
             stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
         )
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """:meth:`start`, and wait for the end."""
+        query = self.start(stream, interval)
         try:
             query.awaitTermination()
         finally:

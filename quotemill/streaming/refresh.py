@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.plans.payloads import bars, verdicts
+from quotemill.plans.payloads.verdicts import SNAPSHOT_KEY
 from quotemill.schemas import PAYLOADS
 from quotemill.sources import stores
 from quotemill.sources.merging import append_new
@@ -14,9 +15,10 @@ from quotemill.workspace import checkpoint
 class SnapshotRefresh(StreamJob):
     """Holds for each process date and symbol the bars of the newest usable payload seen so far.
 
-    Accepted payloads are kept in a ledger that only grows, and the partitions that a batch touches are
-    rebuilt from it. A newer payload thus replaces all bars of an older one, even if it has none to offer.
-    With ``buckets``, a late payload costs the rebuild of one bucket and not of its whole date.
+    Accepted payloads enter a ledger before their bars enter the table. A symbol's first answer of a date is
+    simply appended. If the ledger already has one, the partition is rebuilt from the ledger; that covers
+    newer, older and repeated answers alike, and a batch that is applied again after a stop. With
+    ``buckets``, such a rebuild costs one bucket and not the whole date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -29,7 +31,16 @@ class SnapshotRefresh(StreamJob):
         judged = checkpoint(verdicts.triage(payloads))
         append_new(self.quarantine, judged.where("reason IS NOT NULL"), ["payload_id"])
         accepted = judged.where("reason IS NULL")
-        if touched := self.ledger.partitions_of(accepted):
-            self.ledger.append(accepted, touched)
-            current = verdicts.decode(verdicts.newest(self.ledger.read(touched)))
-            self.table.replace(touched, bars.typed_snapshots(current))
+        touched = self.ledger.partitions_of(accepted)
+        if not touched:
+            return
+        revisited = self.ledger.partitions_of(self.ledger.read(touched).join(accepted, SNAPSHOT_KEY, "left_semi"))
+        self.ledger.append(accepted, touched)
+        if revisited:
+            self.table.replace(revisited, _snapshots(verdicts.newest(self.ledger.read(revisited))))
+        if extended := set(touched) - set(revisited):
+            self.table.append(_snapshots(accepted.where(self.table.holds(extended))), extended)
+
+
+def _snapshots(usable: DataFrame) -> DataFrame:
+    return bars.typed_snapshots(verdicts.decode(usable))

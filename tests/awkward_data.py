@@ -14,7 +14,8 @@ HOT = "HOT"
 SYMBOLS = [HOT, "AAA", "aaa", "AAA ", "BBB", "CCC", "DDD", "EEE", "FFF", "", "Ñ", "ｚ", "😀", "O'X", "A=B/C", "FLAT"]
 PRICES = [None, 0.0, -4.0, 0.125, 2.675, 8.0, 8.0, 10.0, 11.0, 16.0, 1234.5]
 VOLUMES = [None, -1, 0, 5, 5, 2**62, 2**63 - 1]
-PRICE_TEXTS = [None, "", "N/A", "NaN", "1d", "1,5", ".5", "5.", "1e999", "0", "-0.0", "-3", "8", "8.00", " +1.1E1 ", "8\n"]
+UNREADABLE_PRICES = [None, "", "N/A", "NaN", "1d", "1,5", ".5", "5.", "1e999", "8\n"]
+PRICE_TEXTS = [*UNREADABLE_PRICES, "0", "-0.0", "-3", "8", "8.00", " +1.1E1 "]
 VOLUME_TEXTS = [None, "", "1.5", "7", " +7 ", "-1", "9223372036854775807", "9223372036854775808"]
 BAD_DATES = ["", "2023-02-29", "2024-1-31", "31/01/2024", "2024-01-31 16:00:00", " 2024-01-31", "0000-01-01", "zzz"]
 BAR_DATES = ["2023-10-31", "2023-12-15", "2023-12-29", "2024-01-31", "2024-02-09", "2024-02-27", "2024-03-01"]
@@ -86,7 +87,8 @@ def _monthly_bars(rng):
             if symbol != "FLAT":
                 close = round(close * (1 + factors[position % 3][month] + rng.gauss(0, 0.03)), 2)
             if rng.random() < 0.97:
-                rows.append((symbol, _month(month, 28), close * rng.choice([1, 1, 2, 0.5]), close * 2, close / 2, close, 9))
+                opening = close * rng.choice([1, 1, 2, 0.5])
+                rows.append((symbol, _month(month, 28), opening, close * 2, close / 2, close, 9))
     for _ in range(600):
         symbol = rng.choice([HOT] * 6 + [None, None, "AAA", "ONLY-ODD"])
         when = rng.choice([None, *(_month(month, day) for month in (1, 2, 30, 48, 49) for day in (5, 28))])
@@ -136,7 +138,8 @@ def _payloads(rng):
 
 def _watchlists(rng):
     added = [None, date(2019, 1, 1), _month(2, 5), _month(30, 27), _month(49, 28), date(2030, 1, 1)]
-    rows = [(1, HOT, None), (2, None, None), (3, "OLD", None), (3, "UNKNOWN", None), (5, " bbb", None), (5, "ccc.OLD ", None)]
+    rows = [(1, HOT, None), (2, None, None), (3, "OLD", None), (3, "UNKNOWN", None)]
+    rows += [(5, " bbb", None), (5, "ccc.OLD ", None)]
     rows += [(list_id, HOT, rng.choice(added)) for list_id in range(10, 50)]
     rows += [(4, symbol, None) for symbol in SYMBOLS[:9]]
     rows += [(rng.randrange(10, 50), _symbol(rng), rng.choice(added)) for _ in range(90)]

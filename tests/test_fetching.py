@@ -1,5 +1,6 @@
 """Fetching, with functions in place of the network. The access key and all answers are made up."""
 
+import functools
 import urllib.error
 
 import pytest
@@ -53,11 +54,11 @@ def test_after_a_stop_only_the_rest_is_asked_for(spark, tmp_path, monkeypatch):
     before = len(landed(spark, tmp_path))
     assert 0 < before < 20
 
-    good = GOOD
-    assert fetch.fetch_quotes(symbols, lambda *_: (good, None), KEY, str(tmp_path), TODAY) == 20 - before
+    fetch_rest = functools.partial(fetch.fetch_quotes, symbols, lambda *_: (GOOD, None), KEY, str(tmp_path), TODAY)
+    assert fetch_rest() == 20 - before
     assert read_landed(spark, str(tmp_path)).count() == len(landed(spark, tmp_path)) == 20
-    assert fetch.fetch_quotes(symbols, lambda *_: (good, None), KEY, str(tmp_path), TODAY) == 0
-    assert fetch.fetch_quotes(symbols, lambda *_: (good, None), KEY, str(tmp_path), TODAY, retry_unusable=True) == before
+    assert fetch_rest() == 0
+    assert fetch_rest(retry_unusable=True) == before
 
 
 def ask(outcomes):

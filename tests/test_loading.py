@@ -56,7 +56,8 @@ def test_daily_run(spark, watchlists, landed, history, tmp_path):
     daily.run_daily(watchlists, landed, history, str(tmp_path / "outbox"), day(TODAY))
     run = daily.run_daily(watchlists, landed, history, str(tmp_path / "outbox"), day(TODAY))
 
-    assert set(on_date(history, TODAY)) == {("AAA", "2024-01-31", None), ("AAA", "2024-02", None), ("AAA", "2024-02-29", 25)}
+    changes = {"2024-01-31": None, "2024-02": None, "2024-02-29": 25.0}
+    assert sorted(on_date(history, TODAY)) == [("AAA", *change) for change in changes.items()]
     assert rows_of(history.read([YESTERDAY, None])) == others
     assert run.counts == load.BarCounts(total_rows=3, distinct_rows=3)
     subject, body = read_message(spark, run.message)
@@ -86,7 +87,7 @@ def test_the_first_run_creates_the_table_and_defaults_to_today(spark, watchlists
 
 def test_reloading_repairs_a_date_that_was_deleted_but_not_appended(landed, history):
     history.drop([TODAY])
-    load.reload_date(landed, history, day(TODAY))
+    load.replace_snapshots(landed, history, [day(TODAY)])
     # By its text, the unreadable date lies between the other two.
     assert {row[1:] for row in on_date(history, TODAY) if row[0] == "AAA"} == {
         ("2024-01-31", None),
@@ -97,7 +98,7 @@ def test_reloading_repairs_a_date_that_was_deleted_but_not_appended(landed, hist
 
 
 def test_reloading_without_a_usable_payload_empties_the_date(landed, history):
-    load.reload_date(landed.where("payload_id = 4"), history, day(TODAY))
+    load.replace_snapshots(landed.where("payload_id = 4"), history, [day(TODAY)])
     assert history.partitions() == [(YESTERDAY,), (None,)]
 
 

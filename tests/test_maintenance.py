@@ -90,7 +90,8 @@ def test_symbol_coverage_counts_every_row(export):
 EXACT_DISTINCT_COUNTS = """
 WITH dated AS (
     SELECT process_date::DATE AS day, symbol, (symbol, date_from, open, high, low, close, volume) AS bar
-    FROM price_history WHERE symbol IS NOT NULL AND process_date LIKE '____-__-__' AND try_cast(process_date AS DATE) NOTNULL
+    FROM price_history
+    WHERE symbol IS NOT NULL AND process_date LIKE '____-__-__' AND try_cast(process_date AS DATE) IS NOT NULL
 )
 SELECT day, count(*), count(DISTINCT symbol), count(DISTINCT bar),
     (SELECT count(DISTINCT bar) FROM dated earlier WHERE earlier.day <= dated.day)

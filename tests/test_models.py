@@ -55,7 +55,8 @@ def test_similar_symbols_against_all_pairs(spark, data_dir):
 
 def test_risk_clusters_are_settled_and_beat_slices_by_volatility(spark, data_dir):
     changes = changes_of(data_dir)
-    expected = changes["change"].clip(-50, 50).groupby(changes["symbol"]).agg(["mean", "std", "size"]).query("size >= 24")
+    limited = changes["change"].clip(-50, 50).groupby(changes["symbol"])
+    expected = limited.agg(["mean", "std", "size"]).query("size >= 24")
     found = queries.risk_clusters(spark, data_dir).toPandas().sort_values(["volatility", "symbol"])
     points = found[["mean_change", "volatility"]]
     np.testing.assert_allclose(points, expected.loc[found["symbol"], ["mean", "std"]], atol=1e-9)
@@ -171,7 +172,8 @@ def test_planted_splits_are_undone_and_bad_prices_are_not_taken_for_splits(spark
     found = splits.adjust(as_frame(spark, with_splits(true, planted))).collect()
     by_month = {(row.symbol, (row.month.year - 2015) * 12 + row.month.month - 1): row for row in found}
     assert {key: row.split_ratio for key, row in by_month.items() if row.split_ratio != 1} == pytest.approx(planted)
-    assert {key: list(row[3:8]) for key, row in by_month.items()} == {key: pytest.approx(bar) for key, bar in true.items()}
+    restated = {key: list(row[3:8]) for key, row in by_month.items()}
+    assert restated == {key: pytest.approx(bar) for key, bar in true.items()}
     assert by_month["S0", 10].change == pytest.approx((true["S0", 10][3] / true["S0", 9][3] - 1) * 100)
     assert by_month["S5", 12].change is None and by_month["S5", 13].change is None
 

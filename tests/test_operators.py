@@ -145,7 +145,8 @@ def unit_vectors(count, seed=3):
 
 
 def recall_of_neighbours(spark, vectors):
-    rows = frame(spark, [(f"{n:05}", vector) for n, vector in enumerate(vectors.tolist())], "id string, vector array<double>")
+    named = [(f"{number:05}", vector) for number, vector in enumerate(vectors.tolist())]
+    rows = frame(spark, named, "id string, vector array<double>")
     found = neighbours.nearest_neighbours(rows.repartition(4), 5).toPandas().sort_values(["id", "rank"])
     wanted = min(5, len(vectors) - 1)
     similarities = vectors @ vectors.T
@@ -177,7 +178,8 @@ def test_few_vectors_all_meet(spark, count):
 @pytest.mark.parametrize(("distinct", "clusters"), [(1, 1), (3, 3), (5, 5), (7, 5)])
 def test_k_means_uses_every_cluster_that_it_can(spark, distinct, clusters):
     rows = [(0.1, 0.3)] * 40 + [(0.1 * number, 0.3) for number in range(2, distinct + 1)]
-    points = frame(spark, [(*row, number * 5 // len(rows)) for number, row in enumerate(rows)], "x double, y double, s int")
+    sliced = [(*row, number * 5 // len(rows)) for number, row in enumerate(rows)]
+    points = frame(spark, sliced, "x double, y double, s int")
     found = set(rows_of(k_means(points, ["x", "y"], F.col("s"), 5), "x", "cluster"))
     assert len(found) == distinct
     assert len({cluster for _, cluster in found}) == clusters

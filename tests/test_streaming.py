@@ -69,9 +69,29 @@ def test_refresh_rebuilds_only_what_a_batch_touches(spark, tmp_path):
     )
     before = data_files(job.table.path)
 
+    first_answers = payload(6, "2024-03-03", "BBB", both_months), payload(7, "2024-03-01", "CCC", both_months)
+    job.apply(payloads(spark, *first_answers))
+    assert before < data_files(job.table.path)
+    assert job.table.read().count() == 10
+
     # A newer payload replaces all bars, even though none of its own has a readable date.
     job.apply(payloads(spark, payload(5, "2024-03-02", "AAA", answer({"soon": "1"}), minute=5), rejected))
     job.apply(payloads(spark, payload(2, "2024-03-02", "AAA", both_months)))
-    assert rows_of(job.table.read().selectExpr("day(process_date)", "symbol").distinct()) == [(1, "AAA"), (2, "BBB")]
+    loaded = rows_of(job.table.read().selectExpr("day(process_date)", "symbol").distinct())
+    assert loaded == [(1, "AAA"), (1, "CCC"), (2, "BBB"), (3, "BBB")]
     assert len(before) == 3 and len(before & data_files(job.table.path)) == 2
     assert rows_of(job.quarantine.read(), "payload_id", "reason") == [(4, "missing_series")]
+
+
+def test_a_running_job_picks_up_the_first_files_of_an_empty_landing_zone(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = LatestQuotes(spark, str(tmp_path / "job"))
+    query = job.start(stream_landed(spark, str(landing), batch_bytes=1), interval="100 milliseconds")
+    try:
+        land(payloads(spark, payload(1, "2024-03-02", "AAA", answer({"2024-01-31": "8"}))), str(landing))
+        land(payloads(spark, payload(2, "2024-03-01", "AAA", answer({"2024-01-31": "9"}))), str(landing))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.table.read(), "payload_id", "last_close") == [(1, 8.0)]

@@ -97,9 +97,8 @@ def test_repeated_upserts_and_appends_do_no_harm(spark, table):
 def test_payloads_land_character_for_character(spark, tmp_path):
     # The bodies are made up, with characters that JSON lines must escape.
     bodies = [None, "", ' \r\n"\\\t\x00 😀 ', "null"]
-    sent = payloads(
-        spark, *((number, FIRST, " a", datetime(2024, 3, 1, 0, 0, 0, number), body, "") for number, body in enumerate(bodies))
-    )
+    asked_at = datetime(2024, 3, 1, 0, 0, 0, 123456)
+    sent = payloads(spark, *((number, FIRST, " a", asked_at, body, "") for number, body in enumerate(bodies)))
     assert read_landed(spark, str(tmp_path / "landing")).collect() == []
     land(sent, str(tmp_path / "landing"))
     (tmp_path / "landing" / f"process_date={FIRST}" / "cut.json").write_text('{"payload_id": 9, "symbol": "A", "bo')
