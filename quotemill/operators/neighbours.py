@@ -22,6 +22,8 @@ send_with_tasks(__name__)
 
 # The centres are broadcast; with 36 dimensions this many take 19 MB.
 MAX_CELLS = 65_536
+# Comparing a vector with this many members costs about as much as shuffling it to their cell.
+MEMBERS_PER_CELL = 1_000
 CALIBRATION_VECTORS = 200
 TILE_SIDE = 2_048
 
@@ -151,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95) ->
     if total == 0:
         return _best(vectors.selectExpr("id", "id AS neighbour", "0D AS similarity"), count)
 
-    picked = _pick(members, total, max(count + 1, min(MAX_CELLS, math.isqrt(total))), seed=1)
+    cells = min(MAX_CELLS, max(count + 1, math.isqrt(total) // 2, total // MEMBERS_PER_CELL))
+    picked = _pick(members, total, cells, seed=1)
     centres = vectors.sparkSession.sparkContext.broadcast(_matrix(picked))
     probes = _probes_needed(members, total, centres, count, recall)
     marked = vectors.join(members.select("id", F.lit(True).alias("member")), "id", "left").fillna(False)

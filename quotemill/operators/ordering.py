@@ -10,27 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import broadcast_if_small, split_hot
+from quotemill.operators.skew import broadcast_if_small, find_hot_keys
 from quotemill.workspace import checkpoint
 
 
-def sort_into_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort so that partition after partition holds the rows in order. Even equal rows are divided."""
+def sort_into_ranges(rows: DataFrame, columns: Sequence[str], pieces: int | None = None) -> DataFrame:
+    """Sort so that partition after partition holds the rows in order.
+
+    Equal rows are divided too, by the partition that they came from. Without ``pieces``, adaptive execution
+    chooses the number of partitions.
+    """
+    count = [] if pieces is None else [pieces]
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*columns, "_origin")
+        .repartitionByRange(*count, *columns, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*columns)
     )
 
 
-def _numbered_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _numbered(ranges: DataFrame) -> DataFrame:
     """Sorted rows with their ``_range`` and an ``_offset`` that counts up within the range.
 
     Spark picks range borders anew on each evaluation; the checkpoint gives all readers the same ones.
     """
     numbers = {"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id()}
-    return checkpoint(sort_into_ranges(rows, [*keys, *order]).withColumns(numbers))
+    return checkpoint(ranges.withColumns(numbers))
 
 
 def _with_summary(ranges: DataFrame, summary: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
@@ -41,7 +46,7 @@ def _with_summary(ranges: DataFrame, summary: DataFrame, keys: Sequence[str], *c
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``rank`` in its group, from 1 and without shared places, and the ``group_size``."""
-    ranges = _numbered_ranges(rows, keys, order)
+    ranges = _numbered(sort_into_ranges(rows, [*keys, *order]))
     group = Window.partitionBy(*keys)
     before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
     summary = (
@@ -55,31 +60,34 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def previous_across_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, pieces: int
 ) -> DataFrame:
-    """:func:`with_previous` for rows whose groups are all known to be hot."""
-    ranges = _numbered_ranges(rows, keys, order)
+    """:func:`with_previous` for the rows of hot groups, worked on in the given number of ``pieces``.
+
+    The number is fixed because adaptive execution goes by bytes: it would put a mass of copies, which
+    compresses to almost nothing, back into one task.
+    """
+    ranges = _numbered(sort_into_ranges(rows.repartition(pieces), [*keys, *order], pieces))
     summary = (
         ranges.groupBy(*keys, "_range")
         .agg(F.min("_offset").alias("_first"), F.max_by(value, "_offset").alias("_last_value"))
         .withColumn("_carried", F.lag("_last_value").over(Window.partitionBy(*keys).orderBy("_range")))
     )
-    inside = F.lag(value).over(Window.partitionBy(*keys, "_range").orderBy("_offset"))
-    previous = F.when(F.col("_offset") == F.col("_first"), F.col("_carried")).otherwise(inside)
-    return _with_summary(ranges, summary, keys, "_first", "_carried").select(
-        *rows.columns, previous.alias(name)
-    )
+    inside = F.lag(value).over(Window.partitionBy("_range").orderBy("_offset"))
+    lagged = ranges.repartitionById(pieces, "_range").withColumn("_inside", inside)
+    previous = F.when(F.col("_offset") == F.col("_first"), F.col("_carried")).otherwise(F.col("_inside"))
+    return _with_summary(lagged, summary, keys, "_first", "_carried").select(*rows.columns, previous.alias(name))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the column ``name``: the ``value`` of the group's preceding row, null on its first.
 
     Ordinary groups take one shuffle and a window. Only hot groups pay for the sort into ranges.
     """
-    ordinary, hot = split_hot(rows, keys)
-    result = ordinary.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    previous = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+    hot = find_hot_keys(rows, keys)
     if hot is None:
-        return result
-    return result.unionByName(previous_across_ranges(hot, keys, order, value, name))
+        return rows.withColumn(name, previous)
+    ordinary_rows, hot_rows = hot.split(rows)
+    across_ranges = previous_across_ranges(hot_rows, keys, order, value, name, hot.pieces)
+    return ordinary_rows.withColumn(name, previous).unionByName(across_ranges)

@@ -1,6 +1,8 @@
 """Finding hot keys, and joins that do not send a hot key's rows to one task."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,35 +19,47 @@ BROADCAST_SETTING = "spark.quotemill.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that hold more than one shuffle partition's fair share of the rows, or None.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``keys`` that hold more than one shuffle partition's fair share of some rows.
 
-    There cannot be more of them than shuffle partitions, so the result is marked for broadcast. Its
-    columns are ``_key``, a struct in which nulls match each other, and ``_ways``, the number of pieces
-    that brings the key down to half a fair share each. The check reads only the key columns.
+    There cannot be more of them than shuffle partitions, which bounds the broadcast of ``table``. Its
+    columns are ``_key``, a struct in which nulls match each other, and ``_pieces``, into how many pieces of
+    half a fair share the key's rows divide. ``pieces`` is the total of those.
     """
+
+    keys: Sequence[str]
+    table: DataFrame
+    pieces: int
+
+    def joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.table), F.struct(*self.keys) == F.col("_key"), how)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        return self.joined(rows, "left_anti"), self.joined(rows, "left_semi")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of ``rows``, or None if there is none. The check is one scan of the key columns."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     floor = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(*keys).count().select(F.struct(*keys).alias("_key"), F.col("count").alias("_rows"))
-    # The total rides along as a row without a key, so both come from one scan.
-    total = sizes.agg(F.lit(None), F.coalesce(F.sum("_rows"), F.lit(0)))
-    largest = sizes.where(F.col("_rows") > floor).union(total).orderBy(F.desc("_rows")).head(partitions + 1)
-    fair_share = largest[0]["_rows"] / partitions
-    hot = [row.asDict(recursive=True) for row in largest if row["_key"] is not None and row["_rows"] > fair_share]
+    sizes = rows.groupBy(*keys).count().select(F.struct(*keys).alias("_key"), "count")
+    # The total rides along as a row without a key, so both come from the same shuffle.
+    total = sizes.agg(F.lit(None), F.coalesce(F.sum("count"), F.lit(0)))
+    largest = sizes.where(F.col("count") > floor).union(total).orderBy(F.desc("count")).head(partitions + 1)
+    fair_share = largest[0]["count"] / partitions
+    hot = [
+        {"_key": key.asDict(), "_pieces": math.ceil(2 * count / fair_share)}
+        for key, count in largest
+        if key is not None and count > fair_share
+    ]
     if not hot:
         return None
-    found = spark.createDataFrame(pa.Table.from_pylist(hot, to_arrow_schema(sizes.schema)), sizes.schema)
-    return F.broadcast(found.select("_key", F.ceil(F.col("_rows") * 2 / fair_share).alias("_ways")))
-
-
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and the rows of hot keys or None if no key is hot."""
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows, None
-    is_hot = F.struct(*keys) == F.col("_key")
-    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+    schema = sizes.withColumnRenamed("count", "_pieces").schema
+    table = spark.createDataFrame(pa.Table.from_pylist(hot, to_arrow_schema(schema)), schema)
+    return HotKeys(keys, table, sum(key["_pieces"] for key in hot))
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,20 +68,15 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     ``how`` is an inner, left, semi or anti join. Adaptive execution cannot split a skewed join when one
     side comes straight out of an aggregation on the join key, as most lookups do.
     """
-    hot = hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    is_hot = F.struct(*keys) == F.col("_key")
-    ways = F.coalesce("_ways", F.lit(1))
+    pieces = F.coalesce("_pieces", F.lit(1))
     # The partition number separates exact copies. Unlike a random salt it is the same after a retry.
-    salted = (
-        rows.withColumn("_hash", F.xxhash64(*rows.columns, F.spark_partition_id()))
-        .join(hot, is_hot, "left")
-        .select(*rows.columns, F.pmod("_hash", ways).alias("_salt"))
-    )
-    repeated = lookup.join(hot, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
-    )
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    salted = hot.joined(hashed, "left").select(*rows.columns, F.pmod("_hash", pieces).alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    repeated = hot.joined(lookup, "left").select(*lookup.columns, every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

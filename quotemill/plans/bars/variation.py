@@ -13,7 +13,7 @@ from quotemill.functions.changes import percent_change
 from quotemill.functions.text import typed
 from quotemill.operators.ordering import previous_across_ranges, with_previous
 from quotemill.operators.selection import prune_to_greatest
-from quotemill.operators.skew import split_hot
+from quotemill.operators.skew import find_hot_keys
 from quotemill.plans.bars.months import keyed
 from quotemill.schemas import BAR_ORDER
 from quotemill.workspace import checkpoint
@@ -32,6 +32,12 @@ def last_dates(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(F.max("date_from").alias("last_date"))
 
 
+def _with_context(closes: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add the symbol's ``last_date`` and the series' ``previous_close``, with one shuffle by symbol."""
+    dated = closes.withColumn("last_date", F.max("date_from").over(Window.partitionBy("symbol")))
+    return dated.withColumn("previous_close", F.lag("close").over(Window.partitionBy(*series).orderBy(*_CLOSE_ORDER)))
+
+
 def latest_values(bars: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFrame:
     """Every row on its symbol's greatest date, ties kept, with its change within its own series.
 
@@ -39,15 +45,17 @@ def latest_values(bars: DataFrame, series: Sequence[str] = ("symbol",)) -> DataF
     last two dates can matter. The other rows are dropped before any shuffle, and before a close that is
     still text is read.
     """
-    candidates = prune_to_greatest(keyed(bars).select(*series, *_CLOSE_ORDER), series, "date_from", 2)
-    ordinary, hot = split_hot(checkpoint(typed(candidates)), ["symbol"])
-    recent = ordinary.withColumn("last_date", F.max("date_from").over(Window.partitionBy("symbol"))).withColumn(
-        "previous_close", F.lag("close").over(Window.partitionBy(*series).orderBy(*_CLOSE_ORDER))
-    )
-    if hot is not None:
-        ordered = previous_across_ranges(hot, series, _CLOSE_ORDER, "close", "previous_close")
+    closes = keyed(bars).select(*series, *_CLOSE_ORDER)
+    candidates = checkpoint(typed(prune_to_greatest(closes, series, "date_from", 2)))
+    hot = find_hot_keys(candidates, ["symbol"])
+    if hot is None:
+        recent = _with_context(candidates, series)
+    else:
+        ordinary_rows, hot_rows = hot.split(candidates)
+        ordered = previous_across_ranges(hot_rows, series, _CLOSE_ORDER, "close", "previous_close", hot.pieces)
         # One row per hot symbol, and those are no more than the shuffle partitions.
-        recent = recent.unionByName(ordered.join(F.broadcast(last_dates(hot)), "symbol"))
+        dated = ordered.join(F.broadcast(last_dates(hot_rows)), "symbol")
+        recent = _with_context(ordinary_rows, series).unionByName(dated)
     return recent.where("date_from = last_date").select(
         *series,
         F.col("date_from").alias("last_date_from"),

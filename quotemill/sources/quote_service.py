@@ -33,7 +33,7 @@ class HttpQuoteService:
     """The live service at ``url``. Each task has its own copy and waits ``interval`` seconds per request.
 
     Timeouts, server errors and quota notices are tried again, up to ``attempts`` in all. The last outcome
-    is returned as it is, for the load to judge.
+    is returned as it is; whether it is usable is for the load to say.
     """
 
     url: str

@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from quotemill.operators.components import REMAINDER_SETTING
-from quotemill.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from quotemill.session import start_session
 from tests import awkward_data
-from tests.support import settings
+from tests.support import CLUSTER_LIKE, settings
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +19,10 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            # Tests run much code a few times each, which never repays the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
@@ -32,17 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: hot keys, many partitions, and no automatic broadcast."""
-    with settings(
-        spark,
-        {
-            HOT_KEY_SETTING: "1",
-            BROADCAST_SETTING: "0",
-            REMAINDER_SETTING: "2",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield
 
 

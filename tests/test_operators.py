@@ -13,7 +13,7 @@ from quotemill.operators.components import REMAINDER_SETTING, connected_componen
 from quotemill.operators.correlation import correlation_links, pair_correlations
 from quotemill.operators.ordering import sort_into_ranges, with_previous, with_rank
 from quotemill.operators.selection import prune_to_greatest
-from quotemill.operators.skew import hot_keys, spread_join
+from quotemill.operators.skew import find_hot_keys, spread_join
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 
@@ -35,8 +35,9 @@ def spread_out(spark, rows):
 
 
 def test_hot_keys_are_those_above_a_fair_share(spark, skewed, as_on_a_cluster):
-    assert {row[0]["key"] for row in hot_keys(spread_out(spark, skewed), ["key"]).collect()} == {"hot", None}
-    assert hot_keys(spark.range(100).withColumn("key", F.col("id") % 20), ["key"]) is None
+    hot = find_hot_keys(spread_out(spark, skewed), ["key"])
+    assert {row["_key"]["key"] for row in hot.table.collect()} == {"hot", None}
+    assert find_hot_keys(spark.range(100).withColumn("key", F.col("id") % 20), ["key"]) is None
 
 
 def test_ranges_are_in_order_and_divide_copies(spark, skewed, as_on_a_cluster):
@@ -55,6 +56,14 @@ def test_previous_value_across_ranges(spark, skewed, as_on_a_cluster):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_mass_of_copies_from_one_partition_stays_divided(spark):
+    rows = spark.range(0, 90_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key", "1D AS value")
+    found = with_previous(rows, ["key"], ["value"], "value", "previous").where("key = 0")
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("previous")).collect()
+    assert sum(row[2] for row in tasks) == 29_999
+    assert max(row[1] for row in tasks) <= 10_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_rank_across_ranges(spark, skewed, as_on_a_cluster, keys):
     expected = []

@@ -1,12 +1,13 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does, and every query copes with empty tables."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quotemill.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import CLUSTER_LIKE, assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -17,23 +18,30 @@ def statement_of(name):
 
 
 STATED = [name for name in QUERIES if statement_of(name)]
+CASES = [(name, data) for data in ("sample", "awkward") for name in STATED] + [(name, "empty") for name in QUERIES]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement_of(name), sample_dir)
+def check(session, data_dir, name):
+    result = QUERIES[name](session, data_dir)
+    if name in STATED:
+        assert_matches_sql(result, statement_of(name), data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_split_as_on_a_cluster(spark, awkward_dir, as_on_a_cluster, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, statement_of(name), awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases, run side by side: on tables this small, one query leaves most cores idle."""
+    cluster_like = spark.newSession()
+    for setting, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(setting, value)
+    inputs = {"sample": (spark, sample_dir), "awkward": (cluster_like, awkward_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(check, *inputs[case["data"]], case["name"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, statement_of(name), empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query(outcomes, name, data):
+    outcomes[name, data].result()
