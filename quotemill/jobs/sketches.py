@@ -48,6 +48,7 @@ def sketch_stored(table: ParquetTable, history: ParquetTable, reloaded: Sequence
 
 def distinct_estimates(table: ParquetTable) -> DataFrame:
     """Per process date, the rows, the distinct symbols and bars, and the distinct bars up to that date."""
+    # One row per day, so the calendar bounds this unpartitioned window.
     so_far = F.hll_union_agg("bar_sketch").over(Window.orderBy("process_date"))
     return table.read().select(
         "process_date",

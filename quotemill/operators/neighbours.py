@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.workspace import checkpoint, send_with_tasks
@@ -30,6 +30,8 @@ TILE_SIDE = 2_048
 # An extra cell that every vector probes. It holds just enough members that no vector can come up short.
 _COMMON_CELL = -1
 
+_MATCHES = "id string, neighbour string, similarity double"
+
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     vectors = rows["vector"].combine_chunks() if isinstance(rows, pa.Table) else rows["vector"]
@@ -72,6 +74,7 @@ def _matches(queries: pa.Table, members: pa.Table, count: int) -> tuple[pa.Table
 
 
 def _probes_needed(members: DataFrame, total: int, centres: Broadcast, count: int, recall: float) -> int:
+    """How many of its nearest cells a sampled vector must search to meet the share ``recall`` of its neighbours."""
     sample = _pick(members, total, CALIBRATION_VECTORS, seed=2)
 
     def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +83,7 @@ def _probes_needed(members: DataFrame, total: int, centres: Broadcast, count: in
             vectors = pa.table(batch)["vector"].take(member_rows)
             yield from found.append_column("vector", vectors).to_batches()
 
-    schema = "id string, neighbour string, similarity double, vector array<double>"
-    truth = _best(members.mapInArrow(exact_matches, schema), count).toArrow()
+    truth = _best(members.mapInArrow(exact_matches, f"{_MATCHES}, vector array<double>"), count).toArrow()
     if not len(truth):
         return 1
     cells = _nearest_cells(_matrix(truth), centres.value, 1)[:, 0]
@@ -91,6 +93,8 @@ def _probes_needed(members: DataFrame, total: int, centres: Broadcast, count: in
 
 
 def _with_cells(vectors: DataFrame, centres: Broadcast, probes: int) -> DataFrame:
+    """Add each vector's ``probes`` nearest ``cells``, its own first."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = _nearest_cells(_matrix(batch), centres.value, probes)
@@ -100,31 +104,36 @@ def _with_cells(vectors: DataFrame, centres: Broadcast, probes: int) -> DataFram
     return vectors.mapInArrow(assign, "id string, vector array<double>, member boolean, cells array<int>")
 
 
-def _search(filed: DataFrame, common: list[str], count: int) -> DataFrame:
-    """Compare probing vectors with cell members in tiles, so that a crowded cell is shared among tasks."""
+def _tiles(members: DataFrame, probes: DataFrame) -> GroupedData:
+    """Bring each cell's members and probing vectors together, a crowded cell in many tiles.
+
+    Members are divided into shards and probes into slices, and every shard meets every slice.
+    """
+    rows = members.withColumn("member", F.lit(True)).union(probes.withColumn("member", F.lit(False)))
+    member = F.col("member")
+    # One row per cell, so no more than MAX_CELLS + 1.
+    grid = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(member) / TILE_SIDE).alias("shards"), F.ceil(F.count_if(~member) / TILE_SIDE).alias("slices")
+    )
 
-    def pieces(rows: Column) -> Column:
-        return F.greatest(F.ceil(rows / TILE_SIDE), F.lit(1))
+    def numbers(count: str, just_one: Column) -> Column:
+        one = F.array(F.pmod(F.xxhash64("id"), count))
+        return F.explode(F.when(just_one, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
+    return (
+        rows.join(F.broadcast(grid.where("shards > 0 AND slices > 0")), "cell")
+        .withColumn("shard", numbers("shards", just_one=member))
+        .withColumn("slice", numbers("slices", just_one=~member))
+        .select("cell", "shard", "slice", "id", "vector", "member")
+        .groupBy("cell", "shard", "slice")
+    )
+
+
+def _search(filed: DataFrame, common: list[str], count: int) -> DataFrame:
+    """Each vector's best matches among the members of its ``cells`` and the ids ``common``."""
     own_cell = F.when(F.col("id").isin(common), _COMMON_CELL).otherwise(F.get("cells", 0))
     members = filed.where("member").select("id", "vector", own_cell.alias("cell"))
     probes = filed.select("id", "vector", F.explode(F.array_append("cells", _COMMON_CELL)).alias("cell"))
-    roles = members.select("cell", F.lit(True).alias("member")).union(probes.select("cell", F.lit(False)))
-    # One row per cell, so no more than MAX_CELLS + 1.
-    grid = F.broadcast(
-        roles.groupBy("cell")
-        .agg(F.count_if("member").alias("members"), F.count_if(~F.col("member")).alias("probes"))
-        .where("members > 0")
-        .select("cell", pieces(F.col("members")).alias("shards"), pieces(F.col("probes")).alias("slices"))
-    )
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("id"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select("cell", "shards", "slices", "id", "vector", F.lit(own == "shards").alias("member"))
-        )
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
@@ -133,9 +142,7 @@ def _search(filed: DataFrame, common: list[str], count: int) -> DataFrame:
             return pa.table({"id": tile["id"][:0], "neighbour": tile["id"][:0], "similarity": np.empty(0)})
         return _matches(tile.filter(~is_member), tile.filter(is_member), count)[0]
 
-    tiles = in_tiles(members, "shards", "slices").union(in_tiles(probes, "slices", "shards"))
-    schema = "id string, neighbour string, similarity double"
-    return _best(tiles.groupBy("cell", "shards", "slices").applyInArrow(compare, schema), count)
+    return _best(_tiles(members, probes).applyInArrow(compare, _MATCHES), count)
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
@@ -147,8 +154,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95) ->
     vectors = checkpoint(vectors.select("id", "vector"))
     # Of any number of equal vectors, only the first count + 1 ids can be anyone's neighbours.
     copies = Window.partitionBy(F.transform("vector", lambda value: F.rint(value * 1e9))).orderBy("id")
-    members = checkpoint(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1))
-    members = members.drop("copy")
+    numbered = vectors.withColumn("copy", F.row_number().over(copies))
+    members = checkpoint(numbered.where(F.col("copy") <= count + 1).drop("copy"))
     total = members.count()
     if total == 0:
         return _best(vectors.selectExpr("id", "id AS neighbour", "0D AS similarity"), count)

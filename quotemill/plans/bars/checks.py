@@ -9,12 +9,12 @@ from quotemill.functions.changes import month_start
 from quotemill.plans.bars.months import in_month_before, keyed, month_bars
 from quotemill.schemas import BAR
 
-# The rules that a sound bar keeps, each under the reason given for breaking it. The first broken one counts.
+# What makes a bar impossible, each under the reason that is given for it. The first that applies counts.
 RULES = {
     "missing_key": "symbol IS NULL OR date_from IS NULL",
     "missing_value": "open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL",
     "bad_price": "least(open, high, low, close) <= 0",
-    "bad_range": "least(open, close) < low OR greatest(open, close) > high",
+    "bad_range": "high < low OR least(open, close) < low OR greatest(open, close) > high",
     "bad_volume": "volume < 0",
 }
 
@@ -53,7 +53,7 @@ def conflicts(bars: DataFrame) -> DataFrame:
 
 def broken_rule() -> Column:
     """The first of the :data:`RULES` that a bar breaks, or null if it is sound."""
-    return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {reason!r}' for reason, test in RULES.items())} END")
+    return F.coalesce(*(F.when(F.expr(broken), reason) for reason, broken in RULES.items()))
 
 
 def validate(bars: DataFrame) -> tuple[DataFrame, DataFrame]:

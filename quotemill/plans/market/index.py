@@ -13,6 +13,7 @@ def market_changes(changes: DataFrame) -> DataFrame:
 
 def index_levels(bars: DataFrame, base: float = 100.0) -> DataFrame:
     """The mean changes chained into a ``level`` that stands at ``base`` before the first month."""
+    # One row per month, so the calendar bounds this unpartitioned window.
     growth = F.product(1 + F.col("mean_change") / 100).over(Window.orderBy("month"))
     return market_changes(month_changes(bars)).withColumn("level", growth * base)
 

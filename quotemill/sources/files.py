@@ -1,8 +1,19 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 
+def own_attempt() -> dict[str, int]:
+    """Writer options that give one write a work folder of its own.
+
+    By default all writes to a folder share one, and Hadoop's committer publishes every finished task that
+    it finds there, including those of a run that was killed before its own commit.
+    """
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+
+
 class Files:
     """The Hadoop file system on which ``path`` lies."""
 

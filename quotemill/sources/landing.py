@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.schemas import PAYLOAD_COLUMNS
-from quotemill.sources.files import Files
+from quotemill.sources.files import Files, own_attempt
 
 # The date comes from the folder's name. Spark puts such a column last, but only once a folder exists, so it
 # is declared last for the sake of a stream that starts on an empty landing zone.
@@ -17,7 +17,7 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def land(payloads: DataFrame, folder: str) -> None:
     """Add payloads to the landing zone. Landed files are never changed."""
-    writer = payloads.select(*PAYLOAD_COLUMNS).write.option("timestampNTZFormat", _TIMESTAMP_FORMAT)
+    writer = payloads.select(*PAYLOAD_COLUMNS).write.options(timestampNTZFormat=_TIMESTAMP_FORMAT, **own_attempt())
     writer.partitionBy("process_date").json(folder, mode="append")
 
 

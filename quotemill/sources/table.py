@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.sources.files import Files
+from quotemill.sources.files import Files, own_attempt
 
 # A partition is named by its key values as text, outermost first; None stands for null.
 Partition = tuple[str | None, ...]
@@ -201,7 +201,7 @@ class ParquetTable:
         (
             rows.sortWithinPartitions(*self._key_names, *self._sort_by)
             .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic" if mode == "overwrite" else "static")
+            .options(partitionOverwriteMode="dynamic" if mode == "overwrite" else "static", **own_attempt())
             .partitionBy(*self._key_names)
             .parquet(self.path)
         )

@@ -11,7 +11,7 @@ from quotemill.sources.landing import land, read_landed
 from quotemill.sources.merging import append_new, upsert
 from quotemill.sources.outbox import read_message, write_message
 from quotemill.sources.table import ParquetTable, PartitionKey, symbol_bucket
-from tests.support import data_files, day, frame, payloads, rows_of
+from tests.support import data_files, day, frame, payload, payloads, rows_of
 
 COLUMNS = "process_date date, symbol string, value int"
 FIRST, SECOND = day("2024-03-01"), day("2024-03-02")
@@ -128,3 +128,25 @@ def test_the_shared_folder_is_never_local_on_a_cluster():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             workspace.shared_folder(session_with(master, None))
+
+
+def leave_a_killed_task_behind(folder, finished_file):
+    """What Hadoop's committer leaves when a run is killed after one task has finished."""
+    leftover = folder / "_temporary" / "0" / "task_202403010000_0001_m_000000" / finished_file.parent.name
+    leftover.mkdir(parents=True)
+    (leftover / f"part-99999{finished_file.suffix}").write_bytes(finished_file.read_bytes())
+
+
+def test_an_append_does_not_adopt_the_files_of_a_killed_run(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), COLUMNS, [PartitionKey("process_date")])
+    table.append(rows(spark, FIRST, "A"))
+    leave_a_killed_task_behind(tmp_path / "table", next((tmp_path / "table").rglob("part-*")))
+    table.append(rows(spark, FIRST, "B"))
+    assert rows_of(table.read(), "symbol") == [("A",), ("B",)]
+
+
+def test_landing_does_not_adopt_the_files_of_a_killed_run(spark, tmp_path):
+    land(payloads(spark, payload(1, "2024-03-01", "A", "{}")).coalesce(1), str(tmp_path))
+    leave_a_killed_task_behind(tmp_path, next(tmp_path.rglob("part-*")))
+    land(payloads(spark, payload(2, "2024-03-01", "B", "{}")), str(tmp_path))
+    assert rows_of(read_landed(spark, str(tmp_path)), "symbol") == [("A",), ("B",)]
