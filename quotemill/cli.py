@@ -140,7 +140,8 @@ def _sketch(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge each symbol's newest quotes into a table of current bars."""
     table = current_bars.current_bar_table(spark, args.table, args.buckets or stores.DEFAULT_BUCKETS)
-    current_bars.merge_quotes(table, _payloads(spark, args)).groupBy("action").count().show()
+    current_bars.merge_quotes(table.create(), _payloads(spark, args))
+    table.read().groupBy("action").count().show()
 
 
 def _coverage(spark: SparkSession, args: Namespace) -> None:

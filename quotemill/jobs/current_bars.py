@@ -1,4 +1,8 @@
-"""A table with one current bar per symbol and month, into which the newest quotes are merged."""
+"""A table with one current bar per symbol and month, into which the newest quotes are merged.
+
+A row's ``action`` says what the last merge that brought its month did: ``inserted``, ``updated`` or
+``unchanged``. It is ``kept`` while no merge has.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +14,41 @@ from quotemill.sources.stores import DEFAULT_BUCKETS
 from quotemill.sources.table import WHOLE_TABLE, ParquetTable, symbol_bucket
 from quotemill.workspace import checkpoint
 
-KEY = ["symbol", "month"]
+_KEY = ["symbol", "month"]
 
 
 def current_bar_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> ParquetTable:
-    return ParquetTable(spark, path, f"symbol string, month date, {TYPED_BAR}", [symbol_bucket(buckets)], KEY)
+    columns = f"symbol string, month date, {TYPED_BAR}, action string"
+    return ParquetTable(spark, path, columns, [symbol_bucket(buckets)], _KEY)
 
 
 def initialise(table: ParquetTable, monthly_bars: DataFrame) -> None:
     """Fill the table with the bar that counts for each symbol and month, in place of what it holds."""
-    table.replace([WHOLE_TABLE], month_bars(monthly_bars))
-
+    table.replace([WHOLE_TABLE], month_bars(monthly_bars).withColumn("action", F.lit("kept")))
 
-def merge_quotes(table: ParquetTable, payloads: DataFrame) -> DataFrame:
-    """Upsert the bars of each symbol's newest usable payload. Nothing is deleted.
 
-    A new bar replaces the stored one entirely, nulls included. Returns the payloads' bars, each with its
-    ``action``: inserted, updated or unchanged. Only buckets with a change are rewritten, so merging the
-    same payloads again writes nothing.
-    """
-    table.create()
-    source = bars.month_bars_of(verdicts.newest_usable(payloads, ["symbol"]), ["symbol"])
-    target = table.read().select(*KEY, F.struct(*BAR).alias("stored"))
+def _merged(target: DataFrame, source: DataFrame) -> DataFrame:
+    stored, arrived = F.col("stored"), F.col("arrived")
     action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == F.struct(*BAR), "unchanged")
+        F.when(arrived.isNull(), F.col("action"))
+        .when(stored.isNull(), "inserted")
+        .when(stored == arrived, "unchanged")
         .otherwise("updated")
     )
-    actions = checkpoint(source.join(target, KEY, "left").select(*table.columns, action.alias("action")))
-    changes = actions.where("action <> 'unchanged'").drop("action")
-    if touched := table.partitions_of(changes):
-        table.rewrite(touched, lambda stored: stored.join(changes, KEY, "left_anti").unionByName(changes))
-    return actions
+    return (
+        target.select(*_KEY, F.struct(*BAR).alias("stored"), "action")
+        .join(source.select(*_KEY, F.struct(*BAR).alias("arrived")), _KEY, "full")
+        .select(*_KEY, F.coalesce(arrived, stored).alias("bar"), action.alias("action"))
+        .select(*_KEY, "bar.*", "action")
+    )
+
+
+def merge_quotes(table: ParquetTable, payloads: DataFrame) -> None:
+    """Upsert the bars of each symbol's newest usable payload. Nothing is deleted.
+
+    A new bar replaces the stored one entirely, nulls included, so merging the same payloads again changes
+    no bar. Only the buckets of their symbols are read and rewritten.
+    """
+    source = checkpoint(bars.month_bars_of(verdicts.newest_usable(payloads, ["symbol"]), ["symbol"]))
+    if touched := table.partitions_of(source):
+        table.rewrite(touched, lambda target: _merged(target, source))

@@ -4,7 +4,6 @@ Each writes below ``output``, which defaults to a new folder in the shared folde
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.jobs import clustered, current_bars, load, maintenance, reports, sketches
 from quotemill.sources.inputs import read_input
@@ -69,9 +68,8 @@ def merge_current_bars(spark: SparkSession, data_dir: str, output: str | None =
     """Build the table of current bars, merge the newest quotes into it, and show what became of each bar."""
     table = current_bars.current_bar_table(spark, output or new_folder(spark, "current-bars"))
     current_bars.initialise(table, read_input(spark, data_dir, "monthly_bars"))
-    actions = current_bars.merge_quotes(table, read_input(spark, data_dir, "payloads"))
-    merged = table.read().join(actions.select(*current_bars.KEY, "action"), current_bars.KEY, "left")
-    return merged.withColumn("action", F.coalesce("action", F.lit("kept")))
+    current_bars.merge_quotes(table, read_input(spark, data_dir, "payloads"))
+    return table.read()
 
 
 def history_distinct_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,15 +6,14 @@ run, and a result that is never worse than that grouping.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centres = dict[int, list[float]]
 
-
-def _squared_distance(columns: Sequence[str], centre: str) -> str:
-    return " + ".join(f"({name} - {centre}[{axis}]) * ({name} - {centre}[{axis}])" for axis, name in enumerate(columns))
+# Each step moves a centre this many times the way to its cluster's mean. Any factor below 2 still lowers the
+# summed squared distance, and overshooting about halves the steps that slowly drifting centres need.
+OVERSHOOT = 1.8
 
 
 def _nearest(columns: Sequence[str], centres: Centres) -> Column:
@@ -23,20 +22,22 @@ def _nearest(columns: Sequence[str], centres: Centres) -> Column:
         f"named_struct('cluster', {cluster}, 'at', array({', '.join(f'{value!r}D' for value in centre)}))"
         for cluster, centre in centres.items()
     )
+    distance = " + ".join(f"power(`{name}` - centre.at[{axis}], 2)" for axis, name in enumerate(columns))
     # The centres fold into one constant, so every step runs the same generated code.
-    scored = f"named_struct('distance', {_squared_distance(columns, 'c.at')}, 'cluster', c.cluster)"
-    return F.expr(f"array_min(transform(array({table}), c -> {scored}))")
+    scored = f"named_struct('distance', {distance}, 'cluster', centre.cluster)"
+    return F.expr(f"array_min(transform(array({table}), centre -> {scored}))")
 
 
-def _step(points: DataFrame, columns: Sequence[str], old: Column, new: Column) -> tuple[Centres, float]:
-    """The means of the ``new`` clusters, and the share of the points that are in another ``old`` one."""
+def _means(points: DataFrame, columns: Sequence[str], cluster: Column, counted: Column) -> tuple[Centres, float]:
+    """Each ``cluster``'s mean and, from the same pass, the share of the points for which ``counted`` holds."""
     totals = (
-        points.groupBy(new.alias("_cluster"))
-        .agg(F.count("*"), F.count_if(old != new), F.array(*map(F.avg, columns)))
+        points.select(*columns, cluster.alias("cluster"), counted.alias("counted"))
+        .groupBy("cluster")
+        .agg(F.count("*"), F.count_if("counted"), F.array(*map(F.avg, columns)))
         .collect()
     )
-    moved = sum(row[2] for row in totals) / max(1, sum(row[1] for row in totals))
-    return {row[0]: row[3] for row in sorted(totals)}, moved
+    share = sum(hits for _, _, hits, _ in totals) / max(1, sum(size for _, size, _, _ in totals))
+    return {number: mean for number, _, _, mean in sorted(totals)}, share
 
 
 def _farthest_splittable(points: DataFrame, columns: Sequence[str], centres: Centres) -> list[float] | None:
@@ -61,16 +62,23 @@ def k_means(
     there are k different points.
     """
     assignment = start
-    centres, _ = _step(points, columns, start, start)
-    for step in range(max_steps if centres else 0):
-        unused = np.setdiff1d(range(k), list(centres))
-        seed = _farthest_splittable(points, columns, centres) if len(unused) else None
+    means, _ = _means(points, columns, start, F.lit(False))
+    centres = means
+    for step in range(max_steps if means else 0):
+        misplaced = assignment != _nearest(columns, means)["cluster"]
+        unused = [cluster for cluster in range(k) if cluster not in means]
+        seed = _farthest_splittable(points, columns, means) if unused else None
         if seed is not None:
-            centres[int(unused[0])] = seed
+            centres = {**means, unused[0]: seed}
+        else:
+            centres = {
+                cluster: [old + OVERSHOOT * (new - old) for old, new in zip(centres[cluster], mean)]
+                for cluster, mean in means.items()
+            }
         refined = _nearest(columns, centres)["cluster"]
-        centres, moved = _step(points, columns, assignment, refined)
-        # The start may divide equal points; it is never the result, and neither is a grouping one short.
-        if step > 0 and seed is None and moved <= settled:
+        means, share_misplaced = _means(points, columns, refined, misplaced)
+        # The start itself may divide equal points, and a grouping that needed a seed lacks a cluster.
+        if step > 0 and seed is None and share_misplaced <= settled:
             break
         assignment = refined
     return points.withColumn("cluster", assignment)

@@ -4,7 +4,7 @@ Each function first reduces the rows to one per symbol, snapshot and month, or f
 The calendar then bounds a symbol's rows, however often refreshes have repeated them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +32,7 @@ def _bars_in_context(history: DataFrame) -> DataFrame:
     later = Window.partitionBy("symbol").orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
     same_month = Window.partitionBy("symbol", "month").orderBy("process_date")
 
-    def neighbour(shift, snapshot: str) -> Column:
+    def neighbour(shift: Callable[[str], Column], snapshot: str) -> Column:
         return F.when(shift("process_date").over(same_month) == F.col(snapshot), shift("bar").over(same_month))
 
     return (

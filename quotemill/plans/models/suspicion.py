@@ -1,11 +1,11 @@
 """Scoring how unlikely each bar is, so that the worst can be looked at first.
 
 Four signals measure a bar against the symbol's own previous two years and the market's same month, each
-in multiples of its ordinary size. The score is their root sum of squares: about 2 for an ordinary bar and
+in multiples of its ordinary size. The score is their root sum of squares: about 1.5 for an ordinary bar and
 rarely above 6. A bar that breaks a validation rule gets a fixed penalty on top.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.changes import month_start
@@ -16,7 +16,10 @@ from quotemill.plans.models.splits import nearest_split, trusted
 from quotemill.workspace import checkpoint
 
 LOOKBACK_MONTHS = 24
-BROKEN_RULE_PENALTY = 100.0
+
+# Added for a broken validation rule. A wrong value can mislead; a missing one shows itself.
+IMPOSSIBLE_VALUE_PENALTY = 100.0
+MISSING_VALUE_PENALTY = 10.0
 
 # A break by a usual split ratio is worth a look, but it is no worse than this.
 SPLIT_SIGNAL = 5.0
@@ -42,17 +45,17 @@ def _with_measures(bars: DataFrame) -> DataFrame:
 
 
 def _expectations(bars: DataFrame) -> DataFrame:
-    """Per symbol and month, what its past and the market lead one to expect."""
+    """Per symbol and month, what the market and the symbol's sound, traded months before it lead one to expect."""
     series = series_window()
     past = series.rangeBetween(-LOOKBACK_MONTHS, -1)
-    sound = F.col("reason").isNull()
+    ordinary = broken_rule().isNull() & (F.col("volume") > 0)
     months = (
-        _with_measures(month_bars(bars).withColumn("reason", broken_rule()))
-        .withColumns({name: F.when(sound, F.col(name)) for name in _MEASURES})
+        _with_measures(month_bars(bars))
+        .withColumns({name: F.when(ordinary, F.col(name)) for name in _MEASURES})
         .withColumn("trusted_close", trusted("close"))
     )
 
-    def tempered(squares, count, prior: float):
+    def tempered(squares: Column, count: Column, prior: float) -> Column:
         return F.sqrt((F.coalesce(squares, F.lit(0.0)) + _PRIOR_MONTHS * prior**2) / (count + _PRIOR_MONTHS))
 
     known = F.count("move").over(past)
@@ -87,6 +90,11 @@ def score(bars: DataFrame) -> DataFrame:
     }
     strongest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals))
     unlikeliness = F.sqrt(sum(F.pow(name, 2) for name in signals))
+    penalty = (
+        F.when(F.col("reason").isNull(), 0.0)
+        .when(F.col("reason").startswith("missing"), MISSING_VALUE_PENALTY)
+        .otherwise(IMPOSSIBLE_VALUE_PENALTY)
+    )
     rows = bars.withColumn("month", month_start("date_from"))
     return (
         _with_measures(spread_join(rows, _expectations(bars), ["symbol", "month"], "left"))
@@ -94,7 +102,7 @@ def score(bars: DataFrame) -> DataFrame:
         .withColumns({name: F.coalesce(F.abs(signal), F.lit(0.0)) for name, signal in signals.items()})
         .select(
             *bars.columns,
-            (unlikeliness + F.when(F.col("reason").isNull(), 0.0).otherwise(BROKEN_RULE_PENALTY)).alias("score"),
+            (unlikeliness + penalty).alias("score"),
             F.coalesce("reason", strongest["name"]).alias("signal"),
         )
     )

@@ -4,6 +4,7 @@ An answer holds a symbol's whole history, so its bars are ordered and compared i
 row: building a snapshot with its monthly changes needs no shuffle of bars.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ def _with_ordered_bars(decoded: DataFrame, by_text: bool = False) -> DataFrame:
 
 
 def _chained_bars(decoded: DataFrame, by_text: bool) -> DataFrame:
+    """One row per text bar, with ``placed`` and the readable close of the ``previous`` placed bar."""
     bars = F.col("bars")
     chained = F.transform(bars, lambda bar, at: F.struct(bar.alias("bar"), answers.close_before(bars, at)))
     rows = _with_ordered_bars(decoded, by_text).select(*SNAPSHOT_KEY, F.inline(chained).alias("bar", "previous"))
@@ -111,8 +113,7 @@ def stack_feeds(bars: DataFrame, history: DataFrame, payloads: DataFrame) -> Dat
         "history": history,
         "payloads": text_bars(decode_usable(payloads), *SNAPSHOT_KEY),
     }
-    first, second, third = (
-        typed(feed).select(F.lit(name).alias("feed"), "symbol", "process_date", "date_from", *BAR_VALUES)
-        for name, feed in feeds.items()
+    tagged = (
+        typed(feed).select(F.lit(name).alias("feed"), "symbol", "process_date", *BAR) for name, feed in feeds.items()
     )
-    return first.unionByName(second).unionByName(third)
+    return functools.reduce(DataFrame.unionByName, tagged)

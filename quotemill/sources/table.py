@@ -175,7 +175,7 @@ class ParquetTable:
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet().limit(0)
 
     def _folder(self, partition: Partition) -> str:
         levels = (f"{name}={value or _NULL_FOLDER}" for name, value in zip(self._key_names, partition))

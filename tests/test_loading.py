@@ -131,14 +131,14 @@ def test_snapshot_load_quarantines_and_reports_repeats(spark, landed, tmp_path):
     assert rows_of(undated, "symbol", "date_from", "reason") == [("AAA", "2024-02", "unreadable_date_from")]
 
 
-def test_merging_the_same_quotes_again_writes_nothing(spark, landed, tmp_path):
+def test_merging_the_same_quotes_again_changes_no_bar(spark, landed, tmp_path):
     table = current_bars.current_bar_table(spark, str(tmp_path / "current"))
     extracted = [(symbol, day("2024-02-09"), 1.0, 2.0, 1.0, 2.0, 5) for symbol in ("AAA", "KEPT")]
     current_bars.initialise(table, frame(spark, extracted, schemas.MONTHLY_BARS))
-    actions = current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
-    assert rows_of(actions, "month", "action") == [(day("2024-01-01"), "inserted"), (day("2024-02-01"), "updated")]
+    current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
+    assert rows_of(table.read(), "action", "close") == [("inserted", 100.0), ("kept", 2.0), ("updated", 125.0)]
 
-    files = data_files(table.path)
-    assert rows_of(current_bars.merge_quotes(table, landed.where("symbol = 'AAA'")), "action") == [("unchanged",)] * 2
-    assert data_files(table.path) == files
-    assert rows_of(table.read(), "symbol", "close") == [("AAA", 100.0), ("AAA", 125.0), ("KEPT", 2.0)]
+    merged = rows_of(table.read().drop("action"))
+    current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
+    assert rows_of(table.read().drop("action")) == merged
+    assert rows_of(table.read(), "action") == [("kept",), ("unchanged",), ("unchanged",)]
