@@ -4,9 +4,8 @@ A group is cut into blocks, and each two blocks meet in one tile. A task thus ho
 a series is shuffled once per block of its group and not once per partner, and no pair exists as a row
 until it has passed the caller's conditions.
 
-The input has the columns ``group``, ``item`` (text, once per group), ``times`` (an array of distinct
-integers) and ``values`` (an array of doubles, one per time). It is read three times, so a costly one
-should be checkpointed.
+``members`` has distinct rows of ``group`` and ``item`` (text). ``series`` has per ``item`` its ``times``, an
+array of distinct integers, and its ``values``, an array of as many doubles.
 """
 
 import numpy as np
@@ -16,24 +15,24 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import spread_join
-from quotemill.workspace import send_with_tasks
+from quotemill.workspace import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
 
 BLOCK_SIZE = 512
 
 
-def _tiles(members: DataFrame, block_size: int) -> GroupedData:
+def _tiles(members: DataFrame, series: DataFrame, block_size: int) -> GroupedData:
+    """Tiles are laid out on the narrow rows of ``members``; the series join in last and are shuffled once."""
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     count = F.coalesce("blocks", F.lit(1))
-    return (
+    seats = (
         spread_join(members, blocks, ["group"], "left")
         .withColumn("block", F.pmod(F.xxhash64("item"), count))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
-        .select("group", "first", "second", "block", "item", "times", "values")
-        .groupBy("group", "first", "second")
+        .selectExpr("item", "`group`", "least(block, partner) AS first", "greatest(block, partner) AS second", "block")
     )
+    return spread_join(checkpoint(seats), series, ["item"]).groupBy("group", "first", "second")
 
 
 def _as_matrix(tile: pa.Table) -> np.ndarray:
@@ -74,7 +73,9 @@ def _correlate(tile: pa.Table, min_overlap: int) -> tuple[np.ndarray, ...]:
     return left, right, overlap[left, right].astype(np.int64), np.clip(correlation, -1, 1)
 
 
-def pair_correlations(members: DataFrame, min_overlap: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def pair_correlations(
+    members: DataFrame, series: DataFrame, min_overlap: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Per group, each two items with ``min_overlap`` common times, the lesser as ``item_a``.
 
     ``correlation`` is null if either series is constant over the common times.
@@ -93,7 +94,7 @@ def pair_correlations(members: DataFrame, min_overlap: int, block_size: int = BL
         )
 
     schema = "item_a string, item_b string, overlap bigint, correlation double"
-    return _tiles(members, block_size).applyInArrow(pairs, schema)
+    return _tiles(members, series, block_size).applyInArrow(pairs, schema)
 
 
 def _least_reachable(linked: np.ndarray) -> np.ndarray:
@@ -109,7 +110,7 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 def correlation_links(
-    members: DataFrame, min_overlap: int, threshold: float, block_size: int = BLOCK_SIZE
+    members: DataFrame, series: DataFrame, min_overlap: int, threshold: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same items as all pairs with a correlation of ``threshold`` or more.
 
@@ -125,4 +126,4 @@ def correlation_links(
         joined = np.flatnonzero(root != np.arange(len(tile)))
         return pa.table({"a": tile["item"].take(root[joined]), "b": tile["item"].take(joined)})
 
-    return _tiles(members, block_size).applyInArrow(links, "a string, b string")
+    return _tiles(members, series, block_size).applyInArrow(links, "a string, b string")

@@ -8,28 +8,29 @@ from quotemill.operators.correlation import correlation_links, pair_correlations
 from quotemill.operators.skew import spread_join
 from quotemill.plans.bars.months import month_changes
 from quotemill.plans.watchlists.entries import list_entries, watched_symbols
-from quotemill.workspace import checkpoint
 
 MIN_COMMON_MONTHS = 24
 
 
-def _listed_series(watchlists: DataFrame, bars: DataFrame, min_months: int) -> DataFrame:
-    """Each list's symbols with their changes as arrays, which the calendar bounds."""
-    series = (
+def _members(watchlists: DataFrame) -> DataFrame:
+    return list_entries(watchlists).toDF("group", "item")
+
+
+def _series(bars: DataFrame, min_months: int) -> DataFrame:
+    """Each symbol's changes as arrays, which the calendar bounds."""
+    return (
         month_changes(bars)
         .groupBy("symbol")
         .agg(F.collect_list(F.struct("month_number", "change")).alias("changes"))
         .where(F.size("changes") >= min_months)
-        .selectExpr("symbol", "changes.month_number AS times", "changes.change AS values")
+        .selectExpr("symbol AS item", "changes.month_number AS times", "changes.change AS values")
     )
-    listed = spread_join(list_entries(watchlists), series, ["symbol"])
-    return checkpoint(listed.withColumnsRenamed({"list_id": "group", "symbol": "item"}))
 
 
 def correlations(watchlists: DataFrame, bars: DataFrame, min_months: int = MIN_COMMON_MONTHS) -> DataFrame:
     """Each two symbols that share a list and ``min_months`` of changes, with their correlation."""
     return (
-        pair_correlations(_listed_series(watchlists, bars, min_months), min_months)
+        pair_correlations(_members(watchlists), _series(bars, min_months), min_months)
         .groupBy(F.col("item_a").alias("symbol_a"), F.col("item_b").alias("symbol_b"))
         .agg(
             F.count("*").alias("list_count"),
@@ -46,7 +47,7 @@ def groups(
 
     A link needs a common list and ``min_months`` common months. A group is named by its least symbol.
     """
-    links = correlation_links(_listed_series(watchlists, bars, min_months), min_months, threshold)
+    links = correlation_links(_members(watchlists), _series(bars, min_months), min_months, threshold)
     labels = connected_components(links).withColumnRenamed("vertex", "symbol")
     found = labels.groupBy("label").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     return (

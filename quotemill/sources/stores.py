@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.functions.text import read_date
 from quotemill.sources.table import ParquetTable, PartitionKey, symbol_bucket
-from quotemill.sources.warehouse import Warehouse, from_text_layout, to_text_layout, too_long
-from quotemill.workspace import checkpoint
+from quotemill.sources.warehouse import Warehouse, from_text_layout, to_text_layout
 
 BY_PROCESS_DATE = PartitionKey("process_date")
 SERIES_ORDER = ["symbol", "date_from"]
@@ -68,10 +67,9 @@ class WarehouseHistory:
 
     def replace(self, process_dates: Sequence[date], rows: DataFrame) -> None:
         """Make ``rows`` the snapshots of the given dates, creating the table unless it exists."""
-        rows = checkpoint(to_text_layout(rows))
+        left_out = self.warehouse.load(to_text_layout(rows), replacing=process_dates)
         marks = {"process_date": F.col("process_date").cast("date"), "reason": F.lit("too_long")}
-        self.quarantine.replace(process_dates, rows.where(too_long()).withColumns(marks))
-        self.warehouse.load(rows.where(~too_long()), replacing=process_dates)
+        self.quarantine.replace(process_dates, left_out.withColumns(marks))
 
     def read(self, process_dates: Iterable[date] | None = None) -> DataFrame:
         return from_text_layout(self.warehouse.read(process_dates))

@@ -120,9 +120,13 @@ def series():
     return holed | {"late": {t: 0.7 if t < 30 else float(t) for t in range(40)}, "short": {1: 1.0, 2: 2.0}}
 
 
-def members(spark, series):
-    rows = [(1, name, list(points), list(points.values())) for name, points in series.items()]
-    return frame(spark, [*rows, (2, *rows[0][1:])], "group int, item string, times array<int>, values array<double>")
+def members_and_series(spark, series):
+    members = [*((1, name) for name in series), (1, "without a series"), (2, "s00")]
+    rows = [(name, list(points), list(points.values())) for name, points in series.items()]
+    return (
+        frame(spark, members, "group int, item string"),
+        frame(spark, rows, "item string, times array<int>, values array<double>"),
+    )
 
 
 def brute_force_pairs(series, min_overlap):
@@ -135,14 +139,14 @@ def brute_force_pairs(series, min_overlap):
 
 @pytest.mark.parametrize("block_size", [4, 512])
 def test_tiles_give_each_pair_once(spark, series, block_size):
-    found = pair_correlations(members(spark, series), 18, block_size)
+    found = pair_correlations(*members_and_series(spark, series), 18, block_size)
     assert_same_rows(rows_of(found), brute_force_pairs(series, 18))
 
 
 @pytest.mark.parametrize("block_size", [4, 512])
 def test_links_connect_what_the_pairs_connect(spark, series, block_size):
     expected = [(a, b) for a, b, _, correlation in brute_force_pairs(series, 18) if (correlation or 0) >= 0.6]
-    found = rows_of(correlation_links(members(spark, series), 18, 0.6, block_size))
+    found = rows_of(correlation_links(*members_and_series(spark, series), 18, 0.6, block_size))
     assert set(found) <= set(itertools.combinations(sorted(series), 2))
     assert components_of(found) == components_of(expected)
 
