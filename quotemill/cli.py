@@ -84,10 +84,12 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load one day's quotes of all watched symbols into the text history, and write the market report."""
     watchlists, history = read_input(spark, args.data, "watchlists"), _history(spark, args)
+    process_date = args.date or date.today()
     try:
-        run = daily.run_daily(watchlists, _payloads(spark, args), history, args.outbox, args.date, args.strict)
-    except daily.MissingQuotes as stop:
-        raise SystemExit(str(stop)) from stop
+        run = daily.run_daily(watchlists, _payloads(spark, args), history, args.outbox, process_date, args.strict)
+    except Exception as failure:
+        print(f"Notice: {daily.write_failure_notice(spark, args.outbox, process_date, failure)}")
+        raise
     print(f"Report: {run.message}\nNotice: {run.notice}")
 
 
@@ -184,7 +186,7 @@ _OPTIONS = {
     "output": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "date": {"type": date.fromisoformat, "help": "the day, as YYYY-MM-DD; a process date defaults to today"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "process dates, as YYYY-MM-DD"},
-    "strict": {"action": "store_true", "help": "write nothing if a watched symbol has no usable answer"},
+    "strict": {"action": "store_true", "help": "load nothing if a watched symbol has no usable answer"},
     "replace": {"action": "store_true", "help": "replace the dates' stored rows"},
     "keep": {"type": int, "default": 3, "help": "how many of the newest snapshots stay"},
     "buckets": {"type": int, "help": "hash buckets of symbols; fixed when the table is created"},

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs.load import BarCounts, count_bars
@@ -39,6 +39,10 @@ class DailyRun:
     notice: str
 
 
+def _as_lines(missing: DataFrame) -> DataFrame:
+    return missing.select(F.concat_ws(": ", "symbol", "reason").alias("line"))
+
+
 def run_daily(
     watchlists: DataFrame,
     payloads: DataFrame,
@@ -69,5 +73,17 @@ def run_daily(
         f"Daily run of {process_date} completed: {counts.total_rows} bars, {counts.distinct_rows} distinct, "
         f"{missing_count} symbols missing"
     )
-    notice = write_message(missing.select(F.concat_ws(": ", "symbol", "reason").alias("line")), summary, outbox)
+    notice = write_message(_as_lines(missing), summary, outbox)
     return DailyRun(process_date, missing, counts, report, message, notice)
+
+
+def write_failure_notice(spark: SparkSession, outbox: str, process_date: date, failure: Exception) -> str:
+    """Tell the operators that a run failed, and return the notice's folder.
+
+    Of an unforeseen failure only the kind is given, because its text may quote connection settings.
+    """
+    if isinstance(failure, MissingQuotes):
+        lines = _as_lines(failure.missing)
+    else:
+        lines = spark.range(1).select(F.lit(type(failure).__name__).alias("line"))
+    return write_message(lines, f"Daily run of {process_date} failed", outbox)

@@ -64,8 +64,3 @@ def exponential_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll months up into quarters and years, each with its change from the one before."""
     return rollups.roll_up(read_input(spark, data_dir, "monthly_bars"))
-
-
-def bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build monthly bars and their change from single priced records, here the lines of orders."""
-    return rollups.bars_from_trades(rollups.trades_from_line_items(read_input(spark, data_dir, "lineitem")))

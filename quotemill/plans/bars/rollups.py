@@ -40,19 +40,7 @@ def roll_up(bars: DataFrame, periods: Sequence[str] = ("quarter", "year")) -> Da
     )
 
 
-def trades_from_line_items(line_items: DataFrame) -> DataFrame:
-    """Order lines as trades: the supplier is the symbol, and the line's price and quantity are the trade's."""
-    return line_items.select(
-        F.concat(F.lit("S"), F.col("l_suppkey").cast("string")).alias("symbol"),
-        F.col("l_shipdate").cast("date").alias("day"),
-        F.col("l_orderkey").alias("order_id"),
-        F.col("l_linenumber").alias("fill_number"),
-        F.col("l_extendedprice").alias("price"),
-        F.col("l_quantity").alias("quantity"),
-    )
-
-
-def bars_from_trades(trades: DataFrame, sequence: Sequence[str] = ("order_id", "fill_number")) -> DataFrame:
+def bars_from_trades(trades: DataFrame, sequence: Sequence[str]) -> DataFrame:
     """Monthly bars with their ``monthly_variation``, from rows of symbol, day, price and quantity.
 
     The ``sequence`` columns, then the price, order the trades of one day. Quantities are cut to whole

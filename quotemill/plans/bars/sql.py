@@ -111,20 +111,3 @@ WITH {MONTH_BARS}, periods AS (
 SELECT *, {change('close', 'lag(close) OVER series')} AS change
 FROM rolled WINDOW series AS (PARTITION BY symbol, period ORDER BY period_start)
 """
-
-BARS_FROM_TICKS = f"""
-WITH trades AS (
-    SELECT 'S' || l_suppkey AS symbol, l_shipdate::DATE AS day, l_extendedprice AS price, l_orderkey, l_linenumber,
-        CASE WHEN isfinite(l_quantity) THEN trunc(l_quantity)::HUGEINT ELSE 0 END AS shares
-    FROM lineitem WHERE l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL AND isfinite(l_extendedprice)
-), bars AS (
-    SELECT symbol, max(day) AS date_from,
-        first(price ORDER BY day, l_orderkey, l_linenumber NULLS FIRST, price) AS open,
-        max(price) AS high, min(price) AS low,
-        last(price ORDER BY day, l_orderkey, l_linenumber NULLS FIRST, price) AS close,
-        try_cast(sum(shares) AS BIGINT) AS volume
-    FROM trades GROUP BY symbol, date_trunc('month', day)
-)
-SELECT *, {change('close', 'lag(close) OVER series')} AS monthly_variation
-FROM bars WINDOW series AS (PARTITION BY symbol ORDER BY date_from)
-"""

@@ -25,10 +25,11 @@ def recent_change_vectors(bars: DataFrame, months: int) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("month", "change")))["change"].alias("changes"),
             F.avg("change").alias("mean"),
-            F.sqrt(F.var_pop("change") * months).alias("length"),
         )
         .where((F.size("changes") == months) & (F.array_min("changes") < F.array_max("changes")))
-        .selectExpr("symbol AS id", "transform(changes, change -> (change - mean) / length) AS vector")
+        .selectExpr("symbol", "transform(changes, change -> change - mean) AS centred")
+        .selectExpr("*", "sqrt(aggregate(centred, 0D, (total, value) -> total + value * value)) AS length")
+        .selectExpr("symbol AS id", "transform(centred, value -> value / length) AS vector")
     )
 
 

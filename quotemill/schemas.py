@@ -18,10 +18,6 @@ MONTHLY_BARS = f"symbol string, {TYPED_BAR}"
 SYMBOLS = "symbol string, company string, exchange string, sector string, delisted_on date"
 WATCHLISTS = "list_id bigint, symbol string, added_on date"
 SUBSCRIBERS = "list_id bigint, recipient string"
-LINE_ITEMS = (
-    "l_orderkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
-    "l_extendedprice double, l_shipdate timestamp_ntz"
-)
 
 # Tables that the load jobs keep.
 TEXT_SNAPSHOTS = f"{TEXT_BAR}, monthly_variation double, process_date string, symbol string"

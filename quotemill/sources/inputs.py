@@ -11,7 +11,6 @@ SCHEMAS = {
     "symbols": schemas.SYMBOLS,
     "watchlists": schemas.WATCHLISTS,
     "subscribers": schemas.SUBSCRIBERS,
-    "lineitem": schemas.LINE_ITEMS,
 }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.changes import month_start, percent_change
+from quotemill.operators.projection import with_column_once
 from quotemill.operators.skew import spread_join
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.watchlists.entries import list_entries
@@ -17,14 +18,15 @@ _ALERT_KEY = ["list_id", "symbol", "month", "direction"]
 
 def large_moves(payloads: DataFrame, threshold: float) -> DataFrame:
     """The symbols, months and directions in which some payload's latest bar moved by ``threshold`` percent."""
-    move = percent_change("last_close", "previous_close")
+    quotes = bars.latest_quotes(verdicts.decode_usable(payloads), "symbol")
+    move = F.when(F.expr("last_close > 0 AND previous_close > 0"), percent_change("last_close", "previous_close"))
     return (
-        bars.latest_quotes(verdicts.decode_usable(payloads), "symbol")
-        .where((F.col("last_close") > 0) & (F.col("previous_close") > 0) & (F.abs(move) >= threshold))
+        with_column_once(quotes, "move", move)
+        .where(F.abs("move") >= threshold)
         .select(
             "symbol",
             month_start("last_date_from").alias("month"),
-            F.when(move > 0, "up").otherwise("down").alias("direction"),
+            F.when(F.col("move") > 0, "up").otherwise("down").alias("direction"),
         )
         .distinct()
     )

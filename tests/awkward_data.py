@@ -53,14 +53,6 @@ SCHEMAS = {
     + [("delisted_on", pa.date32())],
     "watchlists": [("list_id", pa.int64()), ("symbol", pa.string()), ("added_on", pa.date32())],
     "subscribers": [("list_id", pa.int64()), ("recipient", pa.string())],
-    "lineitem": [
-        ("l_orderkey", pa.int64()),
-        ("l_suppkey", pa.int64()),
-        ("l_linenumber", pa.int32()),
-        ("l_quantity", pa.float64()),
-        ("l_extendedprice", pa.float64()),
-        ("l_shipdate", pa.timestamp("us")),
-    ],
 }
 
 
@@ -146,23 +138,6 @@ def _watchlists(rng):
     return _with_copies(rng, rows)
 
 
-def _line_items(rng):
-    odd_numbers = [None, float("nan"), float("inf"), float("-inf"), 0.0]
-    days = [None, datetime(2024, 1, 5, 23, 59), datetime(2024, 1, 5), datetime(2024, 1, 31), datetime(2024, 4, 2)]
-    rows = [
-        (
-            rng.choice([-3, 1, 2**40]),
-            rng.choice([None, 0, 1, 1, 1, -7]),
-            rng.choice([None, -1, 1, 2]),
-            rng.choice([*odd_numbers, 2.9, -2.9, 17.0]),
-            rng.choice([*odd_numbers, -1.5, 10.0, 12.5, 99.0]),
-            rng.choice(days),
-        )
-        for _ in range(400)
-    ]
-    return _with_copies(rng, rows)
-
-
 def tables(seed):
     rng = random.Random(seed)
     return {
@@ -170,7 +145,6 @@ def tables(seed):
         "price_history": _price_history(rng),
         "payloads": _payloads(rng),
         "watchlists": _watchlists(rng),
-        "lineitem": _line_items(rng),
         "symbols": [
             (symbol, "Made-up Co", "XX", rng.choice(["mining", "Mining ", "unknown", None]), delisted_on)
             for symbol, delisted_on in [("OLD", date(2023, 11, 1)), *((symbol, None) for symbol in SYMBOLS[:-3])]

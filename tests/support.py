@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from quotemill import schemas
 from quotemill.operators.components import REMAINDER_SETTING
 from quotemill.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
-from quotemill.sources.inputs import SCHEMAS
 
 # Makes small data take the paths of large data: hot keys, many partitions, and no automatic broadcast.
 CLUSTER_LIKE = {
@@ -78,10 +77,9 @@ def data_files(folder):
 def database(data_dir):
     """A DuckDB connection with the data folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

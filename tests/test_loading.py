@@ -78,6 +78,13 @@ def test_a_strict_run_stops_before_writing(watchlists, landed, history, tmp_path
     assert not (tmp_path / "outbox").exists()
 
 
+def test_a_failure_notice_does_not_quote_the_failure(spark, tmp_path):
+    # The password is made up for the test.
+    notice = daily.write_failure_notice(spark, str(tmp_path), day(TODAY), OSError("jdbc:x?password=hunter2"))
+    subject, body = read_message(spark, notice)
+    assert (subject, "".join(body)) == ("Daily run of 2024-03-02 failed", "OSError")
+
+
 def test_the_first_run_creates_the_table_and_defaults_to_today(spark, watchlists, tmp_path):
     history = stores.history_table(spark, str(tmp_path / "history"))
     landed = payloads(spark, payload(1, str(date.today()), "AAA", answer({"2024-01-31": "8"})))
