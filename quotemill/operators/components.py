@@ -4,20 +4,11 @@ In each step every vertex merges into the one among itself and its neighbours th
 The graph shrinks by a constant factor per step on average, so even one long chain takes few steps.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import spread_join
-from quotemill.workspace import checkpoint, send_with_tasks
-
-send_with_tasks(__name__)
-
-# Contraction stops once no more edges are left than this; the remainder is resolved in one task.
-REMAINDER_SETTING = "spark.quotemill.maxEdgesPerTask"
-DEFAULT_MAX_EDGES_PER_TASK = 100_000
+from quotemill.operators.skew import fits_broadcast, spread_join
+from quotemill.workspace import checkpoint
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -27,46 +18,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """Each ``vertex`` with the ``label`` under which it continues."""
-    priorities = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
+    # Two steps under the same hashes dissolve a star of any size; fresh hashes would only halve it.
+    priorities = (F.struct(F.xxhash64(F.lit(step // 2), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
     ends = edges.select(F.least(*priorities).alias("best"), F.explode(F.array("a", "b")).alias("vertex"))
     return checkpoint(ends.groupBy("vertex").agg(F.min("best")["name"].alias("label")))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, small: bool) -> DataFrame:
     lookup = labels.select(F.col("vertex").alias(column), F.col("label").alias("_label"))
-    joined = spread_join(rows, lookup, [column], "left")
+    joined = rows.join(F.broadcast(lookup), column, "left") if small else spread_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(vertex: str) -> str:
-        while parent.setdefault(vertex, vertex) != vertex:
-            parent[vertex] = parent[parent[vertex]]
-            vertex = parent[vertex]
-        return vertex
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            kept, merged = sorted((root(a), root(b)))
-            parent[merged] = kept
-    if parent:
-        yield pa.record_batch({"vertex": list(parent), "label": [root(vertex) for vertex in parent]})
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For the undirected edges ``a``, ``b`` (text), each ``vertex`` with a ``label`` that names its component.
+    """For the undirected edges ``a``, ``b``, each ``vertex`` with a ``label`` that names its component.
 
     The label is one of the component's vertices. Vertices that have only an edge to themselves are left out.
     """
-    limit = int(edges.sparkSession.conf.get(REMAINDER_SETTING, str(DEFAULT_MAX_EDGES_PER_TASK)))
     edges = _simplified(edges)
-    steps = []
-    while edges.count() > limit:
-        steps.append(_merge_targets(edges, len(steps)))
-        edges = _simplified(_relabelled(_relabelled(edges, "a", steps[-1]), "b", steps[-1]))
-    labels = checkpoint(edges.coalesce(1).mapInArrow(_union_find, "vertex string, label string"))
-    for targets in reversed(steps):
-        labels = checkpoint(_relabelled(targets, "label", labels))
+    steps, small = [], False
+    while edges.count():
+        targets = _merge_targets(edges, len(steps))
+        small = small or fits_broadcast(targets)
+        steps.append((targets, small))
+        edges = _simplified(_relabelled(_relabelled(edges, "a", targets, small), "b", targets, small))
+    if not steps:
+        return edges.toDF("vertex", "label")
+    labels, small = steps.pop()
+    for targets, targets_small in reversed(steps):
+        labels, small = checkpoint(_relabelled(targets, "label", labels, small)), targets_small
     return labels

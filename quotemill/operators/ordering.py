@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import broadcast_if_small, find_hot_keys
-from quotemill.workspace import checkpoint
+from quotemill.workspace import checkpoint, local_table
 
 
 def sort_into_ranges(rows: DataFrame, columns: Sequence[str], pieces: int | None = None) -> DataFrame:
@@ -59,6 +59,23 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
+def with_running_total(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
+    """Add ``rows_before`` and ``weight_before``: how many rows precede each in the whole table, and their weight."""
+    ranges = _numbered(sort_into_ranges(rows, order))
+    sums = ranges.groupBy("_range").agg(F.count("*"), F.sum(weight), F.min("_offset"))
+    shifts, count, total = [], 0, 0
+    for number, rows_in_range, weight_in_range, first in sorted(sums.collect()):
+        shifts.append({"_range": number, "_shift": count - first, "_carried": total})
+        count, total = count + rows_in_range, total + weight_in_range
+    lookup = local_table(rows.sparkSession, shifts, "_range int, _shift bigint, _carried bigint")
+    inside = F.sum(weight).over(Window.partitionBy("_range").orderBy("_offset"))
+    return ranges.join(F.broadcast(lookup), "_range").select(
+        *rows.columns,
+        (F.col("_offset") + F.col("_shift")).alias("rows_before"),
+        (F.col("_carried") + inside - F.col(weight)).alias("weight_before"),
+    )
+
+
 def previous_across_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, pieces: int
 ) -> DataFrame:

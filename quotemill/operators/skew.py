@@ -80,8 +80,19 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow ``rows`` are few enough to be sent to every executor."""
+    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a narrow summary once and mark it for broadcast if its row count allows; else leave it."""
-    limit = int(summary.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
     summary = checkpoint(summary)
-    return F.broadcast(summary) if summary.count() <= limit else summary
+    return F.broadcast(summary) if fits_broadcast(summary) else summary
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a narrow, already computed ``lookup``: by broadcast if its size allows, else by a salted shuffle."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return spread_join(rows, lookup, keys, how)

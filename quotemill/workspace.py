@@ -5,8 +5,11 @@ import sys
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +43,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, so that later steps read only the columns they need."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def local_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows of the calling program as a DataFrame that tasks read without starting Python."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

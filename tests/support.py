@@ -12,14 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
-from quotemill.operators.components import REMAINDER_SETTING
 from quotemill.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 
 # Makes small data take the paths of large data: hot keys, many partitions, and no automatic broadcast.
 CLUSTER_LIKE = {
     HOT_KEY_SETTING: "1",
     BROADCAST_SETTING: "0",
-    REMAINDER_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import neighbours
 from quotemill.operators.clustering import k_means
-from quotemill.operators.components import REMAINDER_SETTING, connected_components
+from quotemill.operators.components import connected_components
 from quotemill.operators.correlation import correlation_links, pair_correlations
 from quotemill.operators.ordering import sort_into_ranges, with_previous, with_rank
 from quotemill.operators.selection import prune_to_greatest
-from quotemill.operators.skew import find_hot_keys, spread_join
+from quotemill.operators.skew import BROADCAST_SETTING, find_hot_keys, spread_join
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 
@@ -99,11 +99,11 @@ def components_of(edges):
     return {frozenset(group) for group in groups}
 
 
-@pytest.mark.parametrize("edges_per_task", ["20", "100000"])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
+@pytest.mark.parametrize("broadcast_rows", ["40", "100000"])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, broadcast_rows):
     edges = [(f"c{number:03}", f"c{number + 1:03}") for number in range(150)]
     edges += [("hub", f"s{number}") for number in range(100)] + [("x", "y"), ("y", "x"), ("p", "q"), ("p", "p")]
-    with settings(spark, {REMAINDER_SETTING: edges_per_task}):
+    with settings(spark, {BROADCAST_SETTING: broadcast_rows}):
         labels = connected_components(frame(spark, edges, "a string, b string"))
     found = labels.groupBy("label").agg(F.collect_list("vertex")).collect()
     assert {frozenset(row[1]) for row in found} == components_of(edges)
