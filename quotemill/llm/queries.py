@@ -3,13 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm import packing, sharding, token_files, warc
-from quotemill.llm.tables import read_table
+from quotemill.llm import (
+    decontamination,
+    extraction,
+    language,
+    multi_index,
+    packing,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
+from quotemill.llm.tables import in_fold, read_table
 from quotemill.llm.tokens import tokenizer_file
-from quotemill.workspace import new_folder
+from quotemill.workspace import checkpoint, new_folder
 
 SEQUENCE_LENGTH = 2048
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_END_ID = 1
 SHARDS = 24
+SHINGLE_WORDS = 3
+MAX_DIFFERING_BITS = 3
+# The number of folds and the one that is held out of training.
+TOXICITY_FOLD = (5, 0)
+LANGUAGE_FOLD = (3, 1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labels give, apart from those held out."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~in_fold(*TOXICITY_FOLD))
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
+    """The network that the folder's documents give, apart from those held out."""
+    return language.train_language_model(read_table(spark, data_dir, "documents").where(~in_fold(*LANGUAGE_FOLD)))
 
 
 def token_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +53,51 @@ def token_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece of each document lies."""
     documents = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_into_pieces(documents, tokenizer_file("byte_bpe_50k.json"), 1, SEQUENCE_LENGTH)
+    pieces = packing.cut_into_pieces(documents, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_LENGTH)
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.place_pieces(digests, SEQUENCE_LENGTH)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with a model trained on the pages whose markup names theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    model = extraction.train_content_model(checkpoint(extraction.labelled_by_markup(pages)))
+    extracted = pages.select("page_id", "url", model.main_text(F.col("html")).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and tell which were held out of training."""
+    score = toxicity_model(spark, data_dir).score(F.col("text"))
+    documents = read_table(spark, data_dir, "documents")
+    scored = documents.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return multi_index.build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the least id among its near duplicates."""
+    return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, verbatim or edited, and where."""
+    return decontamination.contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, and tell which were held out of training."""
+    found = language_model(spark, data_dir).identify(F.col("text"))
+    documents = read_table(spark, data_dir, "documents")
+    identified = documents.select("doc_id", in_fold(*LANGUAGE_FOLD).alias("held_out"), found.alias("found"))
+    return identified.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with equal payloads stored once, and describe the records as they read back."""
     folder = new_folder(spark, "archives")

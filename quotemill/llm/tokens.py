@@ -19,8 +19,8 @@ SLICE_BYTES = 2 << 20
 _MAX_REMEMBERED_PARTS = 600_000
 _PARTS_PER_CALL = 500
 # A noncharacter, which lets one call of the tokenizer encode many parts and keep them apart.
-_SEPARATOR = "﷐"
-_PROBE = "It's a probe,  with\ttabs.\nNew lines \n\n and É, é. İ, ΟΔΟΣ. 12,345.6 x..., 'll   名前 of the end. "
+_SEPARATOR = "\ufdd0"
+_PROBE = "It's a probe,  with\ttabs.\nNew lines \n\n and É, e\u0301. İ, 12,345.6 x..., 'll \u00a0 名 at the end. "
 
 _BYTES = np.arange(256)
 _ASCII_LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z"))
