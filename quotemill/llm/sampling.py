@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.workspace import local_table
-
 MAX_CLASSES = 1000
 _TICKETS = 1 << 40
 
@@ -15,18 +13,13 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, by: Column | None = No
     Each value of ``by`` gets an equal share of the limit, and one with fewer rows than that is taken whole.
     Rows are thinned out at the scan, so that little more than the sample leaves the tasks.
     """
-    classed = rows.withColumn("_class", F.lit("") if by is None else by.cast("string"))
-    sizes = classed.where("_class IS NOT NULL").groupBy("_class").count().head(MAX_CLASSES + 1)
+    name = F.lit("") if by is None else by.cast("string")
+    sizes = rows.where(name.isNotNull()).groupBy(name).count().head(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"A sample can have at most {MAX_CLASSES} classes.")
     share = max(1, limit // max(1, len(sizes)))
-    weights = [{"_class": name, "weight": max(1.0, count / share)} for name, count in sizes]
+    weights = F.create_map(*(F.lit(part) for value, count in sizes for part in (value, max(1.0, count / share))))
+    weighted = rows.withColumn("weight", F.try_element_at(weights.cast("map<string, double>"), name))
     # Twice the share is drawn and then cut to size, so that chance never leaves the sample short.
     ticket = F.pmod(F.xxhash64(key), F.lit(_TICKETS)) * F.col("weight")
-    return (
-        classed.join(F.broadcast(local_table(rows.sparkSession, weights, "_class string, weight double")), "_class")
-        .where(ticket < 2 * _TICKETS)
-        .orderBy(ticket, key)
-        .limit(limit)
-        .drop("_class")
-    )
+    return weighted.where(ticket < 2 * _TICKETS).orderBy(ticket, key).limit(limit)
