@@ -7,7 +7,7 @@ closest to filling the window, and the pattern is repeated while those lengths l
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import binary_array, ragged_range, text_slices
-from quotemill.llm.tokens import SLICE_BYTES, Encoder, read_tokenizer
+from quotemill.llm.tokens import SLICE_BYTES, Encoder, worker_encoder
 from quotemill.operators.ordering import with_rank
 from quotemill.operators.skew import broadcast_if_small
 from quotemill.workspace import local_table, store
@@ -24,10 +24,11 @@ from quotemill.workspace import local_table, store
 _RUNS = "length bigint, first_rank bigint, last_rank bigint, per_window bigint, first_window bigint, base bigint"
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _cut(
+    batches: Iterator[pa.RecordBatch], get_encoder: Callable[[], Encoder], capacity: int
+) -> Iterator[pa.RecordBatch]:
+    encoder = get_encoder()
     for batch in batches:
-        encoder = encoder or Encoder(definition, end_id)
         for rows in (batch.slice(*run) for run in text_slices(batch["text"], SLICE_BYTES)):
             ids, borders = encoder.encode(rows["text"])
             sizes = np.diff(borders)
@@ -53,7 +54,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
     unsigned 32-bit integers. A null or empty text is one piece with the end id. Every row is cut on its own,
     also one with a repeated or null id.
     """
-    cut = partial(_cut, definition=read_tokenizer(tokenizer_path), end_id=end_id, capacity=capacity)
+    cut = partial(_cut, get_encoder=worker_encoder(documents.sparkSession, tokenizer_path, end_id), capacity=capacity)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )

@@ -12,7 +12,7 @@ array each file starts.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quotemill.llm import files
 from quotemill.llm.batches import binary_array, text_slices
 from quotemill.llm.elias_fano import EliasFano
-from quotemill.llm.tokens import SLICE_BYTES, Encoder, read_tokenizer
+from quotemill.llm.tokens import SLICE_BYTES, Encoder, worker_encoder
 from quotemill.operators.ordering import with_running_total
 from quotemill.workspace import checkpoint
 
@@ -87,11 +87,10 @@ class TokenFile:
 
 
 def _write(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, file_tokens: int
+    batches: Iterator[pa.RecordBatch], folder: str, get_encoder: Callable[[], Encoder], file_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, writer, number = None, None, 0
+    encoder, writer, number = get_encoder(), None, 0
     for batch in batches:
-        encoder = encoder or Encoder(definition, end_id)
         for rows in (batch.slice(*run) for run in text_slices(batch["text"], SLICE_BYTES)):
             writer = writer or _FileWriter(folder, number, np.dtype("<u2" if encoder.id_limit <= 1 << 16 else "<u4"))
             writer.append(rows["doc_id"], *encoder.encode(rows["text"]))
@@ -116,9 +115,8 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    write = partial(
-        _write, folder=folder, definition=read_tokenizer(tokenizer_path), end_id=end_id, file_tokens=file_tokens
-    )
+    get_encoder = worker_encoder(documents.sparkSession, tokenizer_path, end_id)
+    write = partial(_write, folder=folder, get_encoder=get_encoder, file_tokens=file_tokens)
     reports = checkpoint(ordered.mapInArrow(write, "file string, documents bigint, tokens bigint"))
     placed = with_running_total(reports, ["file"], "tokens")
     files.commit_manifest(placed.select(*reports.columns, F.col("weight_before").alias("start")), folder)

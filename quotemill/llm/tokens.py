@@ -5,18 +5,19 @@ tokenizer would cut them anyway, each distinct part is encoded once, and the ids
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from quotemill.llm.batches import binary_array, flat_bytes
 
 SLICE_BYTES = 2 << 20
-_MAX_REMEMBERED_PARTS = 600_000
+_MAX_REMEMBERED_PARTS = 1_200_000
 _PARTS_PER_CALL = 500
 # A noncharacter, which lets one call of the tokenizer encode many parts and keep them apart.
 _SEPARATOR = "\ufdd0"
@@ -33,11 +34,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_tokenizer(path: str) -> str:
-    """The definition in a vocabulary file. It travels with the tasks, so executors need not have the file."""
-    return Path(path).read_text(encoding="utf-8")
-
-
 def _load(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -63,7 +59,7 @@ def _cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts within one task. The strings of special tokens count as ordinary text.
+    """Encodes texts within one process. The strings of special tokens count as ordinary text.
 
     A tokenizer that does not cut a probe text at the assumed places is given whole texts instead of parts.
     """
@@ -104,10 +100,11 @@ class Encoder:
         distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _MAX_REMEMBERED_PARTS:
             self._known.clear()
-        new = [part for part in distinct if part not in self._known]
-        self._known.update(zip(new, self._together(new)))
-        packed = pa.array([self._known[part] for part in distinct], pa.binary())
-        ids, id_borders = flat_bytes(packed.take(parts.indices))
+        packed = list(map(self._known.get, distinct))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._together([distinct[place] for place in new])):
+            packed[place] = self._known[distinct[place]] = ids
+        ids, id_borders = flat_bytes(pa.array(packed, pa.binary()).take(parts.indices))
         return ids.view("<u4"), id_borders[np.searchsorted(cuts, borders)] // 4
 
     def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,3 +118,19 @@ class Encoder:
         """
         ids, borders = self._by_parts(texts) if self._cuts_at_words else self._by_texts(texts)
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
+
+
+def worker_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker. Executors need not have the file.
+
+    A worker keeps a broadcast value from task to task, and with it the encoder and the parts that it knows.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"], end_id)
+        return kept["encoder"]
+
+    return encoder
