@@ -62,9 +62,15 @@ def _masks(radius: int, blocks: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
-def _tiles(distinct: DataFrame, radius: int, blocks: int, tile_size: int) -> DataFrame:
+def blocks_for(cells: int, radius: int) -> int:
+    """The fewest blocks at which those that must agree have enough bits to tell ``cells`` cells apart."""
+    return next(blocks for blocks in range(radius + 1, 65) if cells <= 1 << 64 // blocks * (blocks - radius))
+
+
+def _tiles(distinct: DataFrame, radius: int, blocks: int | None, tile_size: int) -> DataFrame:
     cells = distinct.count() // (tile_size * _TILES_PER_CELL) + 1
-    placed = distinct.select("bits", F.posexplode(F.lit(_masks(radius, blocks))).alias("table", "mask")).select(
+    masks = _masks(radius, blocks or blocks_for(cells, radius))
+    placed = distinct.select("bits", F.posexplode(F.lit(masks)).alias("table", "mask")).select(
         "bits",
         "table",
         F.pmod(F.xxhash64(F.col("bits").bitwiseAND(F.col("mask"))), F.lit(cells)).alias("cell"),
@@ -108,10 +114,11 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
 def near_links(fingerprints: DataFrame, radius: int, blocks: int | None = None, tile_size: int = 512) -> DataFrame:
     """Links ``a``, ``b`` that connect the ``bits`` values exactly as all pairs within ``radius`` would.
 
-    More ``blocks`` than the default of ``radius + 1`` make more tables with finer cells, which pays from about
-    a billion distinct fingerprints. Neither they nor ``tile_size`` change the result.
+    More ``blocks`` make more tables with finer cells. By default there are as many as keep a cell at a few tiles:
+    at a radius of 3, four up to 268 million distinct fingerprints and five up to 68 billion. Neither they nor
+    ``tile_size`` change the result.
     """
-    tiles = _tiles(checkpoint(fingerprints.select("bits").distinct()), radius, blocks or radius + 1, tile_size)
+    tiles = _tiles(checkpoint(fingerprints.select("bits").distinct()), radius, blocks, tile_size)
     left = tiles.select(
         "table",
         "cell",

@@ -82,3 +82,8 @@ def test_no_documents(no_documents):
 def test_the_sample(spark, sample_dir):
     rows = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     assert rows_of(queries.near_duplicate_groups(spark, sample_dir)) == expected_groups(rows)
+
+
+def test_blocks_grow_with_the_corpus_so_that_cells_stay_small():
+    sizes = [1, 10**8, 10**9, 5 * 10**10, 10**12]
+    assert [simhash.blocks_for(size // 4096 + 1, radius=3) for size in sizes] == [4, 4, 5, 5, 6]
