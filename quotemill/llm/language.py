@@ -112,7 +112,10 @@ def train_language_model(
 
     def gradients_at(current: gru.Parameters) -> gru.Parameters:
         chosen = next(batches)
-        return gru.loss_and_gradients(current, symbols[:, chosen], labels[chosen])[1]
+        # Half of the windows are cut short, or the network would not know what to make of a short text.
+        lengths = rng.integers(4, 2 * WINDOW_BYTES, len(chosen))
+        shown = np.where(np.arange(WINDOW_BYTES)[:, None] < lengths, symbols[:, chosen], gru.PAD)
+        return gru.loss_and_gradients(current, shown, labels[chosen])[1]
 
     return LanguageModel(tuple(languages.tolist()), adam.minimise(parameters, gradients_at, steps, rate=0.04))
 
