@@ -4,6 +4,7 @@ MLlib's DataFrame k-means cannot start from a grouping. Starting from one gives
 run, and a result that is never worse than that grouping.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -52,19 +53,17 @@ def _farthest_splittable(points: DataFrame, columns: Sequence[str], centres: Cen
     return max(row["far"] for row in clusters)[1] if clusters else None
 
 
-def k_means(
-    points: DataFrame, columns: Sequence[str], start: Column, k: int, settled: float = 0.01, max_steps: int = 300
-) -> DataFrame:
+def k_means(points: DataFrame, columns: Sequence[str], start: Column, k: int, settled: float = 0.01) -> DataFrame:
     """Add a ``cluster`` from 0 to k - 1, refining the grouping ``start`` by Lloyd's steps.
 
-    ``points`` is read once per step and should be checkpointed. Refinement ends when at most the share
-    ``settled`` of the points is nearer to another cluster's mean than to its own. All k clusters occur if
-    there are k different points.
+    ``points`` is read once per step and should be checkpointed. Refinement goes on until at most the share
+    ``settled`` of the points is nearer to another cluster's mean than to its own, which it reaches because every
+    step lowers the summed squared distance. All k clusters occur if there are k different points.
     """
     assignment = start
     means, _ = _means(points, columns, start, F.lit(False))
     centres = means
-    for step in range(max_steps if means else 0):
+    for step in itertools.count() if means else ():
         misplaced = assignment != _nearest(columns, means)["cluster"]
         unused = [cluster for cluster in range(k) if cluster not in means]
         seed = _farthest_splittable(points, columns, means) if unused else None

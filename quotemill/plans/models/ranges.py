@@ -1,12 +1,11 @@
 """Forecasting next month's price range, ln(high / low).
 
-The model is a linear regression of the logarithm of the range on its own averages over the last 1, 3, 12
+The model is a ridge regression of the logarithm of the range on its own averages over the last 1, 3, 12
 and 60 months. Working in logarithms keeps a bad price from dominating the fit, and makes the forecast a
 median, which is what an absolute error rewards.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ LOOKBACKS = (1, 3, 12, 60)
 
 # Added before the logarithm, so that a month without any movement is a small range and not minus infinity.
 _SMALLEST_RANGE = 0.005
-_MIN_TRAINING_ROWS = 50
+# How strongly the weights are drawn towards a plain average; about as much as a few dozen rows draw them away.
+_RIDGE = 5.0
 
 
 def _examples(bars: DataFrame) -> DataFrame:
@@ -36,13 +36,14 @@ def _examples(bars: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, features: list[str]) -> tuple[list[float], float]:
-    """The regression's weights and intercept; with too few rows to learn from, a plain average."""
-    if training.count() < _MIN_TRAINING_ROWS:
-        return [1 / len(features)] * len(features), 0.0
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(assembled.select("features", "label"))
-    return model.coefficients.toArray().tolist(), model.intercept
+def _fit(training: DataFrame, features: list[str]) -> list[float]:
+    """The weights and, last, the intercept. Only their deviation from a plain average is learnt and penalised."""
+    terms = [*map(F.col, features), F.lit(1.0)]
+    average = np.array([*[1 / len(features)] * len(features), 0.0])
+    residual = F.col("label") - sum(terms[:-1]) / len(features)
+    products = (F.coalesce(F.sum(left * right), F.lit(0.0)) for left in terms for right in [*terms, residual])
+    moments = np.array(training.agg(*products).first()).reshape(len(terms), -1)
+    return (average + np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(terms)), moments[:, -1])).tolist()
 
 
 def backtest(bars: DataFrame, test_months: int = 12) -> DataFrame:
@@ -51,7 +52,7 @@ def backtest(bars: DataFrame, test_months: int = 12) -> DataFrame:
     first_test_month = valid.agg(F.add_months(F.trunc(F.max("date_from"), "month"), 1 - test_months)).scalar()
     examples = checkpoint(_examples(bars).withColumn("tested", F.col("month") >= first_test_month))
     features = [f"mean_{months}m" for months in LOOKBACKS]
-    weights, intercept = _fit(examples.where("NOT tested"), features)
+    *weights, intercept = _fit(examples.where("NOT tested"), features)
     predicted = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
     # No range of two doubles is as wide as e**8, so the bound only keeps a wild fit finite.
     forecast = F.greatest(F.exp(F.least(predicted, F.lit(8.0))) - _SMALLEST_RANGE, F.lit(0.0))

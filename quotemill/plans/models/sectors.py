@@ -14,30 +14,27 @@ from quotemill.operators.skew import broadcast_if_small
 from quotemill.plans.bars.months import month_changes
 from quotemill.workspace import checkpoint
 
-# Larger changes, in percent, are mostly splits and bad prices, which say nothing about the sector.
-_MAX_CHANGE = 40.0
+# Moves level off at this many times a symbol's typical change, so that a split or a bad price cannot dominate.
+_SATURATION = 3.0
 
 
-def _standardised_moves(bars: DataFrame, symbols: DataFrame, min_months: int) -> DataFrame:
-    """Per symbol with enough changes, its sector and its ``moves``: the changes in units of their spread."""
-    ordinary = F.when(F.abs("change") <= _MAX_CHANGE, F.col("change"))
+def _series(bars: DataFrame, symbols: DataFrame, min_months: int) -> DataFrame:
+    """Per symbol with enough ``changes``, its sector and the ``typical`` size of those that are not zero."""
     return (
         month_changes(bars)
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("months"),
-            F.stddev_pop(ordinary).alias("spread"),
-            F.collect_list(F.when(ordinary.isNotNull(), F.struct("month", "change"))).alias("changes"),
+            F.median(F.nullifzero(F.abs("change"))).alias("typical"),
+            F.collect_list(F.struct("month", "change")).alias("changes"),
         )
-        .where(F.col("months") >= min_months)
+        .where(F.size("changes") >= min_months)
         .join(symbols.select("symbol", "sector"), "symbol", "left")
-        .select("symbol", "sector", "spread", "changes")
     )
 
 
 def _moves(series: DataFrame, *columns: str) -> DataFrame:
-    move = F.coalesce(F.try_divide("change", "spread"), F.lit(0.0))
-    return series.select(*columns, "spread", F.inline("changes")).select(*columns, "month", move.alias("move"))
+    move = F.nanvl(F.coalesce(F.tanh(F.col("change") / (_SATURATION * F.col("typical"))), F.lit(0.0)), F.lit(0.0))
+    return series.select(*columns, "typical", F.inline("changes")).select(*columns, "month", move.alias("move"))
 
 
 def _partial_correlation(x: str, y: str, given: str) -> Column:
@@ -55,7 +52,7 @@ def infer(bars: DataFrame, symbols: DataFrame, min_months: int = 36, hold_out_ev
 
     A symbol that shares no month with any training symbol gets the most common sector.
     """
-    series = checkpoint(_standardised_moves(bars, symbols, min_months))
+    series = checkpoint(_series(bars, symbols, min_months))
     labelled = with_rank(series.where("sector IS NOT NULL").select("symbol"), [], ["symbol"])
     role = F.when(F.col("rank") % hold_out_every == 0, "held_out").otherwise("training")
     series = series.join(labelled.select("symbol", role.alias("role")), "symbol", "left").fillna({"role": "unlabelled"})

@@ -1,25 +1,30 @@
 """Finding stock splits in unadjusted bars and restating the history for them.
 
-A month opens very near the previous close, so a split shows as a break by almost exactly a usual ratio.
-A slipped decimal point breaks the series too, but it leaves the price outside its own bar's range; such
-a price is not trusted, and the range stands in for it.
-"""
+A month opens very near the previous close, so a split shows as a break by almost exactly a simple ratio: n for 1,
+1 for n, or two small numbers. A step of the traded volume by that ratio confirms a looser fit. It is not
+required, since some feeds state old volumes in today's shares.
 
-import math
+A slipped decimal point breaks the series too, but it leaves the price outside its own bar's range; such a price
+is not trusted, and the range stands in for it. If a whole bar slips, the next month undoes the break. Breaks that
+are no split are flagged and left as they are.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.changes import percent_change
+from quotemill.operators.projection import with_column_once
 from quotemill.plans.bars.months import month_bars, series_window
 from quotemill.schemas import PRICES
 
-# New shares per old share in the usual splits. Reverse splits are the reciprocals.
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100)
-
 # How far the price may move of its own accord, in natural logarithms: overnight, and per missing month.
 OVERNIGHT_MOVE = 0.04
 MONTHLY_MOVE = 0.12
+# The usual difference between the mean log volumes of two stretches of this many months.
+VOLUME_MONTHS = 6
+VOLUME_DRIFT = 0.15
+# A split gives up to this many old shares for at most so many new ones, or the other way round; or one for any.
+MAX_OLD_SHARES, MAX_NEW_SHARES = 4, 10
 
 
 def trusted(price: str) -> Column:
@@ -30,13 +35,26 @@ def trusted(price: str) -> Column:
     )
 
 
-def nearest_split(log_break: Column) -> Column:
-    """The usual ratio, or 1, that is nearest to a break given as ln(price before / price after)."""
-    ratios = (1, *SPLIT_RATIOS)
-    size, nearest = F.abs(log_break), F.lit(float(ratios[-1]))
-    for lower, upper in reversed(list(zip(ratios, ratios[1:]))):
-        nearest = F.when(size < math.log(lower * upper) / 2, float(lower)).otherwise(nearest)
-    return F.pow(nearest, F.signum(log_break))
+def nearest_split(log_break: Column, doubt: Column | float = 0.0) -> Column:
+    """The likeliest ``ratio`` of new to old shares for a break of ln(price before / price after), and its ``parts``.
+
+    The candidates are the break rounded to quarters, thirds, halves, ones, fives, tens and so on. Of two that fit
+    about as well, given the ``doubt`` about the prices, the one with the smaller numbers wins. ``parts`` is the
+    lesser side of the ratio in whole numbers: 4 for five-for-four, and 1 for twelve-for-one.
+    """
+    size = F.exp(F.least(F.abs(log_break), F.lit(700.0)))
+    magnitude = F.pow(10.0, F.floor(F.log10(size * (1 + OVERNIGHT_MOVE))))
+    fractions = (F.lit(1 / parts) for parts in range(1, MAX_OLD_SHARES + 1))
+    steps = F.array(*fractions, F.lit(5.0), F.greatest(magnitude / 2, F.lit(1.0)), magnitude)
+
+    def candidate(step: Column) -> Column:
+        units = F.greatest(F.rint(size / step), F.lit(1.0))
+        miss = F.log(units * step / size) / (OVERNIGHT_MOVE / 4 + doubt)
+        cost = F.when((step < 1) & (units > MAX_NEW_SHARES), float("inf")).otherwise(miss * miss / 4 + F.log(units))
+        ratio = F.pow(units * step, F.signum(log_break))
+        return F.struct(cost.alias("cost"), ratio.alias("ratio"), F.greatest(1 / step, F.lit(1.0)).alias("parts"))
+
+    return F.when(log_break.isNotNull(), F.array_min(F.transform(steps, candidate)))
 
 
 def _located(price: str) -> Column:
@@ -45,24 +63,44 @@ def _located(price: str) -> Column:
     return F.struct(((low + high) / 2).alias("middle"), (F.abs(high - low) / 2).alias("margin"))
 
 
-def with_split_ratio(months: DataFrame) -> DataFrame:
-    """Add to month bars the ``split_ratio`` that took effect at the start of each; 1 in most."""
+def _with_breaks(months: DataFrame) -> DataFrame:
+    """Add the ``log_break`` at the start of each month, the ``doubt`` about it, and the ``volume_step`` there."""
     series = series_window()
-    located = months.withColumns({"start": _located("open"), "end": _located("close")}).withColumns(
-        {
-            "before": F.lag("end").over(series),
-            "skipped": F.col("month_number") - F.lag("month_number").over(series) - 1,
-        }
+    before, start = F.lag("end").over(series), F.col("start")
+    skipped = F.col("month_number") - F.lag("month_number").over(series) - 1
+    since = F.avg("traded").over(series.rowsBetween(0, VOLUME_MONTHS - 1))
+    until = F.avg("traded").over(series.rowsBetween(-VOLUME_MONTHS, -1))
+    return months.withColumns({"start": _located("open"), "end": _located("close"), "traded": F.log("volume")}).select(
+        *months.columns,
+        (before["middle"] - start["middle"]).alias("log_break"),
+        (before["margin"] + start["margin"] + MONTHLY_MOVE * F.sqrt(skipped)).alias("doubt"),
+        (since - until).alias("volume_step"),
     )
-    doubt = F.col("before.margin") + F.col("start.margin") + MONTHLY_MOVE * F.sqrt("skipped")
-    ratio, log_break = F.col("ratio"), F.col("log_break")
-    fits = F.abs(log_break - F.log(ratio)) <= OVERNIGHT_MOVE + doubt
-    # The less is known of the two prices, the larger a break must be before it counts as a split.
-    stands_out = F.abs(log_break) > 3 * (OVERNIGHT_MOVE + doubt)
-    return (
-        located.withColumn("log_break", F.col("before.middle") - F.col("start.middle"))
-        .withColumn("ratio", nearest_split(log_break))
-        .select(*months.columns, F.when(fits & stands_out, ratio).otherwise(1.0).alias("split_ratio"))
+
+
+def with_split_ratio(months: DataFrame) -> DataFrame:
+    """Add to month bars the ``split_ratio`` that took effect at the start of each, 1 in most.
+
+    ``unexplained_break`` marks the months that open far from the last close for another reason.
+    """
+    series, log_break, doubt = series_window(), F.col("log_break"), F.col("doubt")
+    # The less is known of the two prices, the larger a break must be before it counts.
+    stands_out = F.coalesce(F.abs(log_break) > 3 * (OVERNIGHT_MOVE + doubt), F.lit(False))
+    cancelled = (F.abs(log_break + shift("log_break").over(series)) <= OVERNIGHT_MOVE for shift in (F.lag, F.lead))
+    undone = F.greatest(*cancelled, F.lit(False))
+    breaks = _with_breaks(months).withColumns({"stands_out": stands_out, "undone": undone})
+    fitted = with_column_once(breaks, "fit", F.when(F.col("stands_out"), nearest_split(log_break, doubt)))
+    ratio, step = F.col("fit.ratio"), F.col("volume_step")
+    confirmed = F.abs(step - F.log(ratio)) < F.least(F.abs(step), F.lit(2 * VOLUME_DRIFT))
+    # Fractions lie closer together than whole ratios, so a break meets one by chance unless it is held to more.
+    tolerance = F.when(confirmed, OVERNIGHT_MOVE).otherwise(OVERNIGHT_MOVE / F.col("fit.parts")) + doubt
+    # Doubtful prices fit some fraction anyway.
+    telling = confirmed | (F.col("fit.parts") <= 2) | (doubt == 0)
+    split = F.coalesce((F.abs(log_break - F.log(ratio)) <= tolerance) & telling & ~F.col("undone"), F.lit(False))
+    return fitted.select(
+        *months.columns,
+        F.when(split, ratio).otherwise(1.0).alias("split_ratio"),
+        (F.col("stands_out") & ~split).alias("unexplained_break"),
     )
 
 
@@ -90,5 +128,6 @@ def adjust(bars: DataFrame) -> DataFrame:
             "split_ratio",
             "adjustment",
             percent_change("held", F.lag("held").over(series_window())).alias("change"),
+            "unexplained_break",
         )
     )

@@ -81,7 +81,10 @@ def score(bars: DataFrame) -> DataFrame:
     """Add to every row its ``score`` and, as ``signal``, the broken rule or the strongest signal."""
     log_break = F.log(F.try_divide("previous_close", "open"))
     usual_gap = _OVERNIGHT_GAP + F.col("usual_move") * F.sqrt("skipped")
-    as_split = F.abs(F.col("log_break") - F.log(nearest_split(F.col("log_break")))) / usual_gap + SPLIT_SIGNAL
+    split = nearest_split(F.col("log_break"), usual_gap)["ratio"]
+    # A gap that a split's signal would exceed anyway is spared the search for a ratio.
+    wide = F.abs("log_break") > SPLIT_SIGNAL * usual_gap
+    as_split = F.when(wide, F.abs(F.col("log_break") - F.log(split)) / usual_gap + SPLIT_SIGNAL)
     signals = {
         "price_move": (F.col("move") - F.coalesce("market_move", F.lit(0.0))) / F.col("usual_move"),
         "opening_gap": F.least(F.abs("log_break") / usual_gap, as_split),

@@ -105,6 +105,16 @@ def test_range_forecast_does_not_look_ahead(spark, sample_dir):
     assert_same_rows(after, before)
 
 
+def test_the_range_model_leaves_the_plain_average_gradually(spark):
+    def weights(rows):
+        training = spark.range(rows).selectExpr("id % 3 - 1D AS a", "id % 2 - 0.5D AS b", "id % 3 - 1D AS label")
+        return ranges._fit(training, ["a", "b"])
+
+    none, fewer, more, many = map(weights, (0, 49, 51, 5000))
+    assert none == [0.5, 0.5, 0] and many == pytest.approx([1, 0, 0], abs=0.01)
+    assert fewer == pytest.approx(more, abs=0.01) and none[0] < fewer[0] < many[0]
+
+
 ROLES = f"""
 WITH {CHANGES}, long AS (
     SELECT symbol, sector FROM changes LEFT JOIN symbols USING (symbol) GROUP BY ALL HAVING count(*) >= 36
@@ -161,6 +171,49 @@ def with_splits(bars, planted):
     return quoted
 
 
+def test_sectors_are_found_from_changes_of_any_size(spark):
+    rng, bars = np.random.default_rng(6), {}
+    swings = rng.choice([-0.9, 0.9], (2, 40))
+    for number in range(20):
+        for month, close in enumerate(np.exp(np.cumsum(swings[number % 2] + rng.normal(0, 0.05, 40))).tolist()):
+            bars[f"S{number:02}", month] = [close, close, close, close, 1]
+    register = [(f"S{number:02}", None, None, "AB"[number % 2], None) for number in range(20)]
+    found = sectors.infer(as_frame(spark, bars), frame(spark, register, schemas.SYMBOLS))
+    assert rows_of(found, "symbol", "predicted_sector") == [("S04", "A"), ("S09", "B"), ("S14", "A"), ("S19", "B")]
+
+
+def by_month(adjusted):
+    return {(row.symbol, (row.month.year - 2015) * 12 + row.month.month - 1): row for row in adjusted.collect()}
+
+
+@pytest.mark.parametrize("volume_steps", [True, False])
+def test_any_simple_ratio_is_a_split_and_other_breaks_are_flagged(spark, volume_steps):
+    ratios = [5 / 4, 4 / 3, 5 / 2, 9, 12, 1 / 12, 200, 2 / 3, 37]
+    planted = {(f"S{number}", 20): ratio for number, ratio in enumerate(ratios)}
+    flat = {(f"S{number}", month): [50.0, 50.5, 49.5, 50.0, 60_000] for number in range(11) for month in range(40)}
+    quoted = with_splits(flat, planted)
+    if not volume_steps:
+        quoted = {key: [*bar[:4], 60_000] for key, bar in quoted.items()}
+    quoted["S9", 20][:4] = [price * 10 for price in quoted["S9", 20][:4]]
+    for month in range(20):
+        quoted["S10", month][:4] = [price * 1.19 for price in quoted["S10", month][:4]]
+
+    found = by_month(splits.adjust(as_frame(spark, quoted)))
+    assert {key: row.split_ratio for key, row in found.items() if row.split_ratio != 1} == pytest.approx(planted)
+    assert [found[key].change for key in planted] == pytest.approx([0] * len(planted), abs=1e-9)
+    assert {key for key, row in found.items() if row.unexplained_break} == {("S9", 20), ("S9", 21), ("S10", 20)}
+
+
+def test_precision_and_recall_on_splits_in_a_noisy_market(spark):
+    rng = np.random.default_rng(7)
+    ratios = [5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 7, 9, 10, 12, 20, 200, 1 / 2, 1 / 8, 1 / 12, 1 / 50]
+    planted = {(f"S{number}", int(rng.integers(1, 60))): ratios[number % len(ratios)] for number in range(170)}
+    found = by_month(splits.adjust(as_frame(spark, with_splits(market(symbols=300), planted))))
+    claimed = {key: row.split_ratio for key, row in found.items() if row.split_ratio != 1}
+    right = sum(ratio == pytest.approx(planted.get(key)) for key, ratio in claimed.items())
+    assert right >= 0.98 * len(claimed) and right >= 0.98 * len(planted), (right, len(claimed), len(planted))
+
+
 def test_planted_splits_are_undone_and_bad_prices_are_not_taken_for_splits(spark):
     true = market()
     del true["S4", 29]
@@ -169,13 +222,12 @@ def test_planted_splits_are_undone_and_bad_prices_are_not_taken_for_splits(spark
         true[key][3] *= 10
     true["S6", 12][3] = 0.0
 
-    found = splits.adjust(as_frame(spark, with_splits(true, planted))).collect()
-    by_month = {(row.symbol, (row.month.year - 2015) * 12 + row.month.month - 1): row for row in found}
-    assert {key: row.split_ratio for key, row in by_month.items() if row.split_ratio != 1} == pytest.approx(planted)
-    restated = {key: list(row[3:8]) for key, row in by_month.items()}
+    found = by_month(splits.adjust(as_frame(spark, with_splits(true, planted))))
+    assert {key: row.split_ratio for key, row in found.items() if row.split_ratio != 1} == pytest.approx(planted)
+    restated = {key: list(row[3:8]) for key, row in found.items()}
     assert restated == {key: pytest.approx(bar) for key, bar in true.items()}
-    assert by_month["S0", 10].change == pytest.approx((true["S0", 10][3] / true["S0", 9][3] - 1) * 100)
-    assert by_month["S5", 12].change is None and by_month["S5", 13].change is None
+    assert found["S0", 10].change == pytest.approx((true["S0", 10][3] / true["S0", 9][3] - 1) * 100)
+    assert found["S5", 12].change is None and found["S5", 13].change is None
 
 
 def test_adjusting_the_sample_removes_its_breaks(spark, large_sample_dir):
