@@ -8,7 +8,7 @@ write a hot symbol alone.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.ordering import sort_into_ranges
+from quotemill.operators.ordering import in_runs, sort_into_ranges
 from quotemill.plans.history.rows import COLUMNS
 from quotemill.schemas import PRICE_HISTORY
 from quotemill.sources.files import Files
@@ -25,10 +25,15 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{PRICE_HISTORY}, bucket int").parquet(path)
 
 
-def write_clustered(history: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write every row, unchanged, into the new folder ``path``. Dates sort as text, nulls first."""
-    rows = history.select(*COLUMNS, _bucket(F.col("symbol"), buckets).alias("bucket"))
-    sort_into_ranges(rows, ["bucket", "symbol", "date_from"]).write.partitionBy("bucket").parquet(path)
+def write_clustered(history: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, tasks: int | None = None) -> None:
+    """Write every row, unchanged, into the new folder ``path``. Dates sort as text, nulls first.
+
+    The ``tasks``, by default one per shuffle partition, get even shares even if most rows are copies of one.
+    """
+    tasks = tasks or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["bucket", "symbol", "date_from"]
+    rows = in_runs(history.select(*COLUMNS, _bucket(F.col("symbol"), buckets).alias("bucket")), order)
+    sort_into_ranges(rows, [*order, "_run"], tasks).drop("_run").write.partitionBy("bucket").parquet(path)
     Files(history.sparkSession, path).write_text(f"{path}/{_BUCKET_COUNT_FILE}", str(buckets))
 
 

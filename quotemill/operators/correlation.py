@@ -1,13 +1,16 @@
 """Pearson correlations between the series that share a group, computed as matrix products.
 
-A group is cut into blocks, and each two blocks meet in one tile. A task thus holds two blocks at most,
-a series is shuffled once per block of its group and not once per partner, and no pair exists as a row
-until it has passed the caller's conditions.
+A group is cut into blocks, and each two blocks have one meeting. Meetings are packed into tiles of bounded size,
+so one Python call serves hundreds of small groups, and a series is shuffled once per tile however many of its
+groups are there. No pair exists as a row until it has passed the caller's conditions.
 
 ``members`` has distinct rows of ``group`` and ``item`` (text). ``series`` has per ``item`` its ``times``, an
 array of distinct integers, and its ``values``, an array of as many doubles.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,19 +23,23 @@ from quotemill.workspace import checkpoint, send_with_tasks
 send_with_tasks(__name__)
 
 BLOCK_SIZE = 512
+SEATS_PER_TILE = 2048
 
 
 def _tiles(members: DataFrame, series: DataFrame, block_size: int) -> GroupedData:
     """Tiles are laid out on the narrow rows of ``members``; the series join in last and are shuffled once."""
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     count = F.coalesce("blocks", F.lit(1))
-    seats = (
+    seats = checkpoint(
         spread_join(members, blocks, ["group"], "left")
         .withColumn("block", F.pmod(F.xxhash64("item"), count))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), count - 1)))
         .selectExpr("item", "`group`", "least(block, partner) AS first", "greatest(block, partner) AS second", "block")
     )
-    return spread_join(checkpoint(seats), series, ["item"]).groupBy("group", "first", "second")
+    tile = F.pmod(F.xxhash64("group", "first", "second"), F.lit(seats.count() // SEATS_PER_TILE + 1))
+    seat = F.struct("group", "first", "second", "block")
+    seated = seats.groupBy(tile.alias("tile"), "item").agg(F.collect_list(seat).alias("seats"))
+    return spread_join(checkpoint(seated), series, ["item"]).groupBy("tile")
 
 
 def _as_matrix(tile: pa.Table) -> np.ndarray:
@@ -50,15 +57,11 @@ def _centred_correlation(left: np.ndarray, right: np.ndarray) -> float:
     return np.nan if np.ptp(x) == 0 or np.ptp(y) == 0 else np.corrcoef(x, y)[0, 1]
 
 
-def _correlate(tile: pa.Table, min_overlap: int) -> tuple[np.ndarray, ...]:
-    """The tile's pairs with enough common times: both row numbers, that count, and the correlation or NaN."""
-    matrix = _as_matrix(tile)
+def _correlate(matrix: np.ndarray, eligible: np.ndarray | bool, min_overlap: int) -> tuple[np.ndarray, ...]:
+    """The eligible pairs with enough common times: both row numbers, that count, and the correlation or NaN."""
     present, values = (~np.isnan(matrix)).astype(float), np.nan_to_num(matrix)
     overlap = present @ present.T
-    wanted = np.triu(overlap >= min_overlap, 1)
-    if tile["first"][0] != tile["second"][0]:
-        block = tile["block"].to_numpy()
-        wanted &= block[:, None] != block
+    wanted = np.triu(overlap >= min_overlap, 1) & eligible
     left, right = np.nonzero(wanted)
 
     # Entry (i, j) sums series i over the times that it shares with series j.
@@ -73,6 +76,20 @@ def _correlate(tile: pa.Table, min_overlap: int) -> tuple[np.ndarray, ...]:
     return left, right, overlap[left, right].astype(np.int64), np.clip(correlation, -1, 1)
 
 
+def _meetings(tile: pa.Table, min_overlap: int) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+    """For each meeting the tile's rows that attend it, ascending, and what :func:`_correlate` finds among them."""
+    matrix, lists = _as_matrix(tile), tile["seats"].combine_chunks()
+    seats = lists.flatten()
+    group = seats.field("group").dictionary_encode().indices.to_numpy()
+    first, second, block = (seats.field(name).to_numpy() for name in ("first", "second", "block"))
+    order = np.lexsort((second, first, group))
+    rows, keys = pc.list_parent_indices(lists).to_numpy()[order], np.stack([group, first, second])[:, order]
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(keys).any(axis=0)) + 1), len(rows)]):
+        blocks = block[order[start:stop]]
+        eligible = True if keys[1, start] == keys[2, start] else blocks[:, None] != blocks
+        yield rows[start:stop], _correlate(matrix[rows[start:stop]], eligible, min_overlap)
+
+
 def pair_correlations(
     members: DataFrame, series: DataFrame, min_overlap: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -83,7 +100,8 @@ def pair_correlations(
 
     def pairs(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("item")
-        left, right, overlap, correlation = _correlate(tile, min_overlap)
+        found = ((rows[left], rows[right], *rest) for rows, (left, right, *rest) in _meetings(tile, min_overlap))
+        left, right, overlap, correlation = map(np.concatenate, zip(*found))
         return pa.table(
             {
                 "item_a": tile["item"].take(left),
@@ -114,16 +132,18 @@ def correlation_links(
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same items as all pairs with a correlation of ``threshold`` or more.
 
-    A tile gives fewer edges than it has items, however many of its pairs qualify.
+    A meeting gives fewer edges than it has items, however many of its pairs qualify.
     """
 
     def links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("item")
-        left, right, _, correlation = _correlate(tile, min_overlap)
-        linked = np.zeros((len(tile), len(tile)), dtype=bool)
-        linked[left, right] = correlation >= threshold
-        root = _least_reachable(linked | linked.T)
-        joined = np.flatnonzero(root != np.arange(len(tile)))
-        return pa.table({"a": tile["item"].take(root[joined]), "b": tile["item"].take(joined)})
+        found = []
+        for rows, (left, right, _, correlation) in _meetings(tile, min_overlap):
+            linked = np.zeros((len(rows), len(rows)), dtype=bool)
+            linked[left, right] = correlation >= threshold
+            root = _least_reachable(linked | linked.T)
+            joined = np.flatnonzero(root != np.arange(len(rows)))
+            found.append((rows[root[joined]], rows[joined]))
+        return pa.table([tile["item"].take(np.concatenate(ends)) for ends in zip(*found)], ["a", "b"])
 
     return _tiles(members, series, block_size).applyInArrow(links, "a string, b string")

@@ -1,169 +1,124 @@
-"""Approximate nearest neighbours of unit vectors, through an inverted-file index.
+"""Approximate nearest neighbours of unit vectors by neighbour descent (Dong, Charikar and Li, WWW 2011).
 
-Vectors are filed in the cell of their nearest centre, and each is compared only with the members of the
-cells nearest to it. How many cells that takes depends on the data, so it is measured: a small sample of
-vectors gets its exact neighbours in one linear pass, and the search probes as many cells as would have
-found the wanted share of those. Every similarity returned is the pair's true dot product.
+Vectors are only ever compared within circles of bounded size. The first circles are runs of vectors that lie on
+the same sides of random hyperplanes. After that, a circle is one vector with its best matches so far and those
+that it is a best match of, since a neighbour's neighbour is likely a neighbour. So the comparisons per vector and
+pass do not depend on the number of vectors, and nothing is sampled, collected or broadcast. Every similarity
+returned is the pair's true dot product.
 """
 
-import math
-from collections.abc import Iterator
+import itertools
+import logging
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.ordering import with_rank
+from quotemill.operators.skew import spread_join
 from quotemill.workspace import checkpoint, send_with_tasks
 
 send_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-# The centres are broadcast; with 36 dimensions this many take 19 MB.
-MAX_CELLS = 65_536
-# Comparing a vector with this many members costs about as much as shuffling it to their cell.
-MEMBERS_PER_CELL = 1_000
-CALIBRATION_VECTORS = 200
-TILE_SIDE = 2_048
+_HYPERPLANES = 32
+_SEATS_PER_TILE = 20_000
 
-# An extra cell that every vector probes. It holds just enough members that no vector can come up short.
-_COMMON_CELL = -1
 
-_MATCHES = "id string, neighbour string, similarity double"
+def _best(matches: DataFrame, key: str, other: str, count: int) -> DataFrame:
+    by_similarity = Window.partitionBy(key).orderBy(F.desc("similarity"), other)
+    return matches.withColumn("rank", F.row_number().over(by_similarity)).where(F.col("rank") <= count)
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks() if isinstance(rows, pa.Table) else rows["vector"]
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _compare(tile: pa.Table, width: int) -> pa.Table:
+    """For each seat of each circle, up to ``width`` others there that beat its ``floor``; each pair once."""
+    tile = tile.sort_by([("circle", "ascending"), ("id", "ascending")])
+    vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    ids, floors = tile["id"].combine_chunks().dictionary_encode(), tile["floor"].to_numpy()
+    borders = [0, *(np.flatnonzero(np.diff(tile["circle"].to_numpy())) + 1), len(tile)]
+    found = []
+    for start, stop in itertools.pairwise(borders):
+        # Rounding lets equal similarities tie, whichever way each matrix product happened to be summed.
+        scores = (vectors[start:stop] @ vectors[start:stop].T).round(10)
+        np.fill_diagonal(scores, -np.inf)
+        best = np.argpartition(-scores, min(width, stop - start) - 1, axis=1)[:, :width]
+        rows, places = np.nonzero(np.take_along_axis(scores, best, 1) > floors[start:stop, None])
+        found.append((start + rows, start + best[rows, places], scores[rows, best[rows, places]]))
+    rows, others, scores = map(np.concatenate, zip(*found))
+    numbers = ids.indices.to_numpy().astype(np.int64)
+    _, once = np.unique(numbers[rows] * len(ids.dictionary) + numbers[others], return_index=True)
+    names = (ids.dictionary.take(numbers[side[once]]) for side in (rows, others))
+    return pa.table([*names, scores[once]], ["id", "neighbour", "similarity"])
 
 
-def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
-    """Per row, the columns of the ``count`` greatest scores, greatest first."""
-    count = min(count, scores.shape[1])
-    found = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(found, np.argsort(-np.take_along_axis(scores, found, 1), axis=1, kind="stable"), 1)
+def _matches(seats: DataFrame, count: int, width: int) -> DataFrame:
+    """Compare about ``count`` seats in tiles of many circles."""
+    tile = F.pmod(F.xxhash64("circle"), F.lit(count // _SEATS_PER_TILE + 1)).alias("tile")
+    tiles = seats.select(tile, "circle", "id", "vector", "floor").groupBy("tile")
 
+    def compare(rows: pa.Table) -> pa.Table:
+        return _compare(rows, width)
 
-def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    pieces = np.array_split(vectors, math.ceil(len(vectors) * len(centres) / TILE_SIDE**2))
-    return np.concatenate([_greatest(piece @ centres.T, count) for piece in pieces]).astype(np.int32)
+    return tiles.applyInArrow(compare, "id string, neighbour string, similarity double")
 
 
-def _pick(members: DataFrame, total: int, count: int, seed: int) -> pa.Table:
-    """At most ``count`` members, chosen at random."""
-    candidates = members.sample(min(1.0, (2 * count + 100) / total), seed)
-    return candidates.orderBy(F.xxhash64("id", F.lit(seed))).limit(count).toArrow()
+def _sides(vectors: pa.Array, tables: int) -> pa.Array:
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    above = matrix @ np.random.default_rng(0).normal(size=(matrix.shape[1], tables * _HYPERPLANES)) > 0
+    return pa.array(list(above.reshape(len(vectors), tables, -1) @ (1 << np.arange(_HYPERPLANES))))
 
 
-def _best(candidates: DataFrame, count: int) -> DataFrame:
-    by_similarity = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    return candidates.withColumn("rank", F.row_number().over(by_similarity)).where(F.col("rank") <= count)
+def _first_seats(vectors: DataFrame, tables: int, run_length: int) -> DataFrame:
+    """Each table sorts the vectors by their sides and cuts them into even runs, however many are equal."""
 
+    def sides(values: pa.Array) -> pa.Array:
+        return _sides(values, tables)
 
-def _matches(queries: pa.Table, members: pa.Table, count: int) -> tuple[pa.Table, np.ndarray]:
-    """Each query's ``count`` most similar other members, and their row numbers among the members."""
-    scores = _matrix(queries) @ _matrix(members).T
-    columns = _greatest(scores, count + 1)
-    rows, columns = np.repeat(np.arange(len(queries)), columns.shape[1]), columns.ravel()
-    ids, neighbours = queries["id"].take(rows), members["id"].take(columns)
-    others = pc.not_equal(ids, neighbours).to_numpy()
-    # Rounding lets equal similarities tie, whichever way each matrix product happened to be summed.
-    found = pa.table({"id": ids, "neighbour": neighbours, "similarity": scores[rows, columns].round(10)})
-    return found.filter(others), columns[others]
+    codes = F.posexplode(F.arrow_udf(sides, "array<bigint>")("vector")).alias("table", "code")
+    coded = checkpoint(vectors.select("id", "vector", codes))
+    run = F.expr(f"(rank - 1) * ceil(group_size / {run_length}) div group_size")
+    circle = run * tables + F.col("table")
+    return with_rank(coded, ["table"], ["code", "id"]).withColumns({"circle": circle, "floor": F.lit(-2.0)})
 
 
-def _probes_needed(members: DataFrame, total: int, centres: Broadcast, count: int, recall: float) -> int:
-    """How many of its nearest cells a sampled vector must search to meet the share ``recall`` of its neighbours."""
-    sample = _pick(members, total, CALIBRATION_VECTORS, seed=2)
+def _later_seats(vectors: DataFrame, graph: DataFrame, width: int) -> DataFrame:
+    """The circles around the vectors at which a match is ``fresh``; the others have nothing new to show."""
+    forward = graph.select(F.col("id").alias("hub"), F.col("neighbour").alias("id"), "fresh")
+    backward = _best(graph, "neighbour", "id", width).select(F.col("neighbour").alias("hub"), "id", "fresh")
+    circles = forward.union(backward).groupBy("hub").agg(F.collect_set("id").alias("ids"), F.max("fresh").alias("due"))
+    seats = circles.where("due").select(F.xxhash64("hub").alias("circle"), F.explode("ids").alias("id"))
+    floors = graph.where(F.col("rank") == width).select("id", F.col("similarity").alias("floor"))
+    return spread_join(checkpoint(seats), vectors.join(floors, "id", "left").fillna({"floor": -2.0}), ["id"])
 
-    def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, member_rows = _matches(sample, pa.table(batch), count)
-            vectors = pa.table(batch)["vector"].take(member_rows)
-            yield from found.append_column("vector", vectors).to_batches()
 
-    truth = _best(members.mapInArrow(exact_matches, f"{_MATCHES}, vector array<double>"), count).toArrow()
-    if not len(truth):
-        return 1
-    cells = _nearest_cells(_matrix(truth), centres.value, 1)[:, 0]
-    closeness = dict(zip(sample["id"].to_pylist(), _matrix(sample) @ centres.value.T))
-    places = [np.sum(closeness[id_] >= closeness[id_][cell]) for id_, cell in zip(truth["id"].to_pylist(), cells)]
-    return math.ceil(np.quantile(places, recall))
-
-
-def _with_cells(vectors: DataFrame, centres: Broadcast, probes: int) -> DataFrame:
-    """Add each vector's ``probes`` nearest ``cells``, its own first."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest_cells(_matrix(batch), centres.value, probes)
-            offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
-
-    return vectors.mapInArrow(assign, "id string, vector array<double>, member boolean, cells array<int>")
-
-
-def _tiles(members: DataFrame, probes: DataFrame) -> GroupedData:
-    """Bring each cell's members and probing vectors together, a crowded cell in many tiles.
-
-    Members are divided into shards and probes into slices, and every shard meets every slice.
-    """
-    rows = members.withColumn("member", F.lit(True)).union(probes.withColumn("member", F.lit(False)))
-    member = F.col("member")
-    # One row per cell, so no more than MAX_CELLS + 1.
-    grid = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(member) / TILE_SIDE).alias("shards"), F.ceil(F.count_if(~member) / TILE_SIDE).alias("slices")
-    )
-
-    def numbers(count: str, just_one: Column) -> Column:
-        one = F.array(F.pmod(F.xxhash64("id"), count))
-        return F.explode(F.when(just_one, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    return (
-        rows.join(F.broadcast(grid.where("shards > 0 AND slices > 0")), "cell")
-        .withColumn("shard", numbers("shards", just_one=member))
-        .withColumn("slice", numbers("slices", just_one=~member))
-        .select("cell", "shard", "slice", "id", "vector", "member")
-        .groupBy("cell", "shard", "slice")
-    )
-
-
-def _search(filed: DataFrame, common: list[str], count: int) -> DataFrame:
-    """Each vector's best matches among the members of its ``cells`` and the ids ``common``."""
-    own_cell = F.when(F.col("id").isin(common), _COMMON_CELL).otherwise(F.get("cells", 0))
-    members = filed.where("member").select("id", "vector", own_cell.alias("cell"))
-    probes = filed.select("id", "vector", F.explode(F.array_append("cells", _COMMON_CELL)).alias("cell"))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        is_member = tile["member"].to_numpy()
-        if is_member.all() or not is_member.any():
-            return pa.table({"id": tile["id"][:0], "neighbour": tile["id"][:0], "similarity": np.empty(0)})
-        return _matches(tile.filter(~is_member), tile.filter(is_member), count)[0]
-
-    return _best(_tiles(members, probes).applyInArrow(compare, _MATCHES), count)
-
-
-def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, width: int = 24, tables: int = 4, run_length: int = 1024, settled: float = 0.02
+) -> DataFrame:
     """For each row of ``id`` (text) and ``vector`` (unit length), ``count`` other ids, or all if fewer.
 
-    The columns are ``id``, ``neighbour``, ``similarity`` and ``rank``. About the share ``recall`` of the
-    true nearest neighbours is among them.
+    The columns are ``id``, ``neighbour``, ``similarity`` and ``rank``. Each vector first meets ``tables`` runs of up
+    to ``run_length`` others, and keeps its ``width`` best matches while searching; more of either find more of the
+    true neighbours. Passes go on until one replaces at most the share ``settled`` of the result.
     """
+    if not count <= width < run_length // 2:
+        raise ValueError("The width must be at least the count, and less than half a run.")
     vectors = checkpoint(vectors.select("id", "vector"))
-    # Of any number of equal vectors, only the first count + 1 ids can be anyone's neighbours.
-    copies = Window.partitionBy(F.transform("vector", lambda value: F.rint(value * 1e9))).orderBy("id")
-    numbered = vectors.withColumn("copy", F.row_number().over(copies))
-    members = checkpoint(numbered.where(F.col("copy") <= count + 1).drop("copy"))
-    total = members.count()
-    if total == 0:
-        return _best(vectors.selectExpr("id", "id AS neighbour", "0D AS similarity"), count)
-
-    cells = min(MAX_CELLS, max(count + 1, math.isqrt(total) // 2, total // MEMBERS_PER_CELL))
-    picked = _pick(members, total, cells, seed=1)
-    centres = vectors.sparkSession.sparkContext.broadcast(_matrix(picked))
-    probes = _probes_needed(members, total, centres, count, recall)
-    marked = vectors.join(members.select("id", F.lit(True).alias("member")), "id", "left").fillna(False)
-    filed = checkpoint(_with_cells(marked, centres, probes))
-    return _search(filed, picked["id"][: count + 1].to_pylist(), count)
+    total = vectors.count()
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        distinct = matches.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"), F.min("fresh"))
+        return checkpoint(_best(distinct.toDF(*matches.columns), "id", "neighbour", width))
+
+    def fresh(seats: DataFrame, per_vector: int) -> DataFrame:
+        return _matches(seats, total * per_vector, width).withColumn("fresh", F.lit(True))
+
+    graph = best_of(fresh(_first_seats(vectors, tables, run_length), tables))
+    # Within a single run every vector has already met every other.
+    replaced = total * count if total > run_length else 0
+    while replaced > settled * total * count:
+        known = graph.drop("rank").withColumn("fresh", F.lit(False))
+        graph = best_of(known.union(fresh(_later_seats(vectors, graph, width), 2 * width)))
+        replaced = graph.where(F.col("fresh") & (F.col("rank") <= count)).count()
+        log.info("A pass replaced %d of %d neighbours.", replaced, total * count)
+    return graph.where(F.col("rank") <= count).drop("fresh")

@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 from quotemill.operators.skew import broadcast_if_small, find_hot_keys
 from quotemill.workspace import checkpoint, local_table
 
+RUN_ROWS = 2048
+
+
+def in_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort each partition, and add a ``_run`` that numbers its stretches of at most ``RUN_ROWS`` rows.
+
+    Runs tell exact copies apart. All columns take part in the sort, so a retried task forms the same runs.
+    """
+    ordered = rows.sortWithinPartitions(*order, *(name for name in rows.columns if name not in order))
+    return ordered.withColumn("_run", F.floor(F.monotonically_increasing_id() / RUN_ROWS))
+
 
 def sort_into_ranges(rows: DataFrame, columns: Sequence[str], pieces: int | None = None) -> DataFrame:
     """Sort so that partition after partition holds the rows in order.

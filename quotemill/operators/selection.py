@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.ordering import in_runs
+
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, nulls lowest. Ties are broken at will."""
@@ -15,12 +17,8 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def prune_to_greatest(rows: DataFrame, keys: Sequence[str], column: str, values: int) -> DataFrame:
     """A small superset of each key's rows on its ``values`` greatest values of ``column``, ties included.
 
-    Each input partition is pruned on its own, so no number of ties can gather in one task.
+    Each run of a sorted input partition is pruned on its own, so a mass of ties spreads evenly over the tasks.
     """
-    descending = Window.partitionBy(*keys, "_origin").orderBy(F.desc(column))
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_place", F.dense_rank().over(descending))
-        .where(F.col("_place") <= values)
-        .drop("_origin", "_place")
-    )
+    descending = Window.partitionBy(*keys, "_run").orderBy(F.desc(column))
+    placed = in_runs(rows, [*keys, column]).withColumn("_place", F.dense_rank().over(descending))
+    return placed.where(F.col("_place") <= values).drop("_run", "_place")

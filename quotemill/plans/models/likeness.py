@@ -33,12 +33,12 @@ def recent_change_vectors(bars: DataFrame, months: int) -> DataFrame:
     )
 
 
-def most_similar(bars: DataFrame, count: int = 5, months: int = 36, recall: float = 0.95) -> DataFrame:
+def most_similar(bars: DataFrame, count: int = 5, months: int = 36, **search: float) -> DataFrame:
     """For each symbol, the ``count`` others whose recent changes correlate best with its own.
 
-    The search is approximate and aims at the share ``recall`` of the true best; correlations are exact.
+    The search is approximate and takes the options of :func:`nearest_neighbours`; correlations are exact.
     """
-    found = nearest_neighbours(recent_change_vectors(bars, months), count, recall)
+    found = nearest_neighbours(recent_change_vectors(bars, months), count, **search)
     return found.selectExpr("id AS symbol", "rank", "neighbour", "similarity AS correlation")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import neighbours
+from quotemill.operators import correlation, neighbours
 from quotemill.operators.clustering import k_means
 from quotemill.operators.components import connected_components
 from quotemill.operators.correlation import correlation_links, pair_correlations
@@ -79,6 +79,13 @@ def test_pruning_keeps_all_ties_on_the_greatest_values(spark, skewed):
     assert_same_rows(rows_of(pruned), [row for row in skewed if row[1] in (4, 5)])
 
 
+def test_pruning_spreads_a_mass_of_tied_copies_evenly(spark, as_on_a_cluster):
+    rows = spark.range(0, 900_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id AS step")
+    pruned = prune_to_greatest(rows.withColumn("step", F.expr("if(key = 0, 7, step)")), ["key"], "step", 2)
+    tasks = [row["count"] for row in pruned.groupBy(F.spark_partition_id()).count().collect()]
+    assert 300_000 < sum(tasks) < 320_000 and max(tasks) < 2 * sum(tasks) / 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, skewed, as_on_a_cluster, how):
     rows = spread_out(spark, skewed)
@@ -145,22 +152,34 @@ def test_tiles_give_each_pair_once(spark, series, block_size):
 
 @pytest.mark.parametrize("block_size", [4, 512])
 def test_links_connect_what_the_pairs_connect(spark, series, block_size):
-    expected = [(a, b) for a, b, _, correlation in brute_force_pairs(series, 18) if (correlation or 0) >= 0.6]
+    expected = [(a, b) for a, b, _, value in brute_force_pairs(series, 18) if (value or 0) >= 0.6]
     found = rows_of(correlation_links(*members_and_series(spark, series), 18, 0.6, block_size))
     assert set(found) <= set(itertools.combinations(sorted(series), 2))
     assert components_of(found) == components_of(expected)
 
 
+def test_many_small_groups_share_a_few_tiles(spark, series):
+    _, values = members_and_series(spark, series)
+    names = sorted(series)
+    members = [(group, names[(group + step) % 25]) for group in range(1000) for step in range(3)]
+    members = frame(spark, members, "group int, item string")
+    assert correlation._tiles(members, values, 512).count().count() == 2
+    pairs = {row[:2]: row for row in brute_force_pairs(series, 18)}
+    lists = (sorted(names[(group + step) % 25] for step in range(3)) for group in range(1000))
+    expected = [pairs[pair] for items in lists for pair in itertools.combinations(items, 2) if pair in pairs]
+    assert_same_rows(rows_of(pair_correlations(members, values, 18)), expected)
+
+
 def unit_vectors(count, seed=3):
     rng = np.random.default_rng(seed)
     vectors = rng.normal(size=(8, 36))[rng.integers(8, size=count)] * 0.6 + rng.normal(size=(count, 36))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def recall_of_neighbours(spark, vectors):
+def recall_of_neighbours(spark, vectors, **search):
     named = [(f"{number:05}", vector) for number, vector in enumerate(vectors.tolist())]
     rows = frame(spark, named, "id string, vector array<double>")
-    found = neighbours.nearest_neighbours(rows.repartition(4), 5).toPandas().sort_values(["id", "rank"])
+    found = neighbours.nearest_neighbours(rows.repartition(4), 5, **search).toPandas().sort_values(["id", "rank"])
     wanted = min(5, len(vectors) - 1)
     similarities = vectors @ vectors.T
     np.fill_diagonal(similarities, -np.inf)
@@ -176,11 +195,10 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert recall_of_neighbours(spark, unit_vectors(4000)) >= 0.9
 
 
-def test_neighbours_when_a_third_are_copies_and_cells_are_split(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_SIDE", 40)
+def test_neighbours_when_a_third_are_copies_and_runs_are_short(spark):
     vectors = unit_vectors(900)
     vectors[::3] = vectors[0]
-    assert recall_of_neighbours(spark, vectors) >= 0.9
+    assert recall_of_neighbours(spark, vectors, tables=2, run_length=60) >= 0.9
 
 
 @pytest.mark.parametrize("count", [2, 6])
@@ -196,3 +214,11 @@ def test_k_means_uses_every_cluster_that_it_can(spark, distinct, clusters):
     found = set(rows_of(k_means(points, ["x", "y"], F.col("s"), 5), "x", "cluster"))
     assert len(found) == distinct
     assert len({cluster for _, cluster in found}) == clusters
+
+
+def test_k_means_does_not_stop_before_it_has_settled(spark):
+    values = np.random.default_rng(5).exponential(size=200)
+    points = frame(spark, [(value, number % 3) for number, value in enumerate(values.tolist())], "x double, s int")
+    found = k_means(points, ["x"], F.col("s"), 3, settled=0).toPandas()
+    means = found.groupby("cluster")["x"].mean().to_numpy()
+    assert (np.abs(found["x"].to_numpy()[:, None] - means).argmin(axis=1) == found["cluster"]).all()
