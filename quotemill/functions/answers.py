@@ -1,9 +1,12 @@
 """Decoding the quote service's JSON answers against a declared schema.
 
 ``from_json`` stops after the first value and ignores whatever follows it. To insist that a whole body
-is one object, the body is parsed as the first item of an array whose second item is an end mark.
+is one object, the body is parsed as the first item of an array whose second item is an end mark. The names
+of the array and the mark are drawn anew in every run, so no body can imitate them.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ QUOTA_NOTICE = r"(?i)quota|rate limit|call frequency"
 BAR_WITH_VALUES = "map<string, string>"
 BAR_WITHOUT_VALUES = "struct<>"
 
-_END_MARK = "end of body"
+_ITEMS, _END_MARK = (f"{name}_{secrets.token_hex(12)}" for name in ("items", "end"))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,9 +32,14 @@ _STRICT_JSON = {
 
 
 def _parse(body: Column, *members: str) -> Column:
-    item = ", ".join([*members, f"`{_END_MARK}`: boolean"])
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    return F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _STRICT_JSON)
+    item = ", ".join([*members, f"{_END_MARK}: boolean"])
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    return F.from_json(wrapped, f"{_ITEMS} array<struct<{item}>>, corrupt string", _STRICT_JSON)
+
+
+def _is_one_object(answer: Column) -> Column:
+    items = answer[_ITEMS]
+    return answer["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.get(items, 1)[_END_MARK]
 
 
 def parse_answer(body: Column, bar_type: str = BAR_WITH_VALUES) -> Column:
@@ -41,9 +49,7 @@ def parse_answer(body: Column, bar_type: str = BAR_WITH_VALUES) -> Column:
 
 def series_of(answer: Column) -> Column:
     """The map from date text to bar; null unless the body was one valid object with such a member."""
-    items = answer["items"]
-    whole = answer["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-    return F.when(whole, F.get(items, 0)[SERIES_MEMBER])
+    return F.when(_is_one_object(answer), F.get(answer[_ITEMS], 0)[SERIES_MEMBER])
 
 
 def usable_series(body: Column) -> Column:
@@ -56,7 +62,8 @@ def rejection_reason(error: Column, body: Column, series: Column) -> Column:
 
     Only a body without a series is parsed again, to tell broken JSON from a sound message.
     """
-    is_object = F.to_json(_parse(body)).eqNullSafe(f'{{"items":[{{}},{{"{_END_MARK}":true}}]}}')
+    # Passing the parsed body through a function's argument keeps it from being parsed once per mention.
+    is_object = F.exists(F.array(_parse(body)), _is_one_object)
     return (
         F.when(error.isNotNull() | body.isNull(), "request_failed")
         .when(series.isNull(), F.when(is_object, "missing_series").otherwise("malformed_json"))
