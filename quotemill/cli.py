@@ -5,6 +5,7 @@ QUOTEMILL_JDBC_USER and QUOTEMILL_JDBC_PASSWORD for the SQL warehouse.
 """
 
 import argparse
+import functools
 import inspect
 import logging
 import os
@@ -16,12 +17,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.catalog import all_queries
-from quotemill.jobs import current_bars, daily, fetch, load, maintenance, reports, sketches
+from quotemill.jobs import current_bars, daily, fetch, load, maintenance, publish, reports, sketches
 from quotemill.plans.history.audits import symbol_coverage
 from quotemill.session import start_session
 from quotemill.sources import stores
 from quotemill.sources.inputs import read_input
-from quotemill.sources.landing import read_landed, stream_landed
+from quotemill.sources.landing import read_landed, set_aside_cut_lines, stream_landed
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.alerts import MoveAlerts
 from quotemill.streaming.boards import CurrentBars, LatestQuotes
@@ -35,8 +36,9 @@ def _secret(name: str) -> str:
     return os.environ[name]
 
 
-def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
+def _payloads(spark: SparkSession, args: Namespace, process_dates: Sequence[date] | None = None) -> DataFrame:
     if args.landing:
+        set_aside_cut_lines(spark, args.landing, process_dates)
         return read_landed(spark, args.landing)
     if args.data:
         return read_input(spark, args.data, "payloads")
@@ -71,37 +73,48 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=60)
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> None:
-    """Download each watched symbol's history from the live service, within its quota, and land the answers."""
-    watchlists = read_input(spark, args.data, "watchlists")
+def _fetch_live(watchlists: DataFrame, args: Namespace, landing: str, process_date: date) -> None:
     key = _secret("QUOTEMILL_ACCESS_KEY")
     asked = fetch.fetch_live_quotes(
-        watchlists, args.url, key, args.landing, args.date or date.today(), args.per_minute, args.workers, args.retry
+        watchlists, args.url, key, landing, process_date, args.per_minute, args.workers, args.retry
     )
     print(f"Asked for {asked} symbols.")
 
 
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """Download each watched symbol's history from the live service, within its quota, and land the answers."""
+    _fetch_live(read_input(spark, args.data, "watchlists"), args, args.landing, args.date or date.today())
+
+
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    """Load one day's quotes of all watched symbols into the text history, and write the market report."""
+    """Load one day's quotes of all watched symbols, fetching them first if given --url, and write the report."""
+    if args.url and not (args.landing and args.per_minute):
+        raise SystemExit("--url needs --landing and --per-minute.")
     watchlists, history = read_input(spark, args.data, "watchlists"), _history(spark, args)
-    process_date = args.date or date.today()
-    try:
-        run = daily.run_daily(watchlists, _payloads(spark, args), history, args.outbox, process_date, args.strict)
-    except Exception as failure:
-        print(f"Notice: {daily.write_failure_notice(spark, args.outbox, process_date, failure)}")
-        raise
+    if args.landing:
+        request = functools.partial(_fetch_live, watchlists, args) if args.url else None
+        run = daily.run_from_landing(watchlists, args.landing, history, args.outbox, args.date, args.strict, request)
+    else:
+        run = daily.run_daily(watchlists, _payloads(spark, args), history, args.outbox, args.date, args.strict)
     print(f"Report: {run.message}\nNotice: {run.notice}")
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Load one day's answers into the text history, holding back those that lose or rewrite much of the past."""
+    history, day = stores.history_table(spark, args.history), args.date or date.today()
+    verdicts = publish.publish_checked(_payloads(spark, args, [day]), history, args.quarantine, day)
+    verdicts.groupBy("verdict").count().show()
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append landed answers to a typed table as dated snapshots, quarantining what cannot be loaded."""
     table = stores.snapshot_table(spark, args.table)
-    print(load.load_snapshots(_payloads(spark, args), table, args.quarantine, args.dates, args.replace))
+    print(load.load_snapshots(_payloads(spark, args, args.dates), table, args.quarantine, args.dates, args.replace))
 
 
 def _rerun(spark: SparkSession, args: Namespace) -> None:
     """Replace the given days' snapshots in the text history by what has landed for them."""
-    load.replace_snapshots(_payloads(spark, args), _history(spark, args), args.dates)
+    load.replace_snapshots(_payloads(spark, args, args.dates), _history(spark, args), args.dates)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -112,13 +125,18 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the market report from the text history as it stands."""
-    _, message = reports.write_report(_history(spark, args).read(), args.outbox)
+    _, message = reports.report_on(_history(spark, args), args.outbox)
     print(f"Report: {message}")
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Append the data folder's price_history table to the text history."""
-    maintenance.import_history(read_input(spark, args.data, "price_history"), stores.history_table(spark, args.history))
+    export, history = read_input(spark, args.data, "price_history"), _history(spark, args)
+    if isinstance(history, stores.WarehouseHistory):
+        too_long = maintenance.import_into_warehouse(export, history.warehouse)
+        history.quarantine.append(stores.too_long_rows(too_long))
+    else:
+        maintenance.import_history(export, history)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
@@ -133,17 +151,16 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sketch(spark: SparkSession, args: Namespace) -> None:
-    """Sketch the text history's new snapshots, and again the given dates; then give the distinct counts."""
+    """Sketch the text history's new and changed snapshots; then give the distinct counts."""
     table = sketches.sketch_table(spark, args.table)
-    sketches.sketch_stored(table, stores.history_table(spark, args.history), args.dates or ())
+    sketches.sketch_stored(table, stores.history_table(spark, args.history))
     _deliver(sketches.distinct_estimates(table).orderBy("process_date"), args)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge each symbol's newest quotes into a table of current bars."""
     table = current_bars.current_bar_table(spark, args.table, args.buckets or stores.DEFAULT_BUCKETS)
-    current_bars.merge_quotes(table.create(), _payloads(spark, args))
-    table.read().groupBy("action").count().show()
+    current_bars.merge_quotes(table.create(), _payloads(spark, args)).groupBy("action").count().show()
 
 
 def _coverage(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +181,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         kind = {"snapshots": SnapshotRefresh, "quotes": LatestQuotes, "bars": CurrentBars}[args.job]
         job = kind(spark, args.folder, args.buckets) if args.buckets else kind(spark, args.folder)
     job.run(stream_landed(spark, args.landing, args.batch_bytes), args.every)
+    if args.compact:
+        set_aside_cut_lines(spark, args.landing)
+        job.compact()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -200,6 +220,7 @@ _OPTIONS = {
     "table-options": {"default": "", "help": "the end of CREATE TABLE, such as distribution and sort keys"},
     "units-per-character": {"type": int, "default": 1, "help": "4 if the database counts text in bytes"},
     "every": {"help": "keep running at this interval, such as '1 minute'; without it, catch up and end"},
+    "compact": {"action": "store_true", "help": "afterwards remove superseded rows and set aside cut lines"},
     "batch-bytes": {"type": int, "help": "bytes of landed files per batch"},
 }
 
@@ -208,18 +229,19 @@ _EITHER_HISTORY = "history sql-table quarantine jdbc-class connections table-opt
 # Each command's function, required options and further options.
 _COMMANDS = {
     "fetch": (_fetch, "data landing url per-minute", "date workers retry"),
-    "daily": (_daily, "data outbox", f"landing date strict {_EITHER_HISTORY}"),
+    "daily": (_daily, "data outbox", f"landing date strict url per-minute workers retry {_EITHER_HISTORY}"),
+    "publish": (_publish, "history quarantine", "landing data date"),
     "load": (_load, "table quarantine", "landing data dates replace"),
     "rerun": (_rerun, "dates", f"landing data {_EITHER_HISTORY}"),
     "resume": (_resume, "history", "landing data"),
     "report": (_report, "outbox", _EITHER_HISTORY),
     "coverage": (_coverage, "", f"output {_EITHER_HISTORY}"),
-    "import": (_import, "data history", ""),
+    "import": (_import, "data", _EITHER_HISTORY),
     "expire": (_expire, "history", "keep"),
     "compact": (_compact, "history", "dates"),
-    "sketch": (_sketch, "history table", "dates output"),
+    "sketch": (_sketch, "history table", "output"),
     "merge": (_merge, "table", "landing data buckets"),
-    "stream": (_stream, "landing folder", "data buckets every batch-bytes"),
+    "stream": (_stream, "landing folder", "data buckets every batch-bytes compact"),
     "query": (_query, "data", "output folder date"),
 }
 

@@ -1,9 +1,11 @@
 """A table with one current bar per symbol and month, into which the newest quotes are merged.
 
-A row's ``action`` says what the last merge that brought its month did: ``inserted``, ``updated`` or
-``unchanged``. It is ``kept`` while no merge has.
+A stored row names the last merge that brought its month, and what that merge did: ``inserted``, ``updated`` or
+``unchanged``. To any other merge the row is ``kept``.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ _KEY = ["symbol", "month"]
 
 
 def current_bar_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> ParquetTable:
-    columns = f"symbol string, month date, {TYPED_BAR}, action string"
+    columns = f"symbol string, month date, {TYPED_BAR}, action string, merge_id string"
     return ParquetTable(spark, path, columns, [symbol_bucket(buckets)], _KEY)
 
 
 def initialise(table: ParquetTable, monthly_bars: DataFrame) -> None:
     """Fill the table with the bar that counts for each symbol and month, in place of what it holds."""
-    table.replace([WHOLE_TABLE], month_bars(monthly_bars).withColumn("action", F.lit("kept")))
+    unmerged = dict.fromkeys(["action", "merge_id"], F.lit(None).cast("string"))
+    table.replace([WHOLE_TABLE], month_bars(monthly_bars).withColumns(unmerged))
 
 
-def _merged(target: DataFrame, source: DataFrame) -> DataFrame:
+def _merged(target: DataFrame, source: DataFrame, merge_id: str) -> DataFrame:
     stored, arrived = F.col("stored"), F.col("arrived")
     action = (
         F.when(arrived.isNull(), F.col("action"))
@@ -36,19 +39,23 @@ def _merged(target: DataFrame, source: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        target.select(*_KEY, F.struct(*BAR).alias("stored"), "action")
+        target.select(*_KEY, F.struct(*BAR).alias("stored"), "action", "merge_id")
         .join(source.select(*_KEY, F.struct(*BAR).alias("arrived")), _KEY, "full")
-        .select(*_KEY, F.coalesce(arrived, stored).alias("bar"), action.alias("action"))
-        .select(*_KEY, "bar.*", "action")
+        .withColumn("merge_id", F.when(arrived.isNull(), F.col("merge_id")).otherwise(merge_id))
+        .select(*_KEY, F.coalesce(arrived, stored).alias("bar"), action.alias("action"), "merge_id")
+        .select(*_KEY, "bar.*", "action", "merge_id")
     )
 
 
-def merge_quotes(table: ParquetTable, payloads: DataFrame) -> None:
-    """Upsert the bars of each symbol's newest usable payload. Nothing is deleted.
+def merge_quotes(table: ParquetTable, payloads: DataFrame) -> DataFrame:
+    """Upsert the bars of each symbol's newest usable payload, and return all bars with this merge's ``action``.
 
     A new bar replaces the stored one entirely, nulls included, so merging the same payloads again changes
-    no bar. Only the buckets of their symbols are read and rewritten.
+    no bar. Nothing is deleted, and only the buckets of their symbols are read and rewritten.
     """
+    merge_id = uuid.uuid4().hex
     source = checkpoint(bars.month_bars_of(verdicts.newest_usable(payloads, ["symbol"]), ["symbol"]))
     if touched := table.partitions_of(source):
-        table.rewrite(touched, lambda target: _merged(target, source))
+        table.rewrite(touched, lambda target: _merged(target, source, merge_id))
+    action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
+    return table.read().withColumn("action", action).drop("merge_id")

@@ -1,6 +1,8 @@
 """The daily run: load the day's quotes of all watched symbols, then report on the whole history."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs.load import BarCounts, count_bars
-from quotemill.jobs.reports import write_report
+from quotemill.jobs.reports import report_on
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.watchlists.entries import watched_answers
+from quotemill.sources.landing import read_landed, set_aside_cut_lines
 from quotemill.sources.outbox import write_message
 from quotemill.sources.stores import TextHistory
 from quotemill.workspace import checkpoint
@@ -55,9 +58,47 @@ def run_daily(
 
     The outbox gets the market report, and a notice for the operators that lists each watched symbol
     without a usable payload and why. With ``strict``, any such symbol raises :class:`MissingQuotes`
-    before anything is written. Running a date again, also after a stop, leaves the same table.
+    before the history is touched. Any failure leaves a notice of that instead. Running a date again,
+    also after a stop, leaves the same table.
     """
     process_date = process_date or date.today()
+    with _notice_of_failure(watchlists.sparkSession, outbox, process_date):
+        return _load_and_report(watchlists, payloads, history, outbox, process_date, strict)
+
+
+def run_from_landing(
+    watchlists: DataFrame,
+    landing: str,
+    history: TextHistory,
+    outbox: str,
+    process_date: date | None = None,
+    strict: bool = False,
+    fetch: Callable[[str, date], object] | None = None,
+) -> DailyRun:
+    """The whole day in one run with one notice: request and land the quotes, then do as :func:`run_daily`.
+
+    ``fetch`` is given the landing zone and the date; it is :func:`quotemill.jobs.fetch.fetch_quotes` with the
+    caller's requests, service and access key. Without it the run loads what has landed already. Landed lines
+    that are no payload are set aside, and the notice counts them.
+    """
+    spark, process_date = watchlists.sparkSession, process_date or date.today()
+    with _notice_of_failure(spark, outbox, process_date):
+        if fetch:
+            fetch(landing, process_date)
+        cut_lines = set_aside_cut_lines(spark, landing, [process_date])
+        payloads = read_landed(spark, landing, process_date)
+        return _load_and_report(watchlists, payloads, history, outbox, process_date, strict, cut_lines)
+
+
+def _load_and_report(
+    watchlists: DataFrame,
+    payloads: DataFrame,
+    history: TextHistory,
+    outbox: str,
+    process_date: date,
+    strict: bool,
+    cut_lines: int = 0,
+) -> DailyRun:
     answers = checkpoint(watched_answers(watchlists, verdicts.on_dates(payloads, [process_date])))
     missing = answers.where("reason IS NOT NULL").select("symbol", "reason")
     missing_count = missing.count()
@@ -68,10 +109,10 @@ def run_daily(
     decoded = verdicts.decode(answers.where("reason IS NULL"))
     history.replace([process_date], bars.text_snapshots(decoded, by_text=False))
     counts = count_bars(history.read([process_date]))
-    report, message = write_report(history.read(), outbox)
+    report, message = report_on(history, outbox)
     summary = (
         f"Daily run of {process_date} completed: {counts.total_rows} bars, {counts.distinct_rows} distinct, "
-        f"{missing_count} symbols missing"
+        f"{missing_count} symbols missing{f', {cut_lines} landed lines cut' if cut_lines else ''}"
     )
     notice = write_message(_as_lines(missing), summary, outbox)
     return DailyRun(process_date, missing, counts, report, message, notice)
@@ -87,3 +128,12 @@ def write_failure_notice(spark: SparkSession, outbox: str, process_date: date, f
     else:
         lines = spark.range(1).select(F.lit(type(failure).__name__).alias("line"))
     return write_message(lines, f"Daily run of {process_date} failed", outbox)
+
+
+@contextmanager
+def _notice_of_failure(spark: SparkSession, outbox: str, process_date: date) -> Iterator[None]:
+    try:
+        yield
+    except Exception as failure:
+        failure.add_note(f"Notice: {write_failure_notice(spark, outbox, process_date, failure)}")
+        raise

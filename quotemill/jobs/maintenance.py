@@ -11,8 +11,9 @@ from quotemill import schemas
 from quotemill.functions.text import read_date
 from quotemill.plans.bars.checks import validate
 from quotemill.plans.history import evolution
-from quotemill.plans.history.rows import COLUMNS, typed_history, unplaced_rows
+from quotemill.plans.history.rows import COLUMNS, typed_history, unplaced_rows, with_text_variation
 from quotemill.sources.table import ParquetTable
+from quotemill.sources.warehouse import Warehouse, to_text_layout
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,11 @@ def import_history(price_history: DataFrame, history: ParquetTable) -> None:
     history.append(rows, _process_dates(price_history))
 
 
+def import_into_warehouse(price_history: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append such an export to a warehouse, each row with its change. Returns the rows that are too long for it."""
+    return warehouse.load(to_text_layout(with_text_variation(price_history)))
+
+
 def expired_dates(stored: Iterable[date], keep_latest: int = 3) -> list[date]:
     """The dates that are neither among the ``keep_latest`` greatest nor the greatest of their month."""
     newest_first = sorted(set(stored), reverse=True)

@@ -68,8 +68,7 @@ def merge_current_bars(spark: SparkSession, data_dir: str, output: str | None =
     """Build the table of current bars, merge the newest quotes into it, and show what became of each bar."""
     table = current_bars.current_bar_table(spark, output or new_folder(spark, "current-bars"))
     current_bars.initialise(table, read_input(spark, data_dir, "monthly_bars"))
-    current_bars.merge_quotes(table, read_input(spark, data_dir, "payloads"))
-    return table.read()
+    return current_bars.merge_quotes(table, read_input(spark, data_dir, "payloads"))
 
 
 def history_distinct_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Distinct counts of the history, kept as HyperLogLog sketches so that old snapshots are never read again."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,13 +16,19 @@ LOG_REGISTERS = 14
 
 
 def sketch_table(spark: SparkSession, path: str) -> ParquetTable:
-    columns = "process_date date, row_count bigint, symbol_sketch binary, bar_sketch binary"
+    columns = "process_date date, row_count bigint, symbol_sketch binary, bar_sketch binary, files string"
     return ParquetTable(spark, path, columns, [BY_PROCESS_DATE])
 
 
-def update_sketches(table: ParquetTable, history: DataFrame, reloaded: Iterable[date] = ()) -> None:
-    """Sketch the snapshots that have no sketch yet, and again those that were ``reloaded`` since."""
+def update_sketches(
+    table: ParquetTable, history: DataFrame, reloaded: Iterable[date] = (), files: Mapping[str, str] | None = None
+) -> None:
+    """Sketch the snapshots that have no sketch yet, and again those that were ``reloaded`` since.
+
+    ``files`` gives per date a fingerprint of what is sketched, to be stored with the sketch.
+    """
     reloaded = [day.isoformat() for day in reloaded]
+    fingerprints = F.create_map(*(F.lit(text) for entry in (files or {}).items() for text in entry))
     sketched = [day for (day,) in table.create().partitions() if day not in reloaded]
     # A hash passes over nulls, so without these flags a value could move to a null column unnoticed.
     bar = F.xxhash64("symbol", *BAR, *(F.col(name).isNull() for name in BAR))
@@ -35,15 +41,22 @@ def update_sketches(table: ParquetTable, history: DataFrame, reloaded: Iterable[
             F.hll_sketch_agg(bar, LOG_REGISTERS).alias("bar_sketch"),
         )
         .where("process_date IS NOT NULL")
+        .withColumn("files", fingerprints.cast("map<string, string>")[F.col("process_date").cast("string")])
     )
     table.drop(reloaded)
     table.append(sketches)
 
 
-def sketch_stored(table: ParquetTable, history: ParquetTable, reloaded: Sequence[date] = ()) -> None:
-    """:func:`update_sketches` from the stored history, opening only the folders of the dates concerned."""
-    unsketched = set(history.partitions()) - set(table.partitions()) - {(None,)}
-    update_sketches(table, history.read([*unsketched, *reloaded]), reloaded)
+def sketch_stored(table: ParquetTable, history: ParquetTable) -> None:
+    """Sketch the stored snapshots that are new or whose files have changed, opening only their folders.
+
+    The sketch of an expired snapshot stays, since its bars still count among those gathered so far.
+    """
+    files = {day: history.fingerprint((day,)) for (day,) in history.partitions() if day}
+    known = table.create().read().select("process_date", "files")
+    sketched = {str(day): fingerprint for day, fingerprint in known.collect()}
+    stale = [date.fromisoformat(day) for day in files if sketched.get(day) != files[day]]
+    update_sketches(table, history.read(stale), stale, files)
 
 
 def distinct_estimates(table: ParquetTable) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.text import read_date, typed
+from quotemill.functions.changes import percent_change
+from quotemill.functions.text import read_date, read_price, typed
 from quotemill.functions.wording import report_line
+from quotemill.operators.ordering import with_previous
 from quotemill.operators.projection import with_column_once
 from quotemill.plans.bars.variation import latest_values, with_variation
 from quotemill.schemas import BAR, BAR_VALUES
@@ -41,6 +43,29 @@ def typed_history(history: DataFrame) -> DataFrame:
     return with_variation(placed_rows(history), SERIES).drop("previous_close")
 
 
+def with_text_variation(history: DataFrame) -> DataFrame:
+    """Every row as its own text, with the ``monthly_variation`` of :func:`typed_history`, or null without a place."""
+    placed = F.col("symbol").isNotNull() & read_date("date_from").isNotNull() & read_date("process_date").isNotNull()
+    rows = history.select(*COLUMNS)
+    # Readable dates sort as their text does.
+    priced = rows.where(placed).withColumn("price", read_price("close"))
+    ordered = with_previous(priced, SERIES, ["date_from", "price"], "price", "previous")
+    varied = ordered.select(*COLUMNS, percent_change("price", "previous").alias("monthly_variation"))
+    return varied.unionByName(rows.where(~placed), allowMissingColumns=True)
+
+
+def stored_report(latest_rows: DataFrame) -> DataFrame:
+    """History rows that are known to be the latest, each worded as a ``line`` with the change that it holds."""
+    values = latest_rows.select(
+        "symbol",
+        read_date("process_date").alias("process_date"),
+        read_date("date_from").alias("last_date_from"),
+        read_price("close").alias("last_close"),
+        F.col("monthly_variation").alias("last_monthly_variation"),
+    )
+    return values.withColumn("line", report_line())
+
+
 def latest_report(history: DataFrame) -> DataFrame:
     """Each symbol's rows on its greatest date, from every snapshot that has it, worded as a ``line``."""
     return latest_values(dated_rows(history), SERIES).withColumn("line", report_line())

@@ -77,11 +77,16 @@ def newest_usable(payloads: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> Da
 def triage(payloads: DataFrame) -> DataFrame:
     """In one pass, all that a load needs: each rejected payload once, and each snapshot's newest usable one.
 
-    The ``reason`` tells them apart. ``all_dated`` is false for the few that have an unreadable date.
+    The ``reason`` tells them apart. ``all_dated`` is false for the few that have an unreadable date, and
+    ``dates_repeat`` is true for any that name a date twice.
     """
     rejected_id = F.when(F.col("reason").isNotNull(), F.col("payload_id"))
-    all_dated = F.forall(F.map_keys("series"), lambda text: read_date(text).isNotNull())
-    judged = _judged(payloads).withColumns({"_rejected_id": rejected_id, "all_dated": all_dated}).drop("series")
+    dates = F.map_keys("series")
+    findings = {
+        "all_dated": F.forall(dates, lambda text: read_date(text).isNotNull()),
+        "dates_repeat": F.size(F.array_distinct(dates)) < F.size(dates),
+    }
+    judged = _judged(payloads).withColumns({"_rejected_id": rejected_id, **findings}).drop("series")
     return newest(judged, [*SNAPSHOT_KEY, "_rejected_id"]).drop("_rejected_id")
 
 

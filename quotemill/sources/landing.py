@@ -1,15 +1,27 @@
 """The landing zone: payloads as JSON lines, in a folder per process date."""
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.schemas import PAYLOAD_COLUMNS
 from quotemill.sources.files import Files, own_attempt
+from quotemill.sources.table import WHOLE_TABLE, ParquetTable, PartitionKey
+
+log = logging.getLogger(__name__)
 
 # The date comes from the folder's name. Spark puts such a column last, but only once a folder exists, so it
 # is declared last for the sake of a stream that starts on an empty landing zone.
-_LANDED = "payload_id bigint, symbol string, fetched_at timestamp_ntz, body string, error string, process_date date"
+_LANDED = (
+    "payload_id bigint, symbol string, fetched_at timestamp_ntz, body string, error string, "
+    "unreadable_line string, process_date date"
+)
+_READING = {"columnNameOfCorruptRecord": "unreadable_line"}
+# A line that was cut off in transit names no request, so it is not a payload.
+_IS_PAYLOAD = "payload_id IS NOT NULL AND symbol IS NOT NULL AND unreadable_line IS NULL"
 
 # Spark's default cuts timestamps to milliseconds, which could change which request is the latest.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -22,22 +34,51 @@ def land(payloads: DataFrame, folder: str) -> None:
 
 
 def _payloads(lines: DataFrame) -> DataFrame:
-    # A line that was cut off in transit reads as nulls. It names no request, so it is not a payload.
-    return lines.where("payload_id IS NOT NULL AND symbol IS NOT NULL").select(*PAYLOAD_COLUMNS)
+    return lines.where(_IS_PAYLOAD).select(*PAYLOAD_COLUMNS)
+
+
+def _lines(spark: SparkSession, folder: str, process_dates: Sequence[date] | None) -> DataFrame:
+    wanted = [folder] if process_dates is None else [f"{folder}/process_date={day}" for day in process_dates]
+    landed = list(filter(Files(spark, folder).exists, wanted))
+    reader = spark.read.schema(_LANDED).options(**_READING)
+    return reader.option("basePath", folder).json(landed) if landed else reader.json([])
 
 
 def read_landed(spark: SparkSession, folder: str, process_date: date | None = None) -> DataFrame:
-    """The landed payloads, all or those of one process date; none if nothing has landed yet."""
-    wanted = folder if process_date is None else f"{folder}/process_date={process_date}"
-    reader = spark.read.schema(_LANDED)
-    if not Files(spark, folder).exists(wanted):
-        return _payloads(reader.json([]))
-    return _payloads(reader.option("basePath", folder).json(wanted))
+    """The landed payloads, all or those of one process date; none if nothing has landed yet.
+
+    Lines that are no payload are passed over; :func:`set_aside_cut_lines` accounts for them.
+    """
+    return _payloads(_lines(spark, folder, None if process_date is None else [process_date]))
 
 
 def stream_landed(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """The landed payloads as a stream, in batches of at most about ``batch_bytes`` of files."""
-    reader = spark.readStream.schema(_LANDED).option("basePath", folder)
+    """The landed payloads as a stream, in batches of at most about ``batch_bytes`` of files.
+
+    Each batch's progress report counts the lines that are no payload, as ``cut_lines`` of the metric ``landing``.
+    """
+    reader = spark.readStream.schema(_LANDED).options(basePath=folder, **_READING)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _payloads(reader.json(folder))
+    return _payloads(reader.json(folder).observe("landing", F.count_if(~F.expr(_IS_PAYLOAD)).alias("cut_lines")))
+
+
+def cut_line_table(spark: SparkSession, folder: str) -> ParquetTable:
+    """The landing zone's quarantine. Readers of the zone skip it, because its name starts with an underscore."""
+    columns = "process_date date, file string, line string"
+    return ParquetTable(spark, f"{folder}/_cut_lines", columns, [PartitionKey("process_date")])
+
+
+def set_aside_cut_lines(spark: SparkSession, folder: str, process_dates: Sequence[date] | None = None) -> int:
+    """Copy the lines that are no payload to the :func:`cut_line_table`, and return how many they are.
+
+    The ``process_dates`` default to all. Calling again replaces what was set aside for them.
+    """
+    line = F.coalesce("unreadable_line", F.to_json(F.struct(*PAYLOAD_COLUMNS)))
+    lines = _lines(spark, folder, process_dates).where(f"NOT ({_IS_PAYLOAD})")
+    table = cut_line_table(spark, folder)
+    cut = lines.select("process_date", F.input_file_name().alias("file"), line.alias("line"))
+    table.replace([WHOLE_TABLE] if process_dates is None else process_dates, cut)
+    if count := table.read(process_dates).count():
+        log.warning("%d landed lines are no payload; they are kept in %s.", count, table.path)
+    return count

@@ -1,23 +1,56 @@
 """Ways of adding rows to a stored table that do no harm when they are repeated.
 
-Each reads and writes only the partitions to which the new rows belong, so rows with equal ``keys`` must
-belong to the same partition.
+Each only appends, and reads just the key columns of the partitions to which the new rows belong. Rows with equal
+``keys`` must therefore belong to the same partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.operators.selection import greatest_per
+from quotemill.operators.skew import broadcast_if_small
 from quotemill.sources.table import ParquetTable
 from quotemill.workspace import checkpoint
 
 
-def upsert(table: ParquetTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep per key the stored or new row that is greatest by ``order``. ``rows`` has one row per key."""
-    rows = checkpoint(rows.select(*table.columns))
-    if touched := table.partitions_of(rows):
-        table.rewrite(touched, lambda stored: greatest_per(stored.union(rows), keys, order))
+@dataclass(frozen=True)
+class VersionedTable:
+    """Per key the row that is greatest by ``order``. Superseded rows stay in ``stored`` until it is compacted."""
+
+    stored: ParquetTable
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The current row of each key."""
+        return greatest_per(self.stored.read(partitions), self.keys, self.order)
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """Of ``rows``, one per key and already computed, those that are greater than what is stored."""
+        if not self.stored.create().partitions():
+            return rows
+        stored = self.stored.read(self.stored.partitions_of(rows))
+        keys, version = list(self.keys), F.struct(*self.order)
+        rivals = stored.join(broadcast_if_small(rows.select(*keys)), keys, "left_semi")
+        held = rivals.groupBy(*keys).agg(F.max(version).alias("_held"))
+        compared = rows.join(held, keys, "left").where(F.col("_held").isNull() | (version > F.col("_held")))
+        return checkpoint(compared.select(*rows.columns))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Append those of ``rows``, one per key, that win. Repeated and older ones change no file."""
+        winners = self.winners(checkpoint(rows.select(*self.stored.columns)))
+        if touched := self.stored.partitions_of(winners):
+            self.stored.append(winners, touched)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that hold superseded rows without them."""
+        repeated = self.stored.create().read().groupBy(*self.keys).count().where("count > 1")
+        if bloated := self.stored.partitions_of(repeated):
+            self.stored.rewrite(bloated, lambda rows: greatest_per(rows, self.keys, self.order))
 
 
 def append_new(table: ParquetTable, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -58,6 +58,11 @@ def rejected_bar_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, columns, [BY_PROCESS_DATE])
 
 
+def too_long_rows(left_out: DataFrame) -> DataFrame:
+    """What a warehouse load left out, as rows of a :func:`rejected_bar_table`."""
+    return left_out.withColumns({"process_date": read_date("process_date"), "reason": F.lit("too_long")})
+
+
 class WarehouseHistory:
     """The text history in a SQL warehouse. Rows too long for its columns are set aside in ``quarantine``."""
 
@@ -68,8 +73,11 @@ class WarehouseHistory:
     def replace(self, process_dates: Sequence[date], rows: DataFrame) -> None:
         """Make ``rows`` the snapshots of the given dates, creating the table unless it exists."""
         left_out = self.warehouse.load(to_text_layout(rows), replacing=process_dates)
-        marks = {"process_date": F.col("process_date").cast("date"), "reason": F.lit("too_long")}
-        self.quarantine.replace(process_dates, left_out.withColumns(marks))
+        self.quarantine.replace(process_dates, too_long_rows(left_out))
 
     def read(self, process_dates: Iterable[date] | None = None) -> DataFrame:
         return from_text_layout(self.warehouse.read(process_dates))
+
+    def read_latest(self) -> DataFrame:
+        """Only the rows on each symbol's greatest date."""
+        return from_text_layout(self.warehouse.read_latest())

@@ -5,6 +5,7 @@ partition overwrite, and only in a folder that :meth:`ParquetTable.create` has m
 job may write to a table at a time.
 """
 
+import hashlib
 import json
 import math
 import uuid
@@ -108,9 +109,9 @@ class ParquetTable:
         """The partitions to which ``rows`` belong: at most the days of the calendar times the buckets."""
         return [tuple(row[0]) for row in rows.select(self._partition_of_row()).distinct().collect()]
 
-    def holds(self, partitions: Iterable[Partition]) -> Column:
-        """Whether a row belongs to one of the ``partitions``, each given with all its key values."""
-        return self._partition_of_row().isin([F.lit(list(values)).cast("array<string>") for values in partitions])
+    def fingerprint(self, partition: Partition) -> str:
+        """A digest of a stored partition's file names, which every write to it changes."""
+        return hashlib.sha256("/".join(self._files.names(self._folder(partition))).encode()).hexdigest()
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The whole table, or the given partitions; other partitions are then not even listed."""

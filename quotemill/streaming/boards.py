@@ -1,6 +1,7 @@
 """Tables that show the newest known state of each symbol.
 
-Every row records the payload that it came from, so a late old answer loses to what is stored.
+Every row records the payload that it came from, so a late old answer loses to what is stored. A batch appends
+only the rows that win, and the rows that they supersede are passed over when the board is read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from quotemill.functions.changes import percent_change
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.payloads.verdicts import RECENCY
 from quotemill.schemas import TYPED_BAR
-from quotemill.sources.merging import upsert
+from quotemill.sources.merging import VersionedTable
 from quotemill.sources.stores import DEFAULT_BUCKETS
 from quotemill.sources.table import ParquetTable, symbol_bucket
 from quotemill.streaming.job import StreamJob
@@ -17,31 +18,38 @@ from quotemill.streaming.job import StreamJob
 _ORIGIN = "process_date date, fetched_at timestamp_ntz"
 
 
-class LatestQuotes(StreamJob):
+class _Board(StreamJob):
+    def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, keys: list[str], buckets: int):
+        super().__init__(spark, folder)
+        self.table = ParquetTable(spark, f"{folder}/{name}", f"{columns}, {_ORIGIN}", [symbol_bucket(buckets)], keys)
+        self.versions = VersionedTable(self.table, keys, RECENCY)
+
+    def read(self) -> DataFrame:
+        return self.versions.read().drop("process_date", "fetched_at")
+
+    def compact(self) -> None:
+        self.versions.compact()
+
+
+class LatestQuotes(_Board):
     """A board with each symbol's latest close and monthly change, from its newest usable payload."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder)
-        columns = (
-            "symbol string, payload_id bigint, last_date_from date, last_close double, "
-            f"last_monthly_variation double, {_ORIGIN}"
-        )
-        self.table = ParquetTable(spark, f"{folder}/board", columns, [symbol_bucket(buckets)], ["symbol"])
+        quote = "last_date_from date, last_close double, last_monthly_variation double"
+        super().__init__(spark, folder, "board", f"symbol string, payload_id bigint, {quote}", ["symbol"], buckets)
 
     def apply(self, payloads: DataFrame) -> None:
         quotes = bars.latest_quotes(verdicts.newest_usable(payloads, ["symbol"]), "symbol", *RECENCY)
-        rows = quotes.withColumn("last_monthly_variation", percent_change("last_close", "previous_close"))
-        upsert(self.table, rows, ["symbol"], RECENCY)
+        variation = percent_change("last_close", "previous_close")
+        self.versions.upsert(quotes.withColumn("last_monthly_variation", variation))
 
 
-class CurrentBars(StreamJob):
+class CurrentBars(_Board):
     """One bar per symbol and month, from the newest usable payload that has the month."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder)
-        columns = f"symbol string, month date, {TYPED_BAR}, payload_id bigint, {_ORIGIN}"
-        self.table = ParquetTable(spark, f"{folder}/bars", columns, [symbol_bucket(buckets)], ["symbol", "month"])
+        columns = f"symbol string, month date, {TYPED_BAR}, payload_id bigint"
+        super().__init__(spark, folder, "bars", columns, ["symbol", "month"], buckets)
 
     def apply(self, payloads: DataFrame) -> None:
-        rows = bars.month_bars_of(verdicts.decode_usable(payloads), ["symbol", *RECENCY])
-        upsert(self.table, rows, ["symbol", "month"], RECENCY)
+        self.versions.upsert(bars.month_bars_of(verdicts.decode_usable(payloads), ["symbol", *RECENCY]))

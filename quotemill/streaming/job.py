@@ -21,6 +21,13 @@ class StreamJob(ABC):
     def apply(self, payloads: DataFrame) -> None:
         """Bring the tables up to date with one batch of payloads."""
 
+    def read(self) -> DataFrame:
+        """The job's current result."""
+        return self.table.read()
+
+    def compact(self) -> None:
+        """Remove superseded rows, if the job keeps any, so that ``table`` itself is the result. Not while it runs."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on what has arrived since the last run; end after that, or go on at every ``interval``."""
         self.table.create()

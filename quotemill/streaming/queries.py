@@ -16,19 +16,17 @@ from quotemill.workspace import new_folder
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
     job.run(stream_input(job.spark, data_dir, "payloads"))
-    return job.table.read()
+    return job.read()
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a board of each symbol's latest close and monthly change while answers arrive."""
-    job = LatestQuotes(spark, output or new_folder(spark, "latest-quotes"))
-    return _caught_up(job, data_dir).drop("process_date", "fetched_at")
+    return _caught_up(LatestQuotes(spark, output or new_folder(spark, "latest-quotes")), data_dir)
 
 
 def stream_current_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one current bar per symbol and month while answers arrive; old answers never displace newer."""
-    job = CurrentBars(spark, output or new_folder(spark, "current-bars"))
-    return _caught_up(job, data_dir).drop("process_date", "fetched_at")
+    return _caught_up(CurrentBars(spark, output or new_folder(spark, "current-bars")), data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

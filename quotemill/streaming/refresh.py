@@ -1,46 +1,63 @@
 """Keeping the typed snapshot history current."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotemill.operators.skew import broadcast_if_small
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.payloads.verdicts import SNAPSHOT_KEY
-from quotemill.schemas import PAYLOADS
+from quotemill.schemas import TYPED_SNAPSHOTS
 from quotemill.sources import stores
-from quotemill.sources.merging import append_new
+from quotemill.sources.merging import VersionedTable, append_new
 from quotemill.sources.table import ParquetTable
 from quotemill.streaming.job import StreamJob
 from quotemill.workspace import checkpoint
 
+_LOAD = [*SNAPSHOT_KEY, "load_id"]
+
 
 class SnapshotRefresh(StreamJob):
     """Holds for each process date and symbol the bars of the newest usable payload seen so far.
 
-    Accepted payloads enter a ledger before their bars enter the table. A symbol's first answer of a date is
-    simply appended. If the ledger already has one, the partition is rebuilt from the ledger; that covers
-    newer, older and repeated answers alike, and a batch that is applied again after a stop. With
-    ``buckets``, such a rebuild costs one bucket and not the whole date.
+    A narrow ledger names that payload and the load that brought its bars. Arrivals that do not beat the ledger
+    are dropped before anything is written. The others' bars are appended under a new load id, and count once the
+    ledger has it. So a batch writes only its own bars, and one that was stopped half way is simply loaded again.
+    With ``buckets``, compaction rewrites a bucket and not a whole date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
-        self.table = stores.snapshot_table(spark, f"{folder}/snapshots", buckets)
-        self.ledger = ParquetTable(spark, f"{folder}/accepted", PAYLOADS, stores.snapshot_keys(buckets))
+        keys = stores.snapshot_keys(buckets)
+        columns = f"{TYPED_SNAPSHOTS}, load_id string"
+        self.table = ParquetTable(spark, f"{folder}/snapshots", columns, keys, stores.SERIES_ORDER)
+        loads = "process_date date, symbol string, fetched_at timestamp_ntz, payload_id bigint, load_id string"
+        ledger = ParquetTable(spark, f"{folder}/loads", loads, keys, ["symbol"])
+        self.ledger = VersionedTable(ledger, SNAPSHOT_KEY, ["fetched_at", "payload_id"])
         self.quarantine = stores.rejected_payload_table(spark, f"{folder}/quarantine")
 
     def apply(self, payloads: DataFrame) -> None:
         judged = checkpoint(verdicts.triage(payloads))
         append_new(self.quarantine, judged.where("reason IS NOT NULL"), ["payload_id"])
-        accepted = judged.where("reason IS NULL")
-        touched = self.ledger.partitions_of(accepted)
-        if not touched:
-            return
-        revisited = self.ledger.partitions_of(self.ledger.read(touched).join(accepted, SNAPSHOT_KEY, "left_semi"))
-        self.ledger.append(accepted, touched)
-        if revisited:
-            self.table.replace(revisited, _snapshots(verdicts.newest(self.ledger.read(revisited))))
-        if extended := set(touched) - set(revisited):
-            self.table.append(_snapshots(accepted.where(self.table.holds(extended))), extended)
-
-
-def _snapshots(usable: DataFrame) -> DataFrame:
-    return bars.typed_snapshots(verdicts.decode(usable))
+        winners = self.ledger.winners(judged.where("reason IS NULL"))
+        if touched := self.table.partitions_of(winners):
+            load_id = F.lit(uuid.uuid4().hex)
+            self.table.append(bars.typed_snapshots(verdicts.decode(winners)).withColumn("load_id", load_id), touched)
+            self.ledger.stored.append(winners.withColumn("load_id", load_id), touched)
+
+    def _current_loads(self) -> DataFrame:
+        return broadcast_if_small(self.ledger.read().select(*_LOAD))
+
+    def read(self) -> DataFrame:
+        return self.table.read().join(self._current_loads(), _LOAD, "left_semi").drop("load_id")
+
+    def compact(self) -> None:
+        current = self._current_loads()
+        stored = checkpoint(self.table.create().read().select(*_LOAD).distinct())
+        bloated = set(self.table.partitions_of(stored.join(current, _LOAD, "left_anti")))
+        live = set(self.table.partitions_of(stored.join(current, _LOAD, "left_semi")))
+        if bloated & live:
+            self.table.rewrite(bloated & live, lambda rows: rows.join(current, _LOAD, "left_semi"))
+        self.table.drop(bloated - live)
+        self.ledger.compact()

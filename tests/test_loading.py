@@ -1,12 +1,15 @@
 """The daily run and the load jobs: what they store, what they leave alone, and running them again."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
 from quotemill import schemas
 from quotemill.functions.wording import REPORT_SUBJECT
-from quotemill.jobs import current_bars, daily, load, maintenance
+from quotemill.jobs import current_bars, daily, fetch, load, maintenance, publish
+from quotemill.plans.payloads import verdicts
+from quotemill.plans.watchlists.entries import watched_symbols
 from quotemill.sources import stores
 from quotemill.sources.outbox import read_message
 from tests.support import answer, data_files, day, frame, payload, payloads, rows_of
@@ -69,13 +72,46 @@ def test_daily_run(spark, watchlists, landed, history, tmp_path):
     assert "".join(read_message(spark, run.notice)[1]) == "BBB: malformed_json\nCCC: no_payload"
 
 
-def test_a_strict_run_stops_before_writing(watchlists, landed, history, tmp_path):
+def subjects(spark, outbox):
+    return sorted(read_message(spark, str(folder))[0] for folder in outbox.iterdir())
+
+
+def test_one_run_from_the_requests_to_the_report(spark, watchlists, history, tmp_path):
+    good = answer({"2024-01-31": "8", "2024-02-29": "10"})
+
+    def service(request, access_key):
+        return (good, None) if request["symbol"] == "AAA" else (None, "timeout")
+
+    request = partial(fetch.fetch_quotes, watched_symbols(watchlists), service, "made-up-key")
+    landing, outbox = tmp_path / "landing", tmp_path / "outbox"
+    (landing / f"process_date={TODAY}").mkdir(parents=True)
+    # The line is cut on purpose.
+    (landing / f"process_date={TODAY}" / "cut.json").write_text('{"payload_id": 9, "sym')
+    run = daily.run_from_landing(watchlists, str(landing), history, str(outbox), day(TODAY), fetch=request)
+    assert rows_of(run.report, "symbol", "last_monthly_variation") == [("AAA", 25.0)]
+    assert subjects(spark, outbox) == [
+        REPORT_SUBJECT,
+        "Daily run of 2024-03-02 completed: 2 bars, 2 distinct, 2 symbols missing, 1 landed lines cut",
+    ]
+
+
+def test_a_failure_of_the_requests_leaves_one_notice_and_no_report(spark, watchlists, history, tmp_path):
+    def no_network(landing, process_date):
+        raise ConnectionError
+
+    landing, outbox = tmp_path / "landing", tmp_path / "outbox"
+    with pytest.raises(ConnectionError):
+        daily.run_from_landing(watchlists, str(landing), history, str(outbox), day(TODAY), fetch=no_network)
+    assert subjects(spark, outbox) == ["Daily run of 2024-03-02 failed"]
+
+
+def test_a_strict_run_stops_before_writing(spark, watchlists, landed, history, tmp_path):
     files = data_files(history.path)
     with pytest.raises(daily.MissingQuotes, match="2 watched symbols") as stop:
         daily.run_daily(watchlists, landed, history, str(tmp_path / "outbox"), day(TODAY), strict=True)
     assert rows_of(stop.value.missing) == [("BBB", "malformed_json"), ("CCC", "no_payload")]
     assert data_files(history.path) == files
-    assert not (tmp_path / "outbox").exists()
+    assert subjects(spark, tmp_path / "outbox") == ["Daily run of 2024-03-02 failed"]
 
 
 def test_a_failure_notice_does_not_quote_the_failure(spark, tmp_path):
@@ -123,6 +159,55 @@ def test_resuming_appends_only_what_is_missing_and_only_once(landed, history):
     assert history.read().count() == 9
 
 
+def test_resuming_parses_no_body_of_a_stored_symbol_and_date(landed, history, monkeypatch):
+    parsed, usable_payloads = [], verdicts.usable_payloads
+
+    def recording(rows):
+        parsed.append({row.payload_id for row in rows.collect()})
+        return usable_payloads(rows)
+
+    monkeypatch.setattr(verdicts, "usable_payloads", recording)
+    load.resume_loads(landed, history)
+    load.resume_loads(landed, history)
+    assert parsed == [{1, 2, 3, 4, 5, 7}, {4}]
+
+
+def test_a_first_load_compares_bars_only_where_an_answer_repeats_a_date(spark, landed, tmp_path, monkeypatch):
+    audited, audit = [], load.audit_duplicates
+    monkeypatch.setattr(load, "audit_duplicates", lambda rows: audited.append(rows.count()) or audit(rows))
+    # A made-up answer that names one date twice.
+    twice = answer({"2024-01-31": "8", "again": "8"}).replace("again", "2024-01-31")
+    rows = landed.union(payloads(spark, payload(9, "2024-03-05", "AAA", twice)))
+    table = stores.snapshot_table(spark, str(tmp_path / "table"))
+    assert load.load_snapshots(rows, table, str(tmp_path / "quarantine")) == load.BarCounts(7, 6)
+    assert audited == [2]
+
+
+def test_answers_that_lose_or_rewrite_the_past_are_held_back(spark, tmp_path):
+    closes = {f"2023-{month:02}-28": "10" for month in range(1, 11)}
+    offers = {
+        "SAME": closes | {"2023-01-28": "10.0", "2023-10-28": "99", "soon": "1"},
+        "ONE": closes | {"2023-02-28": None},
+        "TWO": dict(list(closes.items())[1:]) | {"2023-02-28": "11"},
+        "NEW": {"2024-01-31": "5"},
+    }
+    stored = [stored_row(symbol, YESTERDAY, "10", when) for symbol in ("SAME", "ONE", "TWO") for when in closes]
+    stored += [stored_row(symbol, TODAY, "7") for symbol in ("ONE", "TWO", None)]
+    stored += [stored_row("SAME", "2024-02-01", "1", "2020-01-31")]
+    history, held = stores.history_table(spark, str(tmp_path / "history")), str(tmp_path / "held")
+    maintenance.import_history(frame(spark, stored, schemas.PRICE_HISTORY), history)
+    landed = payloads(spark, *(payload(n, TODAY, symbol, answer(offers[symbol])) for n, symbol in enumerate(offers)))
+    for _ in range(2):
+        assert rows_of(publish.publish_checked(landed, history, held, day(TODAY))) == [
+            ("NEW", 3, 0, 0, 0, "published", 1),
+            ("ONE", 1, 10, 0, 1, "published", 10),
+            ("SAME", 0, 10, 0, 0, "published", 10),
+            ("TWO", 2, 10, 1, 1, "held", 1),
+        ]
+        assert (history.read([TODAY]).count(), history.read().count()) == (23, 54)
+        assert rows_of(publish.held_payload_table(spark, held).read(), "symbol", "lost") == [("TWO", 1)]
+
+
 def test_snapshot_load_quarantines_and_reports_repeats(spark, landed, tmp_path):
     table, quarantine = stores.snapshot_table(spark, str(tmp_path / "table")), str(tmp_path / "quarantine")
     assert load.load_snapshots(landed, table, quarantine, [day(TODAY)]) == load.BarCounts(3, 3)
@@ -142,10 +227,13 @@ def test_merging_the_same_quotes_again_changes_no_bar(spark, landed, tmp_path):
     table = current_bars.current_bar_table(spark, str(tmp_path / "current"))
     extracted = [(symbol, day("2024-02-09"), 1.0, 2.0, 1.0, 2.0, 5) for symbol in ("AAA", "KEPT")]
     current_bars.initialise(table, frame(spark, extracted, schemas.MONTHLY_BARS))
-    current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
-    assert rows_of(table.read(), "action", "close") == [("inserted", 100.0), ("kept", 2.0), ("updated", 125.0)]
+    first = current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
+    assert rows_of(first, "action", "close") == [("inserted", 100.0), ("kept", 2.0), ("updated", 125.0)]
+
+    merged = rows_of(first.drop("action"))
+    second = current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
+    assert rows_of(second.drop("action")) == merged
+    assert rows_of(second, "action") == [("kept",), ("unchanged",), ("unchanged",)]
 
-    merged = rows_of(table.read().drop("action"))
-    current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
-    assert rows_of(table.read().drop("action")) == merged
-    assert rows_of(table.read(), "action") == [("kept",), ("unchanged",), ("unchanged",)]
+    other = current_bars.merge_quotes(table, landed.where("symbol = 'CCC'"))
+    assert rows_of(other.groupBy("action").count()) == [("inserted", 1), ("kept", 3)]

@@ -1,6 +1,7 @@
 """Expiry, compaction, migration, clustering and sketches of the stored history."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.jobs import clustered, maintenance, queries, sketches
 from quotemill.plans.history import evolution
@@ -80,6 +81,14 @@ def test_a_clustered_symbol_is_read_from_one_bucket(spark, export, tmp_path, as_
     assert "EqualTo(symbol,HOT)" in plan.apply("PushedFilters")
 
 
+def test_copies_of_one_row_are_divided_among_the_writing_tasks(spark, export, tmp_path):
+    distinct = [F.expr(f"if(id % 3 = 0, 'same', string(id)) AS {name}") for name in export.columns]
+    clustered.write_clustered(spark.range(0, 120_000, numPartitions=1).select(distinct), str(tmp_path / "table"))
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    tasks = [row["count"] for row in stored.groupBy(F.substring("_metadata.file_name", 1, 10)).count().collect()]
+    assert sum(tasks) == 120_000 and max(tasks) < 2 * 120_000 / 8
+
+
 def test_symbol_coverage_counts_every_row(export):
     coverage = {row[0]: row[1:] for row in rows_of(symbol_coverage(export))}
     assert sum(row_count for row_count, _, _ in coverage.values()) == export.count()
@@ -115,3 +124,14 @@ def test_a_new_date_is_sketched_without_the_old_snapshots(spark, export, tmp_pat
     sketches.update_sketches(stepwise, export.where("process_date > '2024-02-01'"))
     sketches.update_sketches(stepwise, export, reloaded=[day("2024-01-30")])
     assert rows_of(sketches.distinct_estimates(stepwise)) == rows_of(sketches.distinct_estimates(whole))
+
+
+def test_a_snapshot_that_changed_is_sketched_again_and_no_other(spark, export, history, tmp_path):
+    table = sketches.sketch_table(spark, str(tmp_path / "sketches"))
+    sketches.sketch_stored(table, history)
+    before, files = dict(rows_of(table.read(), "process_date", "row_count")), data_files(table.path)
+    maintenance.import_history(export.where("process_date = '2024-03-01'"), history)
+    sketches.sketch_stored(table, history)
+    changed = day("2024-03-01")
+    assert dict(rows_of(table.read(), "process_date", "row_count")) == before | {changed: 2 * before[changed]}
+    assert {path.parts[0] for path in files - data_files(table.path)} == {"process_date=2024-03-01"}

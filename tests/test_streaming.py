@@ -44,44 +44,62 @@ def test_overlapping_deliveries_and_a_stop_before_the_commit(spark, awkward_dir,
     land(everything.where(part >= 1), landing)
     job = new_job()
     job.run(stream_landed(spark, landing))
-    result = job.table.read()
-    if "fetched_at" in result.columns:
-        result = result.drop("process_date", "fetched_at")
-    assert_matches_sql(result, STATEMENTS[kind], awkward_dir)
+    assert_matches_sql(job.read(), STATEMENTS[kind], awkward_dir)
+    job.compact()
+    assert_matches_sql(job.table.read().select(job.read().columns), STATEMENTS[kind], awkward_dir)
 
     files = data_files(job.folder)
     job.run(stream_landed(spark, landing))
     assert data_files(job.folder) == files
 
 
-def test_refresh_rebuilds_only_what_a_batch_touches(spark, tmp_path):
+BOTH_MONTHS = answer({"2024-01-31": "8", "2024-02-29": "10"})
+
+
+@pytest.mark.parametrize(("kind", "rows"), [(SnapshotRefresh, 2), (LatestQuotes, 1), (CurrentBars, 2)])
+def test_a_batch_writes_only_its_own_winners(spark, tmp_path, kind, rows):
+    job = kind(spark, str(tmp_path))
+    first = [payload(number, "2024-03-01", f"S{number}", BOTH_MONTHS, minute=5) for number in range(50)]
+    job.apply(payloads(spark, *first))
+    files = data_files(tmp_path)
+
+    job.apply(payloads(spark, first[0], payload(90, "2024-03-01", "S1", BOTH_MONTHS, minute=1)))
+    assert data_files(tmp_path) == files
+
+    job.apply(payloads(spark, first[0], payload(91, "2024-03-01", "S2", BOTH_MONTHS, minute=9)))
+    assert files < data_files(tmp_path)
+    assert (job.table.read().count(), job.read().count()) == (51 * rows, 50 * rows)
+
+
+def test_a_newer_payload_replaces_all_bars_even_without_any_of_its_own(spark, tmp_path):
     job = SnapshotRefresh(spark, str(tmp_path), buckets=8)
-    both_months = answer({"2024-01-31": "8", "2024-02-29": "10"})
     rejected = payload(4, "2024-03-02", "BBB", "{}", minute=9)
-    job.apply(
-        payloads(
-            spark,
-            payload(1, "2024-03-01", "AAA", both_months),
-            payload(2, "2024-03-02", "AAA", both_months),
-            payload(3, "2024-03-02", "BBB", both_months),
-            rejected,
-        )
-    )
+    older = payload(2, "2024-03-02", "AAA", BOTH_MONTHS)
+    others = payload(1, "2024-03-01", "AAA", BOTH_MONTHS), payload(3, "2024-03-02", "BBB", BOTH_MONTHS)
+    job.apply(payloads(spark, older, rejected, *others))
     before = data_files(job.table.path)
-
-    first_answers = payload(6, "2024-03-03", "BBB", both_months), payload(7, "2024-03-01", "CCC", both_months)
-    job.apply(payloads(spark, *first_answers))
-    assert before < data_files(job.table.path)
-    assert job.table.read().count() == 10
-
-    # A newer payload replaces all bars, even though none of its own has a readable date.
     job.apply(payloads(spark, payload(5, "2024-03-02", "AAA", answer({"soon": "1"}), minute=5), rejected))
-    job.apply(payloads(spark, payload(2, "2024-03-02", "AAA", both_months)))
-    loaded = rows_of(job.table.read().selectExpr("day(process_date)", "symbol").distinct())
-    assert loaded == [(1, "AAA"), (1, "CCC"), (2, "BBB"), (3, "BBB")]
-    assert len(before) == 3 and len(before & data_files(job.table.path)) == 2
+    job.apply(payloads(spark, older))
+    assert rows_of(job.read().selectExpr("day(process_date)", "symbol").distinct()) == [(1, "AAA"), (2, "BBB")]
     assert rows_of(job.quarantine.read(), "payload_id", "reason") == [(4, "missing_series")]
 
+    job.compact()
+    assert job.table.read().count() == 4 and len(before) == 3 and len(before & data_files(job.table.path)) == 2
+
+
+def test_bars_of_a_load_that_stopped_before_the_ledger_never_count(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    job, batch = SnapshotRefresh(spark, str(tmp_path)), payloads(spark, payload(1, "2024-03-01", "AAA", BOTH_MONTHS))
+    monkeypatch.setattr(job.ledger.stored, "append", stop)
+    with pytest.raises(InterruptedError):
+        job.apply(batch)
+    assert job.read().isEmpty()
+    monkeypatch.undo()
+    job.apply(batch)
+    assert rows_of(job.read(), "close") == [(8.0,), (10.0,)]
+
 
 def test_a_running_job_picks_up_the_first_files_of_an_empty_landing_zone(spark, tmp_path):
     landing = tmp_path / "landing"
@@ -91,7 +109,12 @@ def test_a_running_job_picks_up_the_first_files_of_an_empty_landing_zone(spark,
     try:
         land(payloads(spark, payload(1, "2024-03-02", "AAA", answer({"2024-01-31": "8"}))), str(landing))
         land(payloads(spark, payload(2, "2024-03-01", "AAA", answer({"2024-01-31": "9"}))), str(landing))
+        # The line is cut on purpose.
+        (tmp_path / "cut").write_text('{"payload_id": 9, "sym')
+        (tmp_path / "cut").rename(landing / "process_date=2024-03-01" / "cut.json")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(job.table.read(), "payload_id", "last_close") == [(1, 8.0)]
+    assert rows_of(job.read(), "payload_id", "last_close") == [(1, 8.0)]
+    metrics = [progress.observedMetrics for progress in query.recentProgress]
+    assert sum(observed["landing"]["cut_lines"] for observed in metrics if observed) == 1

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quotemill import workspace
-from quotemill.sources.landing import land, read_landed
-from quotemill.sources.merging import append_new, upsert
+from quotemill.sources.landing import cut_line_table, land, read_landed, set_aside_cut_lines
+from quotemill.sources.merging import VersionedTable, append_new
 from quotemill.sources.outbox import read_message, write_message
 from quotemill.sources.table import ParquetTable, PartitionKey, symbol_bucket
 from tests.support import data_files, day, frame, payload, payloads, rows_of
@@ -87,11 +87,15 @@ def test_a_rewrite_that_stops_during_the_swap_loses_no_row(spark, table, monkeyp
 
 def test_repeated_upserts_and_appends_do_no_harm(spark, table):
     keys = ["process_date", "symbol"]
+    versions = VersionedTable(table, keys, ["value"])
     for symbols, value in [("AB", 5), ("BC", 3), ("A", 7), ("AB", 5)]:
-        upsert(table, rows(spark, FIRST, symbols, value), keys, ["value"])
+        versions.upsert(rows(spark, FIRST, symbols, value))
     for symbols in ["CD", "DE"]:
         append_new(table, rows(spark, FIRST, symbols), keys)
-    assert dict(rows_of(table.read(), "symbol", "value")) == {"A": 7, "B": 5, "C": 3, "D": 0, "E": 0}
+    current = [("A", 7), ("B", 5), ("C", 3), ("D", 0), ("E", 0)]
+    assert rows_of(versions.read(), "symbol", "value") == current and table.read().count() == 6
+    versions.compact()
+    assert rows_of(table.read(), "symbol", "value") == current
 
 
 def test_payloads_land_character_for_character(spark, tmp_path):
@@ -106,6 +110,17 @@ def test_payloads_land_character_for_character(spark, tmp_path):
     assert read_landed(spark, str(tmp_path / "landing"), SECOND).collect() == []
 
 
+def test_cut_lines_are_counted_and_set_aside_once(spark, tmp_path):
+    land(payloads(spark, payload(1, "2024-03-01", "A", "{}")), str(tmp_path))
+    # Made-up damage: a line cut short, and one that names no symbol.
+    cut = '{"payload_id": 9, "symbol": "A", "bo'
+    (tmp_path / "process_date=2024-03-01" / "cut.json").write_text(f'{cut}\n{{"payload_id": 8}}')
+    assert [set_aside_cut_lines(spark, str(tmp_path), dates) for dates in (None, [FIRST], [SECOND])] == [2, 2, 0]
+    kept = rows_of(cut_line_table(spark, str(tmp_path)).read(), "line", "file")
+    assert kept[0][0] == cut and len(kept) == 2 and all(file.endswith("cut.json") for _, file in kept)
+    assert read_landed(spark, str(tmp_path)).count() == 1
+
+
 @pytest.mark.parametrize("count", [0, 1, 50])
 def test_a_message_is_its_sorted_lines_joined(spark, tmp_path, as_on_a_cluster, count):
     lines = [f"línea {number}" for number in range(count)]
