@@ -5,12 +5,15 @@ are trained and the benchmark is read. All but the last return rows of their inp
 input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import decontamination, language, packing, queries, simhash, toxicity
 from quotemill.llm.tables import read_table
 from quotemill.llm.tokens import tokenizer_file
+from quotemill.session import start_session
 from quotemill.workspace import store
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark, each as NAME.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.data).write.parquet(args.output)

@@ -55,7 +55,8 @@ def test_odd_documents_and_items(spark, odd_documents):
     benchmark = frame(spark, items, ITEMS)
     found = decontamination.contamination(odd_documents, benchmark)
     assert found.count() == len(ODD_ROWS)
-    assert rows_of(found.where("contaminated"), "doc_id", "last_word") == [(12, 79), (13, 79), (13, 79), (2**62, 29_999)]
+    ends = rows_of(found.where("contaminated"), "doc_id", "last_word")
+    assert ends == [(12, 79), (13, 79), (13, 79), (2**62, 29_999)]
     kept = decontamination.drop_contaminated(odd_documents, benchmark)
     assert kept.columns == odd_documents.columns
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(r for r in ODD_ROWS if r[0] not in (12, 13, 2**62))

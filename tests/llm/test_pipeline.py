@@ -51,7 +51,8 @@ def test_empty_tables(spark, sample_dir, tmp_path):
 
 
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
-    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 10 THEN 'rare' WHEN id % 9 > 0 THEN 'common' END AS kind")
+    kind = F.expr("CASE WHEN id < 10 THEN 'rare' WHEN id % 9 > 0 THEN 'common' END")
+    rows = spark.range(20_000).withColumn("kind", kind)
     first, second = (rows_of(bounded_sample(rows.repartition(n), "id", 100, by=F.col("kind"))) for n in (1, 7))
     kinds = Counter(kind for _, kind, _ in first)
     assert first == second and len(first) <= 100 and kinds["rare"] == 10 and kinds["common"] >= 50 and not kinds[None]

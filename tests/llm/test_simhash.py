@@ -40,7 +40,9 @@ def expected_groups(rows):
     return [(doc_id, f"{bits:016x}", least[bits]) for doc_id, bits in prints]
 
 
-@pytest.mark.parametrize("text", ["", "One", "one TWO", "É\xa0x\x1cy\vz\fw", "a b c d", "a a a a b", prose(0, 70_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", "One", "one TWO", "É\xa0x\x1cy\vz\fw", "a b c d", "a a a a b", prose(0, 70_000)], ids=len
+)
 def test_fingerprints(text):
     assert simhash.fingerprint(text.encode(), 3) % 2**64 == defined_fingerprint(text)
 

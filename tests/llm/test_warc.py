@@ -40,7 +40,8 @@ def test_odd_pages_round_trip(spark, as_on_a_cluster, tmp_path):
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     found = rows_of(records, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert_same_rows(found, expected)
-    assert rows_of(records.where("page_id IN (3, 9)"), "url") == [("about:blank",)] * 2 + [("https://example.org/%C3%A9",)]
+    urls = rows_of(records.where("page_id IN (3, 9)"), "url")
+    assert urls == [("about:blank",)] * 2 + [("https://example.org/%C3%A9",)]
 
 
 def test_the_dictionary_leads_and_each_record_is_a_frame(spark, sample_dir, tmp_path):
