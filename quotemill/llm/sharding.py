@@ -60,8 +60,11 @@ class _Outline:
             place = self.at_or_before(place + capacity)
         return place == self.total
 
-    def cuts(self, shards: int) -> list[int]:
-        """Where the shards meet. Within the least capacity, each takes an even share of what is left."""
+    def cuts(self, shards: int, last_ends: list[int]) -> list[int]:
+        """Where the shards meet. Within the least capacity, each takes an even share of what is left.
+
+        It leaves a group for each later shard, which the greatest ends, in descending order, tell.
+        """
         capacity = bisect_left(range(self.total), True, key=lambda size: self.fits(size, shards))
         self.guessed.clear()
         earliest = [self.total]
@@ -71,7 +74,8 @@ class _Outline:
         for left in range(shards, 1, -1):
             even = cuts[-1] + (self.total - cuts[-1]) // left
             next_end = self.at_or_after(min(cuts[-1] + 1, self.total))
-            aim = min(max(even, earliest[left - 1], next_end), self.at_or_before(cuts[-1] + capacity))
+            latest = max([next_end, *last_ends[left - 1 : left]])
+            aim = min(max(even, earliest[left - 1], next_end), latest, self.at_or_before(cuts[-1] + capacity))
             cuts.append(min(self.at_or_before(aim), self.at_or_after(aim), key=lambda end: abs(end - aim)))
         return cuts[1:]
 
@@ -91,8 +95,9 @@ def minimax_cuts(ends: DataFrame, shards: int, fan_out: int = 2048) -> list[int]
     """The ``shards - 1`` places among the distinct, positive ``end`` values that minimise the largest shard."""
     first, last, count = ends.agg(F.min("end"), F.max("end"), F.count("*")).first()
     outline = _Outline([_Stretch(0, 0, 1), *([_Stretch(first, last, count)] if count else [])])
+    last_ends = [row["end"] for row in ends.orderBy(F.desc("end")).head(shards)]
     while True:
-        cuts = outline.cuts(shards)
+        cuts = outline.cuts(shards, last_ends)
         if not outline.guessed:
             return cuts
         known = [stretch for stretch in outline.stretches if stretch not in outline.guessed]
