@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,12 +32,15 @@ _FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Names such as "has-comments" say what an element has, not what it is.
+_STATE_NAMES = re.compile(r"(?<!\S)(has|no|with|without)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"[.!?。](\s|$)")
+# A sentence beside a headline counts this many times, and as so many characters more, in the search for the core.
+_HEADLINE_FACTOR, _HEADLINE_CHARACTERS = 4, 200
 
 MARKUP_FEATURES = ("in_furniture", "in_article", "beside_article")
-# The core is the element that directly holds the most prose.
 FEATURES = (*MARKUP_FEATURES, *"text element link_share length sentences paragraph title in_core beside_core".split())
 # How a node hangs on its parent: as its text, as a plain element, or as one that markup or density sets apart.
 EDGE_KINDS = ("text", "plain", "set_apart")
@@ -53,7 +58,6 @@ class _Node:
     holds_title: bool = False
     holds_main: bool = False
     holds_article: bool = False
-    prose: float = 0.0
 
 
 @dataclass(slots=True)
@@ -110,7 +114,7 @@ class _TreeBuilder(HTMLParser):
             return
         self.flush()
         names = " ".join(named.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+        words = {word.lower() for word in _NAME_WORDS.findall(_STATE_NAMES.sub("", names))}
         header = tag == "header" or "header" in words
         # An article's own header holds its title.
         own_header = header and bool(self._open_tags.get("article") or words & _ARTICLE_WORDS)
@@ -157,14 +161,48 @@ def _summed_up(nodes: list[_Node]) -> None:
         parent.linked += node.linked
         parent.holds_title |= node.holds_title
         parent.holds_main |= node.holds_main
-    total = nodes[0].characters
+    total, unlinked = nodes[0].characters, nodes[0].characters - nodes[0].linked
     for node in nodes:
         # A wrapper of the whole page may well be a form, or be named after the sidebar that it makes room for.
         most_of_page = node.holds_title and 2 * node.characters > total and node.tag not in ("header", "nav")
-        if node.holds_main or most_of_page:
+        whole_page = node.tag == "form" and node.characters - node.linked > max(0.9 * unlinked, _HEADLINE_CHARACTERS)
+        if node.holds_main or most_of_page or whole_page:
             node.furniture = False
 
 
+def _lineage(nodes: list[_Node], number: int) -> Iterator[int]:
+    """A node and its ancestors, up to but without the root."""
+    while number > 0:
+        yield number
+        number = nodes[number].parent
+
+
+def _core(nodes: list[_Node], in_furniture: list[bool]) -> int:
+    """The element that directly holds the most prose, widened to take in the headline just above it.
+
+    Where there is none above it, an element with a headline and a sentence of its own can beat a wordier one.
+    """
+    prose, headed, with_sentence = Counter({0: 0.0}), set(), set()
+    for node, furniture in zip(nodes, in_furniture):
+        if node.text and not furniture:
+            block = nodes[node.parent]
+            container = block.parent if block.tag in _PARAGRAPHS else node.parent
+            prose[container] += node.characters - node.linked
+            if container:
+                prose[nodes[container].parent] += 0.6 * (node.characters - node.linked)
+            if block.tag == "h1":
+                headed.add(container)
+            elif _SENTENCE_END.search(node.text):
+                with_sentence.add(container)
+    wordiest = max(sorted(prose), key=prose.get)
+    for number in _lineage(nodes, wordiest):
+        if number in headed:
+            return number
+    for number in headed & with_sentence:
+        prose[number] = _HEADLINE_FACTOR * prose[number] + _HEADLINE_CHARACTERS
+    return max(sorted(prose), key=prose.get)
+
+
 def parse_page(html: str | None) -> PageTree:
     """The tree of a whole page, however broken. Null is an empty page."""
     builder = _TreeBuilder()
@@ -178,15 +216,14 @@ def parse_page(html: str | None) -> PageTree:
     for number, node in enumerate(nodes[1:], 1):
         depths[number] = depths[node.parent] + 1
         in_furniture[number] = node.furniture or in_furniture[node.parent]
-        in_article[number] = not in_furniture[number] and (node.article or in_article[node.parent])
-        if node.text and not in_furniture[number]:
-            block = nodes[node.parent]
-            container = nodes[block.parent] if block.tag in _PARAGRAPHS else block
-            container.prose += node.characters - node.linked
-            nodes[max(container.parent, 0)].prose += 0.6 * (node.characters - node.linked) * (container.parent >= 0)
+    core = _core(nodes, in_furniture)
+    # If an article element holds the core, the other marked elements are its wrappers or teasers for other pages.
+    own = [number for number in _lineage(nodes, core) if nodes[number].tag == "article"][-1:]
+    for number, node in enumerate(nodes[1:], 1):
+        marked = number in own if own else node.article
+        in_article[number] = not in_furniture[number] and (marked or in_article[node.parent])
     for number in range(count - 1, 0, -1):
         nodes[nodes[number].parent].holds_article |= nodes[number].holds_article or in_article[number]
-    core = max(range(count), key=lambda number: nodes[number].prose)
     in_core, rows, kinds = [core == 0] * count, [], []
     for number, node in enumerate(nodes):
         in_core[number] = number == core or in_core[max(node.parent, 0)]
