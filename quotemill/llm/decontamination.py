@@ -145,14 +145,15 @@ def _align(batches: Iterator[pa.RecordBatch], full_words: int, schema: pa.Schema
 
 
 def align_with_items(
-    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, full_words: int = 40
+    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, full_words: int = 26
 ) -> DataFrame:
     """The best alignment of each seeded pair: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
 
-    The score is 1 for a verbatim copy of the item or of ``full_words`` of its words, and falls with every edit.
-    Case and punctuation do not count. Null and empty texts, items with fewer than ``seed_words`` words and
-    documents without an id match nothing. Items with the same words count as the one with the least id, and
-    rows with the same ``doc_id`` are each aligned.
+    The score is 1 for a verbatim copy of the item or of ``full_words`` of its words, and falls with every edit. By
+    default 13 words in a row, the usual mark of a leak, give 0.5. Case and punctuation do not count, and texts are
+    searched to their end. Null and empty texts, items with fewer than ``seed_words`` words and documents without an
+    id match nothing. Items with the same words count as the one with the least id, and rows with the same
+    ``doc_id`` are each aligned. An empty table on either side gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     hashed = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(

@@ -36,6 +36,7 @@ def test_planted_copies_are_found_and_stock_phrases_are_not(spark, as_on_a_clust
         3: " ".join("other" if place % 5 == 4 else word for place, word in enumerate(words)),
         4: " ".join(word for place, word in enumerate(words) if place % 6),
         5: " ".join([*words[:18], "with some words put in", *words[18:]]),
+        8: " ".join(words[20:33]),
         **dict.fromkeys(range(100, 200), hot),
     }
     clean = {6: " ".join(sorted(words)), 7: " ".join(words[8:14]), **dict.fromkeys(range(200, 300), stock)}
@@ -45,7 +46,7 @@ def test_planted_copies_are_found_and_stock_phrases_are_not(spark, as_on_a_clust
     found = {row.doc_id: row for row in decontamination.contamination(documents, benchmark).collect()}
     assert {number for number, row in found.items() if row.contaminated} == copies.keys() and len(found) == len(rows)
     assert tuple(found[1]) == (1, True, 1.0, 1, 8, 50, 85) and tuple(found[6]) == (6, False, 0.0, 0, None, None, None)
-    assert found[3].score == pytest.approx((2 * 29 - 7) / 72)
+    assert found[3].score == pytest.approx((2 * 29 - 7) / 52) and found[8].score == 0.5
     assert decontamination.align_with_items(documents, benchmark).where("doc_id >= 200").isEmpty()
 
 
