@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder, from which the models
-are trained and the benchmark is read. All but the last return rows of their input with all its columns. An empty
-input gives an empty result.
+are trained and the benchmark is read. All but the last return rows of their input with all its columns, whatever
+their names. Texts are judged whole, and an empty input gives an empty result.
 """
 
 import argparse

@@ -1,7 +1,8 @@
 """Operators that turn raw text into training data for language models.
 
 Nothing else in the library depends on this package. Operators read only the columns that they name, so other
-columns never clash with theirs; where one keeps its input's columns, its docstring says so.
+columns never clash with theirs; where one keeps its input's columns, its docstring says so. Every text is
+processed whole, however long, and an empty table gives an empty result with the usual columns.
 """
 
 from quotemill.workspace import send_with_tasks

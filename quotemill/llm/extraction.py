@@ -103,7 +103,8 @@ class ContentModel:
         """The runs of text that are likelier content than not, in page order and joined by a space.
 
         Character references are decoded and white space is collapsed. Null, empty and textless pages give the
-        empty string, and no page is too long, too deep or too broken.
+        empty string, and no page is too long, too deep or too broken. Each row is judged alone, so repeated
+        pages give repeated texts. A run that is exactly as likely content as not is left out.
         """
 
         def extracted(pages: pa.Array) -> pa.Array:

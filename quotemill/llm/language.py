@@ -77,7 +77,8 @@ class LanguageModel:
         """A struct of the likeliest ``lang`` of the whole text and its probability as ``score``.
 
         A text that is null or has no letter is ``und`` with the score 0, as is every text for a model that has
-        learnt no language. A tie goes to the language that sorts first.
+        learnt no language. A tie goes to the language that sorts first. Every byte of a long text counts, and each
+        row is judged alone.
         """
 
         def identified(texts: pa.Array) -> pa.Array:

@@ -110,8 +110,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     Rows with the same ``group`` share a shard, and null is a group like any other. Groups are laid out in the
     order of that value, but those larger than an even share go first, where they cannot strand empty shards.
     Within a group rows follow ``order``; repeated rows get slots of their own. A null size, or one below 1, counts
-    as 1. With fewer groups than shards the last shards stay empty. The input's columns are kept, except those
-    named like the operator's own.
+    as 1. With fewer groups than shards the last shards stay empty, and no rows give no rows. The input's columns
+    are kept, except those named like the operator's own.
     """
     kept = [name for name in rows.columns if name not in (*_ADDED, *_OWN)]
     weight = F.greatest(size.cast("long"), F.lit(1))

@@ -140,7 +140,8 @@ def near_duplicate_groups(
 
     Links are followed through any number of steps. Null, empty and blank texts share the fingerprint zero and
     are linked like any others. Repeated rows are all returned. A row without an id links others, but cannot
-    name a component, so one that has only such rows has the id null.
+    name a component, so one that has only such rows has the id null. Long texts are hashed whole, other columns
+    are not read, and no documents give no rows.
     """
     prints = checkpoint(documents.select("doc_id", fingerprint_of(F.col("text"), shingle_words).alias("bits")))
     labels = connected_components(near_links(prints, radius, blocks, tile_size))

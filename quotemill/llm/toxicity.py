@@ -80,7 +80,10 @@ class ToxicityModel:
         return 0.5 + 0.5 * np.tanh((np.array(sums, float) + self.bias) / 2)
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic. A null or empty one gets that of a text with no evidence."""
+        """The probability that the whole text, however long, is toxic. Each row is judged alone.
+
+        A null or empty text gets the score of one with no evidence.
+        """
 
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = _WordWeights(self.weights)
@@ -239,5 +242,5 @@ def train_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below the threshold. Each row is judged alone."""
+    """The rows, with all their columns, whose ``text`` scores below the threshold. One exactly on it goes."""
     return documents.where(model.score(F.col("text")) < threshold)
