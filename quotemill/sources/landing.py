@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quotemill.schemas import PAYLOAD_COLUMNS
 from quotemill.sources.files import Files, own_attempt
-from quotemill.sources.table import WHOLE_TABLE, ParquetTable, PartitionKey
+from quotemill.sources.table import ParquetTable, PartitionKey
+from quotemill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +77,9 @@ def set_aside_cut_lines(spark: SparkSession, folder: str, process_dates: Sequenc
     """
     line = F.coalesce("unreadable_line", F.to_json(F.struct(*PAYLOAD_COLUMNS)))
     lines = _lines(spark, folder, process_dates).where(f"NOT ({_IS_PAYLOAD})")
-    table = cut_line_table(spark, folder)
-    cut = lines.select("process_date", F.input_file_name().alias("file"), line.alias("line"))
-    table.replace([WHOLE_TABLE] if process_dates is None else process_dates, cut)
-    if count := table.read(process_dates).count():
+    cut = checkpoint(lines.select("process_date", F.input_file_name().alias("file"), line.alias("line")))
+    if count := cut.count():
+        table = cut_line_table(spark, folder)
+        table.replace(table.partitions_of(cut), cut)
         log.warning("%d landed lines are no payload; they are kept in %s.", count, table.path)
     return count
