@@ -9,6 +9,8 @@ returned is the pair's true dot product.
 
 import itertools
 import logging
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,20 +65,20 @@ def _matches(seats: DataFrame, count: int, width: int) -> DataFrame:
     return tiles.applyInArrow(compare, "id string, neighbour string, similarity double")
 
 
-def _sides(vectors: pa.Array, tables: int) -> pa.Array:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    above = matrix @ np.random.default_rng(0).normal(size=(matrix.shape[1], tables * _HYPERPLANES)) > 0
-    return pa.array(list(above.reshape(len(vectors), tables, -1) @ (1 << np.arange(_HYPERPLANES))))
+def _with_codes(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
+    """Each vector once per ``table``, with its sides of that table's hyperplanes as the bits of a ``code``."""
+    for batch in batches:
+        matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+        for table in range(tables):
+            above = matrix @ np.random.default_rng(table).normal(size=(matrix.shape[1], _HYPERPLANES)) > 0
+            coded = batch.append_column("table", pa.array(np.full(len(batch), table)))
+            yield coded.append_column("code", pa.array(above @ (1 << np.arange(_HYPERPLANES))))
 
 
 def _first_seats(vectors: DataFrame, tables: int, run_length: int) -> DataFrame:
-    """Each table sorts the vectors by their sides and cuts them into even runs, however many are equal."""
-
-    def sides(values: pa.Array) -> pa.Array:
-        return _sides(values, tables)
-
-    codes = F.posexplode(F.arrow_udf(sides, "array<bigint>")("vector")).alias("table", "code")
-    coded = checkpoint(vectors.select("id", "vector", codes))
+    """Each table sorts the vectors by their codes and cuts them into even runs, however many are equal."""
+    columns = "id string, vector array<double>, table bigint, code bigint"
+    coded = checkpoint(vectors.mapInArrow(partial(_with_codes, tables=tables), columns))
     run = F.expr(f"(rank - 1) * ceil(group_size / {run_length}) div group_size")
     circle = run * tables + F.col("table")
     return with_rank(coded, ["table"], ["code", "id"]).withColumns({"circle": circle, "floor": F.lit(-2.0)})
