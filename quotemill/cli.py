@@ -160,7 +160,9 @@ def _sketch(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge each symbol's newest quotes into a table of current bars."""
     table = current_bars.current_bar_table(spark, args.table, args.buckets or stores.DEFAULT_BUCKETS)
-    current_bars.merge_quotes(table.create(), _payloads(spark, args)).groupBy("action").count().show()
+    current_bars.merge_quotes(table, _payloads(spark, args)).groupBy("action").count().show()
+    if args.compact:
+        table.compact()
 
 
 def _coverage(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +184,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = kind(spark, args.folder, args.buckets) if args.buckets else kind(spark, args.folder)
     job.run(stream_landed(spark, args.landing, args.batch_bytes), args.every)
     if args.compact:
+        # The stream itself only counts cut lines.
         set_aside_cut_lines(spark, args.landing)
         job.compact()
 
@@ -220,7 +223,7 @@ _OPTIONS = {
     "table-options": {"default": "", "help": "the end of CREATE TABLE, such as distribution and sort keys"},
     "units-per-character": {"type": int, "default": 1, "help": "4 if the database counts text in bytes"},
     "every": {"help": "keep running at this interval, such as '1 minute'; without it, catch up and end"},
-    "compact": {"action": "store_true", "help": "afterwards remove superseded rows and set aside cut lines"},
+    "compact": {"action": "store_true", "help": "afterwards remove superseded rows from the table"},
     "batch-bytes": {"type": int, "help": "bytes of landed files per batch"},
 }
 
@@ -240,7 +243,7 @@ _COMMANDS = {
     "expire": (_expire, "history", "keep"),
     "compact": (_compact, "history", "dates"),
     "sketch": (_sketch, "history table", "output"),
-    "merge": (_merge, "table", "landing data buckets"),
+    "merge": (_merge, "table", "landing data buckets compact"),
     "stream": (_stream, "landing folder", "data buckets every batch-bytes compact"),
     "query": (_query, "data", "output folder date"),
 }

@@ -1,17 +1,15 @@
 """A table with one current bar per symbol and month, into which the newest quotes are merged.
 
-A stored row names the last merge that brought its month, and what that merge did: ``inserted``, ``updated`` or
-``unchanged``. To any other merge the row is ``kept``.
+A merge appends only the bars that are new or differ, each as the next version of its month.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.plans.bars.months import month_bars
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.schemas import BAR, TYPED_BAR
+from quotemill.sources.merging import VersionedTable
 from quotemill.sources.stores import DEFAULT_BUCKETS
 from quotemill.sources.table import WHOLE_TABLE, ParquetTable, symbol_bucket
 from quotemill.workspace import checkpoint
@@ -19,43 +17,33 @@ from quotemill.workspace import checkpoint
 _KEY = ["symbol", "month"]
 
 
-def current_bar_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> ParquetTable:
-    columns = f"symbol string, month date, {TYPED_BAR}, action string, merge_id string"
-    return ParquetTable(spark, path, columns, [symbol_bucket(buckets)], _KEY)
+def current_bar_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> VersionedTable:
+    columns = f"symbol string, month date, {TYPED_BAR}, version int"
+    return VersionedTable(ParquetTable(spark, path, columns, [symbol_bucket(buckets)], _KEY), _KEY, ["version"])
 
 
-def initialise(table: ParquetTable, monthly_bars: DataFrame) -> None:
+def initialise(table: VersionedTable, monthly_bars: DataFrame) -> None:
     """Fill the table with the bar that counts for each symbol and month, in place of what it holds."""
-    unmerged = dict.fromkeys(["action", "merge_id"], F.lit(None).cast("string"))
-    table.replace([WHOLE_TABLE], month_bars(monthly_bars).withColumns(unmerged))
-
-
-def _merged(target: DataFrame, source: DataFrame, merge_id: str) -> DataFrame:
-    stored, arrived = F.col("stored"), F.col("arrived")
-    action = (
-        F.when(arrived.isNull(), F.col("action"))
-        .when(stored.isNull(), "inserted")
-        .when(stored == arrived, "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        target.select(*_KEY, F.struct(*BAR).alias("stored"), "action", "merge_id")
-        .join(source.select(*_KEY, F.struct(*BAR).alias("arrived")), _KEY, "full")
-        .withColumn("merge_id", F.when(arrived.isNull(), F.col("merge_id")).otherwise(merge_id))
-        .select(*_KEY, F.coalesce(arrived, stored).alias("bar"), action.alias("action"), "merge_id")
-        .select(*_KEY, "bar.*", "action", "merge_id")
-    )
+    table.stored.replace([WHOLE_TABLE], month_bars(monthly_bars).withColumn("version", F.lit(0)))
 
 
-def merge_quotes(table: ParquetTable, payloads: DataFrame) -> DataFrame:
+def merge_quotes(table: VersionedTable, payloads: DataFrame) -> DataFrame:
     """Upsert the bars of each symbol's newest usable payload, and return all bars with this merge's ``action``.
 
-    A new bar replaces the stored one entirely, nulls included, so merging the same payloads again changes
-    no bar. Nothing is deleted, and only the buckets of their symbols are read and rewritten.
+    That is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a month that the payloads lack. A new bar
+    replaces the stored one entirely, nulls included, so merging the same payloads again changes no file.
     """
-    merge_id = uuid.uuid4().hex
     source = checkpoint(bars.month_bars_of(verdicts.newest_usable(payloads, ["symbol"]), ["symbol"]))
-    if touched := table.partitions_of(source):
-        table.rewrite(touched, lambda target: _merged(target, source, merge_id))
-    action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
-    return table.read().withColumn("action", action).drop("merge_id")
+    rivals = table.read(table.stored.create().partitions_of(source))
+    stored = F.col("stored")
+    action = F.when(stored.isNull(), "inserted").when(stored == F.struct(*BAR), "unchanged").otherwise("updated")
+    compared = checkpoint(
+        source.join(rivals.select(*_KEY, F.struct(*BAR).alias("stored"), "version"), _KEY, "left")
+        .withColumns({"action": action, "version": F.coalesce(F.col("version") + 1, F.lit(0))})
+        .drop("stored")
+    )
+    changed = compared.where("action <> 'unchanged'")
+    if touched := table.stored.partitions_of(changed):
+        table.stored.append(changed, touched)
+    merged = table.read().drop("version").join(compared.select(*_KEY, "action"), _KEY, "left")
+    return merged.fillna({"action": "kept"})

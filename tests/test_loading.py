@@ -230,10 +230,12 @@ def test_merging_the_same_quotes_again_changes_no_bar(spark, landed, tmp_path):
     first = current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
     assert rows_of(first, "action", "close") == [("inserted", 100.0), ("kept", 2.0), ("updated", 125.0)]
 
-    merged = rows_of(first.drop("action"))
+    merged, files = rows_of(first.drop("action")), data_files(tmp_path)
     second = current_bars.merge_quotes(table, landed.where("symbol = 'AAA'"))
-    assert rows_of(second.drop("action")) == merged
+    assert rows_of(second.drop("action")) == merged and data_files(tmp_path) == files
     assert rows_of(second, "action") == [("kept",), ("unchanged",), ("unchanged",)]
 
     other = current_bars.merge_quotes(table, landed.where("symbol = 'CCC'"))
     assert rows_of(other.groupBy("action").count()) == [("inserted", 1), ("kept", 3)]
+    table.compact()
+    assert rows_of(table.stored.read(), "close") == [(2.0,), (7.0,), (100.0,), (125.0,)]
