@@ -5,14 +5,14 @@ code is split into m substrings, each with a table of its own. By the pigeonhole
 within t bits of the query's substring retrieves every code within m(t + 1) - 1 bits of its code. Those within
 the radius are ranked by their exact inner product.
 
-The radius is each query's own. A vector that beats the k-th best so far lies within a known angle of the query,
-and the differing bits at that angle are about binomial; the radius is their mean plus a margin. Spark splits the
-index into shards and the queries into blocks, and merges each shard's best.
+Spark splits the index into shards and the queries into blocks, and merges each shard's best. The radius is each
+query's own. A vector that beats a shard's share of the k best so far lies within a known angle of the query, and
+the differing bits at that angle are about binomial; the radius is their mean plus a margin.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from quotemill.llm.batches import binary_array, flat_bytes, ragged_range
 from quotemill.llm.sampling import bounded_sample
 from quotemill.workspace import checkpoint, local_table
 
-# A shard has about as many vectors as a table has buckets.
+# A full shard has about four vectors in each bucket of a table.
 SUBSTRING_BITS = 13
 SUBSTRINGS = 12
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
@@ -76,15 +76,13 @@ class SubstringTables:
 
     def rings(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Ever wider probes: the radius now covered in full, the rows first met, and their Hamming distances."""
-        unseen = np.ones(self._words.shape[1], bool)
+        seen = np.zeros(self._words.shape[1], bool)
         keys, words = code[:, None] + self._bases, np.ascontiguousarray(code).view(np.uint64)[:, None]
         for level, flips in enumerate(self._flips):
-            buckets = (keys ^ flips).ravel()
-            met = np.zeros_like(unseen)
-            met[self._rows[ragged_range(self._starts[buckets], self._sizes[buckets])]] = True
-            rows = np.flatnonzero(met & unseen)
-            unseen[rows] = False
-            distances = np.bitwise_count(self._words.take(rows, axis=1) ^ words).sum(axis=0)
+            buckets, before = (keys ^ flips).ravel(), seen.copy()
+            seen[self._rows.take(ragged_range(self._starts.take(buckets), self._sizes.take(buckets)))] = True
+            rows = np.flatnonzero(seen ^ before)
+            distances = np.bitwise_count(self._words.take(rows, axis=1) ^ words).sum(axis=0, dtype=np.uint8)
             yield SUBSTRINGS * (level + 1) - 1, rows, distances
 
 
@@ -96,7 +94,12 @@ def _radius(cosine: float, margin: float) -> float:
     return CODE_BITS * share + margin * np.sqrt(CODE_BITS * share * (1 - share)) + 1
 
 
-def _search(shard: pa.Table, queries: pa.Table, dimensions: int, k: int, margin: float) -> pa.Table:
+def _share_of_best(k: int, shards: int, margin: float) -> int:
+    """One more of the k best than a hash deals to one shard, with ``margin`` standard deviations."""
+    return min(k, 1 + math.ceil(k / shards + margin * math.sqrt(k / shards * (1 - 1 / shards))))
+
+
+def _search(shard: pa.Table, queries: pa.Table, dimensions: int, k: int, share: int, margin: float) -> pa.Table:
     def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         codes = flat_bytes(table["code"].combine_chunks())[0].view(np.uint16).reshape(-1, SUBSTRINGS)
         return table["vec_id"].to_numpy(), _matrix(table["embedding"], dimensions), codes
@@ -107,13 +110,15 @@ def _search(shard: pa.Table, queries: pa.Table, dimensions: int, k: int, margin:
     for query_id, query, code in zip(*unpacked(queries)):
         best, scores, radius, bound = ids[:0], np.zeros(0), CODE_BITS, np.linalg.norm(query) * longest
         for covered, rows, distances in tables.rings(code):
-            rows = rows[(distances <= radius) & (ids[rows] != query_id)]
-            best, scores = np.append(best, ids[rows]), np.append(scores, np.einsum("ij,j->i", vectors[rows], query))
+            rows = rows[distances <= radius]
+            rows = rows[ids[rows] != query_id]
+            products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+            best, scores = np.append(best, ids[rows]), np.append(scores, products)
             if len(best) >= k:
                 contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
                 kept = contenders[np.lexsort((best[contenders], -scores[contenders]))[:k]]
                 best, scores = best[kept], scores[kept]
-                radius = _radius(scores[-1] / bound, margin)
+                radius = _radius(scores[share - 1] / bound, margin)
             if covered >= radius:
                 break
         found.append((np.full(len(best), query_id), best, scores))
@@ -147,7 +152,7 @@ class MultiIndex:
     rows: DataFrame
 
     def search(
-        self, queries: DataFrame, k: int, margin: float = 2.0, shard_rows: int = 8192, block_rows: int = 512
+        self, queries: DataFrame, k: int, margin: float = 2.0, shard_rows: int = 32_768, block_rows: int = 512
     ) -> DataFrame:
         """For each query its ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product as ``score``.
 
@@ -167,7 +172,7 @@ class MultiIndex:
             return repeated.repartition(min(4 * shards * blocks, 100_000), "shard", "block").groupBy("shard", "block")
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search(shard, block, dimensions, k, margin)
+            return _search(shard, block, dimensions, k, _share_of_best(k, shards, margin), margin)
 
         dimensions = len(self.rotations)
         indexed = tiled(self.rows, "shard", shards, "block", blocks)
