@@ -2,9 +2,9 @@
 
 Vectors are only ever compared within circles of bounded size. The first circles are runs of vectors that lie on
 the same sides of random hyperplanes. After that, a circle is one vector with its best matches so far and those
-that it is a best match of, since a neighbour's neighbour is likely a neighbour. So the comparisons per vector and
-pass do not depend on the number of vectors, and nothing is sampled, collected or broadcast. Every similarity
-returned is the pair's true dot product.
+that it is a best match of, since a neighbour's neighbour is likely a neighbour. So the comparisons per vector grow
+only with the logarithm of their number, and nothing is sampled, collected or broadcast. Every similarity returned
+is the pair's true dot product.
 """
 
 import itertools
@@ -89,24 +89,32 @@ def _later_seats(vectors: DataFrame, graph: DataFrame, width: int) -> DataFrame:
     forward = graph.select(F.col("id").alias("hub"), F.col("neighbour").alias("id"), "fresh")
     backward = _best(graph, "neighbour", "id", width).select(F.col("neighbour").alias("hub"), "id", "fresh")
     circles = forward.union(backward).groupBy("hub").agg(F.collect_set("id").alias("ids"), F.max("fresh").alias("due"))
-    seats = circles.where("due").select(F.xxhash64("hub").alias("circle"), F.explode("ids").alias("id"))
+    numbered = circles.where("due").withColumn("circle", F.monotonically_increasing_id())
+    seats = numbered.select("circle", F.explode(F.array_append("ids", F.col("hub"))).alias("id"))
     floors = graph.where(F.col("rank") == width).select("id", F.col("similarity").alias("floor"))
     return spread_join(checkpoint(seats), vectors.join(floors, "id", "left").fillna({"floor": -2.0}), ["id"])
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, width: int = 24, tables: int = 4, run_length: int = 1024, settled: float = 0.02
+    vectors: DataFrame,
+    count: int,
+    width: int | None = None,
+    tables: int = 4,
+    run_length: int = 1024,
+    settled: float = 0.02,
 ) -> DataFrame:
     """For each row of ``id`` (text) and ``vector`` (unit length), ``count`` other ids, or all if fewer.
 
     The columns are ``id``, ``neighbour``, ``similarity`` and ``rank``. Each vector first meets ``tables`` runs of up
-    to ``run_length`` others, and keeps its ``width`` best matches while searching; more of either find more of the
-    true neighbours. Passes go on until one replaces at most the share ``settled`` of the result.
+    to ``run_length`` others, and keeps its ``width`` best matches while searching, by default two per doubling of
+    the vectors. More of either find more of the true neighbours. Passes go on until one replaces at most the share
+    ``settled`` of the result.
     """
-    if not count <= width < run_length // 2:
-        raise ValueError("The width must be at least the count, and less than half a run.")
+    if run_length <= 2 * count:
+        raise ValueError("A run must be longer than twice the count.")
     vectors = checkpoint(vectors.select("id", "vector"))
     total = vectors.count()
+    width = max(count, width or 2 * total.bit_length())
 
     def best_of(matches: DataFrame) -> DataFrame:
         distinct = matches.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"), F.min("fresh"))
