@@ -11,7 +11,7 @@ from quotemill.plans.payloads.verdicts import SNAPSHOT_KEY
 from quotemill.schemas import TYPED_SNAPSHOTS
 from quotemill.sources import stores
 from quotemill.sources.merging import VersionedTable, append_new
-from quotemill.sources.table import ParquetTable
+from quotemill.sources.table import WHOLE_TABLE, ParquetTable
 from quotemill.streaming.job import StreamJob
 from quotemill.workspace import checkpoint
 
@@ -47,7 +47,7 @@ class SnapshotRefresh(StreamJob):
             self.ledger.stored.append(winners.withColumn("load_id", load_id), touched)
 
     def _current_loads(self) -> DataFrame:
-        return broadcast_if_small(self.ledger.read().select(*_LOAD))
+        return broadcast_if_small(self.ledger.read([WHOLE_TABLE]).select(*_LOAD))
 
     def read(self) -> DataFrame:
         return self.table.read().join(self._current_loads(), _LOAD, "left_semi").drop("load_id")

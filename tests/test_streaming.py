@@ -101,6 +101,15 @@ def test_bars_of_a_load_that_stopped_before_the_ledger_never_count(spark, tmp_pa
     assert rows_of(job.read(), "close") == [(8.0,), (10.0,)]
 
 
+def test_a_refresh_that_has_seen_no_payload_is_empty(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = SnapshotRefresh(spark, str(tmp_path / "job"))
+    job.run(stream_landed(spark, str(tmp_path / "landing")))
+    assert job.read().isEmpty()
+    job.compact()
+    assert job.read().isEmpty()
+
+
 def test_a_running_job_picks_up_the_first_files_of_an_empty_landing_zone(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
