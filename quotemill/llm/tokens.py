@@ -11,17 +11,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from quotemill.llm.batches import binary_array, flat_bytes
+from quotemill.llm.batches import binary_array, flat_bytes, ragged_range
 
 SLICE_BYTES = 2 << 20
-_MAX_REMEMBERED_PARTS = 1_200_000
+_MAX_REMEMBERED_BYTES = 48 << 20
 _PARTS_PER_CALL = 500
 # A noncharacter, which lets one call of the tokenizer encode many parts and keep them apart.
 _SEPARATOR = "\ufdd0"
 _PROBE = "It's a probe,  with\ttabs.\nNew lines \n\n and É, e\u0301. İ, 12,345.6 x..., 'll \u00a0 名 at the end. "
+_PARTS = pa.schema({"slot": pa.uint32(), "part": pa.binary(), "ids": pa.binary()})
+_SLOTS = 1 << 21
+_BYTE_KEYS = np.random.default_rng(0).integers(_SLOTS, size=256)
 
 _BYTES = np.arange(256)
 _ASCII_LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z"))
@@ -58,6 +62,13 @@ def _cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _slots(parts: pa.Array) -> np.ndarray:
+    """A quick hash of each part. It only narrows the search; parts are still compared in full."""
+    data, borders = flat_bytes(parts)
+    places = ragged_range(np.ones(len(parts), np.int64), np.diff(borders))
+    return (np.add.reduceat(_BYTE_KEYS[data] * places, borders[:-1]) % _SLOTS).astype(np.uint32)
+
+
 class Encoder:
     """Encodes texts within one process. The strings of special tokens count as ordinary text.
 
@@ -71,7 +82,7 @@ class Encoder:
         self.id_limit = max(max(self._tokenizer.get_vocab().values()), end_id) + 1
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _PARTS.empty_table()
         by_parts, _ = self._by_parts(pa.array([_PROBE]))
         self._cuts_at_words = by_parts.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
@@ -93,18 +104,26 @@ class Encoder:
         borders = [0, *((ends - np.arange(len(ends))) * 4).tolist()]
         return [packed[start:end] for start, end in zip(borders, borders[1:])]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each part. Only those that are not remembered go to the tokenizer."""
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known = _PARTS.empty_table()
+        slots, wanted = _slots(distinct), np.zeros(_SLOTS, bool)
+        wanted[slots] = True
+        near = self._known.filter(wanted.take(self._known["slot"].to_numpy()))
+        places = pc.index_in(near["part"], value_set=distinct)
+        met, places = near["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), places)
+        parts = distinct.take(new)
+        ids = pa.array(self._together(parts.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._known = pa.concat_tables([self._known, pa.table([slots[new], parts, ids], schema=_PARTS)])
+        return pa.concat_arrays([*met.chunks, ids]).take(np.argsort(np.concatenate([places, new])))
+
     def _by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = flat_bytes(texts)
         cuts = _cuts(data, borders)
         parts = binary_array(data, cuts).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_REMEMBERED_PARTS:
-            self._known.clear()
-        packed = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._together([distinct[place] for place in new])):
-            packed[place] = self._known[distinct[place]] = ids
-        ids, id_borders = flat_bytes(pa.array(packed, pa.binary()).take(parts.indices))
+        ids, id_borders = flat_bytes(self._ids_of(parts.dictionary).take(parts.indices))
         return ids.view("<u4"), id_borders[np.searchsorted(cuts, borders)] // 4
 
     def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

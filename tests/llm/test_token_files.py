@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from quotemill.llm import files, queries
+from quotemill.llm import files, queries, tokens
 from quotemill.llm.elias_fano import EliasFano
 from quotemill.llm.token_files import TokenFile, read_token_files, write_token_files
 from quotemill.llm.tokens import Encoder, tokenizer_file
@@ -48,6 +48,14 @@ def test_encoding_by_parts_equals_encoding_whole(name, texts):
     assert found == [[*plain(name)(text), 2] for text in texts]
 
 
+def test_what_the_encoder_remembers_is_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 20_000)
+    for seed in range(12):
+        text = f"{prose(0)} {prose(seed).replace(' ', '') * 5}"
+        assert split(*encoder(BYTES).encode(pa.array([text]))) == [[*plain(BYTES)(text), 2]]
+        assert encoder(BYTES)._known.nbytes < 30_000
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a b": 1, "c": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Split("|", "removed")
