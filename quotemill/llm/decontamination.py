@@ -2,11 +2,10 @@
 
 1. Every word n-gram of an item is a seed. Documents are scanned for seeds behind a bit filter of bounded size,
    and the hits are joined to the items.
-2. Each seed's documents are counted over the whole corpus. A seed is rare if it is not much more common than
-   the median of its item's seeds that occur at all. Stock phrases so lead nowhere, while an item that leaked
-   into a third of the corpus keeps its seeds.
-3. A document with two rare seeds of an item is aligned with that item around them, word by word
-   (Smith and Waterman, 1981).
+2. A document with two seeds of an item is a candidate, however common they are: a count cannot tell a stock
+   phrase from an excerpt that leaked widely.
+3. The passages around the seeds are aligned with the item, word by word (Smith and Waterman, 1981). One that
+   holds too few of the item's words to reach the least score, as around a stock phrase, needs no alignment.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,8 +26,6 @@ from quotemill.operators.skew import broadcast_if_small, lookup_join, spread_joi
 from quotemill.workspace import checkpoint
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# A seed is rare while it is in at most this many times as many documents as the median seed of its item.
-RARITY = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_FILTER_BITS = 1 << 28
 _MATCHES = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
@@ -96,18 +93,15 @@ def _scan(batches: Iterator[pa.RecordBatch], bit_filter: Broadcast, seed_words:
 
 
 def _candidates(documents: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
-    """Per document and item the ``places`` of its rare seeds, if it has two or the item's only one."""
+    """Per document and item the ``places`` of its seeds, if it has two or the item's only one."""
     sizes = (F.size("seeds").alias("item_seeds"), F.explode("seeds").alias("seed"))
-    seeds = items.select("item", *sizes)
+    seeds = checkpoint(items.select("item", *sizes))
     bit_filter = documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds))
     scan = partial(_scan, bit_filter=bit_filter, seed_words=seed_words)
     hits = checkpoint(documents.mapInArrow(scan, "doc_id bigint, place bigint, seed bigint"))
-    counts = hits.groupBy("seed").agg(F.count_distinct("doc_id").alias("documents"))
-    median = F.percentile("documents", 0.5).over(Window.partitionBy("item"))
-    rated = checkpoint(seeds.join(counts, "seed").withColumn("rare", F.col("documents") <= RARITY * median))
-    rare_hits = lookup_join(hits, checkpoint(rated.where("rare").drop("documents", "rare")), ["seed"])
     return (
-        rare_hits.groupBy("doc_id", "item", "item_seeds")
+        lookup_join(hits, seeds, ["seed"])
+        .groupBy("doc_id", "item", "item_seeds")
         .agg(F.array_sort(F.collect_set("place")).alias("places"))
         .where(F.size("places") >= F.least("item_seeds", F.lit(2)))
         .drop("item_seeds")
@@ -120,9 +114,16 @@ def _passages(places: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
         yield max(0, int(run[0]) - reach), int(run[-1]) + reach
 
 
-def _best_match(item: np.ndarray, words: np.ndarray, places: np.ndarray) -> tuple[int, int, int]:
+def _ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: a match for each word of the item that the passage holds, and no edit."""
+    return MATCH * int(np.isin(item, passage).sum())
+
+
+def _best_match(item: np.ndarray, words: np.ndarray, places: np.ndarray, least: int) -> tuple[int, int, int]:
     best = (0, 0, 0)
     for start, stop in _passages(places, 2 * len(item)):
+        if _ceiling(item, words[start:stop]) < least:
+            continue
         score, end = smith_waterman(item, words[start:stop])
         if score > best[0]:
             _, length = smith_waterman(item[::-1], words[start : start + end][::-1])
@@ -130,25 +131,30 @@ def _best_match(item: np.ndarray, words: np.ndarray, places: np.ndarray) -> tupl
     return best
 
 
-def _align(batches: Iterator[pa.RecordBatch], full_words: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _align(
+    batches: Iterator[pa.RecordBatch], full_words: int, min_score: float, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matches = []
         for doc_id, text, candidates in zip(*batch.select(["doc_id", "text", "candidates"]).columns):
             words = _hashed(words_of(text.as_py())).view(np.int64)
             for candidate in candidates.as_py():
                 item = np.array(candidate["words"])
-                score, first, last = _best_match(item, words, np.array(candidate["places"]))
-                share = min(1.0, score / (MATCH * min(len(item), full_words)))
-                ids = {"doc_id": doc_id.as_py(), "item_id": candidate["item_id"]}
-                matches.append(ids | {"score": share, "first_word": first, "last_word": last})
+                full = MATCH * min(len(item), full_words)
+                score, first, last = _best_match(item, words, np.array(candidate["places"]), int(min_score * full))
+                if (share := min(1.0, score / full)) >= min_score:
+                    ids = {"doc_id": doc_id.as_py(), "item_id": candidate["item_id"]}
+                    matches.append(ids | {"score": share, "first_word": first, "last_word": last})
         yield pa.RecordBatch.from_pylist(matches, schema)
 
 
 def align_with_items(
-    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, full_words: int = 26
+    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, full_words: int = 26, min_score: float = 0.5
 ) -> DataFrame:
     """The best alignment of each seeded pair: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
 
+    Pairs below ``min_score`` are left out. What is found in one document does not depend on the others.
+
     The score is 1 for a verbatim copy of the item or of ``full_words`` of its words, and falls with every edit. By
     default 13 words in a row, the usual mark of a leak, give 0.5. Case and punctuation do not count, and texts are
     searched to their end. Null and empty texts, items with fewer than ``seed_words`` words and documents without an
@@ -168,7 +174,8 @@ def align_with_items(
         .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("candidates"))
     )
     suspects = documents.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
-    align = partial(_align, full_words=full_words, schema=to_arrow_schema(StructType.fromDDL(_MATCHES)))
+    schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
+    align = partial(_align, full_words=full_words, min_score=min_score, schema=schema)
     return suspects.join(per_document, "doc_id").mapInArrow(align, _MATCHES)
 
 
@@ -178,7 +185,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, min_score: float =
     ``item_id``, ``score``, ``first_word`` and ``last_word`` describe the alignment with the highest score, a tie
     going to the least item id. A document without one of at least ``min_score`` has the score 0 and nulls.
     """
-    matches = align_with_items(documents, benchmark).where(F.col("score") >= min_score)
+    matches = align_with_items(documents, benchmark, min_score=min_score)
     best = F.min(F.struct((-F.col("score")).alias("order"), "item_id", "score", "first_word", "last_word"))
     found = matches.groupBy("doc_id").agg(best.alias("best"), F.size(F.collect_set("item_id")).alias("items"))
     joined = documents.select("doc_id").join(broadcast_if_small(found), "doc_id", "left")
@@ -195,6 +202,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, min_score: float =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents, with all their columns, whose id has no alignment of at least ``min_score``."""
-    leaked = align_with_items(documents, benchmark).where(F.col("score") >= min_score).select("doc_id").distinct()
+    leaked = align_with_items(documents, benchmark, min_score=min_score).select("doc_id").distinct()
     leaked = broadcast_if_small(leaked.toDF("id"))
     return documents.join(leaked, documents["doc_id"] == leaked["id"], "left_anti")

@@ -26,6 +26,18 @@ def test_rows_at_once_equal_cell_by_cell(item, passage):
     assert score == table.max() == table[:, end].max()
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_no_alignment_exceeds_the_ceiling(item, passage):
+    item, passage = np.array(item), np.array(passage)
+    assert decontamination.smith_waterman(item, passage)[0] <= decontamination._ceiling(item, passage)
+
+
+def test_a_stock_phrase_costs_no_alignment(monkeypatch):
+    monkeypatch.setattr(decontamination, "smith_waterman", lambda *_: pytest.fail("aligned"))
+    item, words = np.arange(36), np.r_[100:150, 0:6, 200:280]
+    assert decontamination._best_match(item, words, np.arange(50, 54), least=26) == (0, 0, 0)
+
+
 def test_planted_copies_are_found_and_stock_phrases_are_not(spark, as_on_a_cluster):
     stock = "which of the following is true"
     item, hot = f"{stock} {prose('item', 30)}", prose("hot", 20)
@@ -50,6 +62,24 @@ def test_planted_copies_are_found_and_stock_phrases_are_not(spark, as_on_a_clust
     assert decontamination.align_with_items(documents, benchmark).where("doc_id >= 200").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("kept", "changed", "min_score", "points"),
+    [(18, (), 0.5, 36), (13, (), 0.5, 26), (18, (9,), 0.5, 33), (16, (4, 7, 10, 13), 0.3, 20)],
+)
+def test_an_excerpt_is_found_however_many_documents_share_it(spark, as_on_a_cluster, kept, changed, min_score, points):
+    # A made-up item, whole in one document and its start, verbatim or edited, in a hundred others.
+    item = prose("item", 36)
+    words = item.split()
+    excerpt = " ".join("other" if place in changed else word for place, word in enumerate(words[:kept]))
+    texts = {0: item, **dict.fromkeys(range(1, 101), excerpt), 101: " ".join(words[:7])}
+    rows = [(number, f"{prose(number, 50)} {text} {prose(number + 1000)}") for number, text in texts.items()]
+    documents, benchmark = frame(spark, rows, DOCUMENTS), frame(spark, [(1, item)], ITEMS)
+    found = decontamination.contamination(documents, benchmark, min_score).where("contaminated")
+    expected = [(0, 1.0, 50, 85), *((number, points / 52, 50, 49 + kept) for number in range(1, 101))]
+    assert sorted(rows_of(found, "doc_id", "score", "first_word", "last_word")) == expected
+    assert rows_of(decontamination.drop_contaminated(documents, benchmark, min_score), "doc_id") == [(101,)]
+
+
 def test_odd_documents_and_items(spark, odd_documents):
     ending = " ".join(prose(1, 30_000).split()[-25:])
     items = [(1, None), (2, ""), (3, "two words"), (None, ending), (5, prose(2)), (5, prose(2)), (6, prose(5))]
