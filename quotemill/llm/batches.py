@@ -32,3 +32,12 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` for every pair, end to end."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add the links ``a``, ``b`` to ``roots``, which names for each member the least one that it is connected to."""
+    while len(apart := np.flatnonzero(roots[a] != roots[b])):
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
