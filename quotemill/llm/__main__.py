@@ -19,6 +19,9 @@ QUERIES = (
     queries.balanced_shards,
     queries.archived_pages,
     queries.nearest_vectors,
+    queries.near_duplicate_vectors,
+    queries.vector_clusters,
+    queries.conversation_repairs,
 )
 
 

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import (
+    centroids,
+    conversations,
     decontamination,
+    embedding_dedup,
     extraction,
     language,
     multi_index,
@@ -124,3 +127,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of one label whose cosine is at least 0.93, and tell which one of each group to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the embeddings into 40 clusters, and tell how far each lies from its centroid."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return centroids.cluster_vectors(vectors, clusters=40, rounds=5, dimensions=64, scale=256, seed=2).described()
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation at the least cost, so that user and assistant speak by turns."""
+    return conversations.repair_conversations(read_table(spark, data_dir, "conversations"))
