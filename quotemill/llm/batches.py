@@ -7,11 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def slices_up_to(ends: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """The (offset, length) of runs of items with the given ``ends``. None exceeds ``size`` but for its first item."""
+    borders = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(ends)]
+    return ((start, end - start) for start, end in zip(borders, borders[1:]) if end > start)
+
+
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """The (offset, length) of consecutive runs of texts with about ``max_bytes`` each. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    borders = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(texts)]
-    return ((start, end - start) for start, end in zip(borders, borders[1:]) if end > start)
+    return slices_up_to(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64), max_bytes)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -24,6 +28,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, borders: np.ndarray) -> pa.Array:
     """The runs of ``data`` between ``borders`` as binary values, without a copy."""
+    if int(borders[-1]) * data.itemsize >= 1 << 31:
+        raise OverflowError("An array of binary values holds less than 2 GiB.")
     offsets = (borders * data.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 

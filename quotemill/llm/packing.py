@@ -47,14 +47,17 @@ def _cut(
             )
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, special_as_text: bool = False
+) -> DataFrame:
     """Encode every ``text``, append ``end_id`` and cut the ids into whole windows and one remainder.
 
     Per piece: ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens`` and ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is one piece with the end id. Every row is cut on its own,
-    also one with a repeated or null id.
+    also one with a repeated or null id. For ``special_as_text``, see :class:`Encoder`.
     """
-    cut = partial(_cut, get_encoder=worker_encoder(documents.sparkSession, tokenizer_path, end_id), capacity=capacity)
+    get_encoder = worker_encoder(documents.sparkSession, tokenizer_path, end_id, special_as_text)
+    cut = partial(_cut, get_encoder=get_encoder, capacity=capacity)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )
@@ -122,22 +125,23 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces of one length are placed in the order of ``doc_id`` and ``start``. All other columns are kept, and
     only their narrow keys are sorted. No pieces give no rows.
     """
-    carried = [name for name in pieces.columns if name not in ("sequence_id", "offset", "_row")]
-    pieces = store(pieces.select(*carried, F.monotonically_increasing_id().alias("_row")), "pieces")
+    # Longer than any of the caller's names, so it is none of them.
+    row = "row".rjust(max(map(len, pieces.columns)) + 1, "_")
+    pieces = store(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
     histogram = dict(pieces.groupBy("length").count().head(capacity + 1))
     # The plan's size depends on the capacity alone: each pattern uses up a length or halves its stock.
     runs = local_table(pieces.sparkSession, list(_runs(plan_windows(histogram, capacity))), _RUNS)
-    ranked = with_rank(pieces.select("length", "doc_id", "start", "_row"), ["length"], ["doc_id", "start", "_row"])
+    ranked = with_rank(pieces.select("length", "doc_id", "start", row), ["length"], ["doc_id", "start", row])
     places = (
         ranked.join(F.broadcast(runs), "length")
         .where("rank BETWEEN first_rank AND last_rank")
         .selectExpr(
-            "_row",
+            row,
             "first_window + (rank - first_rank) div per_window AS sequence_id",
             "base + (rank - first_rank) % per_window * length AS offset",
         )
     )
-    return pieces.join(broadcast_if_small(places), "_row").drop("_row")
+    return pieces.join(broadcast_if_small(places), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:

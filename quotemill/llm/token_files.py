@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import files
-from quotemill.llm.batches import binary_array, text_slices
+from quotemill.llm.batches import binary_array, slices_up_to, text_slices
 from quotemill.llm.elias_fano import EliasFano
 from quotemill.llm.tokens import SLICE_BYTES, Encoder, worker_encoder
 from quotemill.operators.ordering import with_running_total
@@ -31,7 +31,7 @@ _MAGIC = b"EFIDS001"
 # Bytes of the ids, the boundaries and the document ids; the first document id; bytes per id; the magic.
 _FOOTER = "<QIIqB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
-_DOCUMENTS_PER_READ = 512
+_IDS_PER_READ = 1 << 20
 
 
 class _FileWriter:
@@ -102,20 +102,25 @@ def _write(
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 26
+    documents: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    file_tokens: int = 1 << 26,
+    special_as_text: bool = False,
 ) -> None:
     """Encode every ``text``, append ``end_id`` and write the ids to a new folder in the order of ``doc_id``.
 
     A null or empty text is the end id alone, and a long one is never cut. Rows with the same id are all
     written, ordered by their text, and null ids come first. No documents give a manifest without files.
-    A file is closed once it holds ``file_tokens`` ids.
+    A file is closed once it holds ``file_tokens`` ids. For ``special_as_text``, see :class:`Encoder`.
     """
     ordered = (
         documents.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    get_encoder = worker_encoder(documents.sparkSession, tokenizer_path, end_id)
+    get_encoder = worker_encoder(documents.sparkSession, tokenizer_path, end_id, special_as_text)
     write = partial(_write, folder=folder, get_encoder=get_encoder, file_tokens=file_tokens)
     reports = checkpoint(ordered.mapInArrow(write, "file string, documents bigint, tokens bigint"))
     placed = with_running_total(reports, ["file"], "tokens")
@@ -127,12 +132,11 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
         with files.open_file(folder, entry["file"]) as source:
             file = TokenFile(source)
             doc_ids = file.doc_ids()
-            for start in range(0, len(file), _DOCUMENTS_PER_READ):
-                stop = min(start + _DOCUMENTS_PER_READ, len(file))
-                ids, borders = file.read(start, stop)
+            for start, count in slices_up_to(file.borders.select_run(1, len(file) + 1), _IDS_PER_READ):
+                ids, borders = file.read(start, start + count)
                 yield pa.record_batch(
                     {
-                        "doc_id": doc_ids[start:stop],
+                        "doc_id": doc_ids.slice(start, count),
                         "start": entry["start"] + borders[:-1],
                         "n_tokens": np.diff(borders),
                         "ids": binary_array(ids.astype("<u4"), borders - borders[0]),

@@ -6,6 +6,7 @@ tokenizer would cut them anyway, each distinct part is encoded once, and the ids
 
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -38,19 +39,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _load(definition: str) -> Tokenizer:
+def _load(definition: str, special_as_text: bool) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer
 
 
-def _cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, borders: np.ndarray, visible_bytes: np.ndarray) -> np.ndarray:
     """Places before a word's space, between a word and its stop or comma, and after a lone line break."""
-    visible = _VISIBLE[data]
+    visible = visible_bytes[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
     cut[1:-1] |= _ASCII_LETTER[data[:-1]] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
@@ -70,14 +71,21 @@ def _slots(parts: pa.Array) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts within one process. The strings of special tokens count as ordinary text.
+    """Encodes texts within one process.
+
+    The string of a special token gives that token, as in the library. With ``special_as_text`` it is encoded like
+    any other text, so that no document can pass itself off as two.
 
     A tokenizer that does not cut a probe text at the assumed places is given whole texts instead of parts.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = _load(definition)
-        self._definition = definition
+    def __init__(self, definition: str, end_id: int, special_as_text: bool = False):
+        self._load = partial(_load, definition, special_as_text)
+        self._tokenizer = self._load()
+        # A special token ends the text around it, so white space beside one is not the start or end of a word.
+        self._visible = _VISIBLE.copy()
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            self._visible[[token.content.encode()[0], token.content.encode()[-1]]] = False
         self._end_id = end_id
         self.id_limit = max(max(self._tokenizer.get_vocab().values()), end_id) + 1
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
@@ -87,7 +95,7 @@ class Encoder:
         self._cuts_at_words = by_parts.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def _singly(self, texts: Sequence[str]) -> list[bytes]:
-        tokenizer = _load(self._definition) if any(_SEPARATOR in text for text in texts) else self._tokenizer
+        tokenizer = self._load() if any(_SEPARATOR in text for text in texts) else self._tokenizer
         return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
 
     def _together(self, parts: Sequence[bytes]) -> list[bytes]:
@@ -121,7 +129,7 @@ class Encoder:
 
     def _by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, borders = flat_bytes(texts)
-        cuts = _cuts(data, borders)
+        cuts = _cuts(data, borders, self._visible)
         parts = binary_array(data, cuts).dictionary_encode()
         ids, id_borders = flat_bytes(self._ids_of(parts.dictionary).take(parts.indices))
         return ids.view("<u4"), id_borders[np.searchsorted(cuts, borders)] // 4
@@ -139,7 +147,9 @@ class Encoder:
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
 
 
-def worker_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:
+def worker_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int, special_as_text: bool = False
+) -> Callable[[], Encoder]:
     """A function that gives a task the encoder of its Python worker. Executors need not have the file.
 
     A worker keeps a broadcast value from task to task, and with it the encoder and the parts that it knows.
@@ -149,7 +159,7 @@ def worker_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
     def encoder() -> Encoder:
         kept = shared.value
         if "encoder" not in kept:
-            kept["encoder"] = Encoder(kept["definition"], end_id)
+            kept["encoder"] = Encoder(kept["definition"], end_id, special_as_text)
         return kept["encoder"]
 
     return encoder

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -35,7 +35,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _DICTIONARY_BYTES = 112_640
 _SAMPLED_RECORD_BYTES = 16_384
-_RECORDS_PER_BATCH = 256
+_BYTES_PER_BATCH = 4 << 20
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -183,13 +183,25 @@ def _records(source: pa.NativeFile) -> Iterator[dict]:
         yield _parsed(fields, stream.read(int(fields["content-length"]) + 4)[:-4])
 
 
+def _in_batches(records: Iterator[dict]) -> Iterator[list[dict]]:
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        # The rest of a record takes about a kilobyte in memory.
+        size += 1024 + len(record["url"]) + len(record["payload"] or b"")
+        if size >= _BYTES_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    yield batch
+
+
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         found = 0
         with files.open_file(folder, entry["file"]) as source:
-            for records in batched(_records(source), _RECORDS_PER_BATCH):
+            for records in _in_batches(_records(source)):
                 found += len(records)
-                yield pa.RecordBatch.from_pylist(list(records), _RECORDS)
+                yield pa.RecordBatch.from_pylist(records, _RECORDS)
         if found != entry["records"]:
             raise ValueError(f"{entry['file']} has {found} of its {entry['records']} records.")
 

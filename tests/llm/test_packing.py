@@ -1,5 +1,6 @@
 """Minimum bin slack against enumeration, and packed sequences against the plain tokenizer."""
 
+import zlib
 from collections import Counter
 from itertools import product
 
@@ -74,10 +75,19 @@ def test_padding_spares_powers_of_two(spark):
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == [[5, 5], [6, 6, 6, 9, 9, 9, 9, 9]]
 
 
+def test_placing_keeps_columns_of_any_name(spark):
+    pieces = frame(spark, [(1, 0, 3, "a", "b")], "doc_id long, start long, length long, _row string, ____row string")
+    assert tuple(packing.place_pieces(pieces, 8).first()) == (1, 0, 3, "a", "b", 0, 0)
+
+
 def test_no_documents(no_documents):
     assert packing.place_pieces(packing.cut_into_pieces(no_documents, tokenizer_file(BYTES), 1, 8), 8).isEmpty()
 
 
 def test_the_sample_has_little_padding(spark, sample_dir):
-    lengths = sequence_lengths(queries.packed_pieces(spark, sample_dir).collect(), 2048)
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    ids = {row.doc_id: np.array([*plain(BYTES)(row.text), 1], "<u4") for row in documents}
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
+    lengths = sequence_lengths(pieces, 2048)
     assert lengths.total() / (2048 * len(lengths)) > 0.995

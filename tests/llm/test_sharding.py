@@ -1,6 +1,7 @@
 """The minimax partition against a search over all cuts."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
@@ -65,3 +66,6 @@ def test_the_sample(spark, sample_dir):
     shards = by_shard(queries.balanced_shards(spark, sample_dir).collect(), "text_crc32")
     sizes = [sum(row["size"] for row in shards[number]) for number in range(24)]
     assert max(sizes) < 1.2 * min(sizes)
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+    expected = {(row.doc_id, len(row.text.encode()) + 8, zlib.crc32(row.text.encode())) for row in documents}
+    assert {(row.doc_id, row["size"], row.text_crc32) for rows in shards.values() for row in rows} == expected

@@ -11,12 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from quotemill.llm import files, queries, tokens
+from quotemill.llm import files, packing, queries, token_files, tokens
+from quotemill.llm.batches import binary_array
 from quotemill.llm.elias_fano import EliasFano
 from quotemill.llm.token_files import TokenFile, read_token_files, write_token_files
 from quotemill.llm.tokens import Encoder, tokenizer_file
 from tests.llm.conftest import DOCUMENTS, ODD_ROWS, prose
-from tests.support import frame
+from tests.support import frame, rows_of
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -24,7 +25,6 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 @cache
 def plain(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -37,7 +37,7 @@ def split(ids, borders):
     return [ids[start:end].tolist() for start, end in zip(borders, borders[1:])]
 
 
-FRAGMENTS = [*" .,\n\t\r'aZs1_$É\xa0\x85\x1c 　̸́İΣ名", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" .,\n\t\r'aZs1_$É\xa0\x85\x1c 　̸́İΣ名", "  ", "'ll", "the", "<|endoftext|>", "<|", ">"]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
@@ -109,6 +109,29 @@ def test_random_access_and_the_leftovers_of_a_lost_task(spark, tmp_path):
         assert TokenFile(source).read(17, 18)[0].tolist() == [*plain(WORDS)(rows[17][1]), 2]
 
 
+def test_special_tokens_get_the_ids_of_the_library_unless_asked_otherwise(spark, tmp_path):
+    text = "a  <|endoftext|>\n b<|ENDOFTEXT|>, <|startoftext|> c"
+    documents = frame(spark, [(1, text)], DOCUMENTS)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    for query, name, end_id in [(queries.token_boundaries, WORDS, 2), (queries.packed_pieces, BYTES, 1)]:
+        ids = np.array([*plain(name)(text), end_id], "<u4")
+        assert rows_of(query(spark, str(tmp_path)), "ids_crc32") == [(zlib.crc32(ids),)]
+    (special,) = plain(BYTES)("<|endoftext|>")
+    escaped = packing.cut_into_pieces(documents, tokenizer_file(BYTES), 1, 2048, special_as_text=True).first()
+    assert special in ids and special not in np.frombuffer(escaped.ids, "<u4")
+
+
+def test_a_read_is_bounded_by_its_ids(spark, tmp_path, monkeypatch):
+    documents = frame(spark, [(number, "word " * 99) for number in range(50)], DOCUMENTS)
+    write_token_files(documents, str(tmp_path), tokenizer_file(WORDS), 2)
+    monkeypatch.setattr(token_files, "_IDS_PER_READ", 300)
+    manifest = files.read_manifest(spark, str(tmp_path)).toArrow().to_batches()
+    sizes = list(map(len, token_files._read(manifest, str(tmp_path))))
+    assert (max(sizes), sum(sizes)) == (3, 50)
+    with pytest.raises(OverflowError):
+        binary_array(np.zeros(1, "<u4"), np.array([0, 1 << 29]))
+
+
 def test_the_sample(spark, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [np.array([*plain(WORDS)(text), 2], "<u4") for text in texts]

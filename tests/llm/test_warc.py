@@ -78,3 +78,8 @@ def test_a_file_cut_short_is_an_error(spark, tmp_path):
 
 def test_the_sample(spark, sample_dir):
     assert_matches_sql(queries.archived_pages(spark, sample_dir), sql.ARCHIVED_PAGES, sample_dir)
+
+
+def test_a_read_is_bounded_by_its_bytes():
+    records = [{"url": "u", "payload": b"x" * (3 << 20)}] * 5 + [{"url": "u", "payload": None}] * 10
+    assert list(map(len, warc._in_batches(iter(records)))) == [2, 2, 11]
