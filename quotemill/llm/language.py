@@ -2,27 +2,29 @@
 
 A text is lower-cased and cut into windows of bytes, which run through the network side by side. Every byte gets
 a probability for each language from what precedes and follows it in its window, and a document's probabilities
-are the mean over all its bytes.
+are the mean over all its bytes. A filter also asks how familiar the text's spelling is in the language chosen.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm import adam, gru
 from quotemill.llm.batches import flat_bytes, ragged_range, text_slices
 from quotemill.llm.sampling import bounded_sample
+from quotemill.llm.spelling import Spelling
+from quotemill.workspace import checkpoint
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 _WINDOWS_PER_CALL = 512
 _WINDOWS_PER_STEP = 96
-_EXCERPT_CHARACTERS = 256
 
 
 def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -47,6 +49,7 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 class LanguageModel:
     languages: tuple[str, ...]
     parameters: gru.Parameters
+    spelling: Spelling
 
     def position_probabilities(self, text: str) -> np.ndarray:
         """For each byte of the lower-cased text, the probability of each of the ``languages``."""
@@ -73,6 +76,12 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=1))
         return pa.StructArray.from_arrays([names, pa.array(pooled.max(axis=1))], ["lang", "score"])
 
+    def familiarity(self, texts: pa.Array, languages: np.ndarray) -> np.ndarray:
+        """How typical each whole text's spelling is of the language with the given number: about 1, or down to 0."""
+        runs = (slice(start, start + length) for start, length in text_slices(texts, 1 << 18))
+        found = (self.spelling.familiarity(*flat_bytes(pc.utf8_lower(texts[run])), languages[run]) for run in runs)
+        return np.concatenate([np.zeros(0), *found])
+
     def identify(self, text: Column) -> Column:
         """A struct of the likeliest ``lang`` of the whole text and its probability as ``score``.
 
@@ -87,27 +96,49 @@ class LanguageModel:
         return F.arrow_udf(identified, "lang string, score double")(text)
 
 
+def _drawn_windows(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """For each text its ``draws`` windows, from places all over it. A short text has fewer that differ."""
+    for batch in batches:
+        drawn = []
+        for key, text, draws in zip(batch["key"].to_pylist(), batch["text"], batch["draws"].to_pylist()):
+            data = np.frombuffer(pc.utf8_lower(text).as_buffer(), np.uint8)
+            room, rng = max(0, len(data) - WINDOW_BYTES), np.random.default_rng([seed, key % 2**64])
+            places = rng.integers(room + 1, size=(min(draws, 1 + room // 16), 1)) + np.arange(WINDOW_BYTES)
+            symbols = np.where(places < len(data), data.take(places, mode="clip"), np.uint16(gru.PAD))
+            drawn.append(symbols.tobytes())
+        yield batch.select(["key", "lang"]).append_column("windows", pa.array(drawn, pa.binary()))
+
+
+def _training_windows(documents: DataFrame, max_documents: int, windows: int, seed: int) -> pa.Table:
+    """About so many ``windows``, shared evenly among the languages and among each one's sampled documents."""
+    usable = documents.where(F.col("text").rlike(r"\p{L}"))
+    keyed = usable.select(F.xxhash64("doc_id", "text").alias("key"), F.col("lang").cast("string"), "text")
+    sample = checkpoint(bounded_sample(keyed.drop("text"), "key", max_documents, by=F.col("lang")).distinct())
+    share = windows / max(1, sample.select("lang").distinct().count())
+    sample = sample.select("key", "lang", F.ceil(share / F.count("*").over(Window.partitionBy("lang"))).alias("draws"))
+    texts = keyed.join(F.broadcast(sample), ["key", "lang"])
+    drawn = texts.mapInArrow(partial(_drawn_windows, seed=seed), "key bigint, lang string, windows binary")
+    return drawn.distinct().toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
+
+
 def train_language_model(
     documents: DataFrame, max_documents: int = 8000, hidden: int = 12, steps: int = 300, seed: int = 0
 ) -> LanguageModel:
     """Fit the network to the ``text`` and ``lang`` of at most ``max_documents``, shared evenly among languages.
 
-    Each gives an excerpt of 256 characters from a place chosen by a hash. Rows with a null language or without
-    a letter are not learnt from. More languages than a handful want more ``hidden`` units and ``steps``.
+    Each step learns from windows that are drawn from anywhere in those texts. Rows with a null language or without
+    a letter are not learnt from. There can be as many languages as ``max_documents``, and more are an error; more
+    than a handful want more ``hidden`` units and ``steps``.
     """
-    usable = documents.select("doc_id", "lang", "text").where(F.col("text").rlike(r"\p{L}"))
-    room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), room).cast("int") + 1
-    excerpt = F.substring("text", start, _EXCERPT_CHARACTERS)
-    sample = bounded_sample(usable.withColumn("text", excerpt), "doc_id", max_documents, by=F.col("lang")).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
-    languages, labels = np.unique(sample["lang"].cast(pa.string()).to_pylist(), return_inverse=True)
-    rng = np.random.default_rng(seed)
+    sample = _training_windows(documents, max_documents, steps * _WINDOWS_PER_STEP, seed)
+    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
+    data, borders = flat_bytes(sample["windows"].combine_chunks())
+    symbols = data.view(np.uint16).reshape(-1, WINDOW_BYTES).T.astype(np.intp)
+    labels = np.repeat(labels, np.diff(borders) // (2 * WINDOW_BYTES))
+    rng, spelling = np.random.default_rng(seed), Spelling.learn(symbols, labels)
     parameters = gru.initial_parameters(hidden, len(languages), rng)
     if not len(sample):
-        return LanguageModel((), parameters)
-    symbols, owners = (np.concatenate(parts, axis=-1) for parts in zip(*_windows(sample["text"].combine_chunks())))
-    labels = labels[owners]
+        return LanguageModel((), parameters, spelling)
     chances = 1 / np.bincount(labels)[labels] / len(languages)
     batches = iter(rng.choice(len(labels), (steps, _WINDOWS_PER_STEP), p=chances))
 
@@ -118,14 +149,24 @@ def train_language_model(
         shown = np.where(np.arange(WINDOW_BYTES)[:, None] < lengths, symbols[:, chosen], gru.PAD)
         return gru.loss_and_gradients(current, shown, labels[chosen])[1]
 
-    return LanguageModel(tuple(languages.tolist()), adam.minimise(parameters, gradients_at, steps, rate=0.04))
+    return LanguageModel(tuple(languages.tolist()), adam.minimise(parameters, gradients_at, steps, rate=0.04), spelling)
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` is in one of the model's languages with ``min_score``.
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.65
+) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` is in one of the model's languages.
 
-    Null texts and those without a letter go. A model that has learnt no language rejects only these.
+    That takes a probability of ``min_score`` and a :meth:`LanguageModel.familiarity` of ``min_familiarity``; a text
+    exactly on a mark stays. Null texts and those without a letter go. A model that has learnt no language rejects
+    only these.
     """
+
+    def known(texts: pa.Array) -> pa.Array:
+        pooled = model.probabilities(texts)
+        familiar = model.familiarity(texts, pooled.argmax(axis=1)) >= min_familiarity
+        return pa.array(_has_letter(texts) & (pooled.max(axis=1) >= min_score) & familiar)
+
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(model.identify(F.col("text"))["score"] >= max(min_score, 1e-9))
+    return documents.where(F.arrow_udf(known, "boolean")("text"))

@@ -3,23 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 1000
+from quotemill.workspace import local_table
+
 _TICKETS = 1 << 40
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int, by: Column | None = None) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of ``key``, with the ``weight`` in rows that each stands for.
 
-    Each value of ``by`` gets an equal share of the limit, and one with fewer rows than that is taken whole.
-    Rows are thinned out at the scan, so that little more than the sample leaves the tasks.
+    Each value of ``by`` gets an equal share of the limit, and one with fewer rows than that is taken whole. More
+    values than ``limit`` are an error. Rows are thinned out at the scan, so that little more than the sample leaves
+    the tasks.
     """
-    name = F.lit("") if by is None else by.cast("string")
-    sizes = rows.where(name.isNotNull()).groupBy(name).count().head(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"A sample can have at most {MAX_CLASSES} classes.")
-    share = max(1, limit // max(1, len(sizes)))
-    weights = F.create_map(*(F.lit(part) for value, count in sizes for part in (value, max(1.0, count / share))))
-    weighted = rows.withColumn("weight", F.try_element_at(weights.cast("map<string, double>"), name))
+    if by is None:
+        weighted = rows.withColumn("weight", F.lit(max(1.0, rows.count() / limit)))
+    else:
+        name = by.cast("string")
+        sizes = rows.where(name.isNotNull()).groupBy(name).count().head(limit + 1)
+        if len(sizes) > limit:
+            raise ValueError(f"A sample of {limit} rows cannot show more than {limit} classes; allow a larger one.")
+        share = limit // max(1, len(sizes))
+        weights = [{"_class": value, "weight": max(1.0, count / share)} for value, count in sizes]
+        lookup = F.broadcast(local_table(rows.sparkSession, weights, "_class string, weight double"))
+        weighted = rows.drop("weight").join(lookup, name == F.col("_class")).drop("_class")
     # Twice the share is drawn and then cut to size, so that chance never leaves the sample short.
     ticket = F.pmod(F.xxhash64(key), F.lit(_TICKETS)) * F.col("weight")
     return weighted.where(ticket < 2 * _TICKETS).orderBy(ticket, key).limit(limit)

@@ -1,5 +1,7 @@
 """The recurrent network against finite differences, and language identification on held-out documents."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,12 +47,65 @@ def test_every_position_is_labelled_and_the_whole_text_is_pooled(model):
     np.testing.assert_allclose(pooled[1], labelled.mean(axis=0), atol=1e-5)
 
 
+def test_the_network_equals_the_textbook_equations(model):
+    def states(side, symbols):
+        state = np.zeros(12)
+        for symbol in symbols:
+            given, fed_back = model.parameters["table"][side, :, symbol], state @ model.parameters["recurrent"][side]
+            reset, update = 1 / (1 + np.exp(-given[:2] - fed_back[:2]))
+            yield (state := (1 - update) * state + update * np.tanh(given[2] + reset * fed_back[2]))
+
+    text, expected = prose(5, 20).upper() + prose(6, 10).translate(TO_GREEK), []
+    for start in range(0, len(data := text.lower().encode()), 64):
+        window = [*data[start : start + 64], *[gru.PAD] * 64][:64]
+        both = np.hstack([list(states(0, window)), list(states(1, window[::-1]))[::-1]])
+        odds = np.exp(both @ np.vstack(model.parameters["output"]) + model.parameters["bias"].T)
+        expected += (odds / odds.sum(axis=1, keepdims=True))[: len(data) - start].tolist()
+    np.testing.assert_allclose(model.position_probabilities(text), expected, atol=1e-5)
+    np.testing.assert_allclose(model.probabilities(pa.array([text]))[0], np.mean(expected, axis=0), atol=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, parameters={name: 0 * value for name, value in model.parameters.items()})
+    assert tuple(spark.range(1).select(undecided.identify(F.lit("word"))).first()[0]) == ("greek", 0.5)
+
+
+def test_every_part_of_a_long_text_is_learnt_from(spark):
+    parts = {"one": ["abc ", "def ", "ghi "], "two": ["jkl ", "mno ", "pqr "]}
+    rows = [(n, "".join(part * 5000 for part in parts[name]), name) for n, name in enumerate(parts)]
+    model = language.train_language_model(frame(spark, rows, f"{DOCUMENTS}, lang string"), steps=30)
+    texts = pa.array([part * 10 for own in parts.values() for part in own])
+    assert model.probabilities(texts).round().argmax(axis=1).tolist() == [0, 0, 0, 1, 1, 1]
+
+
+def test_the_sample_alone_bounds_the_languages(spark):
+    documents = frame(spark, [(n, prose(n, 5), f"l{n}") for n in range(1001)], f"{DOCUMENTS}, lang string")
+    assert len(language.train_language_model(documents, steps=1).languages) == 1001
+    with pytest.raises(ValueError, match="1000 classes"):
+        language.train_language_model(documents, max_documents=1000)
+
+
+def test_other_languages_and_junk_are_dropped_and_held_out_documents_stay(spark, sample_dir):
+    # The same made-up sentence in Arabic, Finnish, Chinese and Russian.
+    foreign = [
+        "الطقس اليوم جميل جدا ونحن نريد أن نذهب إلى الحديقة مع الأطفال بعد الغداء.",
+        "Tänään on kaunis päivä, ja me haluamme mennä lasten kanssa puistoon lounaan jälkeen.",
+        "今天天气很好，我们想在午饭后带孩子们去公园。",
+        "Сегодня прекрасная погода, и мы хотим пойти с детьми в парк после обеда.",
+    ]
+    model = queries.language_model(spark, sample_dir)
+    assert language.drop_unidentified(frame(spark, list(enumerate([*foreign, "x" * 500])), DOCUMENTS), model).isEmpty()
+    held_out = spark.read.parquet(f"{sample_dir}/documents.parquet").where("crc32(string(doc_id)) % 3 = 1")
+    assert language.drop_unidentified(held_out, model).count() >= 0.99 * held_out.count()
+
+
 def test_odd_documents(model, odd_documents):
     found = {row[0]: tuple(row[1]) for row in odd_documents.select("text", model.identify(F.col("text"))).collect()}
     assert found[None] == found[""] == found[" \t\n "] == ("und", 0.0)
     assert found[prose(1, 30_000)][0] == "latin" and all(0 <= score <= 1 for _, score in found.values())
     kept = language.drop_unidentified(odd_documents, model)
-    assert kept.columns == odd_documents.columns and kept.count() == len(ODD_ROWS) - 3
+    assert kept.columns == odd_documents.columns and {row.doc_id for row in kept.collect()} == {2**62, 12, 13, 14, None}
+    assert language.drop_unidentified(odd_documents, model, min_familiarity=0).count() == len(ODD_ROWS) - 3
 
 
 def test_nothing_to_learn_from(odd_documents, no_documents):
