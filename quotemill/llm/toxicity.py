@@ -8,7 +8,7 @@ change of the logit is added to the loss.
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -40,11 +40,12 @@ _BEGINNINGS = range(3, 9)
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # A text counts as at least this long, so that one word cannot outweigh everything in a very short one.
 _MIN_WORDS = 120
-# The G statistic that one feature in about 2,000 reaches by chance.
-_MIN_EVIDENCE = 12.0
 # As evidence for choosing a feature, one text's repeats count only this often.
 _MAX_COUNTED_REPEATS = 3
 _MAX_REMEMBERED_WORDS = 500_000
+# A row of the loss is a text with its label, or has this mark and is the change of a sentence under a swap.
+_SWAP = -1
+_ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
 
 
 def _features(word: str) -> list[str]:
@@ -115,7 +116,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["feature", "label", "count"])
 
 
-def _telling_features(examples: DataFrame, limit: int) -> list[str]:
+def _telling_features(examples: DataFrame, min_evidence: float) -> list[str]:
     """The features that toxic texts have more often than chance allows, by the G statistic."""
     counts = examples.mapInArrow(_occurrences, "feature string, label bigint, count bigint")
     sums = F.expr("sum(count * label) AS toxic"), F.expr("sum(count * (1 - label)) AS clean")
@@ -129,65 +130,80 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * chance))
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
-    telling = table.where((toxic > (toxic + clean) * share) & (evidence >= _MIN_EVIDENCE))
-    return [row["feature"] for row in telling.orderBy(evidence.desc(), "feature").head(limit)]
+    telling = table.where((toxic > (toxic + clean) * share) & (evidence >= min_evidence))
+    return sorted(telling.select("feature").toArrow()["feature"].to_pylist())
 
 
-def _vector(words: Iterable[str], columns: dict[str, int]) -> np.ndarray:
-    vector = np.zeros(len(columns), np.float32)
+def _counts(words: Iterable[str], columns: dict[str, int]) -> Counter:
+    counts = Counter()
     for word, count in Counter(words).items():
         for feature in columns.keys() & _features(word):
-            vector[columns[feature]] += count
-    return vector
+            counts[columns[feature]] += count
+    return counts
 
 
-def _encoded(
+def _packed(values: dict[int, float]) -> bytes:
+    return np.array(sorted(entry for entry in values.items() if entry[1]), _ENTRY).tobytes()
+
+
+def _loss_rows(
     batches: Iterator[pa.RecordBatch], columns: dict[str, int], families: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's features, and how often its counterfactual sentences change them in which way."""
-    for batch in batches:
-        vectors, changes = [], []
-        for text in (value.as_py() for value in batch["text"]):
-            words = words_of(text)
-            vectors.append(_vector(words, columns) * np.float32(_scale(len(words))))
-            swapped = (_vector(new, columns) - _vector(old, columns) for old, new in counterfactuals(text, families))
-            changes.append(Counter(change.tobytes() for change in swapped))
-        yield pa.record_batch(
-            {
-                "label": batch["label"],
-                "weight": batch["weight"],
-                "vector": pa.array([vector.tobytes() for vector in vectors], pa.binary()),
-                "changes": pa.array([list(c.items()) for c in changes], pa.map_(pa.binary(), pa.int64())),
-            }
-        )
-
-
-def _swap_moments(encoded: DataFrame, features: int) -> np.ndarray:
-    """The matrix M for which w'Mw sums, over the texts, the mean squared change of the logit under their swaps."""
-    swaps = F.expr("aggregate(map_values(changes), 0L, (total, times) -> total + times) AS swaps")
-    shares = encoded.select(F.explode("changes"), swaps).groupBy("key").agg(F.expr("sum(value / swaps)"))
-    moments = np.zeros((features, features))
-    # Swaps only exchange identity terms, so the same few changes recur throughout the sample.
-    for change, share in sorted(shares.collect()):
-        change = np.frombuffer(change, np.float32)
-        used = np.flatnonzero(change)
-        moments[np.ix_(used, used)] += share * np.outer(change[used], change[used])
-    return moments
-
-
-def _fit(vectors: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Newton's method for the weighted logistic loss plus the quadratic ``penalty``. The last entry is the bias."""
-    design = np.column_stack([vectors, np.ones(len(vectors))])
+    """Each text's non-zero features, and each way in which its swaps change them, weighted by its share of those."""
+    for batch in filter(len, batches):
+        rows = []
+        for text, label, weight in zip(batch["text"], batch["label"].to_pylist(), batch["weight"].to_pylist()):
+            words, changes = words_of(text.as_py()), Counter()
+            scaled = {column: count * _scale(len(words)) for column, count in _counts(words, columns).items()}
+            rows.append((label, weight, _packed(scaled | {len(columns): 1.0})))
+            for old, new in counterfactuals(text.as_py(), families):
+                change = _counts(new, columns)
+                change.subtract(_counts(old, columns))
+                changes[_packed(change)] += 1
+            rows += [(_SWAP, times / changes.total(), change) for change, times in changes.items() if change]
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["label", "weight", "entries"])
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Nearly the x with ``times(x) = target``, by conjugate gradients that the matrix's ``diagonal`` conditions."""
+    found, rest = np.zeros(len(target)), target.copy()
+    direction = rest / diagonal
+    size = start = rest @ direction
+    while size > 1e-3 * start:
+        image = times(direction)
+        length = size / (direction @ image)
+        found += length * direction
+        rest -= length * image
+        size, before = rest @ (rest / diagonal), size
+        direction = rest / diagonal + size / before * direction
+    return found
+
+
+def _fit(rows: Sequence[tuple[int, float, bytes]], fairness: float, ridges: np.ndarray) -> np.ndarray:
+    """Newton's method on sparse rows, for the logistic loss of the texts plus the squares of the swaps' changes."""
+    labels, weights, packed = zip(*rows)
+    labels, weights, entries = np.array(labels), np.array(weights), np.frombuffer(b"".join(packed), _ENTRY)
+    row = np.repeat(np.arange(len(rows)), [len(own) // _ENTRY.itemsize for own in packed])
+    column, value, swap = entries["column"].astype(np.intp), entries["value"].astype(float), labels == _SWAP
+
+    def logits(theta: np.ndarray) -> np.ndarray:
+        return np.bincount(row, value * theta[column], len(rows))
+
+    def gathered(per_row: np.ndarray, values: np.ndarray = value) -> np.ndarray:
+        return np.bincount(column, values * per_row[row], len(ridges))
 
     def loss(theta: np.ndarray) -> float:
-        return weights @ np.logaddexp(0, (1 - 2 * labels) * (design @ theta)) + theta @ penalty @ theta / 2
+        at = logits(theta)
+        losses = np.where(swap, fairness * at * at, np.logaddexp(0, (1 - 2 * labels) * at))
+        return weights @ losses + ridges @ (theta * theta) / 2
 
-    theta = np.zeros(design.shape[1])
+    theta = np.zeros(len(ridges))
     while True:
-        predicted = 0.5 + 0.5 * np.tanh(design @ theta / 2)
-        gradient = design.T @ (weights * (predicted - labels)) + penalty @ theta
-        rooted = design * np.sqrt(weights * predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(rooted.T @ rooted + penalty, gradient)
+        at = logits(theta)
+        predicted = 0.5 + 0.5 * np.tanh(at / 2)
+        gradient = gathered(weights * np.where(swap, 2 * fairness * at, predicted - labels)) + ridges * theta
+        bends = weights * np.where(swap, 2 * fairness, predicted * (1 - predicted))
+        step = _solve(lambda x: gathered(bends * logits(x)) + ridges * x, gathered(bends, value**2) + ridges, gradient)
         if gradient @ step < 1e-6:
             return theta
         while loss(theta - step) > loss(theta):
@@ -201,7 +217,7 @@ def train_toxicity(
     fairness: float = 100.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 8000,
-    max_features: int = 512,
+    min_evidence: float = 12.0,
     ridge: float = 0.05,
 ) -> ToxicityModel:
     """Fit the classifier to at most ``max_examples`` whole texts, half of them toxic where there are as many.
@@ -210,34 +226,28 @@ def train_toxicity(
     is toxic. ``fairness`` weighs the mean squared change of the logit under a swap against the loss of one text
     that names a group. Without examples of both classes every text gets the same score, below a half unless all
     examples are toxic.
+
+    The model has every feature that leans towards the toxic texts with a G statistic of ``min_evidence``, however
+    many those are. One in about 2,000 reaches the default by chance.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS label"))
     known = checkpoint(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
     sample = checkpoint(bounded_sample(known, "doc_id", max_examples, by=F.col("label")))
+    classes = sorted(sample.groupBy("weight").count().collect())
+    mean_weight = sum(weight * count for weight, count in classes) / max(1, sum(count for _, count in classes))
+    sample = sample.withColumn("weight", F.col("weight") / mean_weight)
     joined = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = checkpoint(
         joined.repartition("doc_id").dropDuplicates(["doc_id"]).select("text", F.col("label").cast("int"), "weight")
     )
-    columns = {feature: column for column, feature in enumerate(_telling_features(examples, max_features))}
-    encoded = checkpoint(
-        examples.mapInArrow(
-            partial(_encoded, columns=columns, families=identity_terms),
-            "label int, weight double, vector binary, changes map<binary, bigint>",
-        )
-    )
-    table = encoded.drop("changes").toArrow().sort_by([("label", "ascending"), ("vector", "ascending")])
-    vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float32).reshape(len(table), len(columns))
-    weights = table["weight"].to_numpy()
-
-    penalty = np.diag([*[ridge] * len(columns), 0.01])
-    penalty[:-1, :-1] += 2 * fairness * _swap_moments(encoded, len(columns))
+    columns = {feature: column for column, feature in enumerate(_telling_features(examples, min_evidence))}
+    encode = partial(_loss_rows, columns=columns, families=identity_terms)
+    encoded = examples.mapInArrow(encode, "label bigint, weight double, entries binary")
+    distinct = sorted(encoded.groupBy(*encoded.columns).count().collect())
+    rows = [(label, weight * count, entries) for label, weight, entries, count in distinct]
     # One empty text that is not toxic is always among the examples, which settles the case of no labels.
-    theta = _fit(
-        np.vstack([vectors, np.zeros(len(columns))]),
-        np.append(table["label"].to_numpy(), 0),
-        np.append(weights / (weights.mean() if len(weights) else 1), 0.5),
-        penalty,
-    )
+    rows.append((0, 0.5, _packed({len(columns): 1.0})))
+    theta = _fit(rows, fairness, np.array([*[ridge] * len(columns), 0.01]))
     return ToxicityModel(dict(zip(columns, theta[:-1].tolist())), float(theta[-1]))
 
 

@@ -1,5 +1,7 @@
 """The toxicity classifier on held-out rows, and on neutral mentions of groups."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,43 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(biased):
     assert fair[0] < 0.1 and abs(fair[0] - fair[1]) < 0.01 and fair[2] > 0.9
 
 
+def test_the_fit_minimises_the_stated_loss_and_scores_follow_the_weights(biased):
+    model = toxicity.train_toxicity(biased, biased, fairness=0.02, identity_terms=[("gay", "straight")])
+
+    def features(text):
+        words = [word + " " for word in text.replace(".", "").split()]
+        return [*(sum(word.startswith(feature) for word in words) for feature in model.weights), 1]
+
+    texts, labels = zip(*rows_of(biased, "text", "toxic"))
+    design, signs = np.array(list(map(features, texts))), 2 * np.array(labels) - 1
+    swap = np.subtract(features("gay"), features("straight"))
+
+    def loss(theta):
+        fit = np.log1p(np.exp(-signs * (design @ theta))).sum() + 0.5 * np.log1p(np.exp(theta[-1]))
+        return fit + 0.02 * 400 * (swap @ theta) ** 2 + (0.05 * theta[:-1] @ theta[:-1] + 0.01 * theta[-1] ** 2) / 2
+
+    theta = np.array([*model.weights.values(), model.bias])
+    assert all(loss(theta + step * axis) > loss(theta) for axis in np.eye(len(theta)) for step in (-0.01, 0.01))
+    np.testing.assert_allclose(model.scores(texts), 1 / (1 + np.exp(-design @ theta)))
+
+
+def test_two_thousand_insults_are_all_learnt(spark):
+    # The insults are made-up words.
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("jqvwxyz", k=9)) for _ in range(2000)]
+    shuffled = rng.sample(insults * 20, 40_000)
+    rows = [(n, " ".join([prose(n % 50, 10), *shuffled[n::2000]]), 1) for n in range(2000)]
+    rows += [(-n, prose(n % 50, 30), 0) for n in range(1, 2001)]
+    labelled = frame(spark, rows, f"{DOCUMENTS}, toxic int")
+    model = toxicity.train_toxicity(labelled, labelled)
+    assert model.scores(f"{prose(1, 10)}{f' {insult}' * 20}" for insult in insults).min() > 0.5
+    assert model.scores(prose(n) for n in range(100, 200)).max() < 0.5
+
+
+def test_a_score_exactly_on_the_threshold_goes(odd_documents):
+    assert toxicity.drop_toxic(odd_documents, toxicity.ToxicityModel({}, 0.0)).isEmpty()
+
+
 def test_counterfactuals_swap_within_a_family_and_only_in_their_sentence():
     pairs = list(toxicity.counterfactuals("Nothing here. A Cat and a dog!", [("cat", "dog", "owl")]))
     assert [" ".join(new) for _, new in pairs] == ["a dog and a owl", "a owl and a cat"]
