@@ -1,11 +1,12 @@
 """Finding test items in training documents, also where they were edited: seed, then align.
 
-1. Every word n-gram of an item is a seed. Documents are scanned for seeds behind a bit filter of bounded size,
-   and the hits are joined to the items.
-2. A document with two seeds of an item is a candidate, however common they are: a count cannot tell a stock
-   phrase from an excerpt that leaked widely.
-3. The passages around the seeds are aligned with the item, word by word (Smith and Waterman, 1981). One that
-   holds too few of the item's words to reach the least score, as around a stock phrase, needs no alignment.
+1. An item's seeds are its rare word n-grams, some of which skip a word, so that dense edits still leave a few. Rarity
+   is measured in the benchmark alone: a seed must belong to few items, and its words must seldom meet by chance. So
+   a stock phrase nominates nothing, while an excerpt does however many documents it has leaked into.
+2. Documents are scanned for seeds behind a bit filter of bounded size, and the hits are joined to the items. One seed
+   makes a candidate.
+3. The passages around the seeds are aligned with the item, word by word (Smith and Waterman, 1981). The words of a
+   stock phrase earn next to nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,50 +27,98 @@ from quotemill.operators.skew import broadcast_if_small, lookup_join, spread_joi
 from quotemill.workspace import checkpoint
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# The places of a seed's words. Shapes with as many words hash alike, so a word left out or put in still matches.
+SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 1, 2, 3, 4, 5))
+# What all stock phrases of an item earn together, at most.
+_STOCK_POINTS = 4 * MATCH
+# A rare seed's chance at any one place, times the words in the benchmark. This keeps the chance hits per word of a
+# document from growing with the benchmark.
+_MAX_CHANCE = 1e-4
+# Only so many words are told apart by their frequency, and a small benchmark is taken for part of a text this long.
+_COUNTED_WORDS, _ASSUMED_WORDS = 1 << 16, 4096
+_ITEMS_PER_ROW = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_FILTER_BITS = 1 << 28
+_GRAMS = "item bigint, shape bigint, place bigint, seed bigint, chance double"
 _MATCHES = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
 
 def _hashed(words: Sequence[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, words)), np.uint64, len(words)).view(np.int64)
 
 
-def _ngrams(words: np.ndarray, width: int) -> np.ndarray:
-    count = max(0, len(words) - width + 1)
+def _ngrams(words: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    count = max(0, len(words) - shape[-1])
     grams = np.zeros(count, np.uint64)
-    for place in range(width):
-        grams = grams * _MIXER + words[place : place + count]
+    for place in shape:
+        grams *= _MIXER
+        grams += words[place : place + count].view(np.uint64)
     return grams.view(np.int64)
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
+def smith_waterman(item: np.ndarray, passage: np.ndarray, points: np.ndarray | float = MATCH) -> tuple[float, int]:
     """The score of the best local alignment, and the place after its end in ``passage``.
 
-    With a linear gap cost, the dependence of a cell on its left neighbour is a running maximum, so a whole row
-    is computed at once.
+    ``points`` is what a match of each of the item's words earns. With a linear gap cost, the dependence of a cell on
+    its left neighbour is a running maximum, so a whole row is computed at once.
     """
-    slope = -GAP * np.arange(len(passage) + 1)
-    row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
-    for word in item:
-        row[1:] = np.maximum(row[:-1] + np.where(passage == word, MATCH, MISMATCH), row[1:] + GAP).clip(0)
+    slope = -GAP * np.arange(len(passage) + 1.0)
+    row, best, end = np.zeros(len(passage) + 1), 0, 0
+    for word, earned in zip(item, np.broadcast_to(points, len(item))):
+        row[1:] = np.maximum(np.maximum(row[:-1] + np.where(passage == word, earned, MISMATCH), row[1:] + GAP), 0)
         row = np.maximum.accumulate(row + slope) - slope
         if row[place := row.argmax()] > best:
-            best, end = int(row[place]), int(place)
+            best, end = float(row[place]), int(place)
     return best, end
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch], seed_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = [_hashed(words_of(text)) for text in batch["text"].to_pylist()]
-        seeds = [np.unique(_ngrams(item, seed_words)) for item in words]
-        lists = [pa.array(column, pa.list_(pa.int64())) for column in ([item.view(np.int64) for item in words], seeds)]
-        yield pa.record_batch([batch["item_id"], *lists], ["item_id", "words", "seeds"])
+def word_points(words: int, stock: Sequence[int]) -> np.ndarray:
+    """What each word of an item earns, given the places at which three words of a stock phrase start."""
+    points = np.full(words, float(MATCH))
+    if len(covered := np.unique(np.add.outer(stock, SHAPES[0]))):
+        # A power of two keeps every sum exact.
+        points[covered] = min(MATCH / 4, 2 ** np.floor(np.log2(_STOCK_POINTS / len(covered))))
+    return points
+
+
+def _item_words(texts: pa.Array) -> pa.Array:
+    return pa.array([_hashed(words_of(text)) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+
+def _item_grams(batches: Iterator[pa.RecordBatch], shares: dict[int, float], least: float) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        grams = []
+        for item, words in zip(batch["item"].to_pylist(), batch["words"].to_pylist()):
+            chances = np.array([shares.get(word, least) for word in words])
+            for number, shape in enumerate(SHAPES):
+                places = np.arange(len(seeds := _ngrams(np.array(words, np.int64), shape)))
+                chance = chances[np.add.outer(places, shape)].prod(axis=1)
+                grams.append((np.full(len(seeds), item), np.full(len(seeds), number), places, seeds, chance))
+        yield pa.record_batch(list(map(np.concatenate, zip(*grams))), ["item", "shape", "place", "seed", "chance"])
+
+
+def _seeded_items(benchmark: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct items with their ``words`` and the places of their ``stock`` phrases, and their rare seeds."""
+    words = F.arrow_udf(_item_words, "array<bigint>")("text").alias("words")
+    items = benchmark.select("item_id", words).groupBy("words").agg(F.min("item_id").cast("long").alias("item_id"))
+    items = checkpoint(items.withColumn("item", F.monotonically_increasing_id()))
+    total = _ASSUMED_WORDS + (items.agg(F.sum(F.size("words"))).first()[0] or 0)
+    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
+    shares = {word: count / total for word, count in counts.orderBy(F.desc("count"), "word").head(_COUNTED_WORDS)}
+    described = partial(_item_grams, shares=shares, least=min(shares.values(), default=0.0))
+    grams = checkpoint(items.mapInArrow(described, _GRAMS))
+    shared = grams.groupBy("seed").agg(F.count_distinct("item").alias("shared")).where(F.col("shared") > max_items)
+    grams = lookup_join(grams, checkpoint(shared), ["seed"], "left")
+    stock = grams.where("shape = 0 AND shared IS NOT NULL").groupBy("item").agg(F.collect_list("place").alias("stock"))
+    rare = grams.where(F.col("shared").isNull() & (F.col("chance") <= _MAX_CHANCE / total)).select("item", "seed")
+    # Every item keeps its rarest n-gram even if that is not rare, so a whole copy of it is always found.
+    rarest = grams.groupBy("item").agg(F.min(F.struct("shared", "chance", "seed"))["seed"])
+    return checkpoint(items.join(stock, "item", "left")), checkpoint(rare.union(rarest).distinct())
 
 
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
     """A bit for each seed among at most 2^28. The more seeds share them, the more is left to the join."""
-    bits = min(_MAX_FILTER_BITS, 1 << (4096 * max(1, seeds.count())).bit_length())
+    bits = min(_MAX_FILTER_BITS, 1 << (1024 * max(1, seeds.count())).bit_length())
     place = F.col("seed").bitwiseAND(bits - 1)
     lanes = seeds.groupBy(F.shiftright(place, 6).alias("lane")).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))"))
     lane, value = (column.to_numpy() for column in lanes.toArrow().columns)
@@ -78,34 +127,27 @@ def _bit_filter(seeds: DataFrame) -> np.ndarray:
     return packed
 
 
-def _scan(batches: Iterator[pa.RecordBatch], bit_filter: Broadcast, seed_words: int) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], bit_filter: Broadcast) -> Iterator[pa.RecordBatch]:
     packed = bit_filter.value
-    for rows in (batch.slice(*run) for batch in batches for run in text_slices(batch["text"], 4 << 20)):
-        owners, places, seeds = [], [], []
-        for owner, text in enumerate(rows["text"].to_pylist()):
-            grams = _ngrams(_hashed(words_of(text)), seed_words)
-            found = np.flatnonzero(packed[grams >> 6 & len(packed) - 1] >> (grams & 63) & 1)
-            owners.append(np.full(len(found), owner))
-            places.append(found)
-            seeds.append(grams[found])
-        columns = [rows["doc_id"].take(np.concatenate(owners)), np.concatenate(places), np.concatenate(seeds)]
-        yield pa.record_batch(columns, ["doc_id", "place", "seed"])
-
-
-def _candidates(documents: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
-    """Per document and item the ``places`` of its seeds, if it has two or the item's only one."""
-    sizes = (F.size("seeds").alias("item_seeds"), F.explode("seeds").alias("seed"))
-    seeds = checkpoint(items.select("item", *sizes))
-    bit_filter = documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds))
-    scan = partial(_scan, bit_filter=bit_filter, seed_words=seed_words)
+    for rows in (batch.slice(*run) for batch in batches for run in text_slices(batch["text"], 1 << 18)):
+        texts = [_hashed(words_of(text)) for text in rows["text"].to_pylist()]
+        words, starts, hits = np.concatenate(texts), np.cumsum([0, *map(len, texts)]), []
+        for shape in SHAPES:
+            grams = _ngrams(words, shape)
+            found = np.flatnonzero(packed.take(grams >> 6 & len(packed) - 1) >> (grams & 63) & 1)
+            owners = np.searchsorted(starts, found, "right") - 1
+            whole = found + shape[-1] < starts[owners + 1]
+            hits.append((owners[whole], (found - starts[owners])[whole], grams[found[whole]]))
+        owners, places, seeds = map(np.concatenate, zip(*hits))
+        yield pa.record_batch([rows["doc_id"].take(owners), places, seeds], ["doc_id", "place", "seed"])
+
+
+def _candidates(documents: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per document and item the ``places`` of the item's seeds."""
+    scan = partial(_scan, bit_filter=documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds)))
     hits = checkpoint(documents.mapInArrow(scan, "doc_id bigint, place bigint, seed bigint"))
-    return (
-        lookup_join(hits, seeds, ["seed"])
-        .groupBy("doc_id", "item", "item_seeds")
-        .agg(F.array_sort(F.collect_set("place")).alias("places"))
-        .where(F.size("places") >= F.least("item_seeds", F.lit(2)))
-        .drop("item_seeds")
-    )
+    places = F.array_sort(F.collect_set("place")).alias("places")
+    return lookup_join(hits, seeds, ["seed"]).groupBy("doc_id", "item").agg(places)
 
 
 def _passages(places: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
@@ -114,68 +156,77 @@ def _passages(places: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
         yield max(0, int(run[0]) - reach), int(run[-1]) + reach
 
 
-def _ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+def _ceiling(item: np.ndarray, passage: np.ndarray, points: np.ndarray | float = MATCH) -> float:
     """A score that no alignment exceeds: a match for each word of the item that the passage holds, and no edit."""
-    return MATCH * int(np.isin(item, passage).sum())
+    return (points * np.isin(item, passage)).sum()
 
 
-def _best_match(item: np.ndarray, words: np.ndarray, places: np.ndarray, least: int) -> tuple[int, int, int]:
+def _best_match(
+    item: np.ndarray, points: np.ndarray, words: np.ndarray, places: np.ndarray, least: float
+) -> tuple[float, int, int]:
     best = (0, 0, 0)
     for start, stop in _passages(places, 2 * len(item)):
-        if _ceiling(item, words[start:stop]) < least:
+        if _ceiling(item, words[start:stop], points) < least:
             continue
-        score, end = smith_waterman(item, words[start:stop])
-        if score > best[0]:
-            _, length = smith_waterman(item[::-1], words[start : start + end][::-1])
+        score, end = smith_waterman(item, words[start:stop], points)
+        if score > best[0] and score >= least:
+            _, length = smith_waterman(item[::-1], words[start : start + end][::-1], points[::-1])
             best = score, start + end - length, start + end - 1
     return best
 
 
 def _align(
-    batches: Iterator[pa.RecordBatch], full_words: int, min_score: float, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], min_words: int, full_words: int, min_score: float, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matches = []
         for doc_id, text, candidates in zip(*batch.select(["doc_id", "text", "candidates"]).columns):
-            words = _hashed(words_of(text.as_py())).view(np.int64)
+            words = _hashed(words_of(text.as_py()))
             for candidate in candidates.as_py():
                 item = np.array(candidate["words"])
-                full = MATCH * min(len(item), full_words)
-                score, first, last = _best_match(item, words, np.array(candidate["places"]), int(min_score * full))
-                if (share := min(1.0, score / full)) >= min_score:
+                points = word_points(len(item), candidate["stock"] or [])
+                full = min(points.sum(), MATCH * full_words)
+                least = max(min_score * full, min(full, MATCH * min_words))
+                score, first, last = _best_match(item, points, words, np.array(candidate["places"]), least)
+                if score:
                     ids = {"doc_id": doc_id.as_py(), "item_id": candidate["item_id"]}
-                    matches.append(ids | {"score": share, "first_word": first, "last_word": last})
+                    matches.append(ids | {"score": min(1.0, score / full), "first_word": first, "last_word": last})
         yield pa.RecordBatch.from_pylist(matches, schema)
 
 
 def align_with_items(
-    documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, full_words: int = 26, min_score: float = 0.5
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_score: float = 0.5,
+    min_words: int = 10,
+    full_words: int = 26,
+    max_items: int = 8,
 ) -> DataFrame:
     """The best alignment of each seeded pair: ``doc_id``, ``item_id``, ``score``, ``first_word``, ``last_word``.
 
-    Pairs below ``min_score`` are left out. What is found in one document does not depend on the others.
-
     The score is 1 for a verbatim copy of the item or of ``full_words`` of its words, and falls with every edit. By
-    default 13 words in a row, the usual mark of a leak, give 0.5. Case and punctuation do not count, and texts are
-    searched to their end. Null and empty texts, items with fewer than ``seed_words`` words and documents without an
-    id match nothing. Items with the same words count as the one with the least id, and rows with the same
-    ``doc_id`` are each aligned. An empty table on either side gives no rows.
+    default 13 words in a row, the usual mark of a leak, give 0.5. Pairs below ``min_score`` are left out, and so are
+    those that earn less than ``min_words`` in a row would. A shorter item must therefore be there whole: with one
+    word changed it is another question. A phrase in more than ``max_items`` items is a stock phrase. What is found in
+    one document does not depend on the others.
+
+    Case and punctuation do not count, and texts are searched to their end. Null and empty texts, items with fewer
+    than three words and documents without an id match nothing. Items with the same words count as the one with the
+    least id, and rows with the same ``doc_id`` are each aligned. An empty table on either side gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    hashed = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        partial(_item_seeds, seed_words=seed_words), "item_id bigint, words array<bigint>, seeds array<bigint>"
-    )
-    items = hashed.groupBy("words", "seeds").agg(F.min("item_id").alias("item_id"))
-    items = checkpoint(items.withColumn("item", F.monotonically_increasing_id()))
-    candidates = checkpoint(_candidates(documents, items, seed_words))
+    items, seeds = _seeded_items(benchmark, max_items)
+    # A document that holds much of the benchmark meets its items in several rows, so that none grows without bound.
+    part = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item")) / _ITEMS_PER_ROW)
+    candidates = checkpoint(_candidates(documents, seeds).withColumn("part", part))
     per_document = (
-        spread_join(candidates, items.drop("seeds"), ["item"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("candidates"))
+        spread_join(candidates, items, ["item"])
+        .groupBy("doc_id", "part")
+        .agg(F.collect_list(F.struct("item_id", "words", "stock", "places")).alias("candidates"))
     )
     suspects = documents.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
     schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
-    align = partial(_align, full_words=full_words, min_score=min_score, schema=schema)
+    align = partial(_align, min_words=min_words, full_words=full_words, min_score=min_score, schema=schema)
     return suspects.join(per_document, "doc_id").mapInArrow(align, _MATCHES)
 
 

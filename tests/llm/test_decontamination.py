@@ -1,5 +1,6 @@
 """Alignment against the textbook recurrence, and the search against planted items."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -35,7 +36,7 @@ def test_no_alignment_exceeds_the_ceiling(item, passage):
 def test_a_stock_phrase_costs_no_alignment(monkeypatch):
     monkeypatch.setattr(decontamination, "smith_waterman", lambda *_: pytest.fail("aligned"))
     item, words = np.arange(36), np.r_[100:150, 0:6, 200:280]
-    assert decontamination._best_match(item, words, np.arange(50, 54), least=26) == (0, 0, 0)
+    assert decontamination._best_match(item, np.full(36, 2), words, np.arange(50, 54), least=26) == (0, 0, 0)
 
 
 def test_planted_copies_are_found_and_stock_phrases_are_not(spark, as_on_a_cluster):
@@ -80,6 +81,63 @@ def test_an_excerpt_is_found_however_many_documents_share_it(spark, as_on_a_clus
     assert rows_of(decontamination.drop_contaminated(documents, benchmark, min_score), "doc_id") == [(101,)]
 
 
+def flagged(spark, texts, items):
+    documents, benchmark = frame(spark, list(enumerate(texts)), DOCUMENTS), frame(spark, list(enumerate(items)), ITEMS)
+    found = decontamination.contamination(documents, benchmark).where("contaminated")
+    return rows_of(found, "doc_id", "item_id", "items")
+
+
+def test_densely_edited_copies_are_found(spark):
+    words = prose("item", 36).split()
+    one_seed = [word if place < 3 or place % 2 == 0 or place % 8 == 7 else "other" for place, word in enumerate(words)]
+    every_third = [word if place % 3 else "other" for place, word in enumerate(words)]
+    texts = [f"{prose(1)} {' '.join(edited)} {prose(2)}" for edited in (one_seed, every_third)]
+    assert flagged(spark, texts, [" ".join(words)]) == [(0, 0, 1), (1, 0, 1)]
+
+
+def test_shared_instructions_and_other_short_questions_are_no_leaks(spark):
+    instruction = prose("instruction", 15)
+    items = [f"{instruction} {prose(n, 2 + n)}" for n in range(50)] + ["What is the capital of Australia?"]
+    texts = [instruction, f"{instruction} {prose(30, 3)}", "what is the capital of Peru"]
+    texts += [items[0], items[30], items[50]]
+    assert flagged(spark, [f"{prose('before')} {text}" for text in texts], items) == [(3, 0, 1), (4, 30, 1), (5, 50, 1)]
+
+
+def test_a_stock_phrase_nominates_nothing(spark):
+    stock = "which of the following is true"
+    benchmark = frame(spark, [(n, f"{stock} {prose(n, 20)}") for n in range(400)], ITEMS)
+    documents = frame(spark, [(n, f"{prose(f'd{n}', 20)} {stock} q{n} r{n}") for n in range(2000)], DOCUMENTS)
+    assert decontamination._candidates(documents, decontamination._seeded_items(benchmark, 8)[1]).isEmpty()
+
+
+def test_a_tie_goes_to_the_least_item_even_in_a_document_with_hundreds(spark):
+    items = [prose(n, 12) for n in range(600)]
+    assert flagged(spark, [" ".join(items[:4:-1])], items) == [(0, 5, 595)]
+
+
+def test_recall_against_aligning_all_pairs(spark, sample_dir):
+    benchmark, rng = spark.read.parquet(f"{sample_dir}/benchmark.parquet"), random.Random(0)
+    items = {number: words_of(text) for number, text in rows_of(benchmark, "item_id", "text")}
+    vocabulary, texts = sum(items.values(), []), {}
+    for percent in (10, 20, 33):
+        for number, words in enumerate([*items.values()] * 2):
+            edits = ([[], [rng.choice(vocabulary)], [word, rng.choice(vocabulary)]] for word in words)
+            edited = (rng.choice(edit) if 100 * rng.random() < percent else [word] for word, edit in zip(words, edits))
+            texts[1000 * percent + number] = sum(edited, rng.choices(vocabulary, k=20))
+    documents = frame(spark, [(number, " ".join(words)) for number, words in texts.items()], DOCUMENTS)
+    found = {row[:2]: row.score for row in decontamination.align_with_items(documents, benchmark).collect()}
+    expected = {}
+    for doc_id, words in texts.items():
+        for item_id, item in items.items():
+            points, full = decontamination.smith_waterman(np.array(item), np.array(words))[0], 2 * min(len(item), 26)
+            if points >= max(20, full / 2):
+                expected[doc_id, item_id] = min(1, points / full)
+    assert found.items() <= expected.items()
+    for percent in (10, 20, 33):
+        own = [pair in found for pair in expected if pair[0] // 1000 == percent]
+        assert len(own) > 40 and np.mean(own) >= 0.97
+
+
 def test_odd_documents_and_items(spark, odd_documents):
     ending = " ".join(prose(1, 30_000).split()[-25:])
     items = [(1, None), (2, ""), (3, "two words"), (None, ending), (5, prose(2)), (5, prose(2)), (6, prose(5))]
