@@ -5,12 +5,12 @@ exclusive-or and a bit count in numpy, unless their population counts differ by
 case no two of their fingerprints can be that close.
 
 That alone would still leave work that grows with the square of the corpus. But fingerprints within the radius
-agree on all but ``radius`` of any blocks of bits, so tiles are formed within cells that share such blocks. No
-link is lost by that, and a crowded cell just has more tiles.
+agree on all but ``radius`` of any blocks of bits, so tiles are formed within cells that share such blocks. A
+crowded cell is divided again in the same way, on the bits that it does not share yet. No link is lost by either.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.batches import join_roots
 from quotemill.operators.components import connected_components
 from quotemill.operators.skew import broadcast_if_small, lookup_join
 from quotemill.workspace import checkpoint
@@ -26,6 +27,8 @@ from quotemill.workspace import checkpoint
 SEED = 42
 _SHINGLES_PER_STEP = 1 << 16
 _TILES_PER_CELL = 8
+# A cell with this many times its intended size is divided.
+_CROWDING = 4
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -55,11 +58,11 @@ def fingerprint_of(text: Column, shingle_words: int) -> Column:
     return F.arrow_udf(fingerprints, "bigint")(text.cast("binary"))
 
 
-def _masks(radius: int, blocks: int) -> list[int]:
-    """Signed bit masks, under at least one of which any two fingerprints within the radius are equal."""
-    block_masks = [(1 << 64 * (block + 1) // blocks) - (1 << 64 * block // blocks) for block in range(blocks)]
-    masks = map(sum, combinations(block_masks, blocks - radius))
-    return [mask - (mask >> 63 << 64) for mask in masks]
+def _masks(radius: int, blocks: int, fixed: int = 0) -> list[int]:
+    """Signed masks, under one of which two fingerprints within the radius are equal, if they are under ``fixed``."""
+    free = [1 << bit for bit in range(64) if not fixed >> bit & 1]
+    choices = combinations((sum(free[block::blocks]) for block in range(blocks)), blocks - radius)
+    return [(fixed + sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in choices]
 
 
 def blocks_for(cells: int, radius: int) -> int:
@@ -68,32 +71,45 @@ def blocks_for(cells: int, radius: int) -> int:
 
 
 def _tiles(distinct: DataFrame, radius: int, blocks: int | None, tile_size: int) -> DataFrame:
-    cells = distinct.count() // (tile_size * _TILES_PER_CELL) + 1
-    masks = _masks(radius, blocks or blocks_for(cells, radius))
-    placed = distinct.select("bits", F.posexplode(F.lit(masks)).alias("table", "mask")).select(
-        "bits",
-        "table",
-        F.pmod(F.xxhash64(F.col("bits").bitwiseAND(F.col("mask"))), F.lit(cells)).alias("cell"),
-        F.bit_count("bits").alias("ones"),
-    )
-    keys = ["table", "cell", "ones"]
-    crowded = placed.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("bits"), F.coalesce("parts", F.lit(1))).alias("part")
-    split = lookup_join(placed, checkpoint(crowded), keys, "left")
-    return checkpoint(split.groupBy(*keys, part).agg(F.collect_list("bits").alias("tile")))
+    """Each ``cell`` as tiles: for every count of ``ones``, the same number of ``parts``."""
+    cell_size, count = tile_size * _TILES_PER_CELL, distinct.count()
+    rows, masks, tiles = distinct.withColumn("mask", F.lit(0).cast("long")), {0}, []
+    blocks = blocks or blocks_for(count // cell_size + 1, radius)
+    while masks:
+        below = F.create_map(*(F.lit(entry) for mask in masks for entry in (mask, _masks(radius, blocks, mask))))
+        finer = F.explode(F.element_at(below.cast("map<bigint, array<bigint>>"), F.col("mask")))
+        number = F.pmod(F.xxhash64(F.col("bits").bitwiseAND(F.col("finer"))), F.lit(count // cell_size + 1))
+        place = {"ones": F.bit_count("bits"), "cell": F.xxhash64(F.lit(len(tiles)), "mask", "finer", number)}
+        placed = rows.withColumn("finer", finer).withColumns(place)
+        sizes = placed.groupBy("cell", "finer", "ones").count().groupBy("cell", "finer")
+        sizes = sizes.agg(F.sum("count").alias("rows"), F.ceil(F.max("count") / tile_size).alias("parts"))
+        divisible = (F.col("rows") > _CROWDING * cell_size) & (64 - F.bit_count("finer") > radius)
+        large = checkpoint(sizes.withColumn("crowded", divisible).where("crowded OR parts > 1"))
+        sized = lookup_join(placed, large.select("cell", "parts", "crowded"), ["cell"], "left").fillna(1, ["parts"])
+        part = F.pmod(F.xxhash64("bits"), "parts").alias("part")
+        settled = sized.where("crowded IS NOT TRUE").groupBy("cell", "ones", "parts", part)
+        tiles.append(settled.agg(F.collect_list("bits").alias("tile")))
+        # The masks of a level depend on the radius and the blocks alone, so the data cannot lengthen this list.
+        crowded = dict(large.where("crowded").groupBy("finer").agg(F.sum("rows")).collect())
+        masks, count, blocks = set(crowded), max(crowded.values(), default=0), radius + 1
+        rows = checkpoint(sized.where("crowded").selectExpr("bits", "finer AS mask")) if masks else rows
+    return checkpoint(reduce(DataFrame.union, tiles))
+
+
+def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
+    """The pairs of tiles that may hold a link. Both part numbers are in the key, so a cell's pairs are spread."""
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = tiles.select("cell", "ones", F.col("part").alias("a"), every_part.alias("b"), F.col("tile").alias("left"))
+    left = left.withColumn("more", F.explode(F.sequence(F.lit(0), F.lit(radius)))).where("more > 0 OR a <= b")
+    right = tiles.select("cell", "ones", every_part.alias("a"), F.col("part").alias("b"), F.col("tile").alias("right"))
+    return left.withColumn("ones", F.col("ones") + F.col("more")).join(right.hint("merge"), ["cell", "ones", "a", "b"])
 
 
 def _spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links from each end to the least of its component, which connect exactly what the given links do."""
     names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = np.split(ends, 2)
     root = np.arange(len(names))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(above := root[root], root):
-            root = above
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
+    join_roots(root, *np.split(ends, 2))
     moved = root != np.arange(len(names))
     return names[moved], names[root[moved]]
 
@@ -119,18 +135,8 @@ def near_links(fingerprints: DataFrame, radius: int, blocks: int | None = None,
     ``tile_size`` change the result.
     """
     tiles = _tiles(checkpoint(fingerprints.select("bits").distinct()), radius, blocks, tile_size)
-    left = tiles.select(
-        "table",
-        "cell",
-        F.struct("ones", "part").alias("left_place"),
-        F.col("tile").alias("left"),
-        F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"),
-    )
-    right = tiles.select("table", "cell", "ones", F.struct("ones", "part").alias("place"), F.col("tile").alias("right"))
-    pairs = left.join(right, ["table", "cell", "ones"]).where("left_place <= place")
-    # The pairs of a crowded cell come out of one task and are dealt out again before the costly part.
-    dealt = pairs.repartition("table", "cell", "left_place", "place").select("left", "right")
-    return dealt.mapInArrow(partial(_compare, radius=radius), "a bigint, b bigint")
+    pairs = _tile_pairs(tiles, radius).select("left", "right")
+    return pairs.mapInArrow(partial(_compare, radius=radius), "a bigint, b bigint")
 
 
 def near_duplicate_groups(

@@ -59,6 +59,22 @@ def test_tiles_lose_no_link_and_add_none(spark, radius, blocks, tile_size):
     assert groups_of(values, lambda a, b: frozenset((a, b)) in pairs) == groups_of(values, within(radius))
 
 
+@pytest.mark.parametrize(("tile_size", "divided"), [(64, False), (16, True)])
+def test_a_crowded_cell_is_spread_over_tasks_or_divided_and_loses_no_link(spark, as_on_a_cluster, tile_size, divided):
+    # All values share the first block, and each has a partner that differs from it in every other block.
+    rng, shared = random.Random(0), simhash._masks(3, 4)[0]
+    values = [rng.getrandbits(63) & ~shared for _ in range(1000)]
+    partners = {frozenset((value, value ^ 0b1110 << 4 * rng.randrange(15))) for value in values}
+    fingerprints = frame(spark, [(value,) for pair in partners for value in pair], "bits bigint")
+    pairs = simhash._tile_pairs(simhash._tiles(fingerprints, 3, None, tile_size), 3)
+    sizes = pairs.selectExpr("cell", "spark_partition_id() AS task", "size(left) * size(right) AS work").toPandas()
+    per_cell = sizes.groupby("cell")["work"].sum()
+    per_task = sizes[sizes["cell"] == per_cell.idxmax()].groupby("task")["work"].sum()
+    assert per_task.max() < 0.3 * per_task.sum() or divided
+    assert (per_cell.max() < 2000**2 / 100) == divided
+    assert set(map(frozenset, simhash.near_links(fingerprints, 3, tile_size=tile_size).collect())) == partners
+
+
 def test_odd_documents(odd_documents, as_on_a_cluster):
     assert_same_rows(rows_of(simhash.near_duplicate_groups(odd_documents)), expected_groups(ODD_ROWS))
     kept = simhash.drop_near_duplicates(odd_documents)
