@@ -1,11 +1,17 @@
 """The main text of web pages, from a conditional random field on each page's tree.
 
-Every node is content or not. Its features give it a potential of its own, and a parent and child gain another
-when they agree, so that a short line within the article stays and a long one within a menu goes. Sum-product
-messages, passed up the tree and down again, give each node's exact marginal. The weights maximise the likelihood
-of labelled pages, whose elements are unobserved and summed out.
+Every run of text is content or not, and every element holds content or not. A run's potential comes from its length,
+links and punctuation, an element's from its tag and the words in its names. Parent-child potentials make it costly
+for a child to differ, so a verdict on an element reaches all below it, unless their own evidence outweighs it.
+Sum-product messages, passed up the tree and down again, give each node's exact marginal.
+
+The field is applied twice. The first marginals tell where the page's believable prose is densest, and the second
+field also knows each node's place relative to that core. All weights start at zero and maximise the likelihood of
+labelled pages; no word has a meaning that was not learnt.
 """
 
+import pickle
+import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,90 +23,131 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import adam
 from quotemill.llm.batches import text_slices
-from quotemill.llm.html_tree import EDGE_KINDS, FEATURES, MARKUP_FEATURES, PageTree, parse_page
+from quotemill.llm.html_tree import EDGE_KINDS, FEATURES, NAME_CELLS, PageTree, parse_page
+from quotemill.llm.page_layouts import compose_page
 from quotemill.llm.sampling import bounded_sample
+from quotemill.workspace import checkpoint
 
-# The centre of the Gaussian prior. It is what remains for markup that the labelled pages never show.
-_PRIOR_NODE_WEIGHTS = {
-    "in_furniture": -8.0,
-    "in_article": 1.5,
-    "beside_article": -2.5,
-    "text": -1.0,
-    "element": -0.1,
-    "link_share": -2.5,
-    "length": 0.6,
-    "sentences": 0.4,
-    "paragraph": 0.8,
-    "title": 2.0,
-    "in_core": 1.5,
-    "beside_core": -1.0,
-}
-_PRIOR_EDGE_WEIGHTS = {"text": 3.0, "plain": 2.0, "set_apart": 0.3}
-_PRIOR_PRECISION = 0.5
-_CERTAIN = 50.0
-_MAX_TRAINING_PAGE_CHARACTERS = 200_000
+# The precision of the Gaussian prior on every weight.
+_PRIOR_PRECISION = 0.3
+_IMPOSSIBLE = 1e6
+# A sentence beside a headline counts this many times, and as so many characters more, in the search for the core.
+_HEADLINE_FACTOR, _HEADLINE_CHARACTERS = 4, 200
 
 
 class Forest(NamedTuple):
-    """The trees of many pages as one, so that messages pass a whole level at a time."""
+    """The trees of many pages as one, so that messages pass a whole level at a time. The roots are in no level."""
 
-    parents: np.ndarray
-    edge_kinds: np.ndarray
-    features: np.ndarray
+    nodes: PageTree
+    roots: np.ndarray
     levels: list[np.ndarray]
 
     @staticmethod
     def of(trees: Sequence[PageTree]) -> "Forest":
-        starts = np.cumsum([0, *(len(tree.parents) for tree in trees)])
-        depths = np.concatenate([tree.depths for tree in trees])
-        return Forest(
-            np.concatenate([tree.parents + start for tree, start in zip(trees, starts)]),
-            np.concatenate([tree.edge_kinds for tree in trees]),
-            np.concatenate([tree.features for tree in trees]),
-            np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])[1:],
-        )
+        roots = np.cumsum([0, *(len(tree.parents) for tree in trees)])[:-1]
+        nodes = PageTree(*map(np.concatenate, zip(*map(PageTree.shifted, trees, roots))))
+        levels = np.split(np.argsort(nodes.depths, kind="stable"), np.cumsum(np.bincount(nodes.depths))[:-1])
+        return Forest(nodes, roots, levels[1:])
+
+    def nearest(self, marked: np.ndarray) -> np.ndarray:
+        """For each node the nearest marked one among itself and its ancestors, or -1."""
+        found = np.where(marked, np.arange(len(marked)), -1)
+        for level in self.levels:
+            found[level] = np.maximum(found[level], found[self.nodes.parents[level]])
+        return found
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
-def sum_product(forest: Forest, potentials: np.ndarray, couplings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each node the probability that it is content, and that it agrees with its parent (0 for a root).
+def sum_product(
+    forest: Forest, potentials: np.ndarray, entering: np.ndarray, leaving: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node the probability that it is content, that only it and not its parent is, and the reverse.
+
+    ``potentials`` are the nodes' own log odds. ``entering`` and ``leaving`` are what those two ways of differing
+    from the parent cost. With two states a message is one number, its log ratio.
+    """
+    parents, beliefs = forest.nodes.parents, potentials.astype(float)
+    for level in reversed(forest.levels):
+        odds = beliefs[level]
+        message = np.logaddexp(odds, -leaving[level]) - np.logaddexp(odds - entering[level], 0)
+        np.add.at(beliefs, parents[level], message)
+    content, entered, left = _logistic(beliefs), np.zeros(len(beliefs)), np.zeros(len(beliefs))
+    for level in forest.levels:
+        above = content[parents[level]]
+        entered[level] = (1 - above) * _logistic(beliefs[level] - entering[level])
+        left[level] = above * _logistic(-beliefs[level] - leaving[level])
+        content[level] = above + entered[level] - left[level]
+    return content, entered, left
+
+
+def marginals(forest: Forest, weights: adam.Parameters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`sum_product` under the given weights.
+
+    Names, and content below an element without any, weigh once for each run of text that they bear on. So a section
+    of comments is judged alike whether it has three paragraphs or three hundred.
+    """
+    nodes = forest.nodes
+    named = np.bincount(nodes.named, weights["names"][nodes.names], len(nodes.parents)) * nodes.runs
+    # An element whose text is all in one child cannot differ from it.
+    tied = _IMPOSSIBLE * (nodes.runs == nodes.runs[nodes.parents])
+    edges = weights["entering"][nodes.edge_kinds] * nodes.runs + tied, weights["leaving"][nodes.edge_kinds] + tied
+    return sum_product(forest, nodes.features @ weights["features"] + named, *edges)
+
+
+def _with_core(forest: Forest, content: np.ndarray) -> Forest:
+    """Add features on each page's core: the element that directly holds the most prose that is likely ``content``.
 
-    ``potentials`` are the nodes' own log odds and ``couplings`` the log potentials of agreeing with the parent.
-    With two states a message is one number, its log ratio.
+    It is widened to take in the headline just above it. Where there is none, an element with a headline and a
+    sentence of its own can beat a wordier one.
     """
+    nodes, count = forest.nodes, len(content)
+    pages, feature = np.cumsum(nodes.depths == 0) - 1, dict(zip(FEATURES, nodes.features.T))
 
-    def message(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
-        return np.logaddexp(odds + coupling, 0) - np.logaddexp(odds, coupling)
+    def held(values: np.ndarray) -> np.ndarray:
+        return np.bincount(nodes.containers, values * content, count)
 
-    beliefs, upward, agreement = potentials.astype(float), np.zeros(len(potentials)), np.zeros(len(potentials))
-    for nodes in reversed(forest.levels):
-        upward[nodes] = message(beliefs[nodes], couplings[nodes])
-        np.add.at(beliefs, forest.parents[nodes], upward[nodes])
-    for nodes in forest.levels:
-        below, above = beliefs[nodes], beliefs[forest.parents[nodes]] - upward[nodes]
-        agreement[nodes] = _logistic(couplings[nodes] + np.logaddexp(above + below, 0) - np.logaddexp(above, below))
-        beliefs[nodes] = below + message(above, couplings[nodes])
-    return _logistic(beliefs), agreement
+    def best(scores: np.ndarray) -> np.ndarray:
+        return np.lexsort((-scores, pages))[forest.roots]
+
+    def within(elements: np.ndarray) -> np.ndarray:
+        return forest.nearest(np.isin(np.arange(count), elements)) >= 0
+
+    prose = held(nodes.prose * (content > 0.3))
+    prose += 0.6 * np.bincount(nodes.parents, prose * (nodes.depths > 0), count)
+    headed = held(feature["title"]) > 0.3
+    spoken = headed & (held(feature["sentences"] * (1 - feature["title"])) > 0.2)
+    wordiest, rival = best(prose), best(np.where(spoken, _HEADLINE_FACTOR * prose + _HEADLINE_CHARACTERS, prose))
+    above = forest.nearest(headed)[wordiest]
+    core = np.where(above >= 0, above, rival)
+    article = forest.nearest(nodes.articles)[core]
+    in_core, in_article = within(core), within(article)
+    places = in_core, ~in_core, within(wordiest), in_article, (article >= 0)[pages] & ~in_article
+    features = np.column_stack([nodes.features, *(place * feature["text"] for place in places)])
+    return forest._replace(nodes=nodes._replace(features=features))
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    node_weights: np.ndarray
-    edge_weights: np.ndarray
+    """The weights of the ``first`` field, and of the ``second``, which also knows the core."""
+
+    first: adam.Parameters
+    second: adam.Parameters
 
-    def marginals(self, forest: Forest, evidence: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        return sum_product(forest, forest.features @ self.node_weights + evidence, self.edge_weights[forest.edge_kinds])
+    def content(self, forest: Forest) -> np.ndarray:
+        """Each node's probability of being or holding content."""
+        return marginals(_with_core(forest, marginals(forest, self.first)[0]), self.second)[0]
 
     def main_texts(self, pages: Sequence[str | None]) -> list[str]:
-        trees = [parse_page(html) for html in pages]
-        content = iter((self.marginals(Forest.of(trees))[0] > 0.5).tolist())
-        return [" ".join(text for text, kept in zip(tree.texts, content) if kept and text) for tree in trees]
+        trees, runs = zip(*map(parse_page, pages))
+        content = iter((self.content(Forest.of(trees)) > 0.5).tolist())
+        kept = ("".join(run if keep else " " for run, keep in zip(page, content) if run) for page in runs)
+        return [" ".join(text.split()) for text in kept]
 
     def main_text(self, html: Column) -> Column:
-        """The runs of text that are likelier content than not, in page order and joined by a space.
+        """The runs of text that are likelier content than not, in page order, with a space between blocks.
 
         Character references are decoded and white space is collapsed. Null, empty and textless pages give the
         empty string, and no page is too long, too deep or too broken. Each row is judged alone, so repeated
@@ -114,65 +161,87 @@ class ContentModel:
         return F.arrow_udf(extracted, "string")(html)
 
 
-def _marked_text(html: str) -> str | None:
-    tree = parse_page(html)
-    marked = tree.features[:, FEATURES.index("in_article")] > 0
-    return " ".join(text for text, kept in zip(tree.texts, marked) if kept and text) or None
-
-
-def labelled_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
-    """At most ``max_pages`` pages that mark their article, with its text less the furniture as ``main_text``.
+def labelled_by_layout(pages: DataFrame, max_pages: int = 1200) -> DataFrame:
+    """At most ``max_pages`` rows of ``html`` and ``main_text``, for where nobody has labelled pages by hand.
 
-    This stands in where nobody has labelled pages by hand.
+    The words of a sample of ``pages`` are set into layouts drawn at random, so what the article is does not depend
+    on anything that the model sees.
     """
+    sample = checkpoint(bounded_sample(pages.select("html").where("html <> ''"), "html", max_pages).select("html"))
+    layouts = max_pages // max(1, sample.distinct().count())
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array(map(_marked_text, batch["html"].to_pylist()), pa.string())
-            yield pa.record_batch([batch["html"], texts], ["html", "main_text"])
+            rows = []
+            for html in (value.as_py() for value in batch["html"]):
+                words, rng = "".join(parse_page(html)[1]).split(), random.Random(html)
+                rows += [compose_page(words, rng) for _ in range(layouts if words else 0)]
+            if rows:
+                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["html", "main_text"])
 
-    html = F.col("html")
-    marking = (F.length(html) <= _MAX_TRAINING_PAGE_CHARACTERS) & html.rlike(r"<(article|main)[\s>]")
-    sample = bounded_sample(pages.select("html").where(marking), "html", max_pages)
-    return sample.select("html").mapInArrow(marked, "html string, main_text string").dropna()
+    return sample.distinct().mapInArrow(composed, "html string, main_text string")
 
 
-def _evidence(tree: PageTree, main_text: str) -> list[float]:
+def _labels(tree: PageTree, runs: Sequence[str], main_text: str) -> np.ndarray:
     """Match the page's runs of text with ``main_text``, longest first so that a menu cannot claim its words."""
-    evidence, rest = [0.0] * len(tree.texts), f" {' '.join(main_text.split())} "
-    for node in sorted(range(len(evidence)), key=lambda node: -len(tree.texts[node])):
-        if text := tree.texts[node]:
-            evidence[node] = _CERTAIN if f" {text} " in rest else -_CERTAIN
-            rest = rest.replace(f" {text} ", " \0 ", 1)
-    return evidence
-
-
-def train_content_model(labelled: DataFrame, max_pages: int = 300, steps: int = 60) -> ContentModel:
-    """Fit the weights to at most ``max_pages`` rows of ``html`` and ``main_text`` with up to 200,000 characters.
-
-    Each page is also shown with its markup features hidden, so that the model learns the shape of content as
-    well. Rows with a null are not learnt from. Without any, the weights are those of the prior.
-    """
-    prior = {
-        "node_weights": np.array([_PRIOR_NODE_WEIGHTS[name] for name in FEATURES]),
-        "edge_weights": np.array([_PRIOR_EDGE_WEIGHTS[name] for name in EDGE_KINDS]),
-    }
-    usable = labelled.select("html", "main_text").dropna().where(F.length("html") <= _MAX_TRAINING_PAGE_CHARACTERS)
-    pages = bounded_sample(usable, "html", max_pages).collect()
-    if not pages:
-        return ContentModel(**prior)
-    trees = [parse_page(page["html"]) for page in pages]
-    evidence = np.tile(np.concatenate([_evidence(tree, page["main_text"]) for tree, page in zip(trees, pages)]), 2)
-    forest = Forest.of(trees * 2)
-    forest.features[len(evidence) // 2 :, : len(MARKUP_FEATURES)] = 0
+    labels, rest = np.zeros(len(runs), bool), " ".join(main_text.split())
+    places = np.full(len(runs), -1)
+    for node in sorted(range(len(runs)), key=lambda node: -len(runs[node])):
+        if not (text := " ".join(runs[node].split())):
+            break
+        # A run can only stand between the matches of the runs around it.
+        later = places[node:][places[node:] >= 0]
+        place = rest.find(text, places[:node].max(initial=0), later[0] if len(later) else len(rest))
+        if place >= 0:
+            labels[node], places[node] = True, place
+            rest = rest[:place] + "\0" * len(text) + rest[place + len(text) :]
+    for node in reversed(range(len(runs))):
+        labels[tree.parents[node]] |= labels[node]
+    return labels
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page as its tree and the labels of its nodes, without any text."""
+    for batch in batches:
+        parsed = ((*parse_page(html.as_py()), text.as_py()) for html, text in zip(batch["html"], batch["main_text"]))
+        examples = [pickle.dumps((*tree, _labels(tree, runs, main_text))) for tree, runs, main_text in parsed]
+        yield pa.record_batch([pa.array(examples, pa.binary())], ["example"])
+
+
+def _fit(forest: Forest, labels: np.ndarray, steps: int) -> adam.Parameters:
+    nodes = forest.nodes
+    observed = labels, labels & ~labels[nodes.parents], ~labels & labels[nodes.parents]
+    sizes = {"features": nodes.features.shape[1], "names": NAME_CELLS}
+    sizes |= dict.fromkeys(["entering", "leaving"], len(EDGE_KINDS))
 
     def gradients_at(weights: adam.Parameters) -> adam.Parameters:
-        model = ContentModel(**weights)
-        content, agreement = np.subtract(model.marginals(forest), model.marginals(forest, evidence)) / len(pages)
+        content, entered, left = np.subtract(marginals(forest, weights), observed)
         likelihood = {
-            "node_weights": forest.features.T @ content,
-            "edge_weights": np.bincount(forest.edge_kinds, agreement, len(EDGE_KINDS)),
+            "features": content @ nodes.features,
+            "names": np.bincount(nodes.names, (content * nodes.runs)[nodes.named], NAME_CELLS),
+            "entering": -np.bincount(nodes.edge_kinds, entered * nodes.runs, len(EDGE_KINDS)),
+            "leaving": -np.bincount(nodes.edge_kinds, left, len(EDGE_KINDS)),
         }
-        return {name: likelihood[name] + _PRIOR_PRECISION * (weights[name] - prior[name]) for name in prior}
+        return {name: likelihood[name] + _PRIOR_PRECISION * weights[name] for name in sizes}
+
+    return adam.minimise({name: np.zeros(size) for name, size in sizes.items()}, gradients_at, steps, rate=0.25)
 
-    return ContentModel(**adam.minimise(prior, gradients_at, steps, rate=0.1))
+
+def fit_content_model(trees: Sequence[PageTree], labels: np.ndarray, steps: int) -> ContentModel:
+    """The model for parsed pages and the labels of all their nodes."""
+    forest = Forest.of(trees)
+    first = _fit(forest, labels, steps)
+    return ContentModel(first, _fit(_with_core(forest, marginals(forest, first)[0]), labels, steps))
+
+
+def train_content_model(labelled: DataFrame, max_pages: int = 1200, steps: int = 150) -> ContentModel:
+    """Fit the weights to at most ``max_pages`` rows of ``html`` and ``main_text``, each whole however long.
+
+    Rows with a null are not learnt from. Without any, all weights are zero, and that model finds no content.
+    """
+    sample = bounded_sample(labelled.select("html", "main_text").dropna(), "html", max_pages).repartition("html")
+    examples = [pickle.loads(row[0]) for row in sorted(sample.mapInArrow(_examples, "example binary").collect())]
+    if not examples:
+        return fit_content_model([parse_page(None)[0]], np.zeros(1, bool), steps=0)
+    trees, labels = [PageTree(*example[:-1]) for example in examples], [example[-1] for example in examples]
+    return fit_content_model(trees, np.concatenate(labels), steps)

@@ -2,10 +2,11 @@
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+import zlib
+from dataclasses import dataclass
+from functools import cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,46 +19,39 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("script style title noscript template svg iframe object canvas select textarea button".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset({"p", "pre", "blockquote", *_HEADINGS})
-_FURNITURE_TAGS = frozenset("nav aside footer header form menu dialog".split())
+_LANDMARKS = frozenset("article aside dialog figure footer form header main menu nav section".split())
 # The open elements that a start tag ends.
 _CELLS, _TERMS = ("td", "th"), ("dt", "dd")
 _ENDS = {"li": ("li",), "tr": ("tr", *_CELLS), **dict.fromkeys(_CELLS, _CELLS), **dict.fromkeys(_TERMS, _TERMS)}
 
-# Words in a class, id or role that mark page furniture, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header "
-    "legal login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Names such as "has-comments" say what an element has, not what it is.
-_STATE_NAMES = re.compile(r"(?<!\S)(has|no|with|without)[-_]\S*")
+# Names such as "has-comments" and "tag-social" say what an element has or is about, not what it is.
+_STATE_NAMES = re.compile(r"(?<!\S)(has|no|with|without|tag|category|topic)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"[.!?。](\s|$)")
-# A sentence beside a headline counts this many times, and as so many characters more, in the search for the core.
-_HEADLINE_FACTOR, _HEADLINE_CHARACTERS = 4, 200
 
-MARKUP_FEATURES = ("in_furniture", "in_article", "beside_article")
-FEATURES = (*MARKUP_FEATURES, *"text element link_share length sentences paragraph title in_core beside_core".split())
-# How a node hangs on its parent: as its text, as a plain element, or as one that markup or density sets apart.
-EDGE_KINDS = ("text", "plain", "set_apart")
+# What is known about a run of text. Elements are known by their names, which are hashed into cells.
+FEATURES = (
+    "text link_share length short sentences paragraph plain_item linked_item heading title inline in_article in_main "
+    "beside_both"
+).split()
+NAME_CELLS = 1 << 16
+# How a node hangs on its parent: as its text, as a plain element, or as one that has a name or is a landmark.
+EDGE_KINDS = ("text", "plain", "named")
 
 
 @dataclass(slots=True)
 class _Node:
     parent: int
     tag: str
-    furniture: bool = False
-    article: bool = False
+    classes: str = ""
+    anchor: str = ""
     text: str = ""
+    runs: int = 0
     characters: int = 0
     linked: int = 0
     holds_title: bool = False
     holds_main: bool = False
-    holds_article: bool = False
 
 
 @dataclass(slots=True)
@@ -68,28 +62,30 @@ class _Open:
 
 
 class _TreeBuilder(HTMLParser):
-    """Tolerates missing and stray end tags. Inline elements join the text around them."""
+    """Tolerates missing and stray end tags. Inline elements without a name join the text around them."""
 
     def __init__(self):
         super().__init__()
-        self.nodes = [_Node(-1, "html")]
+        self.nodes = [_Node(0, "html")]
         self._open = [_Open("", 0)]
         self._open_tags: dict[str, int] = {}
         self._run: list[str] = []
         self._linked = 0
         self._in_link = False
 
-    def flush(self) -> None:
-        if text := " ".join("".join(self._run).split()):
-            linked = min(self._linked, len(text))
-            self.nodes.append(_Node(self._open[-1].node, "", text=text, characters=len(text), linked=linked))
-        self._run, self._linked = [], 0
+    def flush(self, gap: str = " ") -> None:
+        """End the current run. The ``gap`` stands before the next: a space at a block's border, else nothing."""
+        run = "".join(self._run)
+        if size := len(" ".join(run.split())):
+            linked = min(self._linked, size)
+            self.nodes.append(_Node(self._open[-1].node, "", text=run, runs=1, characters=size, linked=linked))
+        self._run, self._linked = [gap if size else gap or run[:1]], 0
 
     def _close(self) -> str:
         closed = self._open[-1]
         if not closed.unseen:
-            self.flush()
-            self._in_link = False
+            self.flush("" if closed.tag in _INLINE else " ")
+            self._in_link &= closed.tag in _INLINE and closed.tag != "a"
         self._open_tags[self._open.pop().tag] -= 1
         return closed.tag
 
@@ -102,7 +98,8 @@ class _TreeBuilder(HTMLParser):
             return
         named = {name: value or "" for name, value in attrs}
         hidden = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
-        if tag in _INLINE and not hidden and not self._open_tags.get(tag):
+        classes = " ".join(named[name] for name in ("class", "role", "itemprop") if name in named)
+        if tag in _INLINE and not (hidden or classes or self._open_tags.get(tag)):
             self._in_link |= tag == "a" and "href" in named
             return
         if tag not in _INLINE and tag not in _UNSEEN:
@@ -112,16 +109,11 @@ class _TreeBuilder(HTMLParser):
         if hidden or tag in _UNSEEN or self._open[-1].unseen:
             self._open.append(_Open(tag, self._open[-1].node, unseen=True))
             return
-        self.flush()
-        names = " ".join(named.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORDS.findall(_STATE_NAMES.sub("", names))}
-        header = tag == "header" or "header" in words
-        # An article's own header holds its title.
-        own_header = header and bool(self._open_tags.get("article") or words & _ARTICLE_WORDS)
-        furniture = (tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)) and not own_header
-        article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
-        main = tag == "main" or named.get("role") == "main"
-        self.nodes.append(_Node(self._open[-1].node, tag, furniture, article, holds_title=tag == "h1", holds_main=main))
+        self.flush("" if tag in _INLINE else " ")
+        self._in_link |= tag == "a" and "href" in named
+        kind = "main" if named.get("role") == "main" else tag
+        landmarks = {"holds_title": tag == "h1", "holds_main": kind == "main"}
+        self.nodes.append(_Node(self._open[-1].node, kind, classes, named.get("id", ""), **landmarks))
         self._open.append(_Open(tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -142,107 +134,111 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-@dataclass(frozen=True)
-class PageTree:
-    """Nodes in page order, parents before children. ``texts`` is empty for elements, and node 0 is the root."""
+class PageTree(NamedTuple):
+    """Nodes in page order, parents before children. Node 0 is the root and its own parent.
+
+    ``runs`` counts the runs of text that a node is or holds. A run's ``prose``, its characters outside of links,
+    belongs to the element among ``containers`` in which its paragraph stands. Each entry of ``names`` is the cell of
+    one name of the node at the same place in ``named``.
+    """
 
     parents: np.ndarray
+    containers: np.ndarray
+    named: np.ndarray
+    names: np.ndarray
     depths: np.ndarray
     edge_kinds: np.ndarray
+    runs: np.ndarray
+    prose: np.ndarray
+    articles: np.ndarray
     features: np.ndarray
-    texts: list[str] = field(repr=False)
+
+    def shifted(self, by: int) -> "PageTree":
+        return self._replace(parents=self.parents + by, containers=self.containers + by, named=self.named + by)
 
 
 def _summed_up(nodes: list[_Node]) -> None:
     """Give each element the sizes and landmarks of all below it."""
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]
+        parent.runs += node.runs
         parent.characters += node.characters
         parent.linked += node.linked
         parent.holds_title |= node.holds_title
         parent.holds_main |= node.holds_main
-    total, unlinked = nodes[0].characters, nodes[0].characters - nodes[0].linked
-    for node in nodes:
-        # A wrapper of the whole page may well be a form, or be named after the sidebar that it makes room for.
-        most_of_page = node.holds_title and 2 * node.characters > total and node.tag not in ("header", "nav")
-        whole_page = node.tag == "form" and node.characters - node.linked > max(0.9 * unlinked, _HEADLINE_CHARACTERS)
-        if node.holds_main or most_of_page or whole_page:
-            node.furniture = False
 
 
-def _lineage(nodes: list[_Node], number: int) -> Iterator[int]:
-    """A node and its ancestors, up to but without the root."""
-    while number > 0:
-        yield number
-        number = nodes[number].parent
+def _setting(node: _Node, page: _Node, inside: bool) -> str:
+    """Where an element stands. The same word means one thing on a box beside the article and another on a wrapper."""
+    if node.tag in _INLINE:
+        return "inline"
+    most_of_page = node.holds_title and 2 * node.characters > page.characters and node.tag not in ("header", "nav")
+    whole_page = node.runs == page.runs > 1
+    return "around" if node.holds_main or most_of_page or whole_page else "inside" if inside else "outside"
+
 
+def _name_cells(tag: str, classes: str, anchor: str, setting: str) -> list[int]:
+    """An element's tag if it is a landmark, and the words of its names, each alone and with its setting."""
+    names = [f"<{tag}>"] * (tag in _LANDMARKS) + _NAME_WORDS.findall(_STATE_NAMES.sub("", classes))
+    anchored = _NAME_WORDS.findall(anchor) if tag not in _HEADINGS else []
+    placed = [f"{setting} {name}" for name in names] + [f"{setting} #{word}" for word in anchored]
+    marks = [f"{setting} <{tag}>#"] * bool(anchored) + [setting] * (setting in ("inline", "around") and bool(placed))
+    alone = names + anchored if setting != "around" else []
+    return sorted({zlib.crc32(name.lower().encode()) % NAME_CELLS for name in alone + placed + marks})
 
-def _core(nodes: list[_Node], in_furniture: list[bool]) -> int:
-    """The element that directly holds the most prose, widened to take in the headline just above it.
 
-    Where there is none above it, an element with a headline and a sentence of its own can beat a wordier one.
+def parse_page(html: str | None) -> tuple[PageTree, list[str]]:
+    """The tree of a whole page, however broken, and each node's text, which for an element is empty.
+
+    A run that starts a block starts with a space. Null is an empty page.
     """
-    prose, headed, with_sentence = Counter({0: 0.0}), set(), set()
-    for node, furniture in zip(nodes, in_furniture):
-        if node.text and not furniture:
-            block = nodes[node.parent]
-            container = block.parent if block.tag in _PARAGRAPHS else node.parent
-            prose[container] += node.characters - node.linked
-            if container:
-                prose[nodes[container].parent] += 0.6 * (node.characters - node.linked)
-            if block.tag == "h1":
-                headed.add(container)
-            elif _SENTENCE_END.search(node.text):
-                with_sentence.add(container)
-    wordiest = max(sorted(prose), key=prose.get)
-    for number in _lineage(nodes, wordiest):
-        if number in headed:
-            return number
-    for number in headed & with_sentence:
-        prose[number] = _HEADLINE_FACTOR * prose[number] + _HEADLINE_CHARACTERS
-    return max(sorted(prose), key=prose.get)
-
-
-def parse_page(html: str | None) -> PageTree:
-    """The tree of a whole page, however broken. Null is an empty page."""
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
     builder.flush()
-    nodes = builder.nodes
+    nodes, cells_of = builder.nodes, cache(_name_cells)
     _summed_up(nodes)
-    count = len(nodes)
-    depths, in_furniture, in_article = [0] * count, [False] * count, [False] * count
-    for number, node in enumerate(nodes[1:], 1):
-        depths[number] = depths[node.parent] + 1
-        in_furniture[number] = node.furniture or in_furniture[node.parent]
-    core = _core(nodes, in_furniture)
-    # If an article element holds the core, the other marked elements are its wrappers or teasers for other pages.
-    own = [number for number in _lineage(nodes, core) if nodes[number].tag == "article"][-1:]
+    count, has_landmark = len(nodes), any(node.tag in ("article", "main") for node in nodes)
+    headed = {node.parent for node in nodes if node.tag == "h1"} - {0}
+    depths, blocks, containers, kinds = ([0] * count for _ in range(4))
+    in_article, in_main, inside = ([False] * count for _ in range(3))
+    features, named, names = np.zeros((count, len(FEATURES))), [], []
     for number, node in enumerate(nodes[1:], 1):
-        marked = number in own if own else node.article
-        in_article[number] = not in_furniture[number] and (marked or in_article[node.parent])
-    for number in range(count - 1, 0, -1):
-        nodes[nodes[number].parent].holds_article |= nodes[number].holds_article or in_article[number]
-    in_core, rows, kinds = [core == 0] * count, [], []
-    for number, node in enumerate(nodes):
-        in_core[number] = number == core or in_core[max(node.parent, 0)]
-        text, block = bool(node.text), nodes[max(node.parent, 0)].tag
-        features = (
-            in_furniture[number],
+        above = node.parent
+        depths[number] = depths[above] + 1
+        blocks[number] = blocks[above] if node.text or node.tag in _INLINE else number
+        in_article[number] = in_article[above] or node.tag == "article"
+        in_main[number] = in_main[above] or node.tag == "main"
+        inside[number] = inside[above] or above in headed or nodes[above].tag in ("article", "main")
+        if not node.text:
+            cells = cells_of(node.tag, node.classes, node.anchor, _setting(node, nodes[0], inside[number]))
+            kinds[number] = 2 if cells else 1
+            named += [number] * len(cells)
+            names += cells
+            continue
+        block = nodes[blocks[number]]
+        containers[number] = block.parent if block.tag in _PARAGRAPHS else blocks[number]
+        if block.tag == "h1" and nodes[block.parent].runs == block.runs:
+            containers[number] = nodes[block.parent].parent
+        # The runs into which named inline elements cut a paragraph are judged by all of it.
+        judged = block if block.tag in _PARAGRAPHS else node
+        features[number] = (
+            True,
+            judged.linked / judged.characters,
+            math.log1p(min(judged.characters, 400) / 40),
+            judged.characters < 25,
+            _SENTENCE_END.search(node.text) is not None,
+            block.tag in _PARAGRAPHS,
+            block.tag in _ENDS and not judged.linked,
+            block.tag in _ENDS and judged.linked / judged.characters,
+            block.tag in _HEADINGS,
+            block.tag == "h1",
+            above != blocks[number],
             in_article[number],
-            nodes[0].holds_article and not (in_article[number] or node.holds_article),
-            text,
-            not text,
-            node.linked / max(1, node.characters),
-            text * math.log1p(node.characters / 40),
-            text and _SENTENCE_END.search(node.text) is not None,
-            text and block in _PARAGRAPHS,
-            text and block == "h1",
-            text and in_core[number],
-            text and not in_core[number],
+            in_main[number],
+            has_landmark and not (in_article[number] or in_main[number]),
         )
-        rows.append(features)
-        kinds.append(0 if text else 2 if node.furniture or node.article or number == core else 1)
-    parents = np.array([node.parent for node in nodes])
-    return PageTree(parents, np.array(depths), np.array(kinds), np.array(rows, np.float32), [n.text for n in nodes])
+    sizes = zip(*((node.runs, bool(node.text) * (node.characters - node.linked)) for node in nodes))
+    columns = [node.parent for node in nodes], containers, named, names, depths, kinds, *sizes
+    articles = np.array([node.tag == "article" for node in nodes])
+    return PageTree(*(np.array(column, int) for column in columns), articles, features), [node.text for node in nodes]

@@ -62,9 +62,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of every page, with a model trained on the pages whose markup names theirs."""
+    """Extract the article of every page, with a model trained on a sample's words in layouts drawn at random."""
     pages = read_table(spark, data_dir, "pages")
-    model = extraction.train_content_model(checkpoint(extraction.labelled_by_markup(pages)))
+    model = extraction.train_content_model(checkpoint(extraction.labelled_by_layout(pages)))
     extracted = pages.select("page_id", "url", model.main_text(F.col("html")).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
