@@ -6,6 +6,7 @@ their names. Texts are judged whole, and an empty input gives an empty result.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder with documents, labels and benchmark, each as NAME.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
-    args = parser.parse_args()
-    run(start_session("corpus pipeline"), args.data).write.parquet(args.output)
+    parser.add_argument("output", help="new folder for the padded sequences")
+    parser.add_argument("--pieces", action="store_true", help="write the placed pieces instead of joining them")
+    args = parser.parse_args(arguments)
+    pieces = run(SparkSession.getActiveSession() or start_session("corpus pipeline"), args.data)
+    (pieces if args.pieces else packing.assemble_sequences(pieces, queries.SEQUENCE_LENGTH)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
