@@ -11,11 +11,14 @@ from quotemill.workspace import store
 from tests.support import frame, rows_of
 
 
-def test_each_stage_removes_its_own_cases(spark, sample_dir):
+def test_each_stage_removes_its_own_cases(spark, sample_dir, tmp_path):
     documents, labels, benchmark = (
         spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark")
     )
-    survivors = corpus_pipeline.run(spark, sample_dir).select("doc_id").distinct()
+    corpus_pipeline.main([sample_dir, f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.where("length(ids) <> 4 * 2048 AND bit_count(length) > 1").isEmpty()
+    survivors = sequences.select(F.explode("doc_ids").alias("doc_id")).distinct()
     assert 0.7 < survivors.count() / documents.count() < 0.9
     english = documents.join(survivors, "doc_id").join(labels, "doc_id").where("lang = 'en' AND quality = 1")
     texts = [row.text for row in english.where("n_chars > 1500").orderBy("doc_id").head(8)]
@@ -37,6 +40,9 @@ def test_each_stage_removes_its_own_cases(spark, sample_dir):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_odd_rows(spark, sample_dir, odd_documents, stage):
+    # The odd rows are in no learnt language, so one that is comes with them.
+    learnt = spark.read.parquet(f"{sample_dir}/documents.parquet").where("n_chars > 1500").first().text
+    odd_documents = odd_documents.union(odd_documents.where("doc_id = 3").withColumn("text", F.lit(learnt)))
     result = stage(spark, odd_documents, sample_dir)
     if stage is corpus_pipeline.pack_sequences:
         assert result.where("start = 0").count() == odd_documents.count()
