@@ -101,14 +101,16 @@ def _load_and_report(
 ) -> DailyRun:
     answers = checkpoint(watched_answers(watchlists, verdicts.on_dates(payloads, [process_date])))
     missing = answers.where("reason IS NOT NULL").select("symbol", "reason")
-    missing_count = missing.count()
+    usable = F.col("reason").isNull()
+    missing_count, repeating = answers.agg(F.count_if(~usable), F.count_if(usable & F.col("dates_repeat"))).first()
     if missing_count and strict:
         raise MissingQuotes(process_date, missing)
     log.info("%d watched symbols have no usable payload for %s.", missing_count, process_date)
 
     decoded = verdicts.decode(answers.where("reason IS NULL"))
-    history.replace([process_date], bars.text_snapshots(decoded, by_text=False))
-    counts = count_bars(history.read([process_date]))
+    stored = history.replace([process_date], bars.text_snapshots(decoded, by_text=False))
+    # The bars are counted as they are written. Only an answer that names a date twice can make two of them equal.
+    counts = count_bars(history.read([process_date])) if repeating else count_bars(None, stored)
     report, message = report_on(history, outbox)
     summary = (
         f"Daily run of {process_date} completed: {counts.total_rows} bars, {counts.distinct_rows} distinct, "

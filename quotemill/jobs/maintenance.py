@@ -12,6 +12,7 @@ from quotemill.functions.text import read_date
 from quotemill.plans.bars.checks import validate
 from quotemill.plans.history import evolution
 from quotemill.plans.history.rows import COLUMNS, typed_history, unplaced_rows, with_text_variation
+from quotemill.sources.stores import StoredHistory
 from quotemill.sources.table import ParquetTable
 from quotemill.sources.warehouse import Warehouse, to_text_layout
 
@@ -24,7 +25,7 @@ def _process_dates(history: DataFrame) -> list[date | None]:
     return [row[0] for row in texts.select(read_date("process_date")).distinct().collect()]
 
 
-def import_history(price_history: DataFrame, history: ParquetTable) -> None:
+def import_history(price_history: DataFrame, history: StoredHistory) -> None:
     """Append an export of the warehouse, which lacks the monthly change, unchanged to the text history."""
     rows = price_history.withColumn("monthly_variation", F.lit(None).cast("double"))
     history.append(rows, _process_dates(price_history))
@@ -42,10 +43,10 @@ def expired_dates(stored: Iterable[date], keep_latest: int = 3) -> list[date]:
     return sorted(set(newest_first[keep_latest:]) - set(month_ends.values()))
 
 
-def expire_snapshots(history: ParquetTable, keep_latest: int = 3) -> list[date]:
+def expire_snapshots(history: StoredHistory, keep_latest: int = 3) -> list[date]:
     """Delete the :func:`expired_dates` and return them. Rows without a readable process date stay.
 
-    The decision needs only folder names, and no kept date depends on an expired one, so a run that
+    The decision needs only the list of dates, and no kept date depends on an expired one, so a run that
     stopped half way can simply be repeated.
     """
     history.create()
@@ -55,7 +56,7 @@ def expire_snapshots(history: ParquetTable, keep_latest: int = 3) -> list[date]:
     return expired
 
 
-def compact(history: ParquetTable, process_dates: Iterable[date] | None = None) -> list[date | None]:
+def compact(history: StoredHistory, process_dates: Iterable[date] | None = None) -> list[date | None]:
     """Rewrite the text history's snapshots that hold exact repeats, and return their dates.
 
     Snapshots are screened by a hash of each row, which shuffles 8 bytes instead of the row; a collision

@@ -25,16 +25,22 @@ def text_bars(decoded: DataFrame, *carried: str) -> DataFrame:
     return entries.select(*carried, "date_from", *answers.bar_values(F.col("bar")))
 
 
+def dated_bars(decoded: DataFrame, *carried: str) -> DataFrame:
+    """The :func:`text_bars` with a readable date. The date is typed; the values are still text."""
+    bars = with_column_once(text_bars(decoded, *carried), "date_from", read_date("date_from"))
+    return bars.where("date_from IS NOT NULL")
+
+
 def _with_ordered_bars(decoded: DataFrame, by_text: bool = False) -> DataFrame:
     return with_column_once(decoded, "bars", answers.bars_in_order(F.col("series"), by_text))
 
 
-def _chained_bars(decoded: DataFrame, by_text: bool) -> DataFrame:
+def _chained_bars(decoded: DataFrame, by_text: bool, carried: Sequence[str] = ()) -> DataFrame:
     """One row per text bar, with ``placed`` and the readable close of the ``previous`` placed bar."""
-    bars = F.col("bars")
+    bars, kept = F.col("bars"), [*SNAPSHOT_KEY, *carried]
     chained = F.transform(bars, lambda bar, at: F.struct(bar.alias("bar"), answers.close_before(bars, at)))
-    rows = _with_ordered_bars(decoded, by_text).select(*SNAPSHOT_KEY, F.inline(chained).alias("bar", "previous"))
-    return rows.select(*SNAPSHOT_KEY, "bar.*", read_price("previous").alias("previous"))
+    rows = _with_ordered_bars(decoded, by_text).select(*kept, F.inline(chained).alias("bar", "previous"))
+    return rows.select(*kept, "bar.*", read_price("previous").alias("previous"))
 
 
 def text_snapshots(decoded: DataFrame, by_text: bool) -> DataFrame:
@@ -48,15 +54,15 @@ def text_snapshots(decoded: DataFrame, by_text: bool) -> DataFrame:
     return _chained_bars(decoded, by_text).select(*BAR, variation, stamp, "symbol")
 
 
-def typed_snapshots(decoded: DataFrame) -> DataFrame:
+def typed_snapshots(decoded: DataFrame, *carried: str) -> DataFrame:
     """Rows for the typed history: the bars with a readable date, each with its ``monthly_variation``."""
-    placed = typed(_chained_bars(decoded, by_text=False).where("placed"))
-    return placed.select(*SNAPSHOT_KEY, *BAR, percent_change("close", "previous").alias("monthly_variation"))
+    placed = typed(_chained_bars(decoded, by_text=False, carried=carried).where("placed"))
+    return placed.select(*SNAPSHOT_KEY, *BAR, percent_change("close", "previous").alias("monthly_variation"), *carried)
 
 
-def undated_bars(decoded: DataFrame) -> DataFrame:
+def undated_bars(decoded: DataFrame, *carried: str) -> DataFrame:
     """The bars that :func:`typed_snapshots` leaves out, as text and with a ``reason``."""
-    undated = text_bars(decoded, *SNAPSHOT_KEY).where(read_date("date_from").isNull())
+    undated = text_bars(decoded, *SNAPSHOT_KEY, *carried).where(read_date("date_from").isNull())
     return undated.withColumn("reason", F.lit("unreadable_date_from"))
 
 
@@ -65,8 +71,7 @@ def month_bars_of(decoded: DataFrame, carried: Sequence[str]) -> DataFrame:
 
     ``carried`` names the symbol and, if a symbol can have several payloads, the columns of their recency.
     """
-    bars = with_column_once(text_bars(decoded, *carried), "date_from", read_date("date_from"))
-    months = bars.where("date_from IS NOT NULL").withColumn("month", month_start("date_from"))
+    months = dated_bars(decoded, *carried).withColumn("month", month_start("date_from"))
     recency = [name for name in RECENCY if name in carried]
     return typed(greatest_per(months, ["symbol", "month"], [*recency, "date_from"]))
 

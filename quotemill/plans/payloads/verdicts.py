@@ -39,9 +39,9 @@ def on_dates(payloads: DataFrame, process_dates: Iterable[date] | None) -> DataF
     return payloads.where(F.col("process_date").isin([F.lit(str(day)).cast("date") for day in process_dates]))
 
 
-def _judged(payloads: DataFrame) -> DataFrame:
+def _judged(payloads: DataFrame, bar_type: str = answers.BAR_WITHOUT_VALUES) -> DataFrame:
     reason = answers.rejection_reason(F.col("error"), F.col("body"), F.col("series"))
-    return with_column_once(_with_series(payloads, answers.BAR_WITHOUT_VALUES), "reason", reason)
+    return with_column_once(_with_series(payloads, bar_type), "reason", reason)
 
 
 def with_reason(payloads: DataFrame) -> DataFrame:
@@ -49,6 +49,21 @@ def with_reason(payloads: DataFrame) -> DataFrame:
     return _judged(payloads).drop("series")
 
 
+def with_findings(payloads: DataFrame) -> DataFrame:
+    """:func:`with_reason`, and whether the bars are ``all_dated`` readably and whether any ``dates_repeat``."""
+    dates = F.map_keys("series")
+    findings = {
+        "all_dated": F.forall(dates, lambda text: read_date(text).isNotNull()),
+        "dates_repeat": F.size(F.array_distinct(dates)) < F.size(dates),
+    }
+    return _judged(payloads).withColumns(findings).drop("series")
+
+
+def decode_with_reason(payloads: DataFrame) -> DataFrame:
+    """:func:`with_reason`, and from the same parse the ``series`` of the usable payloads."""
+    return _judged(payloads, answers.BAR_WITH_VALUES)
+
+
 def usable_payloads(payloads: DataFrame) -> DataFrame:
     """The usable payloads, unchanged. Their values are not decoded yet."""
     return _usable(payloads, answers.BAR_WITHOUT_VALUES).drop("series")
@@ -74,19 +89,20 @@ def newest_usable(payloads: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY) -> Da
     return decode(newest(usable_payloads(payloads), keys))
 
 
+def landed_counts(payloads: DataFrame) -> DataFrame:
+    """Per process date and symbol, the bars of the newest usable payload as ``landed_rows``. No body is shuffled."""
+    usable = _usable(payloads, answers.BAR_WITHOUT_VALUES)
+    sized = usable.select("symbol", *RECENCY, F.size("series").cast("bigint").alias("landed_rows"))
+    return newest(sized).select(*SNAPSHOT_KEY, "landed_rows")
+
+
 def triage(payloads: DataFrame) -> DataFrame:
     """In one pass, all that a load needs: each rejected payload once, and each snapshot's newest usable one.
 
-    The ``reason`` tells them apart. ``all_dated`` is false for the few that have an unreadable date, and
-    ``dates_repeat`` is true for any that name a date twice.
+    The ``reason`` tells them apart. They come :func:`with_findings`.
     """
     rejected_id = F.when(F.col("reason").isNotNull(), F.col("payload_id"))
-    dates = F.map_keys("series")
-    findings = {
-        "all_dated": F.forall(dates, lambda text: read_date(text).isNotNull()),
-        "dates_repeat": F.size(F.array_distinct(dates)) < F.size(dates),
-    }
-    judged = _judged(payloads).withColumns({"_rejected_id": rejected_id, **findings}).drop("series")
+    judged = with_findings(payloads).withColumn("_rejected_id", rejected_id)
     return newest(judged, [*SNAPSHOT_KEY, "_rejected_id"]).drop("_rejected_id")
 
 

@@ -12,7 +12,7 @@ from quotemill.functions.wording import REPORT_SUBJECT, report_line
 from quotemill.operators.selection import greatest_per
 from quotemill.operators.skew import spread_join
 from quotemill.plans.bars.months import keyed, month_changes, month_closes, series_window
-from quotemill.plans.payloads.verdicts import RECENCY, usable_payloads, with_reason
+from quotemill.plans.payloads.verdicts import RECENCY, usable_payloads, with_findings
 
 
 def list_entries(watchlists: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def watched_answers(watchlists: DataFrame, payloads: DataFrame) -> DataFrame:
 
     The reason is that of the symbol's newest attempt, or ``no_payload`` if it was never asked for.
     """
-    judged = with_reason(payloads).withColumn("usable", F.col("reason").isNull())
+    judged = with_findings(payloads).withColumn("usable", F.col("reason").isNull())
     best = greatest_per(judged, ["symbol"], ["usable", *RECENCY])
     reason = F.when(F.col("usable").isNull(), "no_payload").otherwise(F.col("reason"))
     return watched_symbols(watchlists).join(best, "symbol", "left").withColumn("reason", reason).drop("usable")

@@ -1,18 +1,19 @@
 """The tables that several jobs share: the histories and the quarantines."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.text import read_date
-from quotemill.sources.table import ParquetTable, PartitionKey, symbol_bucket
+from quotemill.sources.table import ParquetTable, Partition, PartitionKey, symbol_bucket
 from quotemill.sources.warehouse import Warehouse, from_text_layout, to_text_layout
 
 BY_PROCESS_DATE = PartitionKey("process_date")
+BY_SNAPSHOT = PartitionKey("snapshot", derive=lambda: read_date("process_date"))
 SERIES_ORDER = ["symbol", "date_from"]
 
 # Enough for a laptop. On a cluster, choose a count that gives buckets of a few gigabytes.
@@ -20,21 +21,35 @@ DEFAULT_BUCKETS = 4
 
 
 class TextHistory(Protocol):
-    """What the daily run needs of a history: a :func:`history_table` or a :class:`WarehouseHistory`."""
+    """What the daily run needs of a history, be it in a folder, in the catalog or in a SQL warehouse."""
 
-    def replace(self, process_dates: Sequence[date], rows: DataFrame, /) -> None: ...
+    def replace(self, process_dates: Sequence[date], rows: DataFrame, /) -> int:
+        """Make ``rows`` the snapshots of the dates, and return how many were stored."""
 
     def read(self, process_dates: Iterable[date] | None = None, /) -> DataFrame: ...
 
 
+class StoredHistory(TextHistory, Protocol):
+    """What the upkeep jobs need of a history that Spark itself stores, in a folder or in the catalog."""
+
+    def create(self) -> "StoredHistory": ...
+
+    def partitions(self) -> list[Partition]: ...
+
+    def append(self, rows: DataFrame, process_dates: Iterable[date | None], /) -> object: ...
+
+    def rewrite(self, process_dates: Iterable[date | None], change: Callable[[DataFrame], DataFrame], /) -> None: ...
+
+    def drop(self, process_dates: Iterable[date], /) -> None: ...
+
+
 def history_table(spark: SparkSession, path: str) -> ParquetTable:
     """The history as the service's own text, with one folder per readable process date.
 
     The folders go by a derived date and not by the text itself: Spark would merge empty text with null,
     and every garbled value would get a folder. Rows without a readable date share one folder.
     """
-    snapshot = PartitionKey("snapshot", derive=lambda: read_date("process_date"))
-    return ParquetTable(spark, path, schemas.TEXT_SNAPSHOTS, [snapshot], SERIES_ORDER)
+    return ParquetTable(spark, path, schemas.TEXT_SNAPSHOTS, [BY_SNAPSHOT], SERIES_ORDER)
 
 
 def snapshot_keys(buckets: int | None) -> list[PartitionKey]:
@@ -70,10 +85,12 @@ class WarehouseHistory:
         self.warehouse = warehouse
         self.quarantine = rejected_bar_table(warehouse.spark, quarantine)
 
-    def replace(self, process_dates: Sequence[date], rows: DataFrame) -> None:
-        """Make ``rows`` the snapshots of the given dates, creating the table unless it exists."""
-        left_out = self.warehouse.load(to_text_layout(rows), replacing=process_dates)
-        self.quarantine.replace(process_dates, too_long_rows(left_out))
+    def replace(self, process_dates: Sequence[date], rows: DataFrame) -> int:
+        """Make ``rows`` the snapshots of the dates, creating the table unless it exists. Returns how many fitted."""
+        offered = Observation()
+        counted = to_text_layout(rows).observe(offered, F.count("*").alias("rows"))
+        left_out = self.warehouse.load(counted, replacing=process_dates)
+        return offered.get["rows"] - self.quarantine.replace(process_dates, too_long_rows(left_out))
 
     def read(self, process_dates: Iterable[date] | None = None) -> DataFrame:
         return from_text_layout(self.warehouse.read(process_dates))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from quotemill.sources.files import Files, own_attempt
 Partition = tuple[str | None, ...]
 WHOLE_TABLE: Partition = ()
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Each task writes a file into every folder for which it has rows. Beyond this many folders, the rows are
 # first gathered by folder: that shuffle costs less than the small files would.
@@ -118,13 +118,13 @@ class ParquetTable:
         folders = [self.path] if partitions is None else map(self._folder, self.partitions(partitions))
         return self._scan(*folders).select(*self.columns)
 
-    def append(self, rows: DataFrame, partitions: Iterable[Any] = (WHOLE_TABLE,)) -> None:
-        """Add rows. Naming the ``partitions`` in which they lie saves a shuffle when those are few."""
+    def append(self, rows: DataFrame, partitions: Iterable[Any] = (WHOLE_TABLE,)) -> int:
+        """Add rows and return their number. Naming the ``partitions`` that they lie in saves a shuffle if few."""
         self.create()
-        self._write(rows, "append", partitions)
+        return self._write(rows, "append", partitions)
 
-    def replace(self, partitions: Iterable[Any], rows: DataFrame) -> None:
-        """Make ``rows`` the content of the ``partitions``, in which they must all lie.
+    def replace(self, partitions: Iterable[Any], rows: DataFrame) -> int:
+        """Make ``rows`` the content of the ``partitions``, in which they must all lie, and return their number.
 
         The old rows stay readable until the new ones are written. A repeated call repairs a stopped one.
         Rows that are computed from these same partitions must go through :meth:`rewrite` instead.
@@ -132,9 +132,10 @@ class ParquetTable:
         self.create()
         partitions = [_as_partition(name) for name in partitions]
         witnesses = {old: self._files.data_file(self._folder(old)) for old in self.partitions(partitions)}
-        self._write(rows, "overwrite", partitions)
+        count = self._write(rows, "overwrite", partitions)
         # An overwrite skips the partitions for which it has no rows; they still hold their old files.
         self.drop(old for old, file in witnesses.items() if file and self._files.exists(file))
+        return count
 
     def rewrite(self, partitions: Iterable[Any], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the ``partitions`` by ``change`` of them, which must leave none empty.
@@ -179,7 +180,7 @@ class ParquetTable:
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet().limit(0)
 
     def _folder(self, partition: Partition) -> str:
-        levels = (f"{name}={value or _NULL_FOLDER}" for name, value in zip(self._key_names, partition))
+        levels = (f"{name}={value or NULL_FOLDER}" for name, value in zip(self._key_names, partition))
         return "/".join([self.path, *levels])
 
     def _stored_below(self, start: Partition) -> list[Partition]:
@@ -188,24 +189,28 @@ class ParquetTable:
         prefix = f"{self._key_names[len(start)]}="
         names = self._files.names(self._folder(start))
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        below = [(*start, None if value == _NULL_FOLDER else value) for value in values]
+        below = [(*start, None if value == NULL_FOLDER else value) for value in values]
         if len(start) + 1 == len(self._keys):
             return below
         return [partition for folder in below for partition in self._stored_below(folder)]
 
-    def _write(self, rows: DataFrame, mode: str, partitions: Iterable[Any]) -> None:
+    def _write(self, rows: DataFrame, mode: str, partitions: Iterable[Any]) -> int:
         rows = rows.select(*self.columns, *(key.value().alias(key.name) for key in self._keys if key.derive))
         open_keys = (self._keys[len(_as_partition(name)) :] for name in partitions)
         if sum(math.prod(key.fan_out for key in keys) for keys in open_keys) > _MAX_FOLDERS_PER_TASK:
             # Unlike a repartition by the same columns, a rebalance splits a large partition among many tasks.
             rows = rows.hint("rebalance", *self._key_names)
+        # The writing tasks do the counting. Spark takes each one's count once, however often it was run.
+        written = Observation()
         (
-            rows.sortWithinPartitions(*self._key_names, *self._sort_by)
+            rows.observe(written, F.count("*").alias("rows"))
+            .sortWithinPartitions(*self._key_names, *self._sort_by)
             .write.mode(mode)
             .options(partitionOverwriteMode="dynamic" if mode == "overwrite" else "static", **own_attempt())
             .partitionBy(*self._key_names)
             .parquet(self.path)
         )
+        return written.get["rows"]
 
     def _publish(self, stage: str, partitions: Iterable[Any]) -> None:
         self._write(self.spark.read.schema(self._stored_schema).parquet(stage), "overwrite", partitions)
