@@ -14,7 +14,7 @@ from quotemill.operators.skew import broadcast_if_small
 from quotemill.plans.history.evolution import latest_snapshots
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.schemas import PAYLOADS
-from quotemill.sources.stores import BY_PROCESS_DATE
+from quotemill.sources.stores import BY_PROCESS_DATE, StoredHistory
 from quotemill.sources.table import ParquetTable
 from quotemill.workspace import checkpoint
 
@@ -26,6 +26,25 @@ def held_payload_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, ", ".join([PAYLOADS, *(f"{name} bigint" for name in _COUNTS)]), [BY_PROCESS_DATE])
 
 
+def baselines(history: StoredHistory, symbols: DataFrame, before: date) -> DataFrame:
+    """For each of the ``symbols`` the rows of its latest snapshot before a date that has a dated bar.
+
+    Only key columns are searched, in ever longer runs of dates from the newest, and only while a symbol is still
+    without a baseline. No row of any other snapshot is shuffled.
+    """
+    earlier = sorted((day for (day,) in history.partitions() if day and day < before.isoformat()), reverse=True)
+    rows, searched = history.read([]), 0
+    while searched < len(earlier) and not (symbols := broadcast_if_small(symbols)).isEmpty():
+        days = earlier[searched : 4 * searched + 2]
+        searched += len(days)
+        dated = history.read(days).join(symbols, "symbol", "left_semi").where(read_date("date_from").isNotNull())
+        found = broadcast_if_small(dated.groupBy("symbol").agg(F.max("process_date").alias("process_date")))
+        holding = [day for (day,) in found.select("process_date").distinct().collect()]
+        rows = rows.unionByName(history.read(holding).join(found, ["symbol", "process_date"], "left_semi"))
+        symbols = symbols.join(found, "symbol", "left_anti")
+    return rows
+
+
 def compare_with_baseline(candidates: DataFrame, earlier: DataFrame) -> DataFrame:
     """Per symbol the months of its latest ``earlier`` snapshot, and how many its candidate lost or rewrote.
 
@@ -50,7 +69,7 @@ def compare_with_baseline(candidates: DataFrame, earlier: DataFrame) -> DataFram
 
 
 def publish_checked(
-    payloads: DataFrame, history: ParquetTable, quarantine: str, process_date: date, max_percent: int = 10
+    payloads: DataFrame, history: StoredHistory, quarantine: str, process_date: date, max_percent: int = 10
 ) -> DataFrame:
     """Publish each symbol's newest usable answer of the date, unless it loses or rewrites too much of the past.
 
@@ -59,9 +78,8 @@ def publish_checked(
     dates alone, so a second run, also after a stop, ends with the same tables. Returns per answer its counts,
     its ``verdict`` and the symbol's ``stored_rows`` of the date.
     """
-    earlier = [day for (day,) in history.create().partitions() if day and day < process_date.isoformat()]
     candidates = checkpoint(verdicts.newest(verdicts.usable_payloads(verdicts.on_dates(payloads, [process_date]))))
-    rivals = history.read(earlier).join(broadcast_if_small(candidates.select("symbol")), "symbol", "left_semi")
+    rivals = baselines(history.create(), candidates.select("symbol"), process_date)
     held = 100 * (F.col("lost") + F.col("rewritten")) > max_percent * F.col("baseline_months")
     checked = checkpoint(
         candidates.join(compare_with_baseline(candidates, rivals), "symbol", "left")

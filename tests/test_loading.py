@@ -239,3 +239,32 @@ def test_merging_the_same_quotes_again_changes_no_bar(spark, landed, tmp_path):
     assert rows_of(other.groupBy("action").count()) == [("inserted", 1), ("kept", 3)]
     table.compact()
     assert rows_of(table.stored.read(), "close") == [(2.0,), (7.0,), (100.0,), (125.0,)]
+
+
+def test_loads_count_their_bars_without_reading_them_back(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "report_on", lambda *_: (None, None))
+    watchlists = frame(spark, [(1, "AAA", None)], schemas.WATCHLISTS)
+    history, table = stores.history_table(spark, f"{tmp_path}/text"), stores.snapshot_table(spark, f"{tmp_path}/typed")
+    body = answer({"2024-01-31": "8", "2024-02-29": "8"})
+
+    def counts(body):
+        landed = payloads(spark, payload(1, TODAY, "AAA", body))
+        run = daily.run_daily(watchlists, landed, history, f"{tmp_path}/outbox", day(TODAY))
+        return {run.counts, load.load_snapshots(landed, table, f"{tmp_path}/quarantine", replace=True)}
+
+    assert counts(body.replace("2024-02-29", "2024-01-31")) == {load.BarCounts(2, 1)}
+    monkeypatch.setattr(type(table), "read", lambda *_: pytest.fail("The bars were read back."))
+    assert counts(body) == {load.BarCounts(2, 2)}
+
+
+def test_baselines_come_from_no_more_snapshots_than_needed(spark, tmp_path, monkeypatch):
+    last_days = {"DAILY": 28, "PAUSED": 22, "UNASKED": 3}
+    keys = [("2024-01-31", number, symbol) for symbol, last in last_days.items() for number in range(1, last + 1)]
+    rows = [(when, *"11111", f"2024-02-{number:02d}", symbol) for when, number, symbol in [*keys, ("?", 27, "PAUSED")]]
+    history = stores.history_table(spark, str(tmp_path))
+    maintenance.import_history(frame(spark, rows, schemas.PRICE_HISTORY), history)
+    opened, read = set(), history.read
+    monkeypatch.setattr(history, "read", lambda days: opened.update(days) or read(days))
+    found = publish.baselines(history, frame(spark, [("DAILY",), ("PAUSED",)], "symbol string"), day("2024-02-28"))
+    assert rows_of(found, "symbol", "process_date") == [("DAILY", "2024-02-27"), ("PAUSED", "2024-02-22")]
+    assert len(found.inputFiles()) == 2 and min(opened) == "2024-02-18"
