@@ -12,6 +12,11 @@ SETTINGS = {
     # Quote text compresses about sixfold and is costly to parse, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streaming state lies on the executors' disks and not on their heaps, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

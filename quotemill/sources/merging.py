@@ -40,12 +40,6 @@ class VersionedTable:
         compared = rows.join(held, keys, "left").where(F.col("_held").isNull() | (version > F.col("_held")))
         return checkpoint(compared.select(*rows.columns))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Append those of ``rows``, one per key, that win. Repeated and older ones change no file."""
-        winners = self.winners(checkpoint(rows.select(*self.stored.columns)))
-        if touched := self.stored.partitions_of(winners):
-            self.stored.append(winners, touched)
-
     def compact(self) -> None:
         """Rewrite the partitions that hold superseded rows without them."""
         repeated = self.stored.create().read().groupBy(*self.keys).count().where("count > 1")

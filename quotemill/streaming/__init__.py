@@ -1,6 +1,7 @@
 """Streaming jobs that keep tables current while payloads land.
 
-No payload is ever too late, so no watermark could bound a state store. These jobs keep none: what they
-must remember lies in their tables, of which a batch reads only the partitions that it touches. Applying
-a batch twice, or batches in another order, gives the same tables, and that is what makes restarts safe.
+No payload is ever too late, so there are no watermarks. What is remembered per symbol and date, and so does not grow
+with the answers, lies in Spark's state store. What is remembered per request or per snapshot lies in the job's tables,
+of which a batch reads only the partitions that it touches. Applying a batch twice, or batches in another order, gives
+the same result, and that is what makes restarts safe.
 """

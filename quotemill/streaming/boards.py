@@ -1,34 +1,47 @@
 """Tables that show the newest known state of each symbol.
 
-Every row records the payload that it came from, so a late old answer loses to what is stored. A batch appends
-only the rows that win, and the rows that they supersede are passed over when the board is read.
+The state store holds each key's row together with the payload that it came from, so a late old answer loses to it.
+A batch appends only the rows that win, and the rows that they supersede are passed over when the board is read.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.functions.changes import percent_change
+from quotemill.functions.changes import month_start, percent_change
+from quotemill.functions.text import typed
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.payloads.verdicts import RECENCY
 from quotemill.schemas import TYPED_BAR
-from quotemill.sources.merging import VersionedTable
 from quotemill.sources.stores import DEFAULT_BUCKETS
-from quotemill.sources.table import ParquetTable, symbol_bucket
-from quotemill.streaming.job import StreamJob
+from quotemill.streaming.stateful import KeyedStateJob
 
 _ORIGIN = "process_date date, fetched_at timestamp_ntz"
 
 
-class _Board(StreamJob):
+class _Board(KeyedStateJob):
     def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, keys: list[str], buckets: int):
-        super().__init__(spark, folder)
-        self.table = ParquetTable(spark, f"{folder}/{name}", f"{columns}, {_ORIGIN}", [symbol_bucket(buckets)], keys)
-        self.versions = VersionedTable(self.table, keys, RECENCY)
+        super().__init__(spark, folder, name, f"{columns}, {_ORIGIN}", keys, RECENCY, buckets)
 
-    def read(self) -> DataFrame:
-        return self.versions.read().drop("process_date", "fetched_at")
+    @abstractmethod
+    def offers(self, decoded: DataFrame) -> DataFrame:
+        """The rows that usable payloads offer. Of one payload's offers for a key, the greatest counts."""
+
+    def updates(self, payloads: DataFrame) -> DataFrame:
+        values = [name for name in self.table.columns if name not in (*self.keys, *RECENCY)]
+        # The clock stands still within a batch, also when it is repeated. Of equal offers the first stays, so a row
+        # has won in this batch exactly if it bears this batch's time.
+        seniority = -F.unix_millis(F.current_timestamp())
+        offers = self.offers(verdicts.decode_usable(payloads)).withColumn("seniority", seniority)
+        state = offers.groupBy(*self.keys).agg(F.max(F.struct(*RECENCY, *values, "seniority")).alias("best"))
+        return state.where(F.col("best.seniority") == seniority)
 
-    def compact(self) -> None:
-        self.versions.compact()
+    def as_rows(self, state: DataFrame) -> DataFrame:
+        return state.toDF(*self.keys, "best").select(*self.keys, "best.*")
+
+    def read(self) -> DataFrame:
+        return super().read().drop("process_date", "fetched_at")
 
 
 class LatestQuotes(_Board):
@@ -38,18 +51,17 @@ class LatestQuotes(_Board):
         quote = "last_date_from date, last_close double, last_monthly_variation double"
         super().__init__(spark, folder, "board", f"symbol string, payload_id bigint, {quote}", ["symbol"], buckets)
 
-    def apply(self, payloads: DataFrame) -> None:
-        quotes = bars.latest_quotes(verdicts.newest_usable(payloads, ["symbol"]), "symbol", *RECENCY)
-        variation = percent_change("last_close", "previous_close")
-        self.versions.upsert(quotes.withColumn("last_monthly_variation", variation))
+    def offers(self, decoded: DataFrame) -> DataFrame:
+        quotes = bars.latest_quotes(decoded, "symbol", *RECENCY)
+        return quotes.withColumn("last_monthly_variation", percent_change("last_close", "previous_close"))
 
 
 class CurrentBars(_Board):
-    """One bar per symbol and month, from the newest usable payload that has the month."""
+    """One bar per symbol and month: the latest of the newest usable payload that has the month."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         columns = f"symbol string, month date, {TYPED_BAR}, payload_id bigint"
         super().__init__(spark, folder, "bars", columns, ["symbol", "month"], buckets)
 
-    def apply(self, payloads: DataFrame) -> None:
-        self.versions.upsert(bars.month_bars_of(verdicts.decode_usable(payloads), ["symbol", *RECENCY]))
+    def offers(self, decoded: DataFrame) -> DataFrame:
+        return typed(bars.dated_bars(decoded, "symbol", *RECENCY)).withColumn("month", month_start("date_from"))

@@ -12,10 +12,12 @@ class StreamJob(ABC):
     """A job that keeps its ``table``, its helper tables and its progress below ``folder``."""
 
     table: ParquetTable
+    progress_name = "progress"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.progress = f"{folder}/{self.progress_name}"
 
     @abstractmethod
     def apply(self, payloads: DataFrame) -> None:
@@ -34,7 +36,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .outputMode("update")
+            .option("checkpointLocation", self.progress)
             .trigger(**trigger)
             .start()
         )

@@ -11,6 +11,7 @@ from quotemill.streaming.alerts import MoveAlerts
 from quotemill.streaming.boards import CurrentBars, LatestQuotes
 from quotemill.streaming.health import FetchHealth
 from quotemill.streaming.job import StreamJob
+from quotemill.streaming.restatements import RestatedCloses
 from quotemill.workspace import new_folder
 
 
@@ -38,3 +39,8 @@ def stream_move_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """Alert each list once when one of its symbols moves by ten percent or more in the running month."""
     watchlists, subscribers = (read_input(spark, data_dir, name) for name in ("watchlists", "subscribers"))
     return _caught_up(MoveAlerts(spark, output or new_folder(spark, "alerts"), watchlists, subscribers), data_dir)
+
+
+def stream_restated_closes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List the finished months whose close the service has changed, while answers arrive."""
+    return _caught_up(RestatedCloses(spark, output or new_folder(spark, "restated")), data_dir)

@@ -37,3 +37,13 @@ SELECT DISTINCT list_id, symbol, month, CASE WHEN move > 0 THEN 'up' ELSE 'down'
 FROM moves JOIN watchlists USING (symbol) LEFT JOIN subscribers USING (list_id)
 WHERE move >= 10 OR move <= -10
 """
+
+STREAM_RESTATED_CLOSES = f"""
+WITH {JUDGED}, {bars_of('usable')}, sightings AS (
+    SELECT * FROM dated_bars
+    QUALIFY close IS NOT NULL AND date_from < {month_of('max(date_from) OVER (PARTITION BY payload_id)')}
+)
+SELECT symbol, date_from, first(close ORDER BY fetched_at, payload_id) AS first_close,
+    last(close ORDER BY fetched_at, payload_id) AS last_close, min(close) AS min_close, max(close) AS max_close
+FROM sightings GROUP BY ALL HAVING min_close < max_close
+"""

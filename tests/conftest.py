@@ -19,9 +19,11 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tests run much code a few times each, which never repays the optimising compiler.
+            # Tests run much code a few times each, which never repays the optimising compiler. They also write many
+            # tiny files, for each of which Hadoop starts a process unless it has its native library.
             "spark.driver.extraJavaOptions": (
-                f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseSerialGC -Xms1g -Djdk.lang.Process.launchMechanism=vfork"
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

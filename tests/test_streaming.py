@@ -7,22 +7,32 @@ from pyspark.sql import functions as F
 from quotemill.jobs.sql import SNAPSHOT_LOAD
 from quotemill.sources.inputs import read_input
 from quotemill.sources.landing import land, stream_landed
+from quotemill.sources.table import ParquetTable
 from quotemill.streaming import sql
 from quotemill.streaming.alerts import MoveAlerts
 from quotemill.streaming.boards import CurrentBars, LatestQuotes
 from quotemill.streaming.health import FetchHealth
 from quotemill.streaming.refresh import SnapshotRefresh
-from tests.support import answer, assert_matches_sql, data_files, payload, payloads, rows_of
+from quotemill.streaming.restatements import RestatedCloses
+from tests.support import answer, assert_matches_sql, data_files, day, payload, payloads, rows_of, settings
 
 STATEMENTS = {
     SnapshotRefresh: SNAPSHOT_LOAD,
     LatestQuotes: sql.STREAM_LATEST_QUOTES,
     CurrentBars: sql.STREAM_CURRENT_BARS,
+    RestatedCloses: sql.STREAM_RESTATED_CLOSES,
     FetchHealth: sql.STREAM_FETCH_HEALTH,
     MoveAlerts: sql.STREAM_MOVE_ALERTS,
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every batch saves each shuffle partition's state, which takes far longer than these few rows do."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize("kind", STATEMENTS, ids=lambda kind: kind.__name__)
 def test_overlapping_deliveries_and_a_stop_before_the_commit(spark, awkward_dir, tmp_path, kind):
     def new_job():
@@ -56,21 +66,86 @@ def test_overlapping_deliveries_and_a_stop_before_the_commit(spark, awkward_dir,
 BOTH_MONTHS = answer({"2024-01-31": "8", "2024-02-29": "10"})
 
 
+def deliver(job, *rows):
+    """Land payloads beside the job's folder, and start the job anew on them."""
+    land(payloads(job.spark, *rows), f"{job.folder}-landing")
+    job.run(stream_landed(job.spark, f"{job.folder}-landing"))
+
+
 @pytest.mark.parametrize(("kind", "rows"), [(SnapshotRefresh, 2), (LatestQuotes, 1), (CurrentBars, 2)])
 def test_a_batch_writes_only_its_own_winners(spark, tmp_path, kind, rows):
-    job = kind(spark, str(tmp_path))
+    job = kind(spark, str(tmp_path / "job"))
     first = [payload(number, "2024-03-01", f"S{number}", BOTH_MONTHS, minute=5) for number in range(50)]
-    job.apply(payloads(spark, *first))
-    files = data_files(tmp_path)
+    deliver(job, *first)
+    files = data_files(job.folder)
 
-    job.apply(payloads(spark, first[0], payload(90, "2024-03-01", "S1", BOTH_MONTHS, minute=1)))
-    assert data_files(tmp_path) == files
+    deliver(job, first[0], payload(90, "2024-03-01", "S1", BOTH_MONTHS, minute=1))
+    assert data_files(job.folder) == files
 
-    job.apply(payloads(spark, first[0], payload(91, "2024-03-01", "S2", BOTH_MONTHS, minute=9)))
-    assert files < data_files(tmp_path)
+    deliver(job, first[0], payload(91, "2024-03-01", "S2", BOTH_MONTHS, minute=9))
+    assert files < data_files(job.folder)
     assert (job.table.read().count(), job.read().count()) == (51 * rows, 50 * rows)
 
 
+def test_twenty_deliveries_neither_bloat_the_board_nor_make_a_batch_read_more(spark, tmp_path, monkeypatch):
+    job, landing = CurrentBars(spark, str(tmp_path / "job")), tmp_path / "landing"
+    landing.mkdir()
+    monkeypatch.setattr(ParquetTable, "read", lambda *_: pytest.fail("A batch read the board."))
+    query = job.start(stream_landed(spark, str(landing)), interval="20 milliseconds")
+
+    def batch(minute, symbols):
+        """The rows that the batch read, and the keys that it touched and that are remembered."""
+        rows = (payload(100 * minute + n, "2024-03-01", f"S{n}", BOTH_MONTHS, minute) for n in range(symbols))
+        land(payloads(spark, *rows).coalesce(1), str(landing))
+        query.processAllAvailable()
+        assert spark.read.parquet(job.table.path).count() <= 2 * 60
+        progress = [progress for progress in query.recentProgress if progress.numInputRows][-1]
+        return progress.numInputRows, progress.stateOperators[0].numRowsUpdated, progress.stateOperators[0].numRowsTotal
+
+    try:
+        batch(0, 30)
+        early = batch(1, 2)
+        for minute in range(2, 21):
+            batch(minute, 30)
+        assert batch(21, 2) == early == (2, 4, 60)
+    finally:
+        query.stop()
+    monkeypatch.undo()
+    assert rows_of(job.read().groupBy(F.expr("payload_id div 100")).count()) == [(20, 56), (21, 4)]
+
+
+def test_a_stop_between_compacting_and_appending_loses_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    job = LatestQuotes(spark, str(tmp_path / "job"))
+    for minute, symbols in enumerate(["AB", "BC"]):
+        deliver(job, *(payload(ord(name) + 100 * minute, "2024-03-01", name, BOTH_MONTHS, minute) for name in symbols))
+    monkeypatch.setattr(job.table, "append", stop)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, payload(7, "2024-03-01", "C", BOTH_MONTHS, 7))
+    assert job.table.read().count() == 3
+    monkeypatch.undo()
+    deliver(job)
+    assert rows_of(job.read(), "symbol", "payload_id") == [("A", 65), ("B", 166), ("C", 7)]
+
+
+def test_restatements_go_by_request_time_and_spare_the_running_month(spark, tmp_path):
+    def asked(minute, november, december, january):
+        closes = {"2023-11-30": november, "2023-12-29": december, "2024-01-31": january, "2024-02-15": str(minute)}
+        return payload(minute, "2024-03-01", "AAA", answer(closes | {"2024-02-29": "1"}), minute)
+
+    job = RestatedCloses(spark, str(tmp_path / "job"))
+    deliver(job, asked(2, "0", "7", "9"))
+    assert job.read().isEmpty()
+    deliver(job, asked(3, "-0.0", "N/A", "8.00"), asked(2, "0", "7", "9"))
+    deliver(job, asked(1, "0e1", "-7", "8"))
+    assert rows_of(job.read()) == [
+        ("AAA", day("2023-12-29"), -7.0, 7.0, -7.0, 7.0),
+        ("AAA", day("2024-01-31"), 8.0, 8.0, 8.0, 9.0),
+    ]
+
+
 def test_a_newer_payload_replaces_all_bars_even_without_any_of_its_own(spark, tmp_path):
     job = SnapshotRefresh(spark, str(tmp_path), buckets=8)
     rejected = payload(4, "2024-03-02", "BBB", "{}", minute=9)

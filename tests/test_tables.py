@@ -89,7 +89,7 @@ def test_repeated_upserts_and_appends_do_no_harm(spark, table):
     keys = ["process_date", "symbol"]
     versions = VersionedTable(table, keys, ["value"])
     for symbols, value in [("AB", 5), ("BC", 3), ("A", 7), ("AB", 5)]:
-        versions.upsert(rows(spark, FIRST, symbols, value))
+        table.append(versions.winners(rows(spark, FIRST, symbols, value)))
     for symbols in ["CD", "DE"]:
         append_new(table, rows(spark, FIRST, symbols), keys)
     current = [("A", 7), ("B", 5), ("C", 3), ("D", 0), ("E", 0)]
