@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -40,11 +40,16 @@ class HotKeys:
         return self.joined(rows, "left_anti"), self.joined(rows, "left_semi")
 
 
+def min_hot_key_rows(spark: SparkSession) -> int:
+    """The session's limit up to which a key is never hot."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys of ``rows``, or None if there is none. The check is one scan of the key columns."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
+    floor = min_hot_key_rows(spark)
     sizes = rows.groupBy(*keys).count().select(F.struct(*keys).alias("_key"), "count")
     # The total rides along as a row without a key, so both come from the same shuffle.
     total = sizes.agg(F.lit(None), F.coalesce(F.sum("count"), F.lit(0)))
@@ -80,9 +85,14 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The session's limit on the narrow rows that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether narrow ``rows`` are few enough to be sent to every executor."""
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    return rows.count() <= max_broadcast_rows(rows.sparkSession)
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ TEXT_BAR = "date_from string, open string, high string, low string, close string
 # Input tables.
 PAYLOADS = "payload_id bigint, process_date date, symbol string, fetched_at timestamp_ntz, body string, error string"
 PAYLOAD_COLUMNS = [field.split()[0] for field in PAYLOADS.split(", ")]
+REQUEST_LOG = "payload_id bigint, process_date date, symbol string, fetched_at timestamp_ntz, error string"
 PRICE_HISTORY = f"{TEXT_BAR}, process_date string, symbol string"
 MONTHLY_BARS = f"symbol string, {TYPED_BAR}"
 SYMBOLS = "symbol string, company string, exchange string, sector string, delisted_on date"
@@ -22,3 +23,4 @@ SUBSCRIBERS = "list_id bigint, recipient string"
 # Tables that the load jobs keep.
 TEXT_SNAPSHOTS = f"{TEXT_BAR}, monthly_variation double, process_date string, symbol string"
 TYPED_SNAPSHOTS = f"process_date date, symbol string, {TYPED_BAR}, monthly_variation double"
+SNAPSHOT_SUMMARY = "process_date date, symbol string, row_count bigint, last_date date"

@@ -21,6 +21,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -49,6 +53,17 @@ class Files:
         finally:
             stream.close()
 
+    def publish(self, draft: str, path: str) -> None:
+        """Give a file or folder that the caller has just written its final name, which must still be free."""
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(f"{path} could not be published; is another job writing there?")
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new file that no reader can find half written."""
+        draft = f"{path}.{secrets.token_hex(8)}.draft"
+        self.write_text(draft, text)
+        self.publish(draft, path)
+
     def remove_own(self, path: str) -> None:
         """Remove a file or folder that the caller has itself just made under a unique name."""
         self._system.delete(self._path(path), True)

@@ -68,6 +68,11 @@ def rows_of(result, *columns):
     return _ordered(tuple(row) for row in (result.select(*columns) if columns else result).collect())
 
 
+def plan_text(result):
+    """The physical plan of a DataFrame."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def data_files(folder):
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
 
