@@ -16,11 +16,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill import schemas
 from quotemill.catalog import all_queries
 from quotemill.jobs import current_bars, daily, fetch, load, maintenance, publish, reports, sketches
+from quotemill.jobs.backfill import backfill_reports
+from quotemill.jobs.catalog_history import CatalogHistory
+from quotemill.jobs.file_load import AnswerFileLoad
+from quotemill.jobs.warehouse_audit import audit_loads
 from quotemill.plans.history.audits import symbol_coverage
 from quotemill.session import start_session
 from quotemill.sources import stores
+from quotemill.sources.catalog_table import holds_catalog_table
 from quotemill.sources.inputs import read_input
 from quotemill.sources.landing import read_landed, set_aside_cut_lines, stream_landed
 from quotemill.sources.warehouse import Warehouse
@@ -28,6 +34,9 @@ from quotemill.streaming.alerts import MoveAlerts
 from quotemill.streaming.boards import CurrentBars, LatestQuotes
 from quotemill.streaming.health import FetchHealth
 from quotemill.streaming.refresh import SnapshotRefresh
+from quotemill.streaming.restatements import RestatedCloses
+
+_KEYED_STREAMS = {"snapshots": SnapshotRefresh, "quotes": LatestQuotes, "bars": CurrentBars, "restated": RestatedCloses}
 
 
 def _secret(name: str) -> str:
@@ -58,9 +67,21 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     )
 
 
+def _catalog_history(spark: SparkSession, args: Namespace) -> CatalogHistory:
+    return CatalogHistory(spark, args.catalog_name, args.history, args.buckets)
+
+
+def _stored_history(spark: SparkSession, args: Namespace) -> stores.StoredHistory:
+    if args.catalog_name:
+        return _catalog_history(spark, args)
+    if holds_catalog_table(spark, args.history):
+        raise SystemExit(f"{args.history} holds a catalog table; give its --catalog-name.")
+    return stores.history_table(spark, args.history)
+
+
 def _history(spark: SparkSession, args: Namespace) -> stores.TextHistory:
     if args.history and not args.sql_table:
-        return stores.history_table(spark, args.history)
+        return _stored_history(spark, args)
     if args.sql_table and args.quarantine and not args.history:
         return stores.WarehouseHistory(_warehouse(spark, args), args.quarantine)
     raise SystemExit("Give either --history, or --sql-table with --quarantine.")
@@ -101,7 +122,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Load one day's answers into the text history, holding back those that lose or rewrite much of the past."""
-    history, day = stores.history_table(spark, args.history), args.date or date.today()
+    history, day = _stored_history(spark, args), args.date or date.today()
     verdicts = publish.publish_checked(_payloads(spark, args, [day]), history, args.quarantine, day)
     verdicts.groupBy("verdict").count().show()
 
@@ -117,9 +138,54 @@ def _rerun(spark: SparkSession, args: Namespace) -> None:
     load.replace_snapshots(_payloads(spark, args, args.dates), _history(spark, args), args.dates)
 
 
+def _undo(spark: SparkSession, args: Namespace) -> None:
+    """Take back a day's last load into a history in the catalog, and restore the snapshot that it replaced."""
+    undone = _catalog_history(spark, args).undo(args.date)
+    print(f"Restored {args.date}." if undone else f"There is nothing to take back for {args.date}.")
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load a run of days into a history in the catalog, and write the report that each should have sent."""
+    sent = backfill_reports(_payloads(spark, args, args.dates), _catalog_history(spark, args), args.outbox, args.dates)
+    sent.groupBy("report_date").count().orderBy("report_date").show()
+
+
+def _summary(spark: SparkSession, args: Namespace) -> None:
+    """Give the rows and the last date that each snapshot of a history in the catalog holds per symbol."""
+    _deliver(_catalog_history(spark, args).read_summary(), args)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Give the typed rows of a history in the catalog, each with its monthly change."""
+    _deliver(_catalog_history(spark, args).with_variation(args.dates), args)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """Name the folders of a history in the catalog that nothing needs any more, for you to delete."""
+    history = _catalog_history(spark, args).create()
+    for folder in history.table.unused_folders() + history.summary.unused_folders():
+        print(folder)
+
+
+def _load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder with one raw answer per file, and keep a ledger of what became of every request."""
+    requests = spark.read.schema(schemas.REQUEST_LOG).parquet(args.requests)
+    print(f"Stored {AnswerFileLoad(spark, args.folder).run(requests, args.answers)} bars.")
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check a SQL warehouse against what landed, to find missing, cut-short and doubled loads."""
+    _deliver(audit_loads(_payloads(spark, args), _warehouse(spark, args)), args)
+
+
+def _last_dates(spark: SparkSession, args: Namespace) -> None:
+    """Have a SQL warehouse tell each symbol's last date, to find those that have fallen behind."""
+    _deliver(_warehouse(spark, args).last_dates(), args)
+
+
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Catch up: load the symbols and days that have landed but are not in the text history."""
-    appended = load.resume_loads(_payloads(spark, args), stores.history_table(spark, args.history))
+    appended = load.resume_loads(_payloads(spark, args), _stored_history(spark, args))
     print(f"Appended {appended.count()} rows.")
 
 
@@ -141,13 +207,13 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Delete old snapshots from the text history, keeping the newest ones and each month's last."""
-    expired = maintenance.expire_snapshots(stores.history_table(spark, args.history), args.keep)
+    expired = maintenance.expire_snapshots(_stored_history(spark, args), args.keep)
     print("Deleted:", *expired)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Remove exact repeats from the text history's snapshots."""
-    print("Compacted:", *maintenance.compact(stores.history_table(spark, args.history), args.dates))
+    print("Compacted:", *maintenance.compact(_stored_history(spark, args), args.dates))
 
 
 def _sketch(spark: SparkSession, args: Namespace) -> None:
@@ -171,7 +237,7 @@ def _coverage(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from the landing zone: snapshots, a quote board, bars, service health or alerts."""
+    """Keep a table current from the landing zone: snapshots, quotes, bars, restated closes, health or alerts."""
     if args.job == "alerts":
         if not args.data:
             raise SystemExit("Alerts need --data, for the watchlists and subscribers.")
@@ -180,7 +246,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "health":
         job = FetchHealth(spark, args.folder)
     else:
-        kind = {"snapshots": SnapshotRefresh, "quotes": LatestQuotes, "bars": CurrentBars}[args.job]
+        kind = _KEYED_STREAMS[args.job]
         job = kind(spark, args.folder, args.buckets) if args.buckets else kind(spark, args.folder)
     job.run(stream_landed(spark, args.landing, args.batch_bytes), args.every)
     if args.compact:
@@ -202,6 +268,9 @@ _OPTIONS = {
     "data": {"help": "folder with the input tables, each as NAME.parquet"},
     "landing": {"help": "landing zone: payloads as JSON lines in a folder per process date"},
     "history": {"help": "folder of the text history table"},
+    "catalog-name": {"help": "keep the history as a bucketed table of this name in Spark's catalog"},
+    "answers": {"help": "folder with one raw answer per file, each named after its payload_id"},
+    "requests": {"help": "Parquet table with payload_id, process_date, symbol, fetched_at and error"},
     "table": {"help": "folder of the table to write"},
     "folder": {"help": "folder in which the job keeps its tables"},
     "quarantine": {"help": "folder for what cannot be loaded"},
@@ -227,21 +296,31 @@ _OPTIONS = {
     "batch-bytes": {"type": int, "help": "bytes of landed files per batch"},
 }
 
-_EITHER_HISTORY = "history sql-table quarantine jdbc-class connections table-options units-per-character"
+_CONNECTION = "jdbc-class connections table-options units-per-character"
+_IN_CATALOG = "catalog-name buckets"
+_ANY_HISTORY = f"history {_IN_CATALOG} sql-table quarantine {_CONNECTION}"
 
 # Each command's function, required options and further options.
 _COMMANDS = {
     "fetch": (_fetch, "data landing url per-minute", "date workers retry"),
-    "daily": (_daily, "data outbox", f"landing date strict url per-minute workers retry {_EITHER_HISTORY}"),
-    "publish": (_publish, "history quarantine", "landing data date"),
+    "daily": (_daily, "data outbox", f"landing date strict url per-minute workers retry {_ANY_HISTORY}"),
+    "publish": (_publish, "history quarantine", f"landing data date {_IN_CATALOG}"),
     "load": (_load, "table quarantine", "landing data dates replace"),
-    "rerun": (_rerun, "dates", f"landing data {_EITHER_HISTORY}"),
-    "resume": (_resume, "history", "landing data"),
-    "report": (_report, "outbox", _EITHER_HISTORY),
-    "coverage": (_coverage, "", f"output {_EITHER_HISTORY}"),
-    "import": (_import, "data", _EITHER_HISTORY),
-    "expire": (_expire, "history", "keep"),
-    "compact": (_compact, "history", "dates"),
+    "rerun": (_rerun, "dates", f"landing data {_ANY_HISTORY}"),
+    "load-files": (_load_files, "answers requests folder", ""),
+    "resume": (_resume, "history", f"landing data {_IN_CATALOG}"),
+    "backfill": (_backfill, "history catalog-name outbox", "landing data dates buckets"),
+    "undo": (_undo, "history catalog-name date", "buckets"),
+    "summary": (_summary, "history catalog-name", "output buckets"),
+    "changes": (_changes, "history catalog-name", "dates output buckets"),
+    "unused": (_unused, "history catalog-name", "buckets"),
+    "audit": (_audit, "sql-table", f"landing data output {_CONNECTION}"),
+    "last-dates": (_last_dates, "sql-table", f"output {_CONNECTION}"),
+    "report": (_report, "outbox", _ANY_HISTORY),
+    "coverage": (_coverage, "", f"output {_ANY_HISTORY}"),
+    "import": (_import, "data", _ANY_HISTORY),
+    "expire": (_expire, "history", f"keep {_IN_CATALOG}"),
+    "compact": (_compact, "history", f"dates {_IN_CATALOG}"),
     "sketch": (_sketch, "history table", "output"),
     "merge": (_merge, "table", "landing data buckets compact"),
     "stream": (_stream, "landing folder", "data buckets every batch-bytes compact"),
@@ -260,7 +339,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         for option in optional.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
-    commands.choices["stream"].add_argument("job", choices=["snapshots", "quotes", "bars", "health", "alerts"])
+    commands.choices["stream"].add_argument("job", choices=[*_KEYED_STREAMS, "health", "alerts"])
     commands.choices["query"].add_argument("name", choices=list(all_queries()), metavar="name")
     return parser
 
