@@ -36,18 +36,22 @@ _HEADLINE_FACTOR, _HEADLINE_CHARACTERS = 4, 200
 
 
 class Forest(NamedTuple):
-    """The trees of many pages as one, so that messages pass a whole level at a time. The roots are in no level."""
+    """The trees of many pages as one, so that messages pass a whole level at a time.
+
+    The roots are in no level. ``shares`` is how much of its parent's text each node holds.
+    """
 
     nodes: PageTree
     roots: np.ndarray
     levels: list[np.ndarray]
+    shares: np.ndarray
 
     @staticmethod
     def of(trees: Sequence[PageTree]) -> "Forest":
         roots = np.cumsum([0, *(len(tree.parents) for tree in trees)])[:-1]
         nodes = PageTree(*map(np.concatenate, zip(*map(PageTree.shifted, trees, roots))))
         levels = np.split(np.argsort(nodes.depths, kind="stable"), np.cumsum(np.bincount(nodes.depths))[:-1])
-        return Forest(nodes, roots, levels[1:])
+        return Forest(nodes, roots, levels[1:], nodes.characters / nodes.characters[nodes.parents].clip(1))
 
     def nearest(self, marked: np.ndarray) -> np.ndarray:
         """For each node the nearest marked one among itself and its ancestors, or -1."""
@@ -83,18 +87,36 @@ def sum_product(
     return content, entered, left
 
 
-def marginals(forest: Forest, weights: adam.Parameters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """:func:`sum_product` under the given weights.
+def log_potentials(forest: Forest, weights: adam.Parameters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arguments of :func:`sum_product` under the given weights.
 
     Names, and content below an element without any, weigh once for each run of text that they bear on. So a section
-    of comments is judged alike whether it has three paragraphs or three hundred.
+    of comments is judged alike whether it has three paragraphs or three hundred. Leaving a child out weighs by its
+    share of the parent's text, so no number of menu entries can drag down the wrapper that they share with the article.
     """
     nodes = forest.nodes
     named = np.bincount(nodes.named, weights["names"][nodes.names], len(nodes.parents)) * nodes.runs
     # An element whose text is all in one child cannot differ from it.
     tied = _IMPOSSIBLE * (nodes.runs == nodes.runs[nodes.parents])
-    edges = weights["entering"][nodes.edge_kinds] * nodes.runs + tied, weights["leaving"][nodes.edge_kinds] + tied
-    return sum_product(forest, nodes.features @ weights["features"] + named, *edges)
+    entering = weights["entering"][nodes.edge_kinds] * nodes.runs
+    leaving = weights["leaving"][nodes.edge_kinds] * forest.shares
+    return nodes.features @ weights["features"] + named, entering + tied, leaving + tied
+
+
+def marginals(forest: Forest, weights: adam.Parameters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return sum_product(forest, *log_potentials(forest, weights))
+
+
+def loss_gradients(forest: Forest, labels: np.ndarray, weights: adam.Parameters) -> adam.Parameters:
+    """The gradients of the negative log likelihood of the nodes' ``labels``."""
+    nodes, above = forest.nodes, labels[forest.nodes.parents]
+    content, entered, left = np.subtract(marginals(forest, weights), (labels, labels & ~above, above & ~labels))
+    return {
+        "features": content @ nodes.features,
+        "names": np.bincount(nodes.names, (content * nodes.runs)[nodes.named], NAME_CELLS),
+        "entering": -np.bincount(nodes.edge_kinds, entered * nodes.runs, len(EDGE_KINDS)),
+        "leaving": -np.bincount(nodes.edge_kinds, left * forest.shares, len(EDGE_KINDS)),
+    }
 
 
 def _with_core(forest: Forest, content: np.ndarray) -> Forest:
@@ -209,20 +231,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(forest: Forest, labels: np.ndarray, steps: int) -> adam.Parameters:
-    nodes = forest.nodes
-    observed = labels, labels & ~labels[nodes.parents], ~labels & labels[nodes.parents]
-    sizes = {"features": nodes.features.shape[1], "names": NAME_CELLS}
+    sizes = {"features": forest.nodes.features.shape[1], "names": NAME_CELLS}
     sizes |= dict.fromkeys(["entering", "leaving"], len(EDGE_KINDS))
 
     def gradients_at(weights: adam.Parameters) -> adam.Parameters:
-        content, entered, left = np.subtract(marginals(forest, weights), observed)
-        likelihood = {
-            "features": content @ nodes.features,
-            "names": np.bincount(nodes.names, (content * nodes.runs)[nodes.named], NAME_CELLS),
-            "entering": -np.bincount(nodes.edge_kinds, entered * nodes.runs, len(EDGE_KINDS)),
-            "leaving": -np.bincount(nodes.edge_kinds, left, len(EDGE_KINDS)),
-        }
-        return {name: likelihood[name] + _PRIOR_PRECISION * weights[name] for name in sizes}
+        gradients = loss_gradients(forest, labels, weights)
+        return {name: gradients[name] + _PRIOR_PRECISION * weights[name] for name in sizes}
 
     return adam.minimise({name: np.zeros(size) for name, size in sizes.items()}, gradients_at, steps, rate=0.25)
 

@@ -137,9 +137,9 @@ class _TreeBuilder(HTMLParser):
 class PageTree(NamedTuple):
     """Nodes in page order, parents before children. Node 0 is the root and its own parent.
 
-    ``runs`` counts the runs of text that a node is or holds. A run's ``prose``, its characters outside of links,
-    belongs to the element among ``containers`` in which its paragraph stands. Each entry of ``names`` is the cell of
-    one name of the node at the same place in ``named``.
+    ``runs`` and ``characters`` count the text that a node is or holds. A run's ``prose``, its characters outside of
+    links, belongs to the element among ``containers`` in which its paragraph stands. Each entry of ``names`` is the
+    cell of one name of the node at the same place in ``named``.
     """
 
     parents: np.ndarray
@@ -149,6 +149,7 @@ class PageTree(NamedTuple):
     depths: np.ndarray
     edge_kinds: np.ndarray
     runs: np.ndarray
+    characters: np.ndarray
     prose: np.ndarray
     articles: np.ndarray
     features: np.ndarray
@@ -238,7 +239,7 @@ def parse_page(html: str | None) -> tuple[PageTree, list[str]]:
             in_main[number],
             has_landmark and not (in_article[number] or in_main[number]),
         )
-    sizes = zip(*((node.runs, bool(node.text) * (node.characters - node.linked)) for node in nodes))
+    sizes = zip(*((node.runs, node.characters, bool(node.text) * (node.characters - node.linked)) for node in nodes))
     columns = [node.parent for node in nodes], containers, named, names, depths, kinds, *sizes
     articles = np.array([node.tag == "article" for node in nodes])
     return PageTree(*(np.array(column, int) for column in columns), articles, features), [node.text for node in nodes]

@@ -26,7 +26,7 @@ ARTICLE_NAMES = "article content entry main post story".split()
 IDLE_NAMES = "area bar block body bottom box col container inner left list page right row site text top wrapper".split()
 SUBJECTS = (
     "advertising alert background consent cookies copyright discussion effects history legal menu methods navigation "
-    "notice recommended related results search share side social sponsor work"
+    "notice recommended related responses results search share sharing side social sponsor work"
 ).split()
 
 _BEFORE = ["header", "menu", "notice", "advert", "form", "sidebar"]
@@ -82,6 +82,8 @@ class _Composer:
             return f"<article><h2><a href=x>{self._text(1, 8)}</a></h2><p>{self._text(10, 60, 1)}</article>"
         if self._often(0.8 if kind == "menu" else 0.2):
             return self._links()
+        if self._often(0.1):
+            return f"<ul><li>{self._text(1, 8)}<li>{self._text(1, 8)}</ul>"
         text = self._text(1, 80 if marked else 16, 0.7) + f" <a href=x>{self._text(1, 3)}</a>" * self._often(0.2)
         return self._rng.choice([text, text, f"<p>{text}</p>", f"{heading}<p>{text}</p>"][: 4 if marked else 3])
 
@@ -102,7 +104,7 @@ class _Composer:
         text = self._text(1, 150, 0.85, main=True) if self._often(0.4) else self._text(20, 100, 0.95, main=True)
         if self._often(0.25):
             tag, draw = self._rng.choice(["span", "span", "ins", "em", "a"]), self._rng.random()
-            word = self._rng.choice(FURNITURE["advert"][1].split() if draw < 0.4 else IDLE_NAMES + SUBJECTS[1:-2])
+            word = self._rng.choice(FURNITURE["advert"][1].split() if draw < 0.4 else IDLE_NAMES)
             inner = self._text(1, 10, 0.3, main=draw >= 0.4)
             text += f" <{tag}{' href=x' * (tag == 'a')} class={word}>{inner}</{tag}> {self._text(1, 30, 1, main=True)}"
         return self._rng.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "<pre>{}</pre>", "{}<hr>"]).format(text)
@@ -151,7 +153,8 @@ class _Composer:
             inner = middle.join(ends)
             first_landmark = "<article" in middle and "<main" not in middle
             middle = f"<main>{inner}</main>" if first_landmark and self._often(0.6) else self._box(inner)
-        whole = "".join([*before, middle, *after])
+        parts = [*before, middle, *after]
+        whole = f"<table><tr><td>{'<tr><td>'.join(parts)}</table>" if self._often(0.1) else "".join(parts)
         wrappers = ["{}"] * 16 + ["<form>{}</form>", "<div class=sidebar-layout>{}</div>"] * bool(self.main)
         return self._rng.choice(wrappers).format(whole)
 
