@@ -68,28 +68,14 @@ def _on_last_date(recent: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def _unbucketed(rows: DataFrame) -> DataFrame:
-    """Spark reads by bucket only for a step that groups. On their own, the rows are divided among tasks by size."""
-    return checkpoint(rows)
-
-
-def colocated_variation(bars: DataFrame, series: Sequence[str], hot_symbols: Sequence[str]) -> DataFrame:
-    """:func:`with_variation` for rows that all have a symbol and lie in buckets by it.
-
-    Only the ``hot_symbols`` are shuffled, to be sorted across the cluster.
-    """
-    hot = F.col("symbol").isin(list(hot_symbols))
-    previous = F.lag("close").over(Window.partitionBy(*series).orderBy(*BAR_ORDER))
-    ordinary = bars.where(~hot).withColumn("previous_close", previous)
-    varied = ordinary.withColumn("monthly_variation", percent_change("close", "previous_close"))
-    return varied.unionByName(with_variation(_unbucketed(bars.where(hot)), series)) if hot_symbols else varied
+def colocated_variation(bars: DataFrame, series: Sequence[str]) -> DataFrame:
+    """:func:`with_variation` without a shuffle, for rows that lie in buckets by symbol and have no hot one."""
+    ordered = bars.withColumn("previous_close", F.lag("close").over(Window.partitionBy(*series).orderBy(*BAR_ORDER)))
+    return ordered.withColumn("monthly_variation", percent_change("close", "previous_close"))
 
 
-def colocated_latest_values(bars: DataFrame, series: Sequence[str], hot_symbols: Sequence[str]) -> DataFrame:
-    """:func:`latest_values` for rows that lie in buckets by symbol. Only the ``hot_symbols`` are shuffled."""
-    hot = F.col("symbol").isin(list(hot_symbols))
-    closes = keyed(bars).select(*series, *_CLOSE_ORDER)
+def colocated_latest_values(bars: DataFrame, series: Sequence[str]) -> DataFrame:
+    """:func:`latest_values` without a shuffle, for rows that lie in buckets by symbol and have no hot one."""
     place = F.dense_rank().over(Window.partitionBy(*series).orderBy(F.desc("date_from")))
-    candidates = closes.where(~hot).withColumn("_place", place).where("_place <= 2")
-    latest = _on_last_date(_with_context(typed(candidates), series), series)
-    return latest.union(latest_values(_unbucketed(closes.where(hot)), series)) if hot_symbols else latest
+    candidates = keyed(bars).select(*series, *_CLOSE_ORDER).withColumn("_place", place).where("_place <= 2")
+    return _on_last_date(_with_context(typed(candidates), series), series)
