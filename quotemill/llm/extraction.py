@@ -12,6 +12,7 @@ labelled pages; no word has a meaning that was not learnt.
 
 import pickle
 import random
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,6 +32,8 @@ from quotemill.workspace import checkpoint
 # The precision of the Gaussian prior on every weight.
 _PRIOR_PRECISION = 0.3
 _IMPOSSIBLE = 1e6
+# Text that is written without spaces is taken in pieces of a word's length.
+_WORD = re.compile(r"\S{1,20}")
 # A sentence beside a headline counts this many times, and as so many characters more, in the search for the core.
 _HEADLINE_FACTOR, _HEADLINE_CHARACTERS = 4, 200
 
@@ -193,13 +196,12 @@ def labelled_by_layout(pages: DataFrame, max_pages: int = 1200) -> DataFrame:
     layouts = max_pages // max(1, sample.distinct().count())
 
     def composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             rows = []
             for html in (value.as_py() for value in batch["html"]):
-                words, rng = "".join(parse_page(html)[1]).split(), random.Random(html)
-                rows += [compose_page(words, rng) for _ in range(layouts if words else 0)]
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["html", "main_text"])
+                words, rng = _WORD.findall("".join(parse_page(html)[1])) or ["text"], random.Random(html)
+                rows += [compose_page(words, rng) for _ in range(layouts)]
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["html", "main_text"])
 
     return sample.distinct().mapInArrow(composed, "html string, main_text string")
 
