@@ -6,13 +6,17 @@ a lost executor are never read, and nothing has to be renamed or removed. A fold
 ``pyarrow.fs`` can reach from every executor.
 """
 
+import io
 import uuid
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.workspace import checkpoint
+
 
 def _located(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
@@ -47,3 +51,24 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def dealt_out(manifest: DataFrame, files_per_task: int = 2) -> DataFrame:
     """The manifest's rows spread over tasks by their number, since their size says nothing of the work."""
     return manifest.repartition(max(1, -(-manifest.count() // files_per_task)))
+
+
+def write_arrays(folder: str, *arrays: np.ndarray) -> str:
+    """Write arrays into a new file of this task, and return its name."""
+    np.savez(packed := io.BytesIO(), *arrays)
+    name, stream = create_file(folder, 0, ".npz")
+    with stream:
+        stream.write(packed.getbuffer())
+    return name
+
+
+def read_arrays(folder: str, name: str) -> list[np.ndarray]:
+    with open_file(folder, name) as source:
+        return list(np.load(io.BytesIO(source.read())).values())
+
+
+def dealt_out_pairs(pairs: DataFrame, first: str, second: str, pairs_per_task: int = 64) -> DataFrame:
+    """Pairs of file names spread over tasks, so that each works through a run of pairs with the same ``first``."""
+    pairs = checkpoint(pairs)
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // pairs_per_task)
+    return pairs.repartitionByRange(tasks, first, second).sortWithinPartitions(first)

@@ -5,34 +5,36 @@ code is split into m substrings, each with a table of its own. By the pigeonhole
 within t bits of the query's substring retrieves every code within m(t + 1) - 1 bits of its code. Those within
 the radius are ranked by their exact inner product.
 
-Spark splits the index into shards and the queries into blocks, and merges each shard's best. The radius is each
-query's own. A vector that beats a shard's share of the k best so far lies within a known angle of the query, and
-the differing bits at that angle are about binomial; the radius is their mean plus a margin.
+Spark shuffles the vectors once, into shards that are stored as files. A task loads one shard and streams blocks of
+queries past it, and only each query's best leave the task. The radius is each query's own. A vector that beats a
+shard's share of the k best so far lies within a known angle of the query, and the differing bits at that angle are
+about binomial; the radius is their mean plus a margin.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import binary_array, flat_bytes, ragged_range
-from quotemill.llm.sampling import bounded_sample
-from quotemill.workspace import checkpoint, local_table
+from quotemill.llm import files
+from quotemill.llm.batches import ragged_range
+from quotemill.llm.vectors import as_matrix
+from quotemill.operators.skew import lookup_join
+from quotemill.workspace import checkpoint, new_folder
 
 # A full shard has about four vectors in each bucket of a table.
 SUBSTRING_BITS = 13
 SUBSTRINGS = 12
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 _FOUND = "query_id bigint, vec_id bigint, score double"
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy().reshape(len(vectors), dimensions)
+# So many of a shard's longest vectors are always ranked, lest a few outliers widen every radius.
+_LONGEST = 128
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -67,23 +69,30 @@ class SubstringTables:
     def __init__(self, codes: np.ndarray):
         self._bases = np.arange(SUBSTRINGS)[:, None] << SUBSTRING_BITS
         keys = (codes.T + self._bases).ravel()
-        self._rows = np.argsort(keys, kind="stable") % max(1, len(codes))
-        self._sizes = np.bincount(keys, minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        sizes = np.bincount(keys, minlength=SUBSTRINGS << SUBSTRING_BITS)
+        # Probing jumps all over these, so they are kept as small as they can be.
+        self._rows = (np.argsort(keys, kind="stable") % len(codes)).astype(np.min_scalar_type(len(codes)))
+        self._buckets = np.column_stack([np.cumsum(sizes) - sizes, sizes]).astype(np.int32)
         self._words = np.ascontiguousarray(np.ascontiguousarray(codes).view(np.uint64).T)
         flips = np.arange(1 << SUBSTRING_BITS)
         self._flips = [flips[np.bitwise_count(flips) == level] for level in range(SUBSTRING_BITS + 1)]
 
-    def rings(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Ever wider probes: the radius now covered in full, the rows first met, and their Hamming distances."""
-        seen = np.zeros(self._words.shape[1], bool)
-        keys, words = code[:, None] + self._bases, np.ascontiguousarray(code).view(np.uint64)[:, None]
-        for level, flips in enumerate(self._flips):
-            buckets, before = (keys ^ flips).ravel(), seen.copy()
-            seen[self._rows.take(ragged_range(self._starts.take(buckets), self._sizes.take(buckets)))] = True
+    def rings(
+        self, code: np.ndarray, radius: Callable[[], float] = lambda: CODE_BITS
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Ever wider probes: the radius now covered in full, the rows first met, and their Hamming distances.
+
+        Probing one more table at the next level covers one more bit, so the last ring stops right at the ``radius``.
+        """
+        seen, covered = np.zeros(self._words.shape[1], bool), -1
+        keys, words = code[:, None] + self._bases, np.ascontiguousarray(code).view(np.uint64)
+        for flips in self._flips:
+            if (tables := min(SUBSTRINGS, int(radius()) - covered)) <= 0:
+                return
+            buckets, before, covered = (keys[:tables] ^ flips).ravel(), seen.copy(), covered + tables
+            seen[self._rows.take(ragged_range(*self._buckets.take(buckets, axis=0).T)).astype(np.intp)] = True
             rows = np.flatnonzero(seen ^ before)
-            distances = np.bitwise_count(self._words.take(rows, axis=1) ^ words).sum(axis=0, dtype=np.uint8)
-            yield SUBSTRINGS * (level + 1) - 1, rows, distances
+            yield covered, rows, sum(np.bitwise_count(own.take(rows) ^ word) for own, word in zip(self._words, words))
 
 
 def _radius(cosine: float, margin: float) -> float:
@@ -99,98 +108,112 @@ def _share_of_best(k: int, shards: int, margin: float) -> int:
     return min(k, 1 + math.ceil(k / shards + margin * math.sqrt(k / shards * (1 - 1 / shards))))
 
 
-def _search(shard: pa.Table, queries: pa.Table, dimensions: int, k: int, share: int, margin: float) -> pa.Table:
-    def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = flat_bytes(table["code"].combine_chunks())[0].view(np.uint16).reshape(-1, SUBSTRINGS)
-        return table["vec_id"].to_numpy(), _matrix(table["embedding"], dimensions), codes
-
-    ids, vectors, codes = unpacked(shard)
-    tables, longest = SubstringTables(codes), np.linalg.norm(vectors, axis=1).max(initial=0)
-    found = [(ids[:0], ids[:0], np.zeros(0))]
-    for query_id, query, code in zip(*unpacked(queries)):
-        best, scores, radius, bound = ids[:0], np.zeros(0), CODE_BITS, np.linalg.norm(query) * longest
-        for covered, rows, distances in tables.rings(code):
-            rows = rows[distances <= radius]
-            rows = rows[ids[rows] != query_id]
-            products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-            best, scores = np.append(best, ids[rows]), np.append(scores, products)
+class _Shard:
+    """Vectors with equally many components, the longest first, with their own rotations and tables."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotations: np.ndarray, codes: np.ndarray):
+        self._ids, self._vectors, self._rotations, self._tables = ids, vectors, rotations, SubstringTables(codes)
+        self._length = np.linalg.norm(vectors[_LONGEST:][:1])
+
+    def _nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int, share: int, margin: float) -> tuple:
+        best, scores, radius = self._ids[:0], np.zeros(0), CODE_BITS
+        bound = np.linalg.norm(query) * self._length
+
+        def rank(rows: np.ndarray) -> None:
+            nonlocal best, scores, radius
+            rows = rows[self._ids[rows] != query_id]
+            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            best, scores = np.append(best, self._ids[rows]), np.append(scores, products)
             if len(best) >= k:
                 contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
                 kept = contenders[np.lexsort((best[contenders], -scores[contenders]))[:k]]
                 best, scores = best[kept], scores[kept]
-                radius = _radius(scores[share - 1] / bound, margin)
-            if covered >= radius:
-                break
-        found.append((np.full(len(best), query_id), best, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    embedding = F.col("embedding")
-    finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    typed = vectors.select(F.col("vec_id").cast("long"), embedding.cast("array<double>"))
-    return typed.where(F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda x: x != 0))
-
-
-def _coded(vectors: DataFrame, rotations: np.ndarray) -> DataFrame:
-    """The usable vectors with their ``code``, one for each id."""
-
-    def codes(embeddings: pa.Array) -> pa.Array:
-        substrings = encode(_matrix(embeddings, len(rotations)), rotations)
-        return binary_array(substrings.ravel(), np.arange(len(embeddings) + 1) * SUBSTRINGS)
-
-    fitting = _usable(vectors).where(F.size("embedding") == len(rotations))
-    single = fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return checkpoint(single.withColumn("code", F.arrow_udf(codes, "binary")("embedding")))
+                radius = _radius(scores[share - 1] / bound if bound else 0, margin)
+
+        rank(np.arange(min(_LONGEST, len(self._ids))))
+        if len(self._ids) > _LONGEST:
+            for _, rows, distances in self._tables.rings(code, lambda: radius):
+                rank(rows[(distances <= int(radius)) & (rows >= _LONGEST)])
+        return np.full(len(best), query_id), best, scores
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, share: int, margin: float) -> pa.RecordBatch:
+        codes = encode(queries, self._rotations)
+        found = (self._nearest(*query, k, share, margin) for query in zip(ids, queries, codes))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], index: str, asked: str, k: int, margin: float
+) -> Iterator[pa.RecordBatch]:
+    visits = (visit for batch in batches for visit in batch.to_pylist())
+    for (name, shards), own in groupby(visits, lambda visit: (visit["file"], visit["parts"])):
+        shard = _Shard(*files.read_arrays(index, name))
+        for visit in own:
+            yield shard.search(*files.read_arrays(asked, visit["block"]), k, _share_of_best(k, shards, margin), margin)
+
+
+def _indexed(ids: np.ndarray, vectors: np.ndarray, sample_rows: int) -> tuple[np.ndarray, ...]:
+    rotations = learn_rotations(vectors[:: -(-len(vectors) // sample_rows)])
+    longest_first = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
+    return ids[longest_first], vectors[longest_first], rotations, encode(vectors[longest_first], rotations)
+
+
+def _write_parts(vectors: DataFrame, folder: str, part_rows: int, prepare: Callable[..., tuple]) -> None:
+    """Deal the usable vectors of each ``size`` to files of about ``part_rows``, which ``prepare`` fills."""
+
+    def write(rows: pa.Table) -> pa.Table:
+        # A null component reads as NaN.
+        ids, matrix = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"]).astype(float)
+        usable = np.flatnonzero(np.isfinite(matrix).all(axis=1) & matrix.any(axis=1))
+        if len(np.unique(ids[usable])) < len(usable):
+            usable = usable[np.lexsort(matrix[usable].T[::-1])]
+        chosen = usable[np.unique(ids[usable], return_index=True)[1]]
+        names = [files.write_arrays(folder, *prepare(ids[chosen], matrix[chosen]))] if len(chosen) else []
+        return rows.select(["size", "parts"])[: len(names)].append_column("file", pa.array(names, pa.string()))
+
+    sized = vectors.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("size"))
+    sized = sized.where("vec_id IS NOT NULL AND size > 0")
+    parts = checkpoint(sized.groupBy("size").agg(F.ceil(F.count("*") / part_rows).alias("parts")))
+    dealt = lookup_join(sized, parts, ["size"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    # Repeated rows are dropped after the one shuffle, so that no mass of them is ever held in memory.
+    grouped = dealt.repartition("size", "part").distinct().groupBy("size", "part")
+    files.commit_manifest(grouped.applyInArrow(write, "size int, parts bigint, file string"), folder)
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The learnt ``rotations``, and as ``rows`` every usable vector with its code."""
+    """The shards that :func:`build_index` has stored in ``folder``. Any later session can search them."""
 
-    rotations: np.ndarray
-    rows: DataFrame
+    folder: str
 
-    def search(
-        self, queries: DataFrame, k: int, margin: float = 2.0, shard_rows: int = 32_768, block_rows: int = 512
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, margin: float = 2.0, block_rows: int = 512) -> DataFrame:
         """For each query its ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product as ``score``.
 
-        A query never finds its own id, and gets fewer than ``k`` only if there are no more. Ties go to the
-        smaller id. Queries are usable under the same rules as the index's vectors. A ``margin`` of 2 standard
-        deviations misses about one in forty of the neighbours that only just qualify.
+        A query is compared with the vectors that have as many components. It never finds its own id, and gets fewer
+        than ``k`` only if there are no more. Ties go to the smaller id. Queries are usable under the same rules as
+        the index's vectors. A ``margin`` of 2 standard deviations misses about one in forty of the neighbours that
+        only just qualify.
         """
-        spark, queries = queries.sparkSession, _coded(queries, self.rotations)
-        shards, blocks = -(-self.rows.count() // shard_rows), -(-queries.count() // block_rows)
-        if not shards or not blocks:
-            return local_table(spark, [], "query_id bigint, rank int, vec_id bigint, score double")
-
-        def tiled(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(owned)).cast("int"))
-            repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-            # The number is fixed because the work of a tile is far greater than its bytes suggest.
-            return repeated.repartition(min(4 * shards * blocks, 100_000), "shard", "block").groupBy("shard", "block")
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search(shard, block, dimensions, k, _share_of_best(k, shards, margin), margin)
-
-        dimensions = len(self.rotations)
-        indexed = tiled(self.rows, "shard", shards, "block", blocks)
-        tiles = indexed.cogroup(tiled(queries, "block", blocks, "shard", shards))
+        spark, asked = queries.sparkSession, new_folder(queries.sparkSession, "queries")
+        _write_parts(queries, asked, block_rows, lambda *arrays: arrays)
+        blocks = files.read_manifest(spark, asked).select("size", F.col("file").alias("block"))
+        # Only the names of the files are paired and shuffled.
+        visits = lookup_join(files.read_manifest(spark, self.folder), blocks, ["size"])
+        search = partial(_search, index=self.folder, asked=asked, k=k, margin=margin)
+        found = files.dealt_out_pairs(visits, "file", "block").mapInArrow(search, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = tiles.applyInArrow(search_tile, _FOUND).select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 4096) -> MultiIndex:
-    """Index every row of ``vec_id`` and ``embedding``, with rotations learnt from at most ``sample_rows``.
+def build_index(
+    vectors: DataFrame, folder: str | None = None, shard_rows: int = 32_768, sample_rows: int = 4096
+) -> MultiIndex:
+    """Index every row of ``vec_id`` and ``embedding`` into a new ``folder``, by default below the shared one.
 
-    Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite component or
-    have another length than most. Of several vectors with one id the least is used.
+    Each number of components gets shards of its own, and each shard learns its rotations from at most
+    ``sample_rows``. Rows without an id take no part, nor do vectors that are null, empty, zero or hold a null or
+    non-finite component. Of comparable vectors with one id the least is used. Other columns are not read.
     """
-    usable = _usable(vectors)
-    commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimensions = commonest["size"] if commonest else 1
-    sample = bounded_sample(usable.where(F.size("embedding") == dimensions), "vec_id", sample_rows).toArrow()
-    rotations = learn_rotations(_matrix(sample["embedding"], dimensions))
-    return MultiIndex(rotations, _coded(vectors, rotations))
+    folder = folder or new_folder(vectors.sparkSession, "index")
+    _write_parts(vectors, folder, shard_rows, partial(_indexed, sample_rows=sample_rows))
+    return MultiIndex(folder)

@@ -19,7 +19,7 @@ def has_direction(vector: Column) -> Column:
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of the same length as the rows of a matrix."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
