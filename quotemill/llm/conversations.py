@@ -66,7 +66,7 @@ def _in_runs(conversations: DataFrame, run_turns: int) -> DataFrame:
 
 def _runs(conversations: DataFrame, run_turns: int) -> DataFrame:
     """One row per run, with its ``turns`` in order, and a letter for each in ``initials`` and in ``faults``."""
-    repeated = F.row_number().over(Window.partitionBy("key", "run", "role", "text").orderBy("turn", "seen")) > 1
+    repeated = F.row_number().over(Window.partitionBy("part", "role", "text").orderBy("turn", "seen")) > 1
     fault = (
         F.when(~F.col("text").rlike(_VISIBLE), BLANK)
         .when(F.col("seen"), DUPLICATE)
@@ -75,14 +75,14 @@ def _runs(conversations: DataFrame, run_turns: int) -> DataFrame:
     )
     return (
         _in_runs(conversations, run_turns)
-        .repartition("key", "run")
+        # As one column, the parts stay co-located through the window and the grouping even if ``run`` is a constant.
+        .withColumn("part", F.struct("key.conv_id", "run", "last"))
+        .repartition("part")
         .withColumn("seen", F.col("seen") | repeated)
-        .groupBy("key", "run", "last")
+        .groupBy("part")
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "seen", fault.alias("fault")))).alias("turns"))
         .select(
-            "key.conv_id",
-            "run",
-            "last",
+            "part.*",
             F.array_join(F.transform("turns.role", lambda role: F.rpad(role, 1, " ")), "").alias("initials"),
             F.array_join("turns.fault", "").alias("faults"),
             "turns",
