@@ -7,7 +7,7 @@ row: building a snapshot with its monthly changes needs no shuffle of bars.
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import answers
@@ -78,14 +78,22 @@ def month_bars_of(decoded: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def latest_quotes(decoded: DataFrame, *carried: str) -> DataFrame:
     """Per payload, its latest dated bar (``last_date_from``, ``last_close``) and the ``previous_close``."""
-    bars = F.col("bars")
-    position = F.size(bars) - 1
-    last = F.get(bars, position)
-    return _with_ordered_bars(decoded).select(
+
+    def two_readable(found: Column, text: Column) -> Column:
+        return F.when((F.size(found) < 2) & read_date(text).isNotNull(), F.array_append(found, text)).otherwise(found)
+
+    def close_on(text: Column) -> Column:
+        return answers.bar_values(F.try_element_at("series", text))[BAR_VALUES.index("close")]
+
+    # Readable dates sort as their text does, so only the last few texts and two bars have to be read.
+    last_two = F.aggregate(F.sort_array(F.map_keys("series"), asc=False), F.array().cast("array<string>"), two_readable)
+    dated = with_column_once(decoded, "_dates", last_two)
+    closes = with_column_once(dated, "_closes", F.transform("_dates", close_on))
+    return closes.select(
         *carried,
-        read_date(last["date_from"]).alias("last_date_from"),
-        F.when(last["placed"], read_price(last["close"])).alias("last_close"),
-        read_price(answers.close_before(bars, position)).alias("previous_close"),
+        F.get("_dates", 0).cast("date").alias("last_date_from"),
+        read_price(F.get("_closes", 0)).alias("last_close"),
+        read_price(F.get("_closes", 1)).alias("previous_close"),
     )
 
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import broadcast_if_small
+from quotemill.operators.skew import broadcast_if_small, lookup_join
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.payloads.verdicts import SNAPSHOT_KEY
 from quotemill.schemas import TYPED_SNAPSHOTS
@@ -40,10 +40,11 @@ class SnapshotRefresh(StreamJob):
     def apply(self, payloads: DataFrame) -> None:
         judged = checkpoint(verdicts.triage(payloads))
         append_new(self.quarantine, judged.where("reason IS NOT NULL"), ["payload_id"])
-        winners = self.ledger.winners(judged.where("reason IS NULL"))
+        winners = self.ledger.winners(judged.where("reason IS NULL").select(*self.ledger.keys, *self.ledger.order))
         if touched := self.table.partitions_of(winners):
             load_id = F.lit(uuid.uuid4().hex)
-            self.table.append(bars.typed_snapshots(verdicts.decode(winners)).withColumn("load_id", load_id), touched)
+            decoded = verdicts.decode(lookup_join(judged, winners.select("payload_id"), ["payload_id"], "left_semi"))
+            self.table.append(bars.typed_snapshots(decoded).withColumn("load_id", load_id), touched)
             self.ledger.stored.append(winners.withColumn("load_id", load_id), touched)
 
     def _current_loads(self) -> DataFrame:
