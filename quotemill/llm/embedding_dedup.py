@@ -3,29 +3,30 @@
 1. Copies of a vector become one weighted point.
 2. Spark grows the top of each label's tree, level by level, until every node fits into a task. It walks pairs of
    nodes down with it, and settles those that their covering radii show to be wholly apart or wholly linked.
-3. Each remaining node gets its cover tree, once, and each unsettled pair of them is traversed in a task.
+3. Each remaining node gets its cover tree, which is stored as a file. Tasks are dealt the names of the unsettled
+   pairs and traverse them, so no vector is shuffled once per partner.
 
 Wholly linked nodes add to their points' counts and leave one link per point, so a mass of near copies is never
 expanded into pairs. The result is exact. What can be pruned depends on the data: directions that fill many
 dimensions evenly leave work that grows with the square of a label's points.
 """
 
-import io
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.llm import files
 from quotemill.llm.batches import join_roots
 from quotemill.llm.cover_tree import SLACK, CoverTree, build_tree, chord, linked_nodes
 from quotemill.llm.vectors import as_matrix, has_direction
 from quotemill.operators.components import connected_components
 from quotemill.operators.projection import with_column_once
 from quotemill.operators.skew import lookup_join, spread_join
-from quotemill.workspace import checkpoint, store
+from quotemill.workspace import checkpoint, new_folder, store
 
 _MAX_CHILDREN = 16
 # A point has so many links more, and is connected to ``other``.
@@ -123,19 +124,22 @@ def _descend(points: DataFrame, threshold: float, node_points: int) -> tuple[Dat
     return placed.unionByName(members), pairs, findings
 
 
-def _planted(members: pa.Table) -> pa.Table:
-    tree, order = build_tree(as_matrix(members["vector"]))
-    packed = io.BytesIO()
-    np.savez(packed, members["point"].to_numpy()[order], members["weight"].to_numpy()[order], *tree)
-    return pa.table({"node": members["node"][:1], "tree": pa.array([packed.getvalue()], pa.binary())})
+def _planted(members: DataFrame, folder: str) -> DataFrame:
+    """Each ``node`` with the ``file`` of its tree."""
+
+    def plant(points: pa.Table) -> pa.Table:
+        tree, order = build_tree(as_matrix(points["vector"]))
+        name = files.write_arrays(folder, points["point"].to_numpy()[order], points["weight"].to_numpy()[order], *tree)
+        return pa.table({"node": points["node"][:1], "file": [name]})
+
+    return checkpoint(members.groupBy("node").applyInArrow(plant, "node string, file string"))
 
 
 class _Tally:
     """What a traversal has found for the nodes of one tree."""
 
-    def __init__(self, packed: bytes):
-        self.points, weights, *arrays = np.load(io.BytesIO(packed)).values()
-        self.tree = CoverTree(*arrays)
+    def __init__(self, points: np.ndarray, weights: np.ndarray, *tree: np.ndarray):
+        self.points, self.tree = points, CoverTree(*tree)
         before = np.concatenate([[0], np.cumsum(weights)])
         self.weights = before[self.tree.stop] - before[self.tree.start]
         self.links = np.zeros_like(self.weights)
@@ -164,23 +168,19 @@ def _findings(sides: list[_Tally], threshold: float) -> pa.RecordBatch:
     return pa.record_batch({"point": points, "links": links, "other": points[roots]}).filter(links > 0)
 
 
-def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for pair in zip(batch["left"], batch["right"]):
-            yield _findings([_Tally(tree.as_py()) for tree in pair if tree.is_valid], threshold)
+def _traverse(batches: Iterator[pa.RecordBatch], folder: str, threshold: float) -> Iterator[pa.RecordBatch]:
+    read = lru_cache(3)(partial(files.read_arrays, folder))
+    for pair in (pair for batch in batches for pair in batch.to_pylist()):
+        yield _findings([_Tally(*read(name)) for name in dict.fromkeys(pair.values())], threshold)
 
 
 def _links(points: DataFrame, threshold: float, node_points: int) -> DataFrame:
     """All findings. Every point is linked to itself, and so to all its copies."""
     members, pairs, findings = _descend(points, threshold, node_points)
-    trees = checkpoint(members.groupBy("node").applyInArrow(_planted, "node string, tree binary"))
-    alone = lookup_join(trees, pairs.where("a = b").selectExpr("a AS node"), ["node"], "left_semi")
-    # Trees are large and unbounded in number, so they are never broadcast.
-    left, right = trees.toDF("a", "left").hint("merge"), trees.toDF("b", "right").hint("merge")
-    work = alone.selectExpr("tree AS left", "binary(NULL) AS right")
-    if not (across := pairs.where("a <> b")).isEmpty():
-        work = work.union(across.join(left, "a").join(right, "b").select("left", "right"))
-    traversed = work.mapInArrow(partial(_traverse, threshold=threshold), _FINDINGS)
+    trees = _planted(members, folder := new_folder(points.sparkSession, "trees"))
+    named = pairs.join(trees.toDF("a", "left"), "a").join(trees.toDF("b", "right"), "b").select("left", "right")
+    traverse = partial(_traverse, folder=folder, threshold=threshold)
+    traversed = files.dealt_out_pairs(named, "left", "right").mapInArrow(traverse, _FINDINGS)
     return checkpoint(reduce(DataFrame.union, findings, traversed))
 
 
