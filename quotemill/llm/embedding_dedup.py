@@ -180,7 +180,7 @@ def _links(points: DataFrame, threshold: float, node_points: int) -> DataFrame:
     trees = _planted(members, folder := new_folder(points.sparkSession, "trees"))
     named = pairs.join(trees.toDF("a", "left"), "a").join(trees.toDF("b", "right"), "b").select("left", "right")
     traverse = partial(_traverse, folder=folder, threshold=threshold)
-    traversed = files.dealt_out_pairs(named, "left", "right").mapInArrow(traverse, _FINDINGS)
+    traversed = files.dealt_out_pairs(checkpoint(named), "left", "right").mapInArrow(traverse, _FINDINGS)
     return checkpoint(reduce(DataFrame.union, findings, traversed))
 
 

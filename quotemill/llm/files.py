@@ -15,8 +15,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.workspace import checkpoint
-
 
 def _located(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:"):
@@ -68,7 +66,6 @@ def read_arrays(folder: str, name: str) -> list[np.ndarray]:
 
 
 def dealt_out_pairs(pairs: DataFrame, first: str, second: str, pairs_per_task: int = 64) -> DataFrame:
-    """Pairs of file names spread over tasks, so that each works through a run of pairs with the same ``first``."""
-    pairs = checkpoint(pairs)
+    """Already computed pairs of file names, spread so that a task gets runs of pairs with the same ``first``."""
     tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // pairs_per_task)
     return pairs.repartitionByRange(tasks, first, second).sortWithinPartitions(first)

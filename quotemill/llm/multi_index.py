@@ -198,7 +198,7 @@ class MultiIndex:
         _write_parts(queries, asked, block_rows, lambda *arrays: arrays)
         blocks = files.read_manifest(spark, asked).select("size", F.col("file").alias("block"))
         # Only the names of the files are paired and shuffled.
-        visits = lookup_join(files.read_manifest(spark, self.folder), blocks, ["size"])
+        visits = checkpoint(lookup_join(files.read_manifest(spark, self.folder), blocks, ["size"]))
         search = partial(_search, index=self.folder, asked=asked, k=k, margin=margin)
         found = files.dealt_out_pairs(visits, "file", "block").mapInArrow(search, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
