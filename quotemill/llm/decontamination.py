@@ -14,15 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.batches import text_slices
-from quotemill.llm.words import words_of
+from quotemill.llm.words import WordHasher
 from quotemill.operators.skew import broadcast_if_small, lookup_join, spread_join
 from quotemill.workspace import checkpoint
 
@@ -40,11 +38,9 @@ _ITEMS_PER_ROW = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_FILTER_BITS = 1 << 28
 _GRAMS = "item bigint, shape bigint, place bigint, seed bigint, chance double"
-_MATCHES = "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint"
-
-
-def _hashed(words: Sequence[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, words)), np.uint64, len(words)).view(np.int64)
+_MATCHES = pa.schema(
+    {"doc_id": "int64", "item_id": "int64", "score": "double", "first_word": "int64", "last_word": "int64"}
+)
 
 
 def _ngrams(words: np.ndarray, shape: Sequence[int]) -> np.ndarray:
@@ -81,10 +77,6 @@ def word_points(words: int, stock: Sequence[int]) -> np.ndarray:
     return points
 
 
-def _item_words(texts: pa.Array) -> pa.Array:
-    return pa.array([_hashed(words_of(text)) for text in texts.to_pylist()], pa.list_(pa.int64()))
-
-
 def _item_grams(batches: Iterator[pa.RecordBatch], shares: dict[int, float], least: float) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         grams = []
@@ -97,9 +89,14 @@ def _item_grams(batches: Iterator[pa.RecordBatch], shares: dict[int, float], lea
         yield pa.record_batch(list(map(np.concatenate, zip(*grams))), ["item", "shape", "place", "seed", "chance"])
 
 
-def _seeded_items(benchmark: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame]:
+def _seeded_items(benchmark: DataFrame, hasher: WordHasher, max_items: int) -> tuple[DataFrame, DataFrame]:
     """The distinct items with their ``words`` and the places of their ``stock`` phrases, and their rare seeds."""
-    words = F.arrow_udf(_item_words, "array<bigint>")("text").alias("words")
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        hashes, borders = hasher(texts.to_pylist())
+        return pa.ListArray.from_arrays(borders, hashes)
+
+    words = F.arrow_udf(hashed, "array<bigint>")("text").alias("words")
     items = benchmark.select("item_id", words).groupBy("words").agg(F.min("item_id").cast("long").alias("item_id"))
     items = checkpoint(items.withColumn("item", F.monotonically_increasing_id()))
     total = _ASSUMED_WORDS + (items.agg(F.sum(F.size("words"))).first()[0] or 0)
@@ -127,11 +124,11 @@ def _bit_filter(seeds: DataFrame) -> np.ndarray:
     return packed
 
 
-def _scan(batches: Iterator[pa.RecordBatch], bit_filter: Broadcast) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], hasher: WordHasher, bit_filter: Broadcast) -> Iterator[pa.RecordBatch]:
     packed = bit_filter.value
     for rows in (batch.slice(*run) for batch in batches for run in text_slices(batch["text"], 1 << 18)):
-        texts = [_hashed(words_of(text)) for text in rows["text"].to_pylist()]
-        words, starts, hits = np.concatenate(texts), np.cumsum([0, *map(len, texts)]), []
+        words, starts = hasher(rows["text"].to_pylist())
+        hits = []
         for shape in SHAPES:
             grams = _ngrams(words, shape)
             found = np.flatnonzero(packed.take(grams >> 6 & len(packed) - 1) >> (grams & 63) & 1)
@@ -142,9 +139,9 @@ def _scan(batches: Iterator[pa.RecordBatch], bit_filter: Broadcast) -> Iterator[
         yield pa.record_batch([rows["doc_id"].take(owners), places, seeds], ["doc_id", "place", "seed"])
 
 
-def _candidates(documents: DataFrame, seeds: DataFrame) -> DataFrame:
+def _candidates(documents: DataFrame, hasher: WordHasher, seeds: DataFrame) -> DataFrame:
     """Per document and item the ``places`` of the item's seeds."""
-    scan = partial(_scan, bit_filter=documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds)))
+    scan = partial(_scan, hasher=hasher, bit_filter=documents.sparkSession.sparkContext.broadcast(_bit_filter(seeds)))
     hits = checkpoint(documents.mapInArrow(scan, "doc_id bigint, place bigint, seed bigint"))
     places = F.array_sort(F.collect_set("place")).alias("places")
     return lookup_join(hits, seeds, ["seed"]).groupBy("doc_id", "item").agg(places)
@@ -176,12 +173,12 @@ def _best_match(
 
 
 def _align(
-    batches: Iterator[pa.RecordBatch], min_words: int, full_words: int, min_score: float, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], hasher: WordHasher, min_words: int, full_words: int, min_score: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matches = []
         for doc_id, text, candidates in zip(*batch.select(["doc_id", "text", "candidates"]).columns):
-            words = _hashed(words_of(text.as_py()))
+            words, _ = hasher([text.as_py()])
             for candidate in candidates.as_py():
                 item = np.array(candidate["words"])
                 points = word_points(len(item), candidate["stock"] or [])
@@ -191,7 +188,7 @@ def _align(
                 if score:
                     ids = {"doc_id": doc_id.as_py(), "item_id": candidate["item_id"]}
                     matches.append(ids | {"score": min(1.0, score / full), "first_word": first, "last_word": last})
-        yield pa.RecordBatch.from_pylist(matches, schema)
+        yield pa.RecordBatch.from_pylist(matches, _MATCHES)
 
 
 def align_with_items(
@@ -215,19 +212,19 @@ def align_with_items(
     least id, and rows with the same ``doc_id`` are each aligned. An empty table on either side gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    items, seeds = _seeded_items(benchmark, max_items)
+    hasher = WordHasher()
+    items, seeds = _seeded_items(benchmark, hasher, max_items)
     # A document that holds much of the benchmark meets its items in several rows, so that none grows without bound.
     part = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item")) / _ITEMS_PER_ROW)
-    candidates = checkpoint(_candidates(documents, seeds).withColumn("part", part))
+    candidates = checkpoint(_candidates(documents, hasher, seeds).withColumn("part", part))
     per_document = (
         spread_join(candidates, items, ["item"])
         .groupBy("doc_id", "part")
         .agg(F.collect_list(F.struct("item_id", "words", "stock", "places")).alias("candidates"))
     )
     suspects = documents.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
-    schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
-    align = partial(_align, min_words=min_words, full_words=full_words, min_score=min_score, schema=schema)
-    return suspects.join(per_document, "doc_id").mapInArrow(align, _MATCHES)
+    align = partial(_align, hasher=hasher, min_words=min_words, full_words=full_words, min_score=min_score)
+    return suspects.join(per_document, "doc_id").mapInArrow(align, from_arrow_schema(_MATCHES))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:

@@ -1,10 +1,52 @@
 """Words as the toxicity filter and the decontamination see them: without case and punctuation."""
 
 import re
+from collections.abc import Iterable
+
+import numpy as np
 
 # Kana and Han characters, which are written without spaces, are a word each.
 _WORD = re.compile(r"[^\W぀-ヿ一-鿿]+|\w")
+_BASE, _MIXER = 0xBF58476D1CE4E5B9, np.uint64(0x94D049BB133111EB)
+_CHARACTERS_PER_STEP = 60_000
+# Unicode has no letters or digits beyond its first four planes.
+_CODE_POINTS = 4 << 16
 
 
 def words_of(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
+
+
+class WordHasher:
+    """Finds the :func:`words_of` many texts at once, as 64-bit hashes."""
+
+    def __init__(self):
+        # How many words two of each character make: none, one, or two if it stands alone.
+        self._kinds = np.array([len(_WORD.findall(2 * chr(point))) for point in range(_CODE_POINTS)], np.uint8)
+        self._powers = np.zeros((2, 0), np.uint64)
+
+    def _hashed(self, padded: str) -> tuple[np.ndarray, np.ndarray]:
+        """A polynomial hash of each word of a text between two spaces, and how many characters precede it."""
+        characters = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), "<u4")
+        if self._powers.shape[1] < len(characters):
+            factors = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
+            self._powers = factors.repeat(len(characters), axis=1).cumprod(axis=1)
+        kinds = self._kinds.take(characters, mode="clip")
+        gaps = np.flatnonzero(kinds[:-1] & kinds[1:] != 1)
+        before, last = gaps[kinds.take(gaps + 1) > 0], gaps[kinds.take(gaps) > 0]
+        sums = np.cumsum(characters * self._powers[0, : len(characters)])
+        hashes = (sums.take(last) - sums.take(before)) * self._powers[1].take(before)
+        hashes = (hashes ^ hashes >> 31) * _MIXER
+        return (hashes ^ hashes >> 29).view(np.int64), before
+
+    def __call__(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the words of all texts end to end, and the borders between the texts."""
+        lowered = [f"{text or ''} ".lower() for text in texts]
+        joined, start, steps = "".join(lowered) or " ", 0, []
+        while start < len(joined):
+            stop = joined.find(" ", start + _CHARACTERS_PER_STEP) + 1 or len(joined)
+            hashes, places = self._hashed(" " + joined[start:stop])
+            steps.append((hashes, start + places))
+            start = stop
+        hashes, places = map(np.concatenate, zip(*steps))
+        return hashes, np.searchsorted(places, np.cumsum([0, *map(len, lowered)]))

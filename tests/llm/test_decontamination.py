@@ -5,18 +5,29 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import decontamination, queries
-from quotemill.llm.words import words_of
+from quotemill.llm.words import WordHasher, words_of
 from tests.llm.conftest import DOCUMENTS, ODD_ROWS, prose
 from tests.support import frame, rows_of
 
 ITEMS = "item_id bigint, text string"
+HASHER = WordHasher()
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text() | st.text("aAb_1 ,\n名ΣİßあË\U0001d400")))
+@example([prose(0, 30_000), "x" * 70_000, prose(0, 9)])
+def test_hashes_are_equal_exactly_where_words_are(texts):
+    words, (hashes, borders) = list(map(words_of, texts)), HASHER(texts)
+    assert np.diff(borders).tolist() == list(map(len, words))
+    pairs = set(zip(sum(words, []), hashes.tolist(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
+
+
 @given(SEQUENCES, SEQUENCES)
 def test_rows_at_once_equal_cell_by_cell(item, passage):
     table = np.zeros((len(item) + 1, len(passage) + 1), int)
@@ -107,7 +118,8 @@ def test_a_stock_phrase_nominates_nothing(spark):
     stock = "which of the following is true"
     benchmark = frame(spark, [(n, f"{stock} {prose(n, 20)}") for n in range(400)], ITEMS)
     documents = frame(spark, [(n, f"{prose(f'd{n}', 20)} {stock} q{n} r{n}") for n in range(2000)], DOCUMENTS)
-    assert decontamination._candidates(documents, decontamination._seeded_items(benchmark, 8)[1]).isEmpty()
+    _, seeds = decontamination._seeded_items(benchmark, HASHER, max_items=8)
+    assert decontamination._candidates(documents, HASHER, seeds).isEmpty()
 
 
 def test_a_tie_goes_to_the_least_item_even_in_a_document_with_hundreds(spark):
