@@ -56,7 +56,10 @@ class _Node:
 
 @dataclass(slots=True)
 class _Open:
+    """An element that has not ended yet. Its ``block`` is its own tag or, if it is inline, that of its block."""
+
     tag: str
+    block: str
     node: int
     unseen: bool = False
 
@@ -67,7 +70,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [_Node(0, "html")]
-        self._open = [_Open("", 0)]
+        self._open = [_Open("", "", 0)]
         self._open_tags: dict[str, int] = {}
         self._run: list[str] = []
         self._linked = 0
@@ -103,18 +106,18 @@ class _TreeBuilder(HTMLParser):
             self._in_link |= tag == "a" and "href" in named
             return
         if tag not in _INLINE and tag not in _UNSEEN:
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
+            while self._open[-1].block in ("p", *_ENDS.get(tag, ())):
                 self._close()
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
         if hidden or tag in _UNSEEN or self._open[-1].unseen:
-            self._open.append(_Open(tag, self._open[-1].node, unseen=True))
+            self._open.append(_Open(tag, tag, self._open[-1].node, unseen=True))
             return
         self.flush("" if tag in _INLINE else " ")
         self._in_link |= tag == "a" and "href" in named
         kind = "main" if named.get("role") == "main" else tag
         landmarks = {"holds_title": tag == "h1", "holds_main": kind == "main"}
         self.nodes.append(_Node(self._open[-1].node, kind, classes, named.get("id", ""), **landmarks))
-        self._open.append(_Open(tag, len(self.nodes) - 1))
+        self._open.append(_Open(tag, self._open[-1].block if tag in _INLINE else tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags.get(tag):
@@ -179,12 +182,12 @@ def _setting(node: _Node, page: _Node, inside: bool) -> str:
 
 
 def _name_cells(tag: str, classes: str, anchor: str, setting: str) -> list[int]:
-    """An element's tag if it is a landmark, and the words of its names, each alone and with its setting."""
+    """An element's tag if it is a landmark, and the words of its names, with its setting and for a box also alone."""
     names = [f"<{tag}>"] * (tag in _LANDMARKS) + _NAME_WORDS.findall(_STATE_NAMES.sub("", classes))
     anchored = _NAME_WORDS.findall(anchor) if tag not in _HEADINGS else []
     placed = [f"{setting} {name}" for name in names] + [f"{setting} #{word}" for word in anchored]
     marks = [f"{setting} <{tag}>#"] * bool(anchored) + [setting] * (setting in ("inline", "around") and bool(placed))
-    alone = names + anchored if setting != "around" else []
+    alone = names + anchored if setting in ("inside", "outside") else []
     return sorted({zlib.crc32(name.lower().encode()) % NAME_CELLS for name in alone + placed + marks})
 
 
