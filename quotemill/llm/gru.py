@@ -2,6 +2,8 @@
 
 Inputs are arrays of time by batch with byte values, or ``PAD`` where a window is not full. Each direction has
 a table with the input's share of the reset, update and candidate gates, and one recurrent matrix for each.
+
+Gates are squashed by the softsign x / (1 + |x|), which on some processors takes a fifth of the time of tanh.
 """
 
 from collections.abc import Iterator
@@ -23,21 +25,29 @@ def initial_parameters(hidden: int, classes: int, rng: np.random.Generator) -> P
     return parameters | {"bias": np.zeros((classes, 1), parameters["table"].dtype)}
 
 
+def _softsign(values: np.ndarray) -> None:
+    sizes = np.abs(values)
+    sizes += 1
+    values /= sizes
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    """The derivative of (1 + softsign) / 2 where it has the given value."""
+    return 2 * np.minimum(gate, 1 - gate) ** 2
+
+
 def _steps(table: np.ndarray, recurrent: np.ndarray, inputs: np.ndarray, states: np.ndarray) -> Iterator[tuple]:
     """Fill ``states[1:]`` step by step, and yield what the backward pass needs of each."""
-    # The logistic function is (1 + tanh(x / 2)) / 2; the halving is done once, on the weights.
-    halves = np.array([0.5, 0.5, 1], table.dtype)[:, None, None]
-    table, recurrent = table * halves, recurrent * halves
     for time, symbols in enumerate(inputs):
         before = states[time]
         gates, fed_back = table.take(symbols, axis=1), before @ recurrent
         switches, candidate = gates[:2], gates[2]
         switches += fed_back[:2]
-        np.tanh(switches, out=switches)
+        _softsign(switches)
         switches *= 0.5
         switches += 0.5
         candidate += switches[0] * fed_back[2]
-        np.tanh(candidate, out=candidate)
+        _softsign(candidate)
         after = np.subtract(candidate, before, out=states[time + 1])
         after *= switches[1]
         after += before
@@ -87,9 +97,9 @@ def loss_and_gradients(parameters: Parameters, inputs: np.ndarray, labels: np.nd
         for time in reversed(range(len(inputs))):
             (reset, update, candidate), fed_back = traces[side][time]
             error = from_output[time] + carried
-            at_input[2, time] = inner = error * update * (1 - candidate * candidate)
-            at_input[1, time] = error * (candidate - states[side, time]) * update * (1 - update)
-            at_input[0, time] = inner * fed_back * reset * (1 - reset)
+            at_input[2, time] = inner = error * update * (1 - np.abs(candidate)) ** 2
+            at_input[1, time] = error * (candidate - states[side, time]) * _gate_slope(update)
+            at_input[0, time] = inner * fed_back * _gate_slope(reset)
             at_feedback[:2, time], at_feedback[2, time] = at_input[:2, time], inner * reset
             carried = error * (1 - update) + (at_feedback[:, time] @ backwards).sum(axis=0)
         gradients["recurrent"][side] = states[side, :-1].reshape(-1, hidden).T @ at_feedback.reshape(3, -1, hidden)

@@ -47,13 +47,16 @@ def test_every_position_is_labelled_and_the_whole_text_is_pooled(model):
     np.testing.assert_allclose(pooled[1], labelled.mean(axis=0), atol=1e-5)
 
 
-def test_the_network_equals_the_textbook_equations(model):
+def test_the_network_equals_its_equations_byte_by_byte(model):
+    def softsign(x):
+        return x / (1 + abs(x))
+
     def states(side, symbols):
         state = np.zeros(12)
         for symbol in symbols:
             given, fed_back = model.parameters["table"][side, :, symbol], state @ model.parameters["recurrent"][side]
-            reset, update = 1 / (1 + np.exp(-given[:2] - fed_back[:2]))
-            yield (state := (1 - update) * state + update * np.tanh(given[2] + reset * fed_back[2]))
+            reset, update = (1 + softsign(given[:2] + fed_back[:2])) / 2
+            yield (state := (1 - update) * state + update * softsign(given[2] + reset * fed_back[2]))
 
     text, expected = prose(5, 20).upper() + prose(6, 10).translate(TO_GREEK), []
     for start in range(0, len(data := text.lower().encode()), 64):
