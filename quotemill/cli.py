@@ -219,7 +219,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _sketch(spark: SparkSession, args: Namespace) -> None:
     """Sketch the text history's new and changed snapshots; then give the distinct counts."""
     table = sketches.sketch_table(spark, args.table)
-    sketches.sketch_stored(table, stores.history_table(spark, args.history))
+    sketches.sketch_stored(table, _stored_history(spark, args))
     _deliver(sketches.distinct_estimates(table).orderBy("process_date"), args)
 
 
@@ -321,7 +321,7 @@ _COMMANDS = {
     "import": (_import, "data", _ANY_HISTORY),
     "expire": (_expire, "history", f"keep {_IN_CATALOG}"),
     "compact": (_compact, "history", f"dates {_IN_CATALOG}"),
-    "sketch": (_sketch, "history table", "output"),
+    "sketch": (_sketch, "history table", f"output {_IN_CATALOG}"),
     "merge": (_merge, "table", "landing data buckets compact"),
     "stream": (_stream, "landing folder", "data buckets every batch-bytes compact"),
     "query": (_query, "data", "output folder date"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.text import read_date
 from quotemill.schemas import BAR
-from quotemill.sources.stores import BY_PROCESS_DATE
+from quotemill.sources.stores import BY_PROCESS_DATE, StoredHistory
 from quotemill.sources.table import ParquetTable
 
 # 2**14 registers give a standard error of 0.8 percent in about 8 KB per sketch.
@@ -47,7 +47,7 @@ def update_sketches(
     table.append(sketches)
 
 
-def sketch_stored(table: ParquetTable, history: ParquetTable) -> None:
+def sketch_stored(table: ParquetTable, history: StoredHistory) -> None:
     """Sketch the stored snapshots that are new or whose files have changed, opening only their folders.
 
     The sketch of an expired snapshot stays, since its bars still count among those gathered so far.

@@ -36,6 +36,8 @@ class StoredHistory(TextHistory, Protocol):
 
     def partitions(self) -> list[Partition]: ...
 
+    def fingerprint(self, partition: Partition, /) -> str: ...
+
     def append(self, rows: DataFrame, process_dates: Iterable[date | None], /) -> object: ...
 
     def rewrite(self, process_dates: Iterable[date | None], change: Callable[[DataFrame], DataFrame], /) -> None: ...
