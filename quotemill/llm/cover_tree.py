@@ -36,6 +36,9 @@ class CoverTree(NamedTuple):
     first_child: np.ndarray
     children: np.ndarray
 
+    def is_point(self, nodes: np.ndarray) -> np.ndarray:
+        return self.first_child[nodes] == nodes
+
     def below(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The children of the nodes, and for each the place of its parent among them."""
         counts = self.children[nodes]
@@ -77,6 +80,18 @@ def build_tree(vectors: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     return CoverTree(vectors[order], norms[order], starts, stops, *map(np.array, zip(*shapes))), order
 
 
+def _rough_directions(tree: CoverTree) -> np.ndarray:
+    return (tree.vectors / tree.norms[:, None]).astype(np.float32)
+
+
+def _cosines(left: CoverTree, right: CoverTree, here: np.ndarray, there: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """In double precision and row by row, the ``wanted`` cosines between the points ``here`` and ``there``."""
+    rows, columns = wanted.any(axis=1), wanted.any(axis=0)
+    here, there, wanted = here[rows], there[columns], wanted[rows].compress(columns, axis=1)
+    products = left.vectors[here] @ right.vectors[there].T
+    return products[wanted] / np.outer(left.norms[here], right.norms[there])[wanted]
+
+
 def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a left and a right node, between which lies every pair of points with a cosine of ``threshold``.
 
@@ -84,36 +99,50 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     of nodes is given up if their balls lie too far apart, reported if they lie close enough, and else replaced by
     the pairs of their children. If both trees are the same, two nodes come in one order only, and a node may be
     paired with itself.
+
+    Pairs are given up by cosines in single precision, with a margin above their rounding error. Whether one is
+    reported is always decided in double precision.
     """
     limit, root = chord(threshold), np.zeros(1, int)
+    margin = (left.vectors.shape[1] + 32) * np.finfo(np.float32).eps
+    left_rough, right_rough = _rough_directions(left), _rough_directions(right)
+    # Two balls can hold a link only if their centres' cosine reaches 1 - (the sum of their spans) squared.
+    left_span, right_span = (np.float32(reach / np.sqrt(2)) for reach in (left.reach + limit + SLACK, right.reach))
     pending = [(root, root, np.ones((1, 1), bool))]
     while pending:
         rows, columns, undecided = pending.pop()
         here, there = left.start[rows], right.start[columns]
-        cosines = left.vectors[here] @ right.vectors[there].T / np.outer(left.norms[here], right.norms[there])
-        furthest = (left.reach[rows] + limit + SLACK)[:, None] + right.reach[columns]
-        row, column = np.nonzero(undecided & (2 * cosines + furthest * furthest >= 2))
-        if left is right:
-            ordered = here[row] <= there[column]
-            row, column = row[ordered], column[ordered]
-        a, b, cosines = rows[row], columns[column], cosines[row, column]
-        points = (left.first_child[a] == a) & (right.first_child[b] == b)
+        rough = left_rough[here] @ right_rough[there].T
+        undecided &= rough + np.add.outer(left_span[rows], right_span[columns]) ** 2 >= 1 - margin
+        if left is right and here.max() > there.min():
+            undecided &= here[:, None] <= there
+        close = undecided & (rough >= threshold - margin)
+        row, column = np.divmod(np.flatnonzero(close), len(columns))
+        a, b, cosines = rows[row], columns[column], _cosines(left, right, here, there, close)
+        points = left.is_point(a) & right.is_point(b)
         within = chord(cosines) + left.reach[a] + right.reach[b] + SLACK <= limit
         linked = np.where(points, (cosines >= threshold) | (left is right) & (a == b), within)
         yield a[linked], b[linked]
-        pending += _steps_below(left, right, a[~linked & ~points], b[~linked & ~points])
-
-
-def _steps_below(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
-    """The children of node pairs as blocks of left nodes, right nodes, and which of their pairs are meant."""
-    (a, row), (b, column) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
-    paired = np.zeros((len(a), len(b)), bool)
-    paired[row, column] = True
-    (rows, row_parents), (columns, column_parents) = left.below(a), right.below(b)
+        undecided[row[linked], column[linked]] = False
+        # Pairs of two points are settled now. The rest lie in two blocks, which are small in a flat tree.
+        inner_rows, inner_columns = ~left.is_point(rows), ~right.is_point(columns)
+        beside_points = undecided[~inner_rows].compress(inner_columns, axis=1)
+        pending += _steps_below(left, right, rows[inner_rows], columns, undecided[inner_rows])
+        pending += _steps_below(left, right, rows[~inner_rows], columns[inner_columns], beside_points)
+
+
+def _steps_below(
+    left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, paired: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The children of the ``paired`` nodes as blocks of left nodes, right nodes, and which of their pairs are meant."""
+    some_a, some_b = np.flatnonzero(paired.any(axis=1)), np.flatnonzero(paired.any(axis=0))
+    (rows, row_parents), (columns, column_parents) = left.below(a[some_a]), right.below(b[some_b])
     for first in range(0, len(rows), _NODES_PER_STEP):
         step = slice(first, first + _NODES_PER_STEP)
-        meant = paired[row_parents[step]].take(column_parents, axis=1)
+        parents, parent_of_row = np.unique(some_a[row_parents[step]], return_inverse=True)
+        meant = paired[parents].take(some_b[column_parents], axis=1)
         used = meant.any(axis=0)
         if left is right:
             used &= right.start[columns] >= left.start[rows[step]].min()
-        yield rows[step], columns[used], meant.compress(used, axis=1)
+        if used.any():
+            yield rows[step], columns[used], meant.compress(used, axis=1)[parent_of_row]

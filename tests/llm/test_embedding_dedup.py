@@ -56,6 +56,21 @@ def test_the_traversal_gives_every_pair_at_the_threshold_once(threshold, same):
     assert np.array_equal(half(found), half(cosines(left.vectors, right.vectors) >= threshold))
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 3000])
+def test_single_precision_never_decides_a_pair_beside_the_threshold(dimensions):
+    rng = np.random.default_rng(dimensions)
+    starts, sideways = np.linalg.qr(rng.normal(size=(200, dimensions, 2)))[0].transpose(2, 0, 1)
+    aimed = 0.93 + rng.choice([-1e-12, 1e-12], (200, 1))
+    (left, left_order), (right, right_order) = map(
+        cover_tree.build_tree, (starts, aimed * starts + np.sqrt(1 - aimed**2) * sideways)
+    )
+    found = np.zeros((200, 200), int)
+    for nodes in cover_tree.linked_nodes(left, right, 0.93):
+        for a, b in zip(*nodes):
+            found[np.ix_(left_order[left.start[a] : left.stop[a]], right_order[right.start[b] : right.stop[b]])] += 1
+    assert np.array_equal(found.diagonal(), aimed[:, 0] > 0.93)
+
+
 def test_tight_clusters_are_settled_without_their_pairs():
     vectors = np.eye(16).repeat(200, axis=0) + 0.005 * np.random.default_rng(0).normal(size=(3200, 16))
     tree = cover_tree.build_tree(vectors)[0]
