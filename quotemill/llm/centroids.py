@@ -5,8 +5,9 @@ all rounds are kept, so a remembered distance is loosened by the norm of the cen
 then. That is never more than the sum of its moves, and much less for a centroid that wanders. Only the distances
 whose bounds fail to rule a centroid out are evaluated again, so the result is that of Lloyd's algorithm.
 
-Vectors and bounds are a table in the shared folder, rewritten without a shuffle in every round. Only sums per cluster
-leave the tasks. Because they are integers, the result does not depend on partitioning or retries.
+Vectors and bounds are a table of packed records in the shared folder, which every round reads and rewrites once,
+without a shuffle. Each task adds its sums per cluster to that table, and only those are aggregated. Because they are
+integers and are committed with the task's records, the result does not depend on partitioning or retries.
 """
 
 import hashlib
@@ -19,11 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.vectors import as_lists, as_matrix, is_finite
 from quotemill.workspace import local_table, store
 
-_STATE = "vec_id bigint, vector array<int>, cluster int, bounds array<bigint>, evaluated array<int>"
+# A row is either a vector with its packed record, or a cluster with one task's sums.
+_STATE = pa.schema({"vec_id": pa.int64(), "record": pa.binary(), "cluster": pa.int32(), "sums": pa.list_(pa.int64())})
 _ASSIGNED = "vec_id bigint, cluster int, distance bigint"
 _UNKNOWN = np.iinfo(np.int64).max
 # More than the rounding error of the root of any 64-bit number.
@@ -64,17 +67,50 @@ def reassign(
     return np.where(known[own], squared.argmin(axis=1), clusters).astype(np.int32)
 
 
-def _assign(batches: Iterator[pa.RecordBatch], history: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
+def _record(history: np.ndarray, rounds: int) -> np.dtype:
+    """What is remembered of one vector. The root of a 64-bit number fits into 32 bits."""
+    _, clusters, dimensions = history.shape
+    remembered = [("bounds", "<u4", (clusters,)), ("evaluated", np.min_scalar_type(rounds), (clusters,))]
+    return np.dtype([("vector", "<i4", (dimensions,)), ("cluster", "<i4"), *remembered])
+
+
+def _unpacked(batch: pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    """The batch's records. Vectors that have none yet get one that rules nothing out."""
+    if "record" in batch.column_names:
+        packed = batch["record"].cast(pa.binary(record.itemsize))
+        return np.frombuffer(packed.buffers()[1], record, len(packed), packed.offset * record.itemsize).copy()
+    records = np.zeros(len(batch), record)
+    records["vector"] = as_matrix(batch["vector"])
+    return records
+
+
+def _reassigned(
+    batches: Iterator[pa.RecordBatch], history: np.ndarray, rounds: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in filter(len, batches):
-        vectors = as_matrix(batch["vector"])
-        bounds, evaluated = as_matrix(batch["bounds"]).copy(), as_matrix(batch["evaluated"]).copy()
-        clusters = reassign(vectors, batch["cluster"].to_numpy(), bounds, evaluated, history)
-        if last:
-            columns = {"cluster": clusters, "distance": _squared(vectors, history[-1][clusters])}
-        else:
-            remembered = {"bounds": as_lists(bounds), "evaluated": as_lists(evaluated)}
-            columns = {"vector": batch["vector"], "cluster": clusters, **remembered}
-        yield pa.record_batch({"vec_id": batch["vec_id"], **columns})
+        records = _unpacked(batch, _record(history, rounds))
+        records["cluster"] = reassign(*(records[name] for name in records.dtype.names), history)
+        yield batch["vec_id"], records
+
+
+def _assign(batches: Iterator[pa.RecordBatch], history: np.ndarray, rounds: int) -> Iterator[pa.RecordBatch]:
+    """One round: each vector's ``record``, and then per cluster the task's ``sums``, followed by their count."""
+    sums = np.zeros((history.shape[1], history.shape[2] + 1), np.int64)
+    for ids, records in _reassigned(batches, history, rounds):
+        order = np.argsort(records["cluster"])
+        clusters, starts, counts = np.unique(records["cluster"][order], return_index=True, return_counts=True)
+        sums[clusters] += np.column_stack([np.add.reduceat(records["vector"][order], starts, dtype=np.int64), counts])
+        packed = pa.Array.from_buffers(pa.binary(records.itemsize), len(ids), [None, pa.py_buffer(records.tobytes())])
+        yield pa.record_batch([ids, packed, *[pa.nulls(len(ids))] * 2], _STATE.names).cast(_STATE)
+    used = np.flatnonzero(sums[:, -1])
+    yield pa.record_batch([*[pa.nulls(len(used))] * 2, used, as_lists(sums[used])], _STATE.names).cast(_STATE)
+
+
+def _finish(batches: Iterator[pa.RecordBatch], history: np.ndarray, rounds: int) -> Iterator[pa.RecordBatch]:
+    for ids, records in _reassigned(batches, history, rounds):
+        clusters = records["cluster"].copy()
+        distances = _squared(records["vector"], history[-1][clusters])
+        yield pa.record_batch({"vec_id": ids, "cluster": clusters, "distance": distances})
 
 
 def _quantised(vectors: DataFrame, dimensions: int, scale: float) -> DataFrame:
@@ -86,13 +122,13 @@ def _quantised(vectors: DataFrame, dimensions: int, scale: float) -> DataFrame:
     return kept.select(F.col("vec_id").cast("long"), whole.cast("array<int>").alias("vector"))
 
 
-def _means(state: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    components = state.select("cluster", F.posexplode("vector").alias("place", "value"))
-    sums = components.groupBy("cluster", "place").agg(F.sum("value"), F.count("*")).toArrow()
-    cluster, place, total, count = (column.to_numpy() for column in sums.columns)
-    moved = centroids.copy()
-    moved[cluster, place] = total // count
-    return moved
+def _means(task_sums: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    parts = task_sums.select("cluster", F.posexplode("sums").alias("place", "value"))
+    cluster, place, total = map(np.array, parts.groupBy("cluster", "place").agg(F.sum("value")).toArrow().columns)
+    # A centroid without vectors counts as its own only one, and so stays.
+    sums = np.column_stack([centroids, np.ones(len(centroids), np.int64)])
+    sums[cluster, place] = total
+    return sums[:, :-1] // sums[:, -1:]
 
 
 @dataclass(frozen=True)
@@ -141,12 +177,13 @@ def cluster_vectors(
     history = [np.array(starts, np.int64).reshape(len(starts), dimensions)]
     if not starts:
         return Clustering(history[0], local_table(vectors.sparkSession, [], _ASSIGNED))
-    zeros = F.array_repeat(F.lit(0), len(starts))
-    state = points.withColumns({"cluster": F.lit(0), "bounds": zeros.cast("array<bigint>"), "evaluated": zeros})
+    state = points
     for _ in range(rounds):
-        state = store(state.mapInArrow(partial(_assign, history=np.stack(history), last=False), _STATE), "bounds")
-        history.append(_means(state, history[-1]))
+        assign = partial(_assign, history=np.stack(history), rounds=rounds)
+        written = store(state.mapInArrow(assign, from_arrow_schema(_STATE)), "bounds")
+        state = written.where("record IS NOT NULL").select("vec_id", "record")
+        history.append(_means(written.where("cluster IS NOT NULL"), history[-1]))
         if np.array_equal(history[-1], history[-2]):
             break
-    assigned = state.mapInArrow(partial(_assign, history=np.stack(history), last=True), _ASSIGNED)
+    assigned = state.mapInArrow(partial(_finish, history=np.stack(history), rounds=rounds), _ASSIGNED)
     return Clustering(history[-1], store(assigned, "clusters"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quotemill.llm import centroids, queries
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -72,6 +72,15 @@ def test_odd_vectors_ties_and_empty_clusters(spark, as_on_a_cluster):
     assert_same_rows(rows_of(found.described()), expected)
 
 
+@pytest.mark.parametrize("rounds", [0, 4])
+def test_the_largest_components_survive_packing_and_sums_over_many_batches(spark, rounds):
+    extremes = np.random.default_rng(1).choice([-1.5e9, 1.5e9], (300, 1)) * np.linspace(0.8, 1, 300)[:, None]
+    rows = list(enumerate(extremes.tolist()))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = centroids.cluster_vectors(frame(spark, rows, VECTORS).repartition(3), 12, rounds, dimensions=1, scale=1)
+    assert_same_rows(rows_of(found.described()), lloyd(rows, 12, rounds, scale=1, seed=0))
+
+
 @pytest.mark.parametrize("rows", [[(4, [0.5])], [(4, [0.5]), (5, [-0.5])]])
 def test_fewer_vectors_than_clusters(spark, rows):
     found = centroids.cluster_vectors(frame(spark, rows, VECTORS), 40, 5, dimensions=1)

@@ -23,5 +23,5 @@ WITHOUT_THE_LIBRARY = "import pickle, sys; sys.modules['quotemill'] = None; pick
 def test_task_code_loads_without_the_library():
     tasks = [centroids._assign, conversations._summaries, decontamination._scan, decontamination.WordHasher]
     tasks += [embedding_dedup._traverse, extraction.ContentModel, language.LanguageModel, multi_index._search]
-    tasks += [token_files._write, warc._read]
+    tasks += [centroids._finish, token_files._write, warc._read]
     subprocess.run([sys.executable, "-c", WITHOUT_THE_LIBRARY], input=cloudpickle.dumps(tasks), check=True)
