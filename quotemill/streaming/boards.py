@@ -21,6 +21,9 @@ _ORIGIN = "process_date date, fetched_at timestamp_ntz"
 
 
 class _Board(KeyedStateJob):
+    state_names = ("best",)
+    bookkeeping = ("process_date", "fetched_at")
+
     def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, keys: list[str], buckets: int):
         super().__init__(spark, folder, name, f"{columns}, {_ORIGIN}", keys, RECENCY, buckets)
 
@@ -38,10 +41,7 @@ class _Board(KeyedStateJob):
         return state.where(F.col("best.seniority") == seniority)
 
     def as_rows(self, state: DataFrame) -> DataFrame:
-        return state.toDF(*self.keys, "best").select(*self.keys, "best.*")
-
-    def read(self) -> DataFrame:
-        return super().read().drop("process_date", "fetched_at")
+        return state.select("*", "best.*")
 
 
 class LatestQuotes(_Board):

@@ -32,6 +32,9 @@ class RestatedCloses(KeyedStateJob):
     state holds those four closes for every symbol and date, however many answers have shown it.
     """
 
+    state_names = ("first", "last", "min_close", "max_close", "sightings")
+    bookkeeping = ("sightings",)
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder, "restated", _COLUMNS, ["symbol", "date_from"], ["sightings"], buckets)
 
@@ -41,9 +44,5 @@ class RestatedCloses(KeyedStateJob):
         return finished_closes(payloads).groupBy(*self.keys).agg(*extremes, F.count("*"))
 
     def as_rows(self, state: DataFrame) -> DataFrame:
-        named = state.toDF(*self.keys, "first", "last", "min_close", "max_close", "sightings")
         closes = {"first_close": F.col("first.close"), "last_close": F.col("last.close")}
-        return named.where("min_close < max_close").withColumns(closes).drop("first", "last")
-
-    def read(self) -> DataFrame:
-        return super().read().drop("sightings")
+        return state.where("min_close < max_close").withColumns(closes)

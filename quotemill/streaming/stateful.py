@@ -6,13 +6,17 @@ appended to the job's table. No batch reads that table or an earlier answer.
 
 Whenever the table is about to hold more than twice as many rows as it has keys, it is first written anew from the
 state. That costs no more than the appends since the last time did.
+
+The store also keeps what each recent batch wrote to it, for ``spark.sql.streaming.minBatchesToRetain`` batches. From
+that a job can tell how its result stood after an earlier batch and what has changed since, without a log of its own.
 """
 
 import json
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -27,6 +31,10 @@ class KeyedStateJob(StreamJob):
     """A job whose result has one row per value of ``keys``. Of a key's stored rows, the greatest ``version`` counts."""
 
     progress_name = "state"
+    # The aggregates of :meth:`updates`, in order.
+    state_names: Sequence[str]
+    # Columns of the table that are no part of the result.
+    bookkeeping: Sequence[str] = ()
 
     def __init__(
         self,
@@ -49,14 +57,14 @@ class KeyedStateJob(StreamJob):
 
     @abstractmethod
     def as_rows(self, state: DataFrame) -> DataFrame:
-        """The rows of the table for some or all keys of the state."""
+        """Add the table's columns to some or all keys of the state, and leave out the keys that it does not show."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return super().start(self.updates(stream), interval)
 
     def apply(self, batch: DataFrame) -> None:
         """Store one batch of :meth:`updates`. Storing it again adds equal rows, which are read as one."""
-        changed = checkpoint(self.as_rows(batch))
+        changed = checkpoint(self.as_rows(batch.toDF(*self.keys, *self.state_names)).select(*self.table.columns))
         if not (count := changed.count()):
             return
         stored, keys = self._tallied()
@@ -67,19 +75,58 @@ class KeyedStateJob(StreamJob):
         self._files.write_text(self._tally, json.dumps([stored + count, max(keys, count)]))
 
     def read(self) -> DataFrame:
-        return greatest_per(self.table.read(), self.keys, self.version)
+        return greatest_per(self.table.read(), self.keys, self.version).drop(*self.bookkeeping)
+
+    def batches(self) -> list[int]:
+        """The numbers of the finished batches that Spark still remembers, in order."""
+        return sorted(map(int, filter(str.isdigit, self._files.names(f"{self.progress}/commits"))))
+
+    def read_after(self, batch: int) -> DataFrame:
+        """The result as it stood after one of the :meth:`batches`, such as the one on which a report went out."""
+        if batch not in (batches := self.batches()):
+            remembered = f"only batches {batches[0]} to {batches[-1]} are" if batches else "no batch is"
+            raise ValueError(f"Batch {batch} cannot be read: {remembered} remembered.")
+        return self._state(batchId=batch).select(*self._result_columns())
+
+    def changes(self, after: int | None = None) -> DataFrame:
+        """One row for each ``batch`` later than ``after`` and each key whose values it changed, for consumers.
+
+        Beside the new values stand the ``previous_`` ones, which are null where the key ``is_new``. A newer answer
+        with the same values is no change. Without ``after``, the first remembered batch shows every key as new.
+        Only finished batches are read, so the job may be running.
+        """
+        columns, batches = self._result_columns(), self.batches()
+        values = [name for name in columns if name not in (*self.keys, *self.version)]
+        first = after if after is not None else min(batches, default=None)
+        start = self.table.read([]).select(*columns) if first is None else self.read_after(first)
+        versions = start.select(F.lit(first).cast("long").alias("batch"), *columns)
+        if batches and first < batches[-1]:
+            feed = self._state(readChangeFeed=True, changeStartBatchId=first + 1, changeEndBatchId=batches[-1])
+            versions = versions.union(feed.select("batch_id", *columns))
+        # A key has at most one version per remembered batch.
+        before = F.lag(F.struct(*values)).over(Window.partitionBy(*self.keys).orderBy("batch"))
+        changed = versions.withColumn("before", before).where(~F.col("before").eqNullSafe(F.struct(*values)))
+        previous = (F.col("before")[name].alias(f"previous_{name}") for name in values)
+        described = changed.select("batch", *columns, F.isnull("before").alias("is_new"), *previous)
+        return described if after is None else described.where(F.col("batch") > after)
 
     def compact(self) -> None:
         """Write the table anew from the state of the last finished batch."""
-        if not any(map(str.isdigit, self._files.names(f"{self.progress}/commits"))):
-            return
-        state = self.spark.read.format("statestore").load(self.progress)
+        if self.batches():
+            keys = self.table.replace([WHOLE_TABLE], self._state())
+            self._files.write_text(self._tally, json.dumps([keys, keys]))
+
+    def _result_columns(self) -> list[str]:
+        return [name for name in self.table.columns if name not in self.bookkeeping]
+
+    def _state(self, **options: int) -> DataFrame:
+        """:meth:`as_rows` of what Spark's reader of state stores gives with these options."""
+        state = self.spark.read.format("statestore").options(**options).load(self.progress)
         # The store names its values after their functions, so two maxima have to be told apart first.
         kinds = (field.dataType for field in state.schema["value"].dataType)
-        renamed = StructType([StructField(f"value_{number}", kind) for number, kind in enumerate(kinds)])
-        state = state.withColumn("value", state["value"].cast(renamed)).select("key.*", "value.*")
-        keys = self.table.replace([WHOLE_TABLE], self.as_rows(state))
-        self._files.write_text(self._tally, json.dumps([keys, keys]))
+        renamed = StructType([StructField(*field) for field in zip(self.state_names, kinds, strict=True)])
+        named = state.withColumn("value", state["value"].cast(renamed))
+        return self.as_rows(named.select("*", "key.*", "value.*").drop("key", "value"))
 
     def _tallied(self) -> tuple[int, int]:
         """The table's rows, and how many keys it has at least. Losing the tally only delays the next compaction."""

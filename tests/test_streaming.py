@@ -144,6 +144,35 @@ def test_restatements_go_by_request_time_and_spare_the_running_month(spark, tmp_
         ("AAA", day("2023-12-29"), -7.0, 7.0, -7.0, 7.0),
         ("AAA", day("2024-01-31"), 8.0, 8.0, 8.0, 9.0),
     ]
+    noticed = job.changes().selectExpr("batch", "month(date_from)", "is_new", "first_close")
+    assert rows_of(noticed) == [(1, 1, True, 9.0), (2, 1, False, 8.0), (2, 12, True, -7.0)]
+
+
+@pytest.mark.parametrize("provider", ["RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider"])
+def test_earlier_boards_and_their_changes_come_from_the_state_alone(spark, tmp_path, provider):
+    def quoted(minute, symbol, close):
+        return payload(minute, "2024-03-01", symbol, answer({"2024-02-29": close}), minute)
+
+    job = LatestQuotes(spark, str(tmp_path / "job"))
+    assert job.changes().isEmpty()
+    provider = f"org.apache.spark.sql.execution.streaming.state.{provider}"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        deliver(job, quoted(2, "A", "10"), quoted(3, "B", "20"))
+        # A late old answer, a newer one with the same values, and a new symbol without a readable close.
+        deliver(job, quoted(1, "A", "9"), quoted(4, "B", "20.0"), quoted(5, "C", "N/A"))
+        deliver(job, quoted(6, "A", "11"), quoted(7, "C", "30"))
+    job.compact()
+    assert job.batches() == [0, 1, 2]
+    assert rows_of(job.read_after(1), "symbol", "payload_id") == [("A", 2), ("B", 4), ("C", 5)]
+    assert rows_of(job.read_after(2)) == rows_of(job.read())
+    shown = "batch", "symbol", "is_new", "previous_last_close", "last_close"
+    latest = [(2, "A", False, 10.0, 11.0), (2, "C", False, None, 30.0)]
+    earlier = [(0, "A", True, None, 10.0), (0, "B", True, None, 20.0), (1, "C", True, None, None)]
+    assert set(rows_of(job.changes(), *shown)) == {*earlier, *latest}
+    assert rows_of(job.changes(after=1), *shown) == latest
+    assert job.changes(after=2).isEmpty()
+    with pytest.raises(ValueError, match="only batches 0 to 2"):
+        job.changes(after=3)
 
 
 def test_a_newer_payload_replaces_all_bars_even_without_any_of_its_own(spark, tmp_path):
