@@ -32,6 +32,8 @@ class TextHistory(Protocol):
 class StoredHistory(TextHistory, Protocol):
     """What the upkeep jobs need of a history that Spark itself stores, in a folder or in the catalog."""
 
+    path: str
+
     def create(self) -> "StoredHistory": ...
 
     def partitions(self) -> list[Partition]: ...
