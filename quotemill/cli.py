@@ -22,6 +22,7 @@ from quotemill.jobs import current_bars, daily, fetch, load, maintenance, publis
 from quotemill.jobs.backfill import backfill_reports
 from quotemill.jobs.catalog_history import CatalogHistory
 from quotemill.jobs.file_load import AnswerFileLoad
+from quotemill.jobs.mirror import mirror_history
 from quotemill.jobs.warehouse_audit import audit_loads
 from quotemill.plans.history.audits import symbol_coverage
 from quotemill.session import start_session
@@ -36,7 +37,8 @@ from quotemill.streaming.health import FetchHealth
 from quotemill.streaming.refresh import SnapshotRefresh
 from quotemill.streaming.restatements import RestatedCloses
 
-_KEYED_STREAMS = {"snapshots": SnapshotRefresh, "quotes": LatestQuotes, "bars": CurrentBars, "restated": RestatedCloses}
+_STATEFUL_STREAMS = {"quotes": LatestQuotes, "bars": CurrentBars, "restated": RestatedCloses}
+_KEYED_STREAMS = {"snapshots": SnapshotRefresh, **_STATEFUL_STREAMS}
 
 
 def _secret(name: str) -> str:
@@ -160,6 +162,23 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
     _deliver(_catalog_history(spark, args).with_variation(args.dates), args)
 
 
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Give the bars of a history in the catalog as they were known on a day."""
+    _deliver(_catalog_history(spark, args).as_of(args.date), args)
+
+
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Give the months that a day's load into a history in the catalog added, removed, redated or restated."""
+    _deliver(_catalog_history(spark, args).differences(args.date), args)
+
+
+def _mirror(spark: SparkSession, args: Namespace) -> None:
+    """Bring a copy of the text history in the catalog up to date: to move it, back it up or change its buckets."""
+    copy = CatalogHistory(spark, args.copy_name, args.copy, args.copy_buckets)
+    for day, action in mirror_history(_stored_history(spark, args), copy).items():
+        print(day or "undated", action)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Name the folders of a history in the catalog that nothing needs any more, for you to delete."""
     history = _catalog_history(spark, args).create()
@@ -255,6 +274,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.compact()
 
 
+def _stream_changes(spark: SparkSession, args: Namespace) -> None:
+    """Give what the batches of a stream changed, all that it remembers or those after --batch."""
+    _deliver(_STATEFUL_STREAMS[args.job](spark, args.folder).changes(args.batch), args)
+
+
+def _stream_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Give the result of a stream as it stood after an earlier batch."""
+    _deliver(_STATEFUL_STREAMS[args.job](spark, args.folder).read_after(args.batch), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder; 'list' names them all."""
     query = all_queries()[args.name]
@@ -269,6 +298,9 @@ _OPTIONS = {
     "landing": {"help": "landing zone: payloads as JSON lines in a folder per process date"},
     "history": {"help": "folder of the text history table"},
     "catalog-name": {"help": "keep the history as a bucketed table of this name in Spark's catalog"},
+    "copy": {"help": "folder of the copy"},
+    "copy-name": {"help": "name of the copy in Spark's catalog"},
+    "copy-buckets": {"type": int, "help": "hash buckets of the copy; fixed when it is created"},
     "answers": {"help": "folder with one raw answer per file, each named after its payload_id"},
     "requests": {"help": "Parquet table with payload_id, process_date, symbol, fetched_at and error"},
     "table": {"help": "folder of the table to write"},
@@ -293,6 +325,7 @@ _OPTIONS = {
     "units-per-character": {"type": int, "default": 1, "help": "4 if the database counts text in bytes"},
     "every": {"help": "keep running at this interval, such as '1 minute'; without it, catch up and end"},
     "compact": {"action": "store_true", "help": "afterwards remove superseded rows from the table"},
+    "batch": {"type": int, "help": "number of a finished batch of the stream, from 0"},
     "batch-bytes": {"type": int, "help": "bytes of landed files per batch"},
 }
 
@@ -313,6 +346,9 @@ _COMMANDS = {
     "undo": (_undo, "history catalog-name date", "buckets"),
     "summary": (_summary, "history catalog-name", "output buckets"),
     "changes": (_changes, "history catalog-name", "dates output buckets"),
+    "as-of": (_as_of, "history catalog-name date", "output buckets"),
+    "diff": (_diff, "history catalog-name date", "output buckets"),
+    "mirror": (_mirror, "history copy copy-name", f"copy-buckets {_IN_CATALOG}"),
     "unused": (_unused, "history catalog-name", "buckets"),
     "audit": (_audit, "sql-table", f"landing data output {_CONNECTION}"),
     "last-dates": (_last_dates, "sql-table", f"output {_CONNECTION}"),
@@ -324,6 +360,8 @@ _COMMANDS = {
     "sketch": (_sketch, "history table", f"output {_IN_CATALOG}"),
     "merge": (_merge, "table", "landing data buckets compact"),
     "stream": (_stream, "landing folder", "data buckets every batch-bytes compact"),
+    "stream-changes": (_stream_changes, "folder", "batch output"),
+    "stream-as-of": (_stream_as_of, "folder batch", "output"),
     "query": (_query, "data", "output folder date"),
 }
 
@@ -340,6 +378,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in optional.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     commands.choices["stream"].add_argument("job", choices=[*_KEYED_STREAMS, "health", "alerts"])
+    for name in ("stream-changes", "stream-as-of"):
+        commands.choices[name].add_argument("job", choices=list(_STATEFUL_STREAMS))
     commands.choices["query"].add_argument("name", choices=list(all_queries()), metavar="name")
     return parser
 
