@@ -146,6 +146,17 @@ def _undo(spark: SparkSession, args: Namespace) -> None:
     print(f"Restored {args.date}." if undone else f"There is nothing to take back for {args.date}.")
 
 
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Count per symbol the rows that a day's last load removed and added, which 'undo' would reverse."""
+    _deliver(_catalog_history(spark, args).review(args.date), args)
+
+
+def _log(spark: SparkSession, args: Namespace) -> None:
+    """List the last loads, replacements, undos and deletions of a history in the catalog."""
+    for entry, day, action in _catalog_history(spark, args).table.log(args.entries):
+        print(entry, day or "undated", action)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a run of days into a history in the catalog, and write the report that each should have sent."""
     sent = backfill_reports(_payloads(spark, args, args.dates), _catalog_history(spark, args), args.outbox, args.dates)
@@ -312,6 +323,7 @@ _OPTIONS = {
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "process dates, as YYYY-MM-DD"},
     "strict": {"action": "store_true", "help": "load nothing if a watched symbol has no usable answer"},
     "replace": {"action": "store_true", "help": "replace the dates' stored rows"},
+    "entries": {"type": int, "default": 20, "help": "how many of the last changes are listed"},
     "keep": {"type": int, "default": 3, "help": "how many of the newest snapshots stay"},
     "buckets": {"type": int, "help": "hash buckets of symbols; fixed when the table is created"},
     "url": {"help": "address of the quote service, without parameters"},
@@ -344,6 +356,8 @@ _COMMANDS = {
     "resume": (_resume, "history", f"landing data {_IN_CATALOG}"),
     "backfill": (_backfill, "history catalog-name outbox", "landing data dates buckets"),
     "undo": (_undo, "history catalog-name date", "buckets"),
+    "review": (_review, "history catalog-name date", "output buckets"),
+    "log": (_log, "history catalog-name", "entries buckets"),
     "summary": (_summary, "history catalog-name", "output buckets"),
     "changes": (_changes, "history catalog-name", "dates output buckets"),
     "as-of": (_as_of, "history catalog-name date", "output buckets"),

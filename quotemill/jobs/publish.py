@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import read_date
+from quotemill.jobs.catalog_history import CatalogHistory
 from quotemill.operators.skew import broadcast_if_small
 from quotemill.plans.history.evolution import latest_snapshots
 from quotemill.plans.payloads import bars, verdicts
@@ -30,8 +31,10 @@ def baselines(history: StoredHistory, symbols: DataFrame, before: date) -> DataF
     """For each of the ``symbols`` the rows of its latest snapshot before a date that has a dated bar.
 
     Only key columns are searched, in ever longer runs of dates from the newest, and only while a symbol is still
-    without a baseline. No row of any other snapshot is shuffled.
+    without a baseline. No row of any other snapshot is shuffled. A history in the catalog asks its summary instead.
     """
+    if isinstance(history, CatalogHistory):
+        return history.baselines(symbols, before)
     earlier = sorted((day for (day,) in history.partitions() if day and day < before.isoformat()), reverse=True)
     rows, searched = history.read([]), 0
     while searched < len(earlier) and not (symbols := broadcast_if_small(symbols)).isEmpty():

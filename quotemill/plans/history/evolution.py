@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.changes import month_start, percent_change
 from quotemill.functions.text import typed
 from quotemill.operators.selection import greatest_per, prune_to_greatest
-from quotemill.plans.history.rows import SERIES, dated_rows, placed_rows
+from quotemill.plans.history.rows import COLUMNS, SERIES, dated_rows, placed_rows
 from quotemill.schemas import BAR, BAR_ORDER
 
 
@@ -76,6 +76,22 @@ def differences(history: DataFrame) -> DataFrame:
     )
 
 
+def replacement_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per symbol the rows of two versions of a snapshot, and how many of them the new one removed and added.
+
+    Rows compare by their eight texts, and every repeat counts. Rows without a symbol are counted under null.
+    """
+    tagged = old.select(*COLUMNS, F.lit(False).alias("is_new")).union(new.select(*COLUMNS, F.lit(True)))
+    copies = tagged.groupBy(*COLUMNS).agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    gain = F.col("new") - F.col("old")
+    return copies.groupBy("symbol").agg(
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        F.sum(F.greatest(-gain, F.lit(0))).alias("removed_rows"),
+        F.sum(F.greatest(gain, F.lit(0))).alias("added_rows"),
+    )
+
+
 def versions(history: DataFrame) -> DataFrame:
     """One row per run of a symbol's consecutive snapshots in which a month's bar stayed the same.
 
