@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.functions.text import read_date
 from quotemill.plans.bars.checks import validate
+from quotemill.plans.bars.variation import with_variation
 from quotemill.plans.history import evolution
-from quotemill.plans.history.rows import COLUMNS, typed_history, unplaced_rows, with_text_variation
+from quotemill.plans.history.rows import COLUMNS, SERIES, sorted_out, with_text_variation
 from quotemill.sources.stores import StoredHistory
 from quotemill.sources.table import ParquetTable
 from quotemill.sources.warehouse import Warehouse, to_text_layout
+from quotemill.workspace import store
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +81,12 @@ def migrate_to_typed(history: DataFrame, table: ParquetTable, quarantine: str) -
     """Append text history rows to a typed table, each with its monthly change within its snapshot.
 
     Rows without a symbol or a readable date go to the new folder ``quarantine`` as they are, with a reason.
+    ``history`` is read and parsed once, so every row is accounted for even if it is a warehouse that is still loaded.
     """
-    unplaced_rows(history).write.parquet(quarantine)
-    table.append(typed_history(history), _process_dates(history))
+    rows = store(sorted_out(history), "migration")
+    rows.where("unplaced IS NOT NULL").select("unplaced.*").write.parquet(quarantine)
+    placed = rows.where("unplaced.reason IS NULL").drop("unplaced")
+    table.append(with_variation(placed, SERIES), table.partitions_of(placed))
 
 
 def write_versions(history: DataFrame, path: str) -> DataFrame:

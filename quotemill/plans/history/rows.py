@@ -15,10 +15,14 @@ SERIES = ["symbol", "process_date"]
 COLUMNS = [*BAR, "process_date", "symbol"]
 
 
+def _with_dates(history: DataFrame) -> DataFrame:
+    dates = F.struct(read_date("process_date").alias("process_date"), read_date("date_from").alias("date_from"))
+    return with_column_once(history, "dates", dates)
+
+
 def dated_rows(history: DataFrame) -> DataFrame:
     """The rows that have a symbol and two readable dates. The dates are typed; the values are still text."""
-    dates = F.struct(read_date("process_date").alias("process_date"), read_date("date_from").alias("date_from"))
-    dated = with_column_once(history.where("symbol IS NOT NULL"), "dates", dates)
+    dated = _with_dates(history.where("symbol IS NOT NULL"))
     rows = dated.select("dates.process_date", "symbol", "dates.date_from", *BAR_VALUES)
     return rows.where("process_date IS NOT NULL AND date_from IS NOT NULL")
 
@@ -28,14 +32,15 @@ def placed_rows(history: DataFrame) -> DataFrame:
     return typed(dated_rows(history))
 
 
-def unplaced_rows(history: DataFrame) -> DataFrame:
-    """The rows that :func:`placed_rows` leaves out, as their original text and with a ``reason``."""
+def sorted_out(history: DataFrame) -> DataFrame:
+    """Every row typed. One that :func:`placed_rows` leaves out also has, as ``unplaced``, its text and a ``reason``."""
     reason = (
-        F.when(F.col("symbol").isNull(), "missing_symbol")
-        .when(read_date("date_from").isNull(), "unreadable_date_from")
-        .when(read_date("process_date").isNull(), "unreadable_process_date")
+        F.when(F.isnull("symbol"), "missing_symbol")
+        .when(F.isnull("dates.date_from"), "unreadable_date_from")
+        .when(F.isnull("dates.process_date"), "unreadable_process_date")
     )
-    return with_column_once(history.select(*COLUMNS), "reason", reason).where("reason IS NOT NULL")
+    unplaced = F.when(reason.isNotNull(), F.struct(*COLUMNS, reason.alias("reason"))).alias("unplaced")
+    return typed(_with_dates(history).select("dates.process_date", "symbol", "dates.date_from", *BAR_VALUES, unplaced))
 
 
 def typed_history(history: DataFrame) -> DataFrame:

@@ -57,6 +57,19 @@ def test_migration_accounts_for_every_row(spark, awkward_dir, export, tmp_path):
     assert reasons == {"missing_symbol", "unreadable_date_from", "unreadable_process_date"}
 
 
+def test_migration_reads_its_source_once_even_with_a_hot_symbol(spark, export, tmp_path, as_on_a_cluster):
+    served = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            served.add(len(batch))
+            yield batch
+
+    table = stores.snapshot_table(spark, str(tmp_path / "table"))
+    maintenance.migrate_to_typed(export.mapInArrow(counted, export.schema), table, str(tmp_path / "quarantine"))
+    assert served.value == export.count()
+
+
 def test_sound_and_quarantined_bars_are_the_input(spark, awkward_dir, tmp_path):
     broken = queries.bar_validation(spark, awkward_dir, str(tmp_path)).drop("reason")
     sound = spark.read.parquet(str(tmp_path / "clean"))
