@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from quotemill.operators.selection import greatest_per
+from quotemill.operators.skew import broadcast_if_small
 from quotemill.sources.files import Files
 from quotemill.sources.table import WHOLE_TABLE, ParquetTable, symbol_bucket
 from quotemill.streaming.job import StreamJob
@@ -79,7 +80,9 @@ class KeyedStateJob(StreamJob):
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches that Spark still remembers, in order."""
-        return sorted(map(int, filter(str.isdigit, self._files.names(f"{self.progress}/commits"))))
+        finished = sorted(map(int, filter(str.isdigit, self._files.names(f"{self.progress}/commits"))))
+        # Spark keeps the notes of more batches than it promises to keep the state of.
+        return finished[-int(self.spark.conf.get("spark.sql.streaming.minBatchesToRetain")) :]
 
     def read_after(self, batch: int) -> DataFrame:
         """The result as it stood after one of the :meth:`batches`, such as the one on which a report went out."""
@@ -98,11 +101,14 @@ class KeyedStateJob(StreamJob):
         columns, batches = self._result_columns(), self.batches()
         values = [name for name in columns if name not in (*self.keys, *self.version)]
         first = after if after is not None else min(batches, default=None)
-        start = self.table.read([]).select(*columns) if first is None else self.read_after(first)
-        versions = start.select(F.lit(first).cast("long").alias("batch"), *columns)
+        nothing = self.table.read([]).withColumn("batch_id", F.lit(None).cast("long"))
+        start, later = nothing if first is None else self.read_after(first), nothing
         if batches and first < batches[-1]:
-            feed = self._state(readChangeFeed=True, changeStartBatchId=first + 1, changeEndBatchId=batches[-1])
-            versions = versions.union(feed.select("batch_id", *columns))
+            later = self._state(readChangeFeed=True, changeStartBatchId=first + 1, changeEndBatchId=batches[-1])
+        later = checkpoint(later.select(F.col("batch_id").alias("batch"), *columns))
+        if after is not None:
+            start = start.join(broadcast_if_small(later.select(*self.keys)), self.keys, "left_semi")
+        versions = later.union(start.select(F.lit(first), *columns))
         # A key has at most one version per remembered batch.
         before = F.lag(F.struct(*values)).over(Window.partitionBy(*self.keys).orderBy("batch"))
         changed = versions.withColumn("before", before).where(~F.col("before").eqNullSafe(F.struct(*values)))

@@ -173,6 +173,10 @@ def test_earlier_boards_and_their_changes_come_from_the_state_alone(spark, tmp_p
     assert job.changes(after=2).isEmpty()
     with pytest.raises(ValueError, match="only batches 0 to 2"):
         job.changes(after=3)
+    with settings(spark, {"spark.sql.streaming.minBatchesToRetain": "2"}):
+        assert rows_of(job.changes().where("is_new"), "batch", "symbol") == [(1, "A"), (1, "B"), (1, "C")]
+        with pytest.raises(ValueError, match="only batches 1 to 2"):
+            job.changes(after=0)
 
 
 def test_a_newer_payload_replaces_all_bars_even_without_any_of_its_own(spark, tmp_path):
