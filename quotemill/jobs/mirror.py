@@ -30,7 +30,7 @@ def mirror_history(original: StoredHistory, copy: CatalogHistory, days_per_load:
     held = {day: version.source for day, version in copy.table.versions().items() if version.source}
     if not all(source.startswith(origin) for source in held.values()):
         raise ValueError(f"{copy.path} holds snapshots that are not copies from {original.path}.")
-    wanted = {day: f"{origin} {original.fingerprint((day,))}" for (day,) in original.create().partitions()}
+    wanted = {day: f"{origin} {original.fingerprint((day,))}" for (day,) in original.partitions()}
     changed = [day for day in wanted if held.get(day) != wanted[day]]
     for days in batched(changed, days_per_load):
         staged = copy.table.stage(original.read(days))
