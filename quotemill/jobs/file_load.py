@@ -9,6 +9,7 @@ from quotemill import schemas
 from quotemill.functions.text import read_date
 from quotemill.operators.projection import with_column_once
 from quotemill.operators.selection import greatest_per
+from quotemill.operators.sizing import bounded_tasks
 from quotemill.operators.skew import broadcast_if_small
 from quotemill.plans.payloads import bars, verdicts
 from quotemill.plans.payloads.verdicts import SNAPSHOT_KEY
@@ -66,6 +67,10 @@ def _ledger(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _with_bodies(entries: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+    return files.select("file", "body").join(broadcast_if_small(entries.select("file", *columns)), "file")
+
+
 class AnswerFileLoad:
     """The tables that loads of raw answer files keep in ``folder``. Every row names the ``file`` that it is from.
 
@@ -91,20 +96,17 @@ class AnswerFileLoad:
         files = store(_judged(read_answer_files(requests.sparkSession, answers, max_bytes)), "answers")
         ledger = checkpoint(_ledger(requests, files))
         dates = self.ledger.partitions_of(ledger)
-
-        def with_bodies(entries: DataFrame, *columns: str) -> DataFrame:
-            return files.select("file", "body").join(broadcast_if_small(entries.select("file", *columns)), "file")
-
         unrequested = files.join(ledger, "payload_id", "left_anti").select("payload_id", "file", "file_bytes")
         rejected = ledger.where("outcome = 'rejected'").unionByName(
             unrequested.withColumn("reason", F.lit("not_requested")), allowMissingColumns=True
         )
         described = "payload_id", *SNAPSHOT_KEY, "file_bytes", "reason"
-        self.rejected_files.replace([*dates, None], with_bodies(rejected, *described))
-        loaded = with_bodies(ledger.where("outcome = 'loaded'"), *SNAPSHOT_KEY, "quarantined_bars")
-        decoded = verdicts.decode(loaded)
-        self.rejected_bars.replace(dates, bars.undated_bars(decoded.where("quarantined_bars > 0"), "file"))
-        stored = self.bars.replace(dates, bars.typed_snapshots(decoded, "file"))
+        self.rejected_files.replace([*dates, None], _with_bodies(rejected, files, *described))
+        flawed = _with_bodies(ledger.where("quarantined_bars > 0"), files.where("undated > 0"), *SNAPSHOT_KEY)
+        self.rejected_bars.replace(dates, bars.undated_bars(verdicts.decode(flawed), "file"))
+        with bounded_tasks(files, ["file"], weight="dated") as divided:
+            loaded = _with_bodies(ledger.where("outcome = 'loaded'"), divided, *SNAPSHOT_KEY)
+            stored = self.bars.replace(dates, bars.typed_snapshots(verdicts.decode(loaded), "file"))
         self.ledger.replace(dates, ledger)
         log.info("%d bars stored from the files in %s.", stored, answers)
         return stored

@@ -5,16 +5,94 @@ arranged at will. Names that start with a dot or an underscore are passed over,
 such a name and then renamed.
 """
 
+import math
+import os
+import re
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.sources.files import Files
-from quotemill.workspace import local_table
+from quotemill.workspace import local_table, send_with_tasks, store
+
+send_with_tasks(__name__)
 
 # Far more than a century of monthly bars takes.
 MAX_ANSWER_BYTES = 64 << 20
 
+# Left to itself, Spark starts a task for every 32 small files, which costs more than reading them.
+_FILES_PER_TASK = 2000
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 4 << 20
+
 _REQUEST_IN_NAME = r"/(-?[0-9]+)(?:\.[^/]*)?\z"
+# The characters that Spark escapes in the address of a file.
+_ESCAPED = re.compile(r"[^-\w!.~'()*,;:$&+=/@ -퟿-\U0010ffff]|\s")
+
+
+def _tasks_for(spark: SparkSession, files: int) -> int:
+    return max(math.ceil(files / _FILES_PER_TASK), min(files, spark.sparkContext.defaultParallelism), 1)
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    """Paths travel as bytes, because the name of a file need not be valid text."""
+    return (os.fsdecode(path) for batch in batches for path in batch["path"].to_pylist())
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("content") or b"")
+        if len(batch) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for folder in _paths(batches) for entry in os.scandir(folder) if not _is_hidden(entry.name))
+    readable = (entry for entry in entries if entry.is_file() or entry.is_dir())
+    rows = ({"path": os.fsencode(entry), "is_folder": entry.is_dir()} for entry in readable)
+    return _in_batches(rows, pa.schema({"path": pa.binary(), "is_folder": pa.bool_()}))
+
+
+def _read_file(path: str, max_bytes: int) -> dict:
+    size, content = os.path.getsize(path), None
+    if size <= max_bytes:
+        with open(path, "rb", buffering=0) as file:
+            content = file.read()
+    address = _ESCAPED.sub(lambda found: quote(os.fsencode(found[0])), path)
+    return {"file": f"file:{address}", "file_bytes": size, "content": content}
+
+
+def _mounted_files(spark: SparkSession, root: str, max_bytes: int) -> DataFrame:
+    """The files below a folder that every executor has mounted. Tasks list it level by level, and share the names."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"file": pa.string(), "file_bytes": pa.int64(), "content": pa.binary()})
+        return _in_batches((_read_file(path, max_bytes) for path in _paths(batches)), schema)
+
+    folders = local_table(spark, [{"path": os.fsencode(root)}], "path binary")
+    files, folder_count, file_count = folders.limit(0), 1, 0
+    while folder_count:
+        shared = folders.repartition(_tasks_for(spark, folder_count))
+        entries = store(shared.mapInArrow(_list_folders, "path binary, is_folder boolean"), "listing")
+        folder_count, entry_count = entries.agg(F.count_if("is_folder"), F.count("*")).first()
+        file_count += entry_count - folder_count
+        files = files.union(entries.where("NOT is_folder").select("path"))
+        folders = entries.where("is_folder").select("path")
+    shared = files.repartition(_tasks_for(spark, file_count), "path")
+    return shared.mapInArrow(read, "file string, file_bytes bigint, content binary")
 
 
 def _address(path: str) -> Column:
@@ -22,23 +100,37 @@ def _address(path: str) -> Column:
     return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("file")
 
 
+def _scanned_files(spark: SparkSession, folders: list[str], max_bytes: int) -> DataFrame:
+    """The same as :func:`_mounted_files`, on any file system that Spark can reach. Spark holds the listing."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    names = files.inputFiles()
+    tasks = _tasks_for(spark, len(names))
+    described = _address("_metadata.file_path"), F.col("_metadata.file_size").alias("file_bytes")
+    opened = files.where(F.col("length") <= max_bytes).select(*described, "content").coalesce(tasks)
+    too_large = files.where(F.col("length") > max_bytes).select(*described, F.lit(None)).coalesce(tasks)
+    # A scan skips empty files. They are found in the listing that Spark holds to plan it.
+    listed = local_table(spark, [{"file": name} for name in names], "file string")
+    empty = listed.select(_address("file")).join(files.select(described[0]).coalesce(tasks), "file", "left_anti")
+    return opened.union(too_large).union(empty.select("file", F.lit(0), F.lit(b"")))
+
+
 def read_answer_files(spark: SparkSession, folder: str, max_bytes: int = MAX_ANSWER_BYTES) -> DataFrame:
     """One row per ``file``, with the ``payload_id`` in its name, its ``file_bytes`` and its ``body``.
 
     A file without a body has a ``fault``: it is too_large to be opened, or not_utf8. The id is null if the name
     holds none. A folder that does not exist has no files.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([folder] if Files(spark, folder).exists(folder) else [])
-    described = _address("_metadata.file_path"), F.col("_metadata.file_size").alias("file_bytes")
-    opened = files.where(F.col("length") <= max_bytes).select(
-        *described,
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        F.when(~F.is_valid_utf8(F.col("content").cast("string")), "not_utf8").alias("fault"),
+    system = Files(spark, folder)
+    scheme, _, path = system.qualified(folder).partition(":")
+    if scheme == "file" and os.path.isdir(path):
+        files = _mounted_files(spark, path, max_bytes)
+    else:
+        files = _scanned_files(spark, [folder] if system.exists(folder) else [], max_bytes)
+    text = F.col("content").cast("string")
+    return files.select(
+        "file",
+        "file_bytes",
+        F.try_validate_utf8(text).alias("body"),
+        F.when(text.isNull(), "too_large").when(~F.is_valid_utf8(text), "not_utf8").alias("fault"),
+        F.regexp_extract("file", _REQUEST_IN_NAME, 1).try_cast("bigint").alias("payload_id"),
     )
-    too_large = files.where(F.col("length") > max_bytes).select(*described, F.lit(None), F.lit("too_large"))
-    # A scan skips empty files. They are found in the listing that Spark holds to plan it.
-    listed = local_table(spark, [{"file": path} for path in files.inputFiles()], "file string")
-    empty = listed.select(_address("file")).join(files.select(described[0]), "file", "left_anti")
-    found = opened.union(too_large).union(empty.select("file", F.lit(0), F.lit(""), F.lit(None)))
-    return found.withColumn("payload_id", F.regexp_extract("file", _REQUEST_IN_NAME, 1).try_cast("bigint"))

@@ -7,11 +7,13 @@ import pytest
 from quotemill import cli
 from quotemill.jobs.file_load import AnswerFileLoad
 from quotemill.jobs.load import load_snapshots
-from quotemill.sources import stores
+from quotemill.operators.sizing import TASK_ROWS_SETTING
+from quotemill.sources import answer_files, stores
+from quotemill.sources.answer_files import read_answer_files
 from quotemill.sources.inputs import read_input
 from quotemill.sources.landing import land, read_landed
 from quotemill.sources.table import ParquetTable
-from tests.support import answer, payload, payloads, rows_of
+from tests.support import answer, payload, payloads, rows_of, settings
 
 
 def write_files(folder, contents):
@@ -75,3 +77,42 @@ def test_no_file_stops_the_load_and_a_second_run_changes_nothing(spark, tmp_path
     ]
     stored = rows_of(job.bars.read(), "file", "monthly_variation")
     assert [(Path(file).name, change) for file, change in stored] == [("1.json", 25.0), ("1.json", None)]
+
+
+def test_tasks_list_a_mounted_folder_and_each_reads_many_files(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    answers = write_files(tmp_path, {f"{n % 3}/{n % 2}/{n}.json": "x" * (n % 5) for n in range(100 * cores)})
+    monkeypatch.setattr(type(spark.read), "load", lambda *_: pytest.fail("The folder was listed in one process."))
+    files = read_answer_files(spark, answers)
+    assert files.rdd.getNumPartitions() == cores
+    assert rows_of(files, "payload_id", "body") == [(n, "x" * (n % 5)) for n in range(100 * cores)]
+
+
+def test_a_folder_reads_the_same_mounted_and_through_hadoop(spark, tmp_path):
+    contents = {"1.json": "a\r\nb", "a b%20#?+,;=@/2.json": "", "_day=1/3": b"\xff", "4.json": "x" * 11, "notes": "?"}
+    hidden = {"_5.json": "", ".6.json": "", "_drafts/7.json": "", "8.json._COPYING_": ""}
+    answers = write_files(tmp_path, contents | hidden)
+    mounted = read_answer_files(spark, answers, max_bytes=10)
+    assert set(rows_of(mounted, "payload_id", "file_bytes", "body", "fault")) == {
+        (1, 4, "a\r\nb", None),
+        (2, 0, "", None),
+        (3, 1, None, "not_utf8"),
+        (4, 11, None, "too_large"),
+        (None, 1, "?", None),
+    }
+    assert rows_of(answer_files._scanned_files(spark, [answers], 10), "file") == rows_of(mounted, "file")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./answers", tmp_path.as_uri())
+    remote = read_answer_files(spark, "viewfs://remote/answers", max_bytes=10)
+    assert rows_of(remote.drop("file")) == rows_of(mounted.drop("file"))
+    assert rows_of(read_answer_files(spark, f"{answers}/absent")) == []
+
+
+def test_the_tasks_that_store_bars_are_sized_by_bars_and_not_by_files(spark, tmp_path):
+    body = answer({f"{year}-01-31": "8" for year in range(1975, 2025)})
+    count = 40 * spark.sparkContext.defaultParallelism
+    answers = write_files(tmp_path / "answers", {f"{n}.json": body for n in range(count)})
+    requests = payloads(spark, *(payload(n, "2024-03-01", f"S{n}", None) for n in range(count)))
+    job = AnswerFileLoad(spark, f"{tmp_path}/job")
+    with settings(spark, {TASK_ROWS_SETTING: "500"}):
+        assert job.run(requests, answers) == 50 * count
+    assert max(rows_of(spark.read.parquet(job.bars.path).groupBy("_metadata.file_name").count(), "count"))[0] <= 1600
