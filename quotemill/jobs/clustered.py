@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.ordering import in_runs, sort_into_ranges
+from quotemill.operators.sizing import bounded_tasks
 from quotemill.plans.history.rows import COLUMNS
 from quotemill.schemas import PRICE_HISTORY
 from quotemill.sources.files import Files
@@ -32,8 +33,9 @@ def write_clustered(history: DataFrame, path: str, buckets: int = DEFAULT_BUCKET
     """
     tasks = tasks or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["bucket", "symbol", "date_from"]
-    rows = in_runs(history.select(*COLUMNS, _bucket(F.col("symbol"), buckets).alias("bucket")), order)
-    sort_into_ranges(rows, [*order, "_run"], tasks).drop("_run").write.partitionBy("bucket").parquet(path)
+    with bounded_tasks(history, COLUMNS) as divided:
+        rows = in_runs(divided.select(*COLUMNS, _bucket(F.col("symbol"), buckets).alias("bucket")), order)
+        sort_into_ranges(rows, [*order, "_run"], tasks).drop("_run").write.partitionBy("bucket").parquet(path)
     Files(history.sparkSession, path).write_text(f"{path}/{_BUCKET_COUNT_FILE}", str(buckets))
 
 
