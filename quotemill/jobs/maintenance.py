@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.text import read_date
+from quotemill.operators.sizing import bounded_tasks
 from quotemill.plans.bars.checks import validate
 from quotemill.plans.bars.variation import with_variation
 from quotemill.plans.history import evolution
@@ -29,8 +30,9 @@ def _process_dates(history: DataFrame) -> list[date | None]:
 
 def import_history(price_history: DataFrame, history: StoredHistory) -> None:
     """Append an export of the warehouse, which lacks the monthly change, unchanged to the text history."""
-    rows = price_history.withColumn("monthly_variation", F.lit(None).cast("double"))
-    history.append(rows, _process_dates(price_history))
+    dates = _process_dates(price_history)
+    with bounded_tasks(price_history, SERIES) as divided:
+        history.append(divided.withColumn("monthly_variation", F.lit(None).cast("double")), dates)
 
 
 def import_into_warehouse(price_history: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill import schemas
@@ -13,6 +14,7 @@ from quotemill.plans.watchlists.entries import watched_symbols
 from quotemill.sources import stores
 from quotemill.sources.outbox import read_message
 from tests.support import answer, data_files, day, frame, payload, payloads, rows_of
+from tests.test_sizing import DAYS, ROWS, SHARE, long_history, small_shares
 
 TODAY, YESTERDAY = "2024-03-02", "2024-03-01"
 
@@ -268,3 +270,17 @@ def test_baselines_come_from_no_more_snapshots_than_needed(spark, tmp_path, monk
     found = publish.baselines(history, frame(spark, [("DAILY",), ("PAUSED",)], "symbol string"), day("2024-02-28"))
     assert rows_of(found, "symbol", "process_date") == [("DAILY", "2024-02-27"), ("PAUSED", "2024-02-22")]
     assert len(found.inputFiles()) == 2 and min(opened) == "2024-02-18"
+
+
+def test_a_long_export_is_sorted_in_small_shares_and_a_rerun_replaces_them_all(spark, tmp_path):
+    history = stores.history_table(spark, f"{tmp_path}/history")
+    with small_shares(spark):
+        maintenance.import_history(long_history(spark, tmp_path), history)
+    for file in data_files(history.path):
+        rows = pq.read_table(f"{history.path}/{file}", columns=stores.SERIES_ORDER)
+        assert len(rows) < 2 * SHARE
+        assert rows == rows.sort_by([(name, "ascending") for name in stores.SERIES_ORDER])
+
+    load.replace_snapshots(payloads(spark, payload(1, DAYS[0], "AAA", answer({"2024-01-31": "9"}))), history)
+    expected = [stored_row("AAA", DAYS[0], "9"), *(row for row in ROWS if row[-2] != DAYS[0])]
+    assert rows_of(history.read().drop("monthly_variation")) == sorted(expected)
