@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.operators.sizing import bounded_tasks
 from quotemill.sources.files import Files, own_attempt
 
 # A partition is named by its key values as text, outermost first; None stands for null.
@@ -213,7 +214,8 @@ class ParquetTable:
         return written.get["rows"]
 
     def _publish(self, stage: str, partitions: Iterable[Any]) -> None:
-        self._write(self.spark.read.schema(self._stored_schema).parquet(stage), "overwrite", partitions)
+        with bounded_tasks(self.spark.read.schema(self._stored_schema).parquet(stage), self._sort_by) as staged:
+            self._write(staged, "overwrite", partitions)
 
     def _finish_staged(self) -> None:
         names = self._files.names(self._staging)

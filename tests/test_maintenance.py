@@ -9,6 +9,7 @@ from quotemill.plans.history.audits import symbol_coverage
 from quotemill.sources import stores
 from quotemill.sources.inputs import read_input
 from tests.support import data_files, database, day, rows_of
+from tests.test_sizing import DAYS, ROWS, SHARE, largest_task, long_history, small_shares
 
 
 @pytest.fixture
@@ -148,3 +149,20 @@ def test_a_snapshot_that_changed_is_sketched_again_and_no_other(spark, export, h
     changed = day("2024-03-01")
     assert dict(rows_of(table.read(), "process_date", "row_count")) == before | {changed: 2 * before[changed]}
     assert {path.parts[0] for path in files - data_files(table.path)} == {"process_date=2024-03-01"}
+
+
+def test_one_huge_row_group_is_imported_expired_and_rewritten_in_small_shares(spark, tmp_path, monkeypatch):
+    history, sizes = stores.history_table(spark, f"{tmp_path}/history"), []
+    write = history._write
+
+    def recording(rows, *how):
+        sizes.append(largest_task(rows))
+        return write(rows, *how)
+
+    monkeypatch.setattr(history, "_write", recording)
+    with small_shares(spark):
+        maintenance.import_history(long_history(spark, tmp_path, row_group=len(ROWS)), history)
+        assert maintenance.expire_snapshots(history) == [day(DAYS[0])]
+        history.rewrite(DAYS[1:], lambda rows: rows.coalesce(1))
+    assert len(sizes) == 2 and max(sizes) <= 2 * SHARE
+    assert rows_of(history.read().drop("monthly_variation")) == sorted(row for row in ROWS if row[-2] != DAYS[0])
